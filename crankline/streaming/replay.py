@@ -1,0 +1,166 @@
+"""Running a plan that depends on the order of each bike's lines over a stream.
+
+Keyed state would hand all of a busy bike's lines to one task, and could not take back what it emitted
+once an earlier offset turns up. Here the state is tables and the batch plan itself does the work: it runs
+on a bike's unsettled lines with and without the new ones, and the difference is published.
+
+- The *tail* holds each bike's unsettled lines, after one row that sums up everything before them.
+- The *journal* holds all lines, and the *outline* their markers, sign-ins and each batch's last offsets.
+  Both are read only for a line that arrives behind its bike's tail, which is then reopened from the last
+  point that is still settled.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from crankline import schemas
+from crankline.operators.joins import having_key_in, join_lookup, lacking_key_in
+from crankline.session import materialize
+from crankline.sources.table import Batch, Table
+from crankline.streaming.runner import Feed
+
+# Gives each bike's `settled` offset: no line that follows its last one can change the results up to there.
+SettleRule = Callable[[DataFrame], DataFrame]
+
+
+def after_last_line(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("bike_id").agg(F.max("msg_offset").alias("settled"))
+
+
+def before_last_sign_in(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("bike_id").agg(F.coalesce(F.max("sign_in.msg_offset") - 1, F.max("msg_offset")).alias("settled"))
+
+
+def after_last_end(lines: DataFrame) -> DataFrame:
+    return _after_last(lines, F.col("is_end"))
+
+
+def before_last_ride(lines: DataFrame) -> DataFrame:
+    """A finished ride stays unsettled until the next starts, since a further end marker may extend it."""
+    last_starts = lines.where(F.col("starts") > 0).groupBy("bike_id").agg(F.max("msg_offset").alias("last_start"))
+    compared = join_lookup(lines, last_starts, "bike_id", "left")
+    return _after_last(compared, F.col("is_end") & (F.col("msg_offset") < F.col("last_start")))
+
+
+def _after_last(lines: DataFrame, is_boundary: Column) -> DataFrame:
+    never_started = F.zeroifnull(F.sum("starts")) == 0
+    settled = F.when(never_started, F.max("msg_offset")).otherwise(F.max(F.when(is_boundary, F.col("msg_offset"))))
+    return lines.groupBy("bike_id").agg(settled.alias("settled"))
+
+
+def _summaries() -> dict[str, Column]:
+    """The columns through which settled lines still affect later ones, and how each is summed up."""
+    return {
+        "starts": F.zeroifnull(F.sum("starts")),
+        "is_end": F.count_if(F.col("is_end") & (F.col("msg_offset") == F.col("settled"))) > 0,
+        "sign_in": F.max_by("sign_in", "sign_in.msg_offset"),
+    }
+
+
+@dataclass(frozen=True)
+class Step:
+    """Rows for the bikes that a batch touches, `before` (None in the first batch) and `after` it."""
+
+    before: DataFrame | None
+    after: DataFrame
+    batch: Batch
+
+    def map(self, plan: Callable[[DataFrame], DataFrame]) -> "Step":
+        return Step(None if self.before is None else plan(self.before), plan(self.after), self.batch)
+
+    def publish(self, table: Table) -> None:
+        """Add the new rows to `table` and take back those that no longer hold, in one commit."""
+        if self.before is None:
+            table.append(self.after, self.batch)
+            return
+        names = table.schema.names
+        rows = self.map(lambda side: materialize(side.select(F.struct(*names).alias("row"), *table.key)))
+        outdated = rows.before.join(rows.after, "row", "left_anti")
+        standing = lacking_key_in(rows.before, outdated, *table.key)
+        fresh = rows.after.join(standing, "row", "left_anti").select("row.*")
+        table.change(remove=None if outdated.isEmpty() else outdated, add=fresh, batch=self.batch)
+
+
+def start_replay(feed: Feed, lines: DataFrame, settle: SettleRule, handle: Callable[[Step], None]) -> StreamingQuery:
+    """Call `handle` with the distinct unsettled `lines` around every batch."""
+    state = _State(feed, lines.schema, settle)
+    return feed.start(lines, lambda arrived, batch: state.advance(arrived, batch, handle))
+
+
+class _State:
+    def __init__(self, feed: Feed, schema: StructType, settle: SettleRule):
+        def table(name: str, columns: list[str], **more) -> Table:
+            kept = {column: schema[column].dataType for column in columns}
+            return Table(feed.spark, f"{feed.state_dir}/{name}", schemas.record(**kept, **more))
+
+        self._settle = settle
+        self._carried = [name for name in _summaries() if name in schema.names]
+        self._tail = table("tail", schema.names, is_summary=schemas.BOOLEAN)
+        self._journal = table("journal", schema.names, batch=schemas.BIGINT)
+        self._outline = table("outline", ["bike_id", "msg_offset", *self._carried], batch=schemas.BIGINT)
+
+    def advance(self, arrived: DataFrame, batch: Batch, handle: Callable[[Step], None]) -> None:
+        """The tail is committed last, so a batch that is tried again starts from the same state."""
+        if self._tail.has_taken(batch):
+            return
+        new = self._record(arrived, batch)
+        if not self._tail.exists():
+            handle(Step(None, new, batch))
+            self._tail.replace(self._shortened(new), batch)
+            return
+        tail = self._tail.read()
+        known = materialize(self._context(tail, new, batch))
+        lines = materialize(known.unionByName(new).distinct())
+        handle(Step(known, lines, batch))
+        self._tail.replace(lacking_key_in(tail, new, "bike_id").unionByName(self._shortened(lines)), batch)
+
+    def _record(self, arrived: DataFrame, batch: Batch) -> DataFrame:
+        number = F.lit(batch.number)
+        self._journal.append(arrived.distinct().withColumn("batch", number), batch)
+        new = self._journalled(F.col("batch") == number)
+        is_mark = {"starts": F.col("starts") > 0, "is_end": F.col("is_end"), "sign_in": F.col("sign_in").isNotNull()}
+        marks = new.where(F.greatest(F.lit(False), *[is_mark[name] for name in self._carried]))
+        last_offsets = new.groupBy("bike_id").agg(F.max("msg_offset").alias("msg_offset"))
+        self._outline.append(marks.unionByName(last_offsets, True).withColumn("batch", number), batch)
+        return new
+
+    def _journalled(self, batches: Column) -> DataFrame:
+        return self._journal.read().where(batches).drop("batch").withColumn("is_summary", F.lit(False))
+
+    def _context(self, tail: DataFrame, new: DataFrame, batch: Batch) -> DataFrame:
+        """The earlier lines of the bikes in `new`, from a settled point before the lowest new offset."""
+        first_new = new.groupBy("bike_id").agg(F.min("msg_offset").alias("first_new"))
+        behind = tail.where("is_summary").join(first_new, "bike_id").where(F.col("first_new") <= F.col("msg_offset"))
+        late = materialize(behind.select("bike_id", "first_new"))
+        context = having_key_in(tail, new, "bike_id")
+        if late.isEmpty():
+            return context
+        return lacking_key_in(context, late, "bike_id").unionByName(self._reopened(late, batch))
+
+    def _reopened(self, late: DataFrame, batch: Batch) -> DataFrame:
+        outline = materialize(self._outline.read().where(F.col("batch") < batch.number).join(late, "bike_id"))
+        undisturbed = outline.where(F.col("msg_offset") < F.col("first_new")).drop("batch", "first_new").distinct()
+        points = materialize(late.select("bike_id").join(self._settle(undisturbed), "bike_id", "left"))
+        # File statistics on `batch` let the scan skip all of the journal that came before the reopened lines.
+        (since,) = _unsettled(outline, points).agg(F.min("batch")).first()
+        lines = _unsettled(self._journalled(F.col("batch").between(since, batch.number - 1)), points)
+        return lines.unionByName(self._summary(undisturbed, points), allowMissingColumns=True)
+
+    def _shortened(self, lines: DataFrame) -> DataFrame:
+        points = materialize(self._settle(lines))
+        return _unsettled(lines, points).unionByName(self._summary(lines, points), allowMissingColumns=True)
+
+    def _summary(self, lines: DataFrame, points: DataFrame) -> DataFrame:
+        settled = lines.join(points, "bike_id").where(F.col("msg_offset") <= F.col("settled"))
+        summary = settled.groupBy("bike_id", "settled").agg(*[_summaries()[name].alias(name) for name in self._carried])
+        return summary.withColumnRenamed("settled", "msg_offset").withColumn("is_summary", F.lit(True))
+
+
+def _unsettled(lines: DataFrame, points: DataFrame) -> DataFrame:
+    is_after = F.col("settled").isNull() | (F.col("msg_offset") > F.col("settled"))
+    return lines.join(points, "bike_id").where(is_after).drop("settled")
