@@ -19,7 +19,8 @@ TELEMETRY_MARK = "[INFO]: Telemetry"
 
 # The formats in which the firmware prints the time, whole-number readings and power.
 TIME_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6})"
-READING_PATTERN = "{word} = ([0-9]*)"
+READING_LABEL = "{word} = "
+READING_PATTERN = "([0-9]*)"
 POWER_PATTERN = r"power = ([0-9]*\.[0-9]{8})"
 
 
@@ -63,12 +64,14 @@ def _match(pattern: str) -> Column:
 
 
 def _reading(word: str) -> Column:
-    return _match(READING_PATTERN.format(word=word)).try_cast("int")
+    label = READING_LABEL.format(word=word)
+    return F.when(has(label), F.regexp_extract("log", label + READING_PATTERN, 1).try_cast("int"))
 
 
 def line_time() -> Column:
     """The time by the bike's own clock. Spark would accept a year 0000; the calendar has none."""
-    return F.regexp_replace(_match(TIME_PATTERN), "^0000", "?").try_cast("timestamp_ntz").alias("line_time")
+    text = F.replace(_match(TIME_PATTERN), F.lit("0000-"), F.lit("no year"))
+    return text.try_cast("timestamp_ntz").alias("line_time")
 
 
 def duration_secs() -> Column:

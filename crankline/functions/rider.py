@@ -70,16 +70,24 @@ def user_id() -> Column:
     return record_field("user_id")
 
 
-def table_columns(parsed: Column, as_of: date) -> list[Column]:
+def table_columns(parsed: Column, as_of: date | None) -> list[Column]:
     """A whole `record` as the columns of the riders table, with the age reached on `as_of`."""
     age = age_on(parsed["date_of_birth"], as_of)
     return [(age if name == "age" else parsed[name]).alias(name) for name in schemas.RIDERS.names]
 
 
-def age_on(date_of_birth: Column, day: date) -> Column:
-    """Completed years. Someone born on 29 February gains a year on 1 March in common years."""
-    birthday = F.month(date_of_birth) * 100 + F.dayofmonth(date_of_birth)
-    return day.year - F.year(date_of_birth) - (birthday > day.month * 100 + day.day).cast("int")
+def age_on(date_of_birth: Column, day: date | None) -> Column:
+    """Completed years. Someone born on 29 February gains a year on 1 March in common years.
+
+    Without a `day` it is the day on which the query or batch runs, which suits a long-running stream.
+    """
+
+    def place_in_year(time: Column) -> Column:
+        return F.month(time) * 100 + F.dayofmonth(time)
+
+    today = F.current_date() if day is None else F.make_date(F.lit(day.year), F.lit(day.month), F.lit(day.day))
+    birthday_ahead = place_in_year(date_of_birth) > place_in_year(today)
+    return F.year(today) - F.year(date_of_birth) - birthday_ahead.cast("int")
 
 
 def age_bin(age: Column) -> Column:

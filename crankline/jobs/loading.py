@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from crankline.functions import envelope
 from crankline.jobs.ride_ids import RideIds
-from crankline.operators.joins import join_lookup
+from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.plans import parsing, staging
 from crankline.plans import riders as rider_plans
 from crankline.plans import rides as ride_plans
-from crankline.session import materialize
+from crankline.session import concurrently, materialize, spool
 from crankline.sources.table import Table, publish
 
 
@@ -30,7 +30,7 @@ def load_latest(staged: DataFrame, rides: Table, riders: Table, as_of: date) ->
 
     Returns the appended ride rows, with `new_rider` telling whether the rider was unknown before.
     """
-    latest = materialize(staging.latest_ride_lines(staged))
+    latest = spool(staging.latest_ride_lines(staged))
     known = riders.read().groupBy("user_id").agg(F.lit(False).alias("new_rider"))
     # Riders go first, so that no reader finds a ride whose rider is still to come.
     load_riders(latest, riders, as_of)
@@ -41,8 +41,11 @@ def load_latest(staged: DataFrame, rides: Table, riders: Table, as_of: date) ->
 
 def load_messages(messages: DataFrame, rides: Table, riders: Table, ids: RideIds, as_of: date) -> None:
     """Load the finished rides and first-time riders in `messages`, without staging them."""
-    riders.insert_absent(rider_plans.from_messages(messages, as_of), "user_id")
-    new_rides = materialize(ride_plans.from_messages(messages))
+    new_rides, _ = concurrently(
+        messages.sparkSession,
+        lambda: materialize(ride_plans.from_messages(messages)),
+        lambda: riders.insert_absent(rider_plans.from_messages(messages, as_of), "user_id"),
+    )
     ids.reserve(new_rides)
     rides.insert_absent(ids.assign(new_rides), "ride_id", "user_id")
 
@@ -58,12 +61,13 @@ def decode_archive(messages: DataFrame, lines_path: str, quarantine_path: str) -
 
     Returns both together, as read back, without the payloads.
     """
-    decoded, is_ok = parsing.decoded_messages(messages).persist(), F.col("status") == envelope.OK
-    try:
-        lines = publish(decoded.where(is_ok).drop("payload"), lines_path)
-        quarantine = publish(decoded.where(~is_ok).drop("log"), quarantine_path)
-    finally:
-        decoded.unpersist()
+    decoded, is_ok = parsing.decoded_messages(messages), F.col("status") == envelope.OK
+    # Decoding a second time, for the few bad messages alone, is cheaper than caching all lines.
+    lines, quarantine = concurrently(
+        messages.sparkSession,
+        lambda: publish(decoded.where(is_ok).drop("payload"), lines_path),
+        lambda: publish(decoded.where(~is_ok).drop("log"), quarantine_path),
+    )
     both = lines.read().unionByName(quarantine.read(), allowMissingColumns=True)
     return both.select("bike_id", "msg_offset", "received_at", "deliveries", "status", "log")
 
@@ -71,5 +75,6 @@ def decode_archive(messages: DataFrame, lines_path: str, quarantine_path: str) -
 def quarantine_rides(staged: DataFrame, path: str) -> DataFrame:
     """Write the lines of the rides that cannot be loaded, with the reason. Returns one row per such ride."""
     rejected = materialize(ride_plans.rejected(staged))
-    publish(staged.join(rejected.select("ride_id", "missing"), "ride_id").distinct(), path)
+    reasons = broadcast_if_few(rejected.select("ride_id", "missing"))
+    publish(staged.join(reasons, "ride_id").distinct(), path)
     return rejected

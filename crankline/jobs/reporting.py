@@ -1,6 +1,7 @@
 """Writing the daily report, the dashboard's figures and the lookup service's JSON."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from crankline import schemas
 from crankline.jobs.loading import load_messages
 from crankline.jobs.ride_ids import RideIds
 from crankline.plans import lookups, reports
-from crankline.session import materialize
+from crankline.session import concurrently, materialize
 from crankline.sources.table import Table, publish
 
 REPORT_SECTIONS = ("summary", "gender", "age")
@@ -21,9 +22,11 @@ def write_daily_report(rides: DataFrame, riders: DataFrame, as_of: datetime, out
     parts = {section: report.where(F.col("section") == section) for section in REPORT_SECTIONS}
     parts["rider_averages"] = reports.rider_averages(rides, riders, as_of)
     folder = f"{output_dir}/{as_of.date()}"
-    for name, rows in parts.items():
-        publish(rows, f"{folder}/{name}")
-    publish(reports.summary_sentence(report), f"{folder}/sentence", format="text")
+    concurrently(
+        rides.sparkSession,
+        *[partial(publish, rows, f"{folder}/{name}") for name, rows in parts.items()],
+        partial(publish, reports.summary_sentence(report), f"{folder}/sentence", format="text"),
+    )
     return report
 
 
@@ -55,7 +58,9 @@ def export_rides(rides: DataFrame, path: str) -> Table:
 
 def read_export(export: Table) -> DataFrame:
     """Every exported line with its folder's date, both parsed and as `json_text`."""
-    (folder,) = export.folders()
-    lines = export.spark.read.schema("value string, ride_date date").text(folder)
-    parsed = lines.withColumn("ride", F.from_json("value", schemas.RIDES, {"mode": "FAILFAST"}))
-    return parsed.select("ride_date", "ride.*", F.col("value").alias("json_text"))
+    lines = export.spark.read.text(export.folders(), recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", "/ride_date=([^/]*)/[^/]*$", 1).cast("date").alias("ride_date"),
+        F.from_json("value", schemas.RIDES, {"mode": "FAILFAST"}).alias("ride"),
+        F.col("value").alias("json_text"),
+    )
+    return lines.select("ride_date", "ride.*", "json_text")

@@ -5,17 +5,16 @@ the ride number, never change once given, and need one stored row per thousand r
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crankline import schemas
 from crankline.functions.clock import floor_div
-from crankline.operators import ordered
 from crankline.sources.table import Table
 
 IDS_PER_BLOCK = 1_024
-# New leases are numbered within this many groups of bikes, and only the groups' totals in one place.
 _NUMBERING_GROUPS = 1_024
 
 LEASES = schemas.record(feed=schemas.STRING, bike_id=schemas.BIGINT, lease_no=schemas.BIGINT, block=schemas.BIGINT)
@@ -43,18 +42,19 @@ class RideIds:
         )
 
         def new_leases(stored: DataFrame) -> DataFrame:
-            missing = needed.join(stored, ["feed", "bike_id", "lease_no"], "left_anti")
-            queue = ordered.Sequence(("feed",), ("group", "bike_id", "lease_no"), (F.col("group"),))
-            numbered = ordered.scan(missing, queue, position=ordered.Sum(F.lit(1)))
-            return numbered.withColumn("block", F.col("position") + self._last_block(stored))
+            # The groups take turns in the free blocks, so that each can number its leases by itself.
+            turn = F.row_number().over(Window.partitionBy("group").orderBy("bike_id", "lease_no")).cast("bigint")
+            block = self._last_block(stored) + (turn - 1) * _NUMBERING_GROUPS + F.col("group") + 1
+            return needed.join(stored, ["feed", "bike_id", "lease_no"], "left_anti").withColumn("block", block)
 
         self._leases.extend(new_leases)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `ride_id` to rows whose `bike_id` and `ride_no` have been reserved."""
         ride_no = F.col("ride_no")
-        leased = rows.withColumn("lease_no", floor_div(ride_no, IDS_PER_BLOCK)).join(self._own(), ["bike_id", "lease_no"])
-        return leased.select(*rows.columns, (F.col("block") * IDS_PER_BLOCK + ride_no % IDS_PER_BLOCK).alias("ride_id"))
+        ride_id = (F.col("block") * IDS_PER_BLOCK + ride_no % IDS_PER_BLOCK).alias("ride_id")
+        by_lease = rows.withColumn("lease_no", floor_div(ride_no, IDS_PER_BLOCK))
+        return by_lease.join(self._own(), ["bike_id", "lease_no"]).select(*rows.columns, ride_id)
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose `ride_id` belongs to this feed, and give them `bike_id` and `ride_no`."""
@@ -67,7 +67,9 @@ class RideIds:
         return self._leases.read().where(F.col("feed") == self._feed).drop("feed")
 
     def _last_block(self, stored: DataFrame) -> int:
-        """The last block in use. The `taken` tables are scanned only for a feed's first lease."""
-        last, is_known = stored.agg(F.max("block"), F.bool_or(F.col("feed") == self._feed)).first()
-        highest_ids = [] if is_known else [table.read().agg(F.max("ride_id")).first()[0] for table in self._taken]
-        return max([last or 0, *((ride_id or 0) // IDS_PER_BLOCK for ride_id in highest_ids)])
+        """The last block in use. The `taken` tables are scanned only until the feed has its first lease."""
+        blocks = [stored.select("block")]
+        if stored.where(F.col("feed") == self._feed).isEmpty():
+            blocks += [table.read().select(floor_div(F.col("ride_id"), IDS_PER_BLOCK)) for table in self._taken]
+        (last,) = reduce(DataFrame.union, blocks).agg(F.greatest(F.max("block"), F.lit(0))).first()
+        return last

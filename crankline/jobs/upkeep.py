@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crankline import schemas
 from crankline.functions import energy
-from crankline.operators.joins import having_key_in, lacking_key_in
+from crankline.operators.joins import broadcast_if_few, having_key_in, lacking_key_in
 from crankline.plans import lookups, staging
 from crankline.plans import riders as rider_plans
 from crankline.plans import rides as ride_plans
@@ -39,8 +39,8 @@ def prune_staged(staged: Table, rides: DataFrame) -> DataFrame:
     Returns what happened to every staged ride.
     """
     fates = materialize(staging.pruning(staged.read(), rides))
-    pruned = fates.where(F.col("action") == "pruned")
-    staged.rewrite(lambda rows: lacking_key_in(rows, pruned, "ride_id").distinct())
+    pruned = broadcast_if_few(fates.where(F.col("action") == "pruned").select("ride_id"))
+    staged.rewrite(lambda rows: rows.join(pruned, "ride_id", "left_anti").distinct())
     left = staged.read().groupBy("ride_id").agg(F.count("*").alias("rows_after"))
     return fates.join(left, "ride_id", "left").fillna({"rows_after": 0})
 

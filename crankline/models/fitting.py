@@ -1,9 +1,8 @@
 """Fitting with MLlib, and turning the fitted parameters into column expressions."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crankline.session import materialize
+from crankline.session import concurrently, materialize
 
 # Just enough to keep the coefficients finite when the outcomes can be told apart perfectly.
 _LOGISTIC_PENALTY = 1e-6
@@ -55,14 +54,13 @@ def cluster_centres(points: DataFrame, features: Sequence[Column], weight: Colum
     if examples.isEmpty():
         return []
 
-    @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> tuple[float, list[Centre]]:
-        model = KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=1e-3).fit(examples)
+        # The block solver fails when the seeding finds fewer than `count` centres.
+        model = KMeans(k=count, seed=seed, weightCol="weight", maxIter=100, tol=1e-3, solver="row").fit(examples)
         sizes = model.summary.clusterSizes
         return model.summary.trainingCost, [c.tolist() for c, size in zip(model.clusterCenters(), sizes) if size]
 
-    with ThreadPoolExecutor(_CLUSTER_RESTARTS) as pool:
-        _, centres = min(pool.map(fit, range(_CLUSTER_RESTARTS)))
+    _, centres = min(concurrently(points.sparkSession, *[partial(fit, seed) for seed in range(_CLUSTER_RESTARTS)]))
     # MLlib may leave a cluster empty. The point that is served worst then founds one.
     while len(centres) < count:
         distance = F.array_min(_squared_distances(features, centres))

@@ -1,6 +1,6 @@
 """Models of when and how people ride: churn, riding styles and the fleet's hourly demand."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -46,10 +46,10 @@ def churn(rides: DataFrame, cut: datetime) -> DataFrame:
 
 def _snapshots(rides: DataFrame, cut: datetime) -> DataFrame:
     """Each active rider's recent habits and what followed, at the cut and at each rehearsal before it."""
-    lead = F.col("lead")
+    lead, before_cut = F.col("lead"), clock.micros_between(F.col("start_time"), clock.instant(cut))
     placed = (
         rides.withColumn("days_back", F.explode(F.lit([0, *_REHEARSAL_DAYS])))
-        .withColumn("lead", clock.micros_between(F.col("start_time"), clock.instant(cut)) - F.col("days_back") * clock.DAY)
+        .withColumn("lead", before_cut - F.col("days_back") * clock.DAY)
         .where((lead <= ACTIVE_DAYS * clock.DAY) & (lead > -CHURN_DAYS * clock.DAY))
     )
 

@@ -22,13 +22,14 @@ def predicted_power(staged: DataFrame, train_before: datetime) -> DataFrame:
     """Learn power from cadence and resistance on samples before `train_before`, and predict all others."""
     rpm, resistance = F.col("rpm").cast("double"), F.col("resistance").cast("double")
     is_training = F.col("power").isNotNull() & (F.col("sample_time") < clock.instant(train_before))
-    samples = materialize(
+    samples = spool(
         workouts.samples(staged)
         .dropna(subset=["rpm", "resistance"])
         .select("ride_id", "msg_offset", "rpm", "resistance", "power", is_training.eqNullSafe(True).alias("trains"))
     )
     # A fit on each setting's mean, weighted by its samples, equals the fit on the samples themselves.
-    settings = samples.where("trains").groupBy("rpm", "resistance").agg(F.avg("power").alias("mean"), F.count("*").alias("n"))
+    by_setting = samples.where("trains").groupBy("rpm", "resistance")
+    settings = by_setting.agg(F.avg("power").alias("mean"), F.count("*").alias("n"))
     estimate = fitting.least_squares(settings, [rpm, resistance, rpm * resistance], F.col("mean"), F.col("n"))
     others = samples.where(~F.col("trains")).drop("trains")
     return others.withColumn("predicted_power", F.when(estimate < 0, 0.0).otherwise(estimate))
@@ -40,7 +41,8 @@ def meter_calibration(staged: DataFrame) -> DataFrame:
     A ride's log mean power is modelled as the overall mean plus a rider effect plus a bike effect, with a
     ridge penalty. Effects stay in DataFrames throughout, since their number grows with the fleet.
     """
-    pairs = spool(_ride_levels(staged).groupBy("bike_id", "user_id").agg(F.count("*").alias("rides"), F.sum("y").alias("y")))
+    by_pair = _ride_levels(staged).groupBy("bike_id", "user_id")
+    pairs = materialize(by_pair.agg(F.count("*").alias("rides"), F.sum("y").alias("y")))
     (mean,) = pairs.agg(F.zeroifnull(F.sum("y") / F.sum("rides"))).first()
     pairs = pairs.withColumn("excess", F.col("y") - F.col("rides") * mean)
 
@@ -89,7 +91,7 @@ def _conjugate_gradients(bikes: DataFrame, links: DataFrame) -> DataFrame:
     """Solve for each bike's `effect`, preconditioned by the diagonal, with one set of inner products a pass."""
     residual, direction, image, diagonal = (F.col(name) for name in ("residual", "direction", "image", "diagonal"))
     bikes = bikes.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    products = [residual * residual / diagonal, residual * image / diagonal, image * image / diagonal, direction * image]
+    products = [residual**2 / diagonal, residual * image / diagonal, image**2 / diagonal, direction * image]
     target = None
     for _ in range(_MAX_PASSES):
         bikes = spool(_with_image(bikes, links))

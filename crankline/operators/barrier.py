@@ -1,13 +1,27 @@
-"""Keeping an expensive expression from being evaluated twice."""
+"""Keeping Catalyst from doing expensive work twice."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly value that will be filtered on.
+def computed_once(rows: DataFrame, *passed_through: str) -> DataFrame:
+    """The same rows, behind a generator that later filters and column selections cannot cross.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into it. It cannot
-    do so for a generated column, so here the value is computed once per row.
+    Catalyst pushes a filter down by copying the filtered column's expression into it, and tailors a shared
+    input to each branch that reads it. Behind the generator a parsed column is parsed once, and all
+    branches reuse one shuffle. Columns `passed_through` stay visible, and so does a partitioning by them.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    hidden = [name for name in rows.columns if name not in passed_through]
+    if not hidden:
+        return rows
+    return rows.select(*passed_through, F.inline(F.array(F.struct(*hidden)))).select(*rows.columns)
+
+
+def shuffled_once(rows: DataFrame, partitioning: list[Column], *passed_through: str) -> DataFrame:
+    """Rows spread by expressions over the `passed_through` columns, for branches that rejoin on them."""
+    # The join implies this filter. Stating it keeps Spark from adding it to only one of the branches.
+    present = rows.where(reduce(and_, [part.isNotNull() for part in partitioning]))
+    return computed_once(present.repartition(*partitioning), *passed_through)

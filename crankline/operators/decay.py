@@ -1,30 +1,59 @@
 """Exponentially decaying sums, computed by windows instead of row after row."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crankline.functions import clock
+from crankline.operators.barrier import shuffled_once
+from crankline.operators.joins import join_lookup
 
-# How far a value decays across one era. Its inverse has to fit in a double with room to spare.
-_ERA_DECAY = 1e-200
+# A weight below this is far beyond what a double resolves, yet its inverse still fits in one.
+_NEGLIGIBLE = 1e-200
 
 
-def with_decayed_sum(rows: DataFrame, name: str, key: str, step: str, value: Column, decay: float) -> DataFrame:
-    """Add the sum of `value * decay ** (steps since)` over the key's rows up to each row.
+class DecayedSum(NamedTuple):
+    """The sum of `value * decay ** (steps since)` over a key's rows up to each row."""
 
-    Inside an era that is a running sum of values scaled up by their distance from the era's start. The
-    era before hands over its total. Anything older has shrunk by `_ERA_DECAY`, far below what a double
-    resolves. A window holds one era, so a long series spreads over many tasks.
+    value: Column
+    decay: float
+
+    @property
+    def horizon(self) -> int:
+        return int(math.log(_NEGLIGIBLE) / math.log(self.decay))
+
+
+def with_decayed_sums(rows: DataFrame, key: str, step: str, **sums: DecayedSum) -> DataFrame:
+    """Add one column per sum. `step` is an integer that does not repeat within a key.
+
+    Steps are cut into eras. Inside one, the result is a running sum of values scaled up by their distance
+    from its start, and earlier eras hand over their totals. So a long series spreads over many tasks.
     """
-    length = int(math.log(_ERA_DECAY) / math.log(decay))
-    shrink = F.pow(F.lit(decay), F.pmod(step, F.lit(length)))
-    scaled = rows.withColumns({"_era": clock.floor_div(F.col(step), length), "_scaled": value / shrink})
-    handed_over = scaled.groupBy(key, (F.col("_era") + 1).alias("_era")).agg(
-        (F.sum("_scaled") * decay**length).alias("_inherited")
+    length = min(total.horizon for total in sums.values())
+    into_era = F.pmod(step, F.lit(length))
+    scaled = rows.withColumn("_era", clock.floor_div(F.col(step), length)).withColumns(
+        {f"_{name}": value / F.pow(decay, into_era) for name, (value, decay) in sums.items()}
     )
+    scaled = shuffled_once(scaled, [F.col(key), F.col("_era")], key, "_era")
+
+    eras = Window.partitionBy(key).orderBy("_era")
+
+    def inherited(name: str, total: DecayedSum) -> Column:
+        def handed_over(back: int) -> Column:
+            distance = (F.col("_era") - F.lag("_era", back).over(eras)) * length
+            return F.zeroifnull(F.lag(f"_{name}", back).over(eras) * F.pow(total.decay, distance))
+
+        return sum(map(handed_over, range(1, math.ceil(total.horizon / length) + 1))).alias(f"_before_{name}")
+
+    era_totals = scaled.groupBy(key, "_era").agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in sums])
+    carried = era_totals.select(key, "_era", *[inherited(name, total) for name, total in sums.items()])
+
     so_far = Window.partitionBy(key, "_era").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    summed = scaled.withColumn("_own", F.sum("_scaled").over(so_far)).join(handed_over, [key, "_era"], "left")
-    total = (F.col("_own") + F.coalesce("_inherited", F.lit(0.0))) * shrink
-    return summed.select(*rows.columns, total.alias(name))
+    own = scaled.withColumns({f"_{name}": F.sum(f"_{name}").over(so_far) for name in sums})
+    results = [
+        ((F.col(f"_{name}") + F.col(f"_before_{name}")) * F.pow(decay, into_era)).alias(name)
+        for name, (_, decay) in sums.items()
+    ]
+    return join_lookup(own, carried, [key, "_era"]).select(*rows.columns, *results)

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crankline.operators.barrier import computed_once
+
+# Rows of an id and a short label make a hash table of some 200 MB at this count.
+MAX_BROADCAST_ROWS = 3_000_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in the shape that adaptive execution can repair.
 
     Spark broadcasts `lookup` if it measures small, and otherwise splits the hot keys of `rows`, but only
-    when both sides come straight from a shuffle. A lookup that was just grouped by the key does not, so
-    its key is passed through an identity expression, which hides that partitioning.
+    when both sides come straight from a shuffle. A lookup that was just grouped by the key would skip
+    its shuffle, so that partitioning is hidden.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(lookup.withColumns({key: F.coalesce(key, key) for key in keys}), keys, how)
+    return rows.join(computed_once(lookup), on if isinstance(on, str) else list(on), how)
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -23,3 +27,12 @@ def having_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 def lacking_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count narrow rows that are already written down, and mark them for broadcast if they are few.
+
+    Adaptive execution would find the same, but only after it has begun to shuffle the other side. That
+    is worth avoiding when the other side is raw log text.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crankline.functions import clock
+from crankline.operators.barrier import shuffled_once
 
 # A block spans 2**BLOCK_BITS consecutive numbers, so it holds at most that many distinct offsets.
 BLOCK_BITS = 14
@@ -138,7 +139,8 @@ def scan(rows: DataFrame, sequence: Sequence, **folds: Fold) -> DataFrame:
 
     levels = [f"_block_{depth}" for depth in range(len(sequence.blocks), 0, -1)]
     block_key = (*sequence.keys, levels[0])
-    blocked = rows.withColumns(dict(zip(levels, sequence.blocks)))
+    spread = shuffled_once(rows, [*map(F.col, sequence.keys), sequence.blocks[0]], *sequence.keys, *sequence.order)
+    blocked = spread.withColumns(dict(zip(levels, sequence.blocks)))
 
     others = {name: f"_others_{name}" for name in folds}
     summary = blocked.groupBy(*sequence.keys, *levels).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crankline.functions import clock, line, rider
 from crankline.operators.ordered import Max, Nearest, by_offset, scan
 from crankline.operators.throttle import throttle
-from crankline.plans import parsing, staging
+from crankline.plans import parsing
 
 COOLDOWN = clock.MINUTE
 CONTACT_FIELDS = ("name", "email_address")
@@ -29,7 +29,7 @@ def pulse_lines(messages: DataFrame, *extra_fields: str) -> DataFrame:
     return relevant.select("bike_id", "msg_offset", "received_at", line.heart_rate(), sign_in(*extra_fields))
 
 
-def judged(lines: DataFrame, as_of: date) -> DataFrame:
+def judged(lines: DataFrame, as_of: date | None) -> DataFrame:
     """Distinct lines with the sign-in in force, its rider, and the `direction` of an abnormal reading."""
     age = rider.age_on(F.col("sign_in.record.date_of_birth"), as_of)
     return scan(lines, by_offset("bike_id"), sign_in=Nearest(F.col("sign_in"))).withColumns(
@@ -54,7 +54,7 @@ def readings_with_rider(messages: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def addressed_alerts(lines: DataFrame, as_of: date) -> DataFrame:
+def addressed_alerts(lines: DataFrame, as_of: date | None) -> DataFrame:
     """One alert, ready to send, per abnormal reading among `pulse_lines` that have `CONTACT_FIELDS`."""
     name, upper_limit = F.col("sign_in.record.name"), rider.upper_limit(F.col("age"))
     healthy_range = F.coalesce(F.concat(F.lit("to "), upper_limit.cast("string")), F.lit("or more"))
@@ -80,7 +80,7 @@ def addressed_alerts(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def throttled_alerts(lines: DataFrame, as_of: date, cooldown: int = COOLDOWN) -> DataFrame:
+def throttled_alerts(lines: DataFrame, as_of: date | None, cooldown: int = COOLDOWN) -> DataFrame:
     """The alerts left when each sign-in gets at most one per `cooldown` microseconds."""
     abnormal = judged(lines, as_of).where(F.col("direction").isNotNull())
     candidates = abnormal.select("bike_id", "sign_in_offset", "msg_offset", "received_at", "user_id", "heart_rate")
@@ -160,7 +160,7 @@ def rates_by_age(messages: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def current_rides(messages: DataFrame, as_of: date) -> DataFrame:
+def current_rides(messages: DataFrame, as_of: date | None) -> DataFrame:
     """The live dashboard's row for each bike. Works on streams, where it keeps one row of state per bike.
 
     Each value is the one with the highest offset, so neither repeats nor arrival order matter.

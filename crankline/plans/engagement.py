@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crankline.functions import clock, energy, rider
 from crankline.operators import ranks
-from crankline.operators.decay import with_decayed_sum
+from crankline.operators.decay import DecayedSum, with_decayed_sums
 from crankline.operators.joins import join_lookup
 from crankline.operators.ordered import Max, Span, Sum, scan
 from crankline.plans.quality import LONGEST_RIDE
@@ -88,9 +88,8 @@ def training_load(rides: DataFrame) -> DataFrame:
         .agg((F.sum(energy.hundredths()) / 100).alias("kilojoules"))
         .withColumn("day_no", F.unix_date("ride_date"))
     )
-    for name, span in LOAD_DAYS.items():
-        days = with_decayed_sum(days, name, "user_id", "day_no", F.col("kilojoules") / span, 1 - 1 / span)
-    return days.drop("day_no")
+    loads = {name: DecayedSum(F.col("kilojoules") / span, 1 - 1 / span) for name, span in LOAD_DAYS.items()}
+    return with_decayed_sums(days, "user_id", "day_no", **loads).drop("day_no")
 
 
 def cohort_retention(rides: DataFrame, as_of: datetime) -> DataFrame:

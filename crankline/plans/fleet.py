@@ -158,8 +158,8 @@ def spells(heartbeats: DataFrame) -> DataFrame:
 def sessions(pieces: DataFrame) -> DataFrame:
     """Merge `spells` and earlier sessions that overlap or lie within `SESSION_GAP` of each other."""
     totals = [F.max("last_at").alias("last_at"), *[F.sum(name).alias(name) for name in ("messages", "rides_started")]]
-    timeline = by_time(("bike_id",), "first_at")
-    ordered = scan(pieces.groupBy("bike_id", "first_at").agg(*totals), timeline, heard=Max(F.col("last_at"), Span.BEFORE))
+    timeline, by_start = by_time(("bike_id",), "first_at"), pieces.groupBy("bike_id", "first_at").agg(*totals)
+    ordered = scan(by_start, timeline, heard=Max(F.col("last_at"), Span.BEFORE))
     continues = clock.micros_between(F.col("heard"), F.col("first_at")) <= SESSION_GAP
     numbered = scan(ordered, timeline, session=Sum(F.when(continues, 0).otherwise(1)))
     return numbered.groupBy("bike_id", "session").agg(F.min("first_at").alias("first_at"), *totals).drop("session")

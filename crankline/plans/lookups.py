@@ -38,7 +38,9 @@ def rides_by_date(requests: DataFrame, rides: DataFrame) -> DataFrame:
     """The rides that start on any requested date, by date and `ride_id`."""
     dates = requests.where(calls(RIDES_BY_DATE)).select(requested_date().alias("ride_date"))
     dated = rides.select(clock.day_of(F.col("start_time")).alias("ride_date"), *schemas.RIDES.names)
-    return having_key_in(dated, dates, "ride_date").orderBy("ride_date", "ride_id", "user_id")
+    # However many requests there are, the calendar has fewer than four million dates to broadcast.
+    asked = dated.join(F.broadcast(dates.distinct()), "ride_date", "left_semi")
+    return asked.orderBy("ride_date", "ride_id", "user_id")
 
 
 def rides_by_id(requests: DataFrame, rides: DataFrame) -> DataFrame:

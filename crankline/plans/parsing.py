@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline.functions import envelope, line, rider
-from crankline.operators.barrier import with_column_once
+from crankline.operators.barrier import computed_once
 
 # The columns of `line_kind_counts`, and the text that each one counts.
 DASHBOARD_KINDS = {
@@ -23,9 +23,10 @@ DASHBOARD_KINDS = {
 
 
 def opened(messages: DataFrame) -> DataFrame:
-    """Every message with its `status` and `log`. Works on streams too."""
-    rows = with_column_once(messages, "envelope", envelope.open_envelope(F.col("payload")))
-    return rows.select(*messages.columns, "envelope.status", "envelope.log")
+    """Every message with its `status`, and either its `log` or its payload. Works on streams too."""
+    with_envelope = messages.withColumn("envelope", envelope.open_envelope(F.col("payload")))
+    rows = computed_once(with_envelope, *messages.columns).select(*messages.columns, "envelope.*")
+    return rows.withColumn("payload", F.when(F.col("log").isNull(), F.col("payload")))
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
@@ -35,18 +36,21 @@ def message_lines(messages: DataFrame) -> DataFrame:
 
 def message_fields(lines: DataFrame, *fields: Column | str) -> DataFrame:
     """One row per distinct message, with `fields`."""
-    return lines.select("bike_id", "msg_offset", *fields).distinct()
+    return _distinct_fields(lines, "bike_id", fields)
 
 
 def staged_fields(staged: DataFrame, *fields: Column | str) -> DataFrame:
     """One row per distinct staged line, with `fields`."""
-    return staged.select("ride_id", "msg_offset", *fields).distinct()
+    return _distinct_fields(staged, "ride_id", fields)
+
+
+def _distinct_fields(lines: DataFrame, owner: str, fields: tuple[Column | str, ...]) -> DataFrame:
+    return computed_once(lines.select(owner, "msg_offset", *fields), owner, "msg_offset").distinct()
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    """One row per distinct message with its number of deliveries. Only undecodable ones keep their payload."""
-    kept_payload = F.when(F.col("status") != envelope.OK, F.col("payload")).alias("payload")
-    copies = opened(messages).groupBy("bike_id", "msg_offset", "received_at", "status", "log", kept_payload)
+    """One `opened` row per distinct message, with its number of `deliveries`."""
+    copies = opened(messages).groupBy("bike_id", "msg_offset", "received_at", "status", "log", "payload")
     return copies.agg(F.count("*").alias("deliveries"))
 
 
@@ -69,7 +73,8 @@ def parsed_lines(staged: DataFrame) -> DataFrame:
 
 def system_lines(lines: DataFrame, record: Column | None = None) -> DataFrame:
     """The system lines, each with its `record`: the whole rider record unless a narrower one is given."""
-    return with_column_once(lines.where(line.is_system()), "record", rider.record() if record is None else record)
+    parsed = lines.where(line.is_system()).withColumn("record", rider.record() if record is None else record)
+    return computed_once(parsed, *lines.columns)
 
 
 def identified_records(lines: DataFrame, record: Column | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def earliest_records(records: DataFrame, order: Sequence[str]) -> DataFrame:
     return by_rider.agg(first.alias("first")).select("user_id", "first.*")
 
 
-def as_rider_rows(records: DataFrame, as_of: date) -> DataFrame:
+def as_rider_rows(records: DataFrame, as_of: date | None) -> DataFrame:
     return records.select(*rider.table_columns(F.col("record"), as_of))
 
 

@@ -71,18 +71,15 @@ def _figures() -> list[Column]:
     ]
 
 
-def _rows_from_parts(parts: DataFrame, ride: Sequence[str]) -> DataFrame:
-    figures = parts.groupBy(*ride).agg(*_merged()).select(*ride, *_figures(), "line_count")
-    return join_lookup(parts.select(*ride, "user_id").distinct(), figures, ride).dropna()
-
-
 def ride_rows(lines: DataFrame, ride: Sequence[str]) -> DataFrame:
     """One row per complete ride and rider, each with the whole ride's figures and `line_count`.
 
     `lines` are distinct and carry the `ride` columns, `user_id` and `readings`. They are reduced to a few
     rows per ride in one pass, from which both the figures and the riders come.
     """
-    return _rows_from_parts(materialize(lines.groupBy(*ride, "user_id").agg(*_summed())), ride)
+    parts = materialize(lines.groupBy(*ride, "user_id").agg(*_summed()))
+    figures = parts.groupBy(*ride).agg(*_merged()).select(*ride, *_figures(), "line_count")
+    return join_lookup(parts.select(*ride, "user_id").dropna(), figures, ride).dropna()
 
 
 def from_staged(staged: DataFrame) -> DataFrame:
@@ -91,20 +88,10 @@ def from_staged(staged: DataFrame) -> DataFrame:
     return ride_rows(lines, ["ride_id"]).select(*schemas.RIDES.names)
 
 
-def from_finished(finished_lines: DataFrame) -> DataFrame:
-    """`ride_rows` by `bike_id` and `ride_no`. Rides are numbered after the lines have been reduced."""
-    parts = (
-        finished_lines.where(~F.col("is_end"))
-        .groupBy("bike_id", "end_offset", "user_id")
-        .agg(F.max("starts_so_far").alias("starts_so_far"), *_summed())
-    )
-    return _rows_from_parts(staging.with_ride_no(materialize(parts)), ["bike_id", "ride_no"])
-
-
 def from_messages(messages: DataFrame) -> DataFrame:
     """Ride rows for the whole fleet, straight from raw messages."""
     lines = parsing.message_fields(parsing.message_lines(messages), *staging.marks(), rider.user_id(), *readings())
-    return from_finished(staging.finished(lines))
+    return ride_rows(staging.numbered(lines).where(~F.col("is_end")), ["bike_id", "ride_no"])
 
 
 def figures_per_line(staged: DataFrame) -> DataFrame:

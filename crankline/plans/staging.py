@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline.functions import energy, line, rider
-from crankline.operators.joins import having_key_in, join_lookup
+from crankline.operators.joins import broadcast_if_few
 from crankline.operators.ordered import Max, Min, Span, Sum, by_offset, scan
 from crankline.plans import parsing
+from crankline.session import materialize
 
 
 def marks() -> list[Column]:
@@ -22,25 +23,28 @@ def marks() -> list[Column]:
     return [line.is_start().cast("bigint").alias("starts"), line.is_end()]
 
 
+def _at_next_end(column: str) -> Min:
+    return Min(F.when(F.col("is_end"), F.col(column)), Span.FROM_HERE)
+
+
 def _located(lines: DataFrame) -> DataFrame:
-    next_end = Min(F.when(F.col("is_end"), F.col("msg_offset")), Span.FROM_HERE)
-    return scan(lines, by_offset("bike_id"), starts_so_far=Sum(F.col("starts")), end_offset=next_end)
+    return scan(lines, by_offset("bike_id"), starts_so_far=Sum(F.col("starts")), end_offset=_at_next_end("msg_offset"))
 
 
-def finished(lines: DataFrame) -> DataFrame:
-    """The lines of finished rides, end markers included, with the `end_offset` of the marker staging them."""
-    return _located(lines).where((F.col("starts_so_far") > 0) & F.col("end_offset").isNotNull())
+def _is_finished() -> Column:
+    return (F.col("starts_so_far") > 0) & F.col("end_offset").isNotNull()
 
 
-def with_ride_no(pieces: DataFrame) -> DataFrame:
-    """Number `finished` lines, or aggregates of them that kept `end_offset` and the top `starts_so_far`."""
-    numbers = pieces.groupBy("bike_id", "end_offset").agg(F.max("starts_so_far").alias("ride_no"))
-    return join_lookup(pieces, numbers, ["bike_id", "end_offset"])
+def finished(lines: DataFrame) -> DataFrame:
+    """The lines of finished rides, end markers included, with the `end_offset` of the marker staging them."""
+    return _located(lines).where(_is_finished())
 
 
-def staged_lines(finished_lines: DataFrame) -> DataFrame:
-    """The `finished` lines that are stored, with their `ride_no`."""
-    return with_ride_no(finished_lines.where(~F.col("is_end")))
+def numbered(lines: DataFrame) -> DataFrame:
+    """The `finished` lines with their `ride_no`, which takes a second pass over the same shuffle."""
+    counted = scan(lines, by_offset("bike_id"), starts_so_far=Sum(F.col("starts")))
+    closing = {"end_offset": _at_next_end("msg_offset"), "ride_no": _at_next_end("starts_so_far")}
+    return scan(counted, by_offset("bike_id"), **closing).where(_is_finished())
 
 
 def notices(finished_lines: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def latest_ride_ids(staged: DataFrame) -> DataFrame:
 
 def latest_ride_lines(staged: DataFrame) -> DataFrame:
     """The staged rows of every bike's latest ride."""
-    return having_key_in(staged, latest_ride_ids(staged), "ride_id")
+    latest = materialize(latest_ride_ids(staged).select("ride_id"))
+    return staged.join(broadcast_if_few(latest), "ride_id", "left_semi")
 
 
 def resume_points(staged: DataFrame, messages: DataFrame) -> DataFrame:

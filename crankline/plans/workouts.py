@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crankline.functions import clock, energy, line, rider
-from crankline.operators.decay import with_decayed_sum
+from crankline.operators.decay import DecayedSum, with_decayed_sums
 from crankline.operators.joins import join_lookup
 from crankline.operators.ordered import Max, Min, Nearest, Sequence, Span, Sum, by_offset, scan
 from crankline.plans.parsing import staged_fields
@@ -40,7 +40,7 @@ def _with_lasts(lines: DataFrame) -> DataFrame:
 
 def ride_ages(staged: DataFrame, as_of: date) -> DataFrame:
     """The `age` of each ride's rider, from the first record that has a birth date."""
-    births = staged.where(line.has(rider.RECORD_MARK)).select("ride_id", "msg_offset", rider.record_field("date_of_birth"))
+    births = staged.where(line.has(rider.RECORD_MARK)).select("*", rider.record_field("date_of_birth"))
     first_birth = F.min_by("date_of_birth", F.when(F.col("date_of_birth").isNotNull(), F.col("msg_offset")))
     return births.groupBy("ride_id").agg(rider.age_on(first_birth, as_of).alias("age")).dropna()
 
@@ -208,7 +208,7 @@ def smoothed_heart_rate(staged: DataFrame) -> DataFrame:
         highest=Max(pulse),
     )
     weighted = pulse * F.when(F.col("position") == 1, 1.0).otherwise(SMOOTHING)
-    averaged = with_decayed_sum(numbered, "average", "ride_id", "position", weighted, 1 - SMOOTHING)
+    averaged = with_decayed_sums(numbered, "ride_id", "position", average=DecayedSum(weighted, 1 - SMOOTHING))
     # Floating-point error must not carry an average outside the readings that it is made of.
     smoothed = F.greatest("lowest", F.least("highest", "average"))
     return averaged.select("ride_id", "msg_offset", "heart_rate", smoothed.alias("smoothed"))

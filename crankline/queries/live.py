@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crankline import schemas
 from crankline.jobs.ride_ids import RideIds
 from crankline.plans import fleet
-from crankline.queries.snapshot import AS_OF, working_copy, working_table
+from crankline.queries.snapshot import AS_OF, new_table, working_copy, working_table
 from crankline.session import scratch_folder
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS, Dataset
 from crankline.sources.streams import Folder
@@ -16,13 +16,13 @@ from crankline.streaming.runner import Feed
 
 
 def _feed(spark: SparkSession, data_dir: str, dataset: Dataset = MESSAGES) -> Feed:
-    return Feed(spark, Folder(dataset.path_in(data_dir), dataset.schema), scratch_folder(spark, "stream"))
+    return Feed(spark, Folder(dataset.path_in(data_dir)), scratch_folder(spark, "stream"))
 
 
 def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the message stream into rides. Returns the lines appended to the staged table."""
     staged = working_table(spark, data_dir, STAGED_LOGS)
-    notices = rides.notices_table(spark, scratch_folder(spark, "notices"))
+    notices = new_table(spark, rides.NOTICES)
     ids = RideIds(spark, scratch_folder(spark, "ride-ids"), MESSAGES.name, taken=[staged])
     rides.stage_logs(_feed(spark, data_dir), staged, notices, ids).awaitTermination()
     return ids.identify(staged.read()).select("bike_id", "msg_offset", "ride_no", "ride_id", "log")
@@ -31,7 +31,7 @@ def stream_stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and load rides as they end. Returns the rows added to the rides table."""
     staged, loaded = working_table(spark, data_dir, STAGED_LOGS), working_table(spark, data_dir, RIDES)
-    notices = rides.notices_table(spark, scratch_folder(spark, "notices"))
+    notices = new_table(spark, rides.NOTICES)
     ids = RideIds(spark, scratch_folder(spark, "ride-ids"), MESSAGES.name, taken=[staged, loaded])
     rides.load_rides(_feed(spark, data_dir), staged, notices, loaded, ids).awaitTermination()
     return ids.identify(loaded.read()).select("bike_id", "ride_no", *schemas.RIDES.names)
@@ -47,70 +47,70 @@ def stream_load_riders(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def stream_open_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running figures for every ride that has begun but not ended."""
-    view = rides.open_rides_table(spark, scratch_folder(spark, "open-rides"))
+    view = new_table(spark, rides.OPEN_RIDES)
     rides.track_open_rides(_feed(spark, data_dir), view).awaitTermination()
     return view.read()
 
 
 def stream_heart_rate_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """An alert for every reading outside the healthy range of the bike's current rider."""
-    outbox = alerts.outbox_table(spark, scratch_folder(spark, "outbox"))
+    outbox = new_table(spark, alerts.OUTBOX)
     alerts.raise_alerts(_feed(spark, data_dir), outbox, as_of).awaitTermination()
     return outbox.read()
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """At most one heart rate alert a minute for each sign-in."""
-    outbox = alerts.throttled_outbox_table(spark, scratch_folder(spark, "outbox"))
+    outbox = new_table(spark, alerts.THROTTLED_OUTBOX)
     alerts.raise_throttled_alerts(_feed(spark, data_dir), outbox, as_of).awaitTermination()
     return outbox.read()
 
 
 def stream_ride_alert_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A health summary of each ride, written when it ends."""
-    summaries = alerts.ride_summaries_table(spark, scratch_folder(spark, "ride-summaries"))
+    summaries = new_table(spark, alerts.RIDE_SUMMARIES)
     alerts.summarize_rides(_feed(spark, data_dir), summaries, as_of).awaitTermination()
     return summaries.read()
 
 
 def stream_current_ride(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The live dashboard's view of each bike."""
-    view = views.current_rides_table(spark, scratch_folder(spark, "current-rides"))
+    view = new_table(spark, views.CURRENT_RIDES)
     views.track_current_rides(_feed(spark, data_dir), view, as_of).awaitTermination()
     return view.read()
 
 
 def stream_bike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute telemetry figures for every bike, despite redelivered and late messages."""
-    view = views.bike_minutes_table(spark, scratch_folder(spark, "bike-minutes"))
+    view = new_table(spark, views.BIKE_MINUTES)
     views.track_bike_minutes(_feed(spark, data_dir), view).awaitTermination()
     return view.read()
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each bike's spells of activity, and whether it has since gone silent."""
-    view = views.sessions_table(spark, scratch_folder(spark, "sessions"))
+    view = new_table(spark, views.SESSIONS)
     views.track_sessions(_feed(spark, data_dir), view).awaitTermination()
     return fleet.with_silence(view.read(), as_of)
 
 
 def stream_approx_hourly_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many bikes and riders were active in each hour."""
-    view = views.hourly_activity_table(spark, scratch_folder(spark, "hourly-activity"))
+    view = new_table(spark, views.HOURLY_ACTIVITY)
     views.track_hourly_activity(_feed(spark, data_dir), view).awaitTermination()
     return view.read()
 
 
 def stream_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's 12-hour ride and energy figures by gender, updated as rides are loaded."""
-    view = views.activity_windows_table(spark, scratch_folder(spark, "recent-activity"))
+    view = new_table(spark, views.ACTIVITY_WINDOWS)
     views.track_recent_activity(_feed(spark, data_dir, RIDES), RIDERS.path_in(data_dir), view).awaitTermination()
     return view.read()
 
 
 def stream_ride_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply deletions to a copy of the rides table as they arrive. Returns the record of each."""
-    record = deletes.deletions_table(spark, scratch_folder(spark, "deletions"))
+    record = new_table(spark, deletes.DELETIONS)
     feed = _feed(spark, data_dir, API_REQUESTS)
     deletes.apply_deletes(feed, working_copy(spark, data_dir, RIDES), record).awaitTermination()
     return record.read()

@@ -12,9 +12,14 @@ from crankline.sources.table import Table
 AS_OF = datetime(2024, 1, 31)
 
 
+def new_table(spark: SparkSession, dataset: Dataset) -> Table:
+    """A table that no other run uses, under the shared checkpoint folder."""
+    return dataset.table(spark, scratch_folder(spark, dataset.name))
+
+
 def working_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> Table:
     """A new table that starts out with the dataset's rows, without copying or ever changing its files."""
-    return dataset.table(spark, scratch_folder(spark, dataset.name)).create(dataset.path_in(data_dir))
+    return new_table(spark, dataset).create(dataset.path_in(data_dir))
 
 
 def working_copy(spark: SparkSession, data_dir: str, dataset: Dataset) -> Table:

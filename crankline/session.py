@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 DEFAULTS = {
@@ -16,6 +22,13 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every batch; Spark drops each checkpoint once nothing reads it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams that count every message once keep its key, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python stack for every column slows the planning that streams repeat in each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -49,11 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops: through Parquet, so that the next plan starts from the rows' real size.
+    """Like `materialize`, but through Parquet, which suits large results and loops.
 
     A checkpoint keeps the size that Spark estimated for its plan, and in a loop of joins those estimates
-    multiply from pass to pass until computing them takes longer than the work.
+    multiply from pass to pass. After `spool` the next plan starts from the rows' real size.
     """
     folder = scratch_folder(rows.sparkSession, "spool")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side. All have ended when this returns or raises."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankline.session import scratch_folder
 from crankline.sources import files
 from crankline.sources.datasets import Dataset
 
@@ -26,9 +25,8 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
-        """The database named by `URL_SETTING`; without one, a new embedded database for trying things out."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else cls.embedded(spark, scratch_folder(spark, "database"))
+        """The database that the session names in `URL_SETTING`."""
+        return cls(spark, spark.conf.get(URL_SETTING))
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":

@@ -21,11 +21,11 @@ class Dataset:
 
     name: str
     schema: StructType
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     holds_text: bool = False
 
     def path_in(self, data_dir: str) -> str:
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{data_dir}/{self.name}.parquet"
 
     def table(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, path, self.schema, self.key)
@@ -35,22 +35,19 @@ class Dataset:
         table = self.table(spark, path)
         if table.exists():
             return table.read()
-        rows = spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
-        return self._spread(rows) if self.holds_text else rows
+        return self.spread(spark.read.schema(self.schema).parquet(path).select(*self.schema.names), path)
 
     def read_in(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the dataset from a folder that holds all datasets under their names."""
         return self.read(spark, self.path_in(data_dir))
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Let every core parse an input that is too small to give each a split. Large inputs are left alone."""
+    def spread(self, rows: DataFrame, path: str) -> DataFrame:
+        """Let every core parse a single file that is too small to give each a split. Leave others alone."""
         spark = rows.sparkSession
-        cores, inputs = spark.sparkContext.defaultParallelism, rows.inputFiles()
-        if len(inputs) >= cores:
-            return rows
-        size = sum(files.size_in_bytes(spark, file) for file in inputs)
-        if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores, *self.key)
+        if self.holds_text and files.is_file(spark, path):
+            cores = spark.sparkContext.defaultParallelism
+            if _WORTH_SPREADING_BYTES < files.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
+                return rows.repartition(cores, *self.key)
         return rows
 
 
@@ -62,3 +59,10 @@ API_REQUESTS = Dataset("api_requests", schemas.API_REQUESTS, ("request_id",))
 REPORT_RUNS = Dataset("report_runs", schemas.REPORT_RUNS, ("run_id",))
 
 ALL = (MESSAGES, STAGED_LOGS, RIDES, RIDERS, API_REQUESTS, REPORT_RUNS)
+
+
+def named(name: str) -> Dataset:
+    by_name = {dataset.name: dataset for dataset in ALL}
+    if name not in by_name:
+        raise ValueError(f"No dataset {name!r}. Choose from: {', '.join(by_name)}")
+    return by_name[name]

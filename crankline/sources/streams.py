@@ -4,11 +4,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from crankline import schemas
 from crankline.functions import clock
 from crankline.sources import files
+from crankline.sources.datasets import MESSAGES, Dataset
+
+_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
 @dataclass(frozen=True)
@@ -16,18 +17,17 @@ class Folder:
     """Parquet files, read in the order of their modification times. `path` may also name a single file."""
 
     path: str
-    schema: StructType = schemas.MESSAGES
     files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
+    def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        reader = spark.readStream.schema(dataset.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if not files.is_file(spark, self.path):
             return reader.parquet(self.path)
         # The file source refuses a plain file name but takes a pattern that matches it.
         parent, _, name = files.qualified(spark, self.path).rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
+        return dataset.spread(reader.parquet(f"{parent}/{{{name}}}"), self.path)
 
 
 @dataclass(frozen=True)
@@ -47,15 +47,17 @@ class Topic:
     def connector_options(self) -> dict[str, str]:
         settings = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
         if self.username:
-            login = f"username={_quoted(self.username)} password={_quoted(self.password)}"
+            login = f"{_LOGIN_MODULE} required username={_quoted(self.username)} password={_quoted(self.password)};"
             settings |= {
                 "kafka.security.protocol": "SASL_SSL",
                 "kafka.sasl.mechanism": "PLAIN",
-                "kafka.sasl.jaas.config": f"org.apache.kafka.common.security.plain.PlainLoginModule required {login};",
+                "kafka.sasl.jaas.config": login,
             }
         return settings | self.options
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        if dataset is not MESSAGES:
+            raise ValueError(f"A topic carries bike messages, not {dataset.name}.")
         return as_messages(spark.readStream.format("kafka").options(**self.connector_options()).load())
 
 

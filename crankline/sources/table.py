@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crankline import schemas
+from crankline.operators.barrier import computed_once
 from crankline.operators.joins import lacking_key_in
 from crankline.sources import files
 
-# Beyond this many parts the newest are merged, which bounds the cost of reading a table that a stream feeds.
-MAX_PARTS = 32
+# This many small parts in a row are merged, so a table that a stream feeds stays cheap to read.
+MAX_SMALL_PARTS = 32
+# Parts of this size are left alone, so no commit has to wait for a large table to be rewritten.
+LARGE_PART_BYTES = 16 * 2**30
 COMMIT_ATTEMPTS = 3
 
 _OWN_FOLDER = "table_version="
@@ -48,6 +51,9 @@ class _Version(NamedTuple):
     parts: list[_Part]
     batches: dict[str, int]
 
+    def includes(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
+
 
 @dataclass(frozen=True)
 class Table:
@@ -64,11 +70,17 @@ class Table:
         return files.exists(self.spark, self._version_file(1))
 
     def has_taken(self, batch: Batch) -> bool:
-        return self._latest().batches.get(batch.writer, -1) >= batch.number
+        return self._latest().includes(batch)
+
+    def read(self, before: Batch | None = None) -> DataFrame:
+        """The current version, or the last one `before` a batch. A missing table reads as empty.
 
-    def read(self) -> DataFrame:
-        """The current version, unaffected by later writes. A missing table reads as empty."""
-        return self._rows(self._latest().parts)
+        Later writes do not affect the DataFrame.
+        """
+        version = self._latest()
+        while version.includes(before):
+            version = self._version(version.number - 1)
+        return self._rows(version.parts)
 
     def folders(self) -> list[str]:
         """The folders that hold the current version's rows."""
@@ -89,8 +101,9 @@ class Table:
             self._commit(lambda latest: latest.parts or adopted)
         return self
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.change(add=rows, batch=batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add `rows`, and return them as written."""
+        return self._rows(self._commit(lambda latest: [*latest.parts, self._write_part(latest, rows)], batch)[-1:])
 
     def delete(self, keys: DataFrame, batch: Batch | None = None) -> None:
         self.change(remove=keys, batch=batch)
@@ -99,29 +112,29 @@ class Table:
         self, *, remove: DataFrame | None = None, add: DataFrame | None = None, batch: Batch | None = None
     ) -> None:
         """Remove the rows with the keys in `remove` and add `add`, at a cost that follows their size only."""
-        self._commit(lambda latest: [*latest.parts, self._write_part(latest, remove, add)], batch)
+        self._commit(lambda latest: [*latest.parts, self._write_part(latest, add, remove)], batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put `rows` in the place of stored rows with the same key."""
 
         def parts(latest: _Version) -> list[_Part]:
-            written = self._write_part(latest, None, rows)
+            written = self._write_part(latest, rows)
             return [*latest.parts, written._replace(removes=written.adds)]
 
         self._commit(parts, batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.rewrite(lambda stored: rows, batch)
+        self._commit(lambda latest: [self._write_part(latest, rows)], batch)
 
     def rewrite(self, derive: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Replace the rows by `derive(stored rows)`, losing nothing that another writer adds meanwhile."""
-        self._commit(lambda latest: [self._write_part(latest, None, derive(self._rows(latest.parts)))], batch)
+        self._commit(lambda latest: [self._write_part(latest, derive(self._rows(latest.parts)))], batch)
 
     def extend(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append `derive(stored rows)` to the very version it was derived from, and return it as written."""
 
         def parts(latest: _Version) -> list[_Part]:
-            return [*latest.parts, self._write_part(latest, None, derive(self._rows(latest.parts)))]
+            return [*latest.parts, self._write_part(latest, derive(self._rows(latest.parts)))]
 
         return self._rows(self._commit(parts)[-1:])
 
@@ -137,10 +150,10 @@ class Table:
         """Publish `parts(latest version)`, starting over if another writer publishes first."""
         for _ in range(COMMIT_ATTEMPTS):
             latest = self._latest()
-            if batch and latest.batches.get(batch.writer, -1) >= batch.number:
+            if latest.includes(batch):
                 return []
-            if len(latest.parts) >= MAX_PARTS:
-                self._publish(latest, self._merged_from(latest, _first_small_part(latest.parts)))
+            if (first := _first_to_merge(latest.parts)) is not None:
+                self._publish(latest, self._merged_from(latest, first))
                 latest = self._latest()
             written = parts(latest)
             if self._publish(latest, written, batch):
@@ -149,7 +162,8 @@ class Table:
 
     def _publish(self, latest: _Version, parts: list[_Part], batch: Batch | None = None) -> bool:
         batches = latest.batches | ({batch.writer: batch.number} if batch else {})
-        listing = {"parts": [part._asdict() for part in parts], "batches": batches}
+        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+        listing = {"parts": [part._asdict() for part in parts], "batches": batches, "format": self.format, **layout}
         return files.publish_text(self.spark, self._version_file(latest.number + 1), json.dumps(listing))
 
     def _latest(self) -> _Version:
@@ -160,18 +174,23 @@ class Table:
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
-        number = beyond // 2 + bisect.bisect(range(beyond // 2 + 1, beyond), False, key=is_missing)
+        return self._version(beyond // 2 + bisect.bisect(range(beyond // 2 + 1, beyond), False, key=is_missing))
+
+    def _version(self, number: int) -> _Version:
         if number == 0:
             return _Version(0, [], {})
-        listing = json.loads(files.read_text(self.spark, self._version_file(number)))
+        listing = self._listing(number)
         return _Version(number, [_Part(**part) for part in listing["parts"]], listing["batches"])
 
+    def _listing(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._version_file(number)))
+
     def _merged_from(self, latest: _Version, first: int) -> list[_Part]:
         kept, merged = latest.parts[:first], latest.parts[first:]
         removed = self._removals(merged) if kept else None
-        return [*kept, self._write_part(latest, removed, self._rows(merged))]
+        return [*kept, self._write_part(latest, self._rows(merged), removed)]
 
-    def _write_part(self, latest: _Version, remove: DataFrame | None, add: DataFrame | None) -> _Part:
+    def _write_part(self, latest: _Version, add: DataFrame | None, remove: DataFrame | None = None) -> _Part:
         def write(rows: DataFrame, partition_by: Sequence[str]) -> str:
             folder = f"{_OWN_FOLDER}{latest.number + 1}/write=w{uuid.uuid4().hex}"
             if partition_by:
@@ -206,7 +225,7 @@ class Table:
         if not self.key:
             raise ValueError(f"Rows were removed from {self.path}; open it with its key.")
         keys = self._load(folders, StructType([self.schema[name] for name in self.key]))
-        return keys.groupBy(*self.key).agg(F.max("table_version").alias("removed_in"))
+        return computed_once(keys.groupBy(*self.key).agg(F.max("table_version").alias("removed_in")))
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         """The rows in `folders`, with the version that wrote them. Adopted files count as version 0."""
@@ -232,10 +251,16 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
-def _first_small_part(parts: list[_Part]) -> int:
-    """The first part that is no larger than all after it. Merging from there rewrites a row only log n times."""
+def _first_to_merge(parts: list[_Part]) -> int | None:
+    """If a merge is due, the first small part that is no larger than all after it together.
+
+    A row's part thus doubles with every merge that takes it, so no row is rewritten often.
+    """
     sizes = [part.size for part in parts]
-    return next((i for i in range(len(sizes) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)
+    small_from = max((index + 1 for index, size in enumerate(sizes) if size >= LARGE_PART_BYTES), default=0)
+    if len(sizes) - small_from < MAX_SMALL_PARTS:
+        return None
+    return next((i for i in range(small_from, len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :])), None)
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -243,6 +268,16 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at `path`, with the schema and layout that it was last written with."""
+    probe = Table(spark, path, StructType())
+    if not probe.exists():
+        raise FileNotFoundError(f"There is no table at {path}.")
+    stored = probe._listing(probe._latest().number)
+    schema = StructType.fromJson(stored["schema"])
+    return Table(spark, path, schema, tuple(stored["key"]), tuple(stored["partition_by"]), stored["format"])
+
+
 def publish(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), format: str = "parquet") -> Table:
     """Make `rows` the whole content of the table at `path`."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by=partition_by, format=format)

@@ -2,80 +2,86 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crankline import schemas
 from crankline.functions import line
 from crankline.plans import alerts, parsing, staging
-from crankline.schemas import BIGINT, INT, STRING, TIME
-from crankline.session import materialize
+from crankline.schemas import BIGINT, INT, STRING, TIME, record
+from crankline.sources.datasets import Dataset
 from crankline.sources.table import Table
-from crankline.streaming import replay
+from crankline.streaming import reach
 from crankline.streaming.replay import Step, start_replay
 from crankline.streaming.runner import Feed
 
-OUTBOX = schemas.record(
-    bike_id=BIGINT,
-    msg_offset=BIGINT,
-    user_id=BIGINT,
-    name=STRING,
-    recipient=STRING,
-    age=INT,
-    heart_rate=INT,
-    lower_limit=INT,
-    upper_limit=INT,
-    message=STRING,
+OUTBOX = Dataset(
+    "outbox",
+    record(
+        bike_id=BIGINT,
+        msg_offset=BIGINT,
+        user_id=BIGINT,
+        name=STRING,
+        recipient=STRING,
+        age=INT,
+        heart_rate=INT,
+        lower_limit=INT,
+        upper_limit=INT,
+        message=STRING,
+    ),
+    key=("bike_id", "msg_offset"),
 )
-THROTTLED_OUTBOX = schemas.record(
-    bike_id=BIGINT, msg_offset=BIGINT, received_at=TIME, user_id=BIGINT, heart_rate=INT, suppressed_before=BIGINT
+THROTTLED_OUTBOX = Dataset(
+    "throttled_outbox",
+    record(
+        bike_id=BIGINT, msg_offset=BIGINT, received_at=TIME, user_id=BIGINT, heart_rate=INT, suppressed_before=BIGINT
+    ),
+    key=("bike_id", "msg_offset"),
 )
-RIDE_SUMMARIES = schemas.record(
-    bike_id=BIGINT, ride_no=BIGINT, line_count=BIGINT, low_alerts=BIGINT, high_alerts=BIGINT, first_alert_offset=BIGINT
+RIDE_SUMMARIES = Dataset(
+    "ride_summaries",
+    record(
+        bike_id=BIGINT,
+        ride_no=BIGINT,
+        line_count=BIGINT,
+        low_alerts=BIGINT,
+        high_alerts=BIGINT,
+        first_alert_offset=BIGINT,
+    ),
+    key=("bike_id", "ride_no"),
 )
 
 
-def outbox_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, OUTBOX, key=("bike_id", "msg_offset"))
-
-
-def throttled_outbox_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, THROTTLED_OUTBOX, key=("bike_id", "msg_offset"))
-
-
-def ride_summaries_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, RIDE_SUMMARIES, key=("bike_id", "ride_no"))
-
-
-def raise_alerts(feed: Feed, outbox: Table, as_of: date) -> StreamingQuery:
-    """Append an alert for every abnormal reading. Between batches a bike keeps only its last sign-in."""
+def raise_alerts(feed: Feed, outbox: Table, as_of: date | None = None) -> StreamingQuery:
+    """Append an alert to an `OUTBOX` for every abnormal reading. A bike's tail is just its last sign-in."""
 
     def handle(step: Step) -> None:
         step.map(lambda lines: alerts.addressed_alerts(lines, as_of)).publish(outbox)
 
     outbox.create()
-    return start_replay(feed, alerts.pulse_lines(feed.rows(), *alerts.CONTACT_FIELDS), replay.after_last_line, handle)
+    return start_replay(feed, alerts.pulse_lines(feed.rows(), *alerts.CONTACT_FIELDS), reach.EACH_LINE, handle)
 
 
-def raise_throttled_alerts(feed: Feed, outbox: Table, as_of: date, cooldown: int = alerts.COOLDOWN) -> StreamingQuery:
-    """Append at most one alert per sign-in and `cooldown`, with the number suppressed before it."""
+def raise_throttled_alerts(
+    feed: Feed, outbox: Table, as_of: date | None = None, cooldown: int = alerts.COOLDOWN
+) -> StreamingQuery:
+    """Append at most one alert per sign-in and `cooldown` microseconds to a `THROTTLED_OUTBOX`."""
 
     def handle(step: Step) -> None:
         step.map(lambda lines: alerts.throttled_alerts(lines, as_of, cooldown)).publish(outbox)
 
     outbox.create()
-    return start_replay(feed, alerts.pulse_lines(feed.rows()), replay.before_last_sign_in, handle)
+    return start_replay(feed, alerts.pulse_lines(feed.rows()), reach.SINCE_SIGN_IN, handle)
 
 
-def summarize_rides(feed: Feed, summaries: Table, as_of: date) -> StreamingQuery:
-    """Keep one row of alert counts per finished ride, written when the ride ends."""
+def summarize_rides(feed: Feed, summaries: Table, as_of: date | None = None) -> StreamingQuery:
+    """Keep `RIDE_SUMMARIES`: one row of alert counts per finished ride, written when the ride ends."""
 
     def plan(lines: DataFrame) -> DataFrame:
         verdicts = alerts.judged(lines, as_of).select("bike_id", "msg_offset", "starts", "is_end", "direction")
-        return alerts.ride_summaries(staging.finished(materialize(verdicts)))
+        return alerts.ride_summaries(staging.finished(verdicts))
 
     summaries.create()
     marked = parsing.message_lines(feed.rows()).select(
         "bike_id", "msg_offset", *staging.marks(), line.heart_rate(), alerts.sign_in()
     )
-    return start_replay(feed, marked, replay.before_last_ride, lambda step: step.map(plan).publish(summaries))
+    return start_replay(feed, marked, reach.WHOLE_RIDES, lambda step: step.map(plan).publish(summaries))

@@ -1,6 +1,6 @@
 """Applying ride deletions as the requests arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,22 +8,25 @@ from crankline import schemas
 from crankline.operators.joins import having_key_in
 from crankline.plans import lookups
 from crankline.schemas import BIGINT, TIME
+from crankline.session import materialize
+from crankline.sources.datasets import API_REQUESTS, Dataset
 from crankline.sources.table import Batch, Table
 from crankline.streaming.runner import Feed
 
-DELETIONS = schemas.record(
-    ride_id=BIGINT, requests=BIGINT, first_request_id=BIGINT, first_requested_at=TIME, rows_removed=BIGINT
+DELETIONS = Dataset(
+    "deletions",
+    schemas.record(
+        ride_id=BIGINT, requests=BIGINT, first_request_id=BIGINT, first_requested_at=TIME, rows_removed=BIGINT
+    ),
+    key=("ride_id",),
 )
 
 
-def deletions_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, DELETIONS, key=("ride_id",))
-
-
 def apply_deletes(feed: Feed, rides: Table, record: Table) -> StreamingQuery:
-    """Delete the rides that a feed of requests names, and keep a `deletions_table` of each."""
+    """Delete the rides that a feed of requests names, and keep a `record` of these `DELETIONS`."""
 
-    def handle(requested: DataFrame, batch: Batch) -> None:
+    def handle(changed: DataFrame, batch: Batch) -> None:
+        requested = materialize(changed)
         present = having_key_in(rides.read(), requested, "ride_id").select("ride_id", F.lit(1).alias("rows_removed"))
         earlier = having_key_in(record.read(), requested, "ride_id").select(*present.columns)
         removed = present.unionByName(earlier).groupBy("ride_id").agg(F.sum("rows_removed").alias("rows_removed"))
@@ -32,4 +35,4 @@ def apply_deletes(feed: Feed, rides: Table, record: Table) -> StreamingQuery:
         rides.delete(requested, batch)
 
     record.create()
-    return feed.start_landed(lookups.deletions(feed.rows()), handle, "update")
+    return feed.start(lookups.deletions(feed.rows(API_REQUESTS)), handle, "update")

@@ -1,0 +1,76 @@
+"""How far back a new line can change a plan's results, which decides what a stream has to keep."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crankline.operators.ordered import Max, Span, by_offset, scan
+
+
+@dataclass(frozen=True)
+class Reach:
+    """What a stream needs to know about a plan over ordered lines.
+
+    `settle` gives each bike's `settled` offset, up to which no line that follows can change the results.
+    `shows_unsettled` says that the plan has results beyond that offset, which later lines may revise.
+    `waits_for_marker` says that lines change nothing until a start or end marker follows them.
+    """
+
+    settle: Callable[[DataFrame], DataFrame]
+    shows_unsettled: bool
+    waits_for_marker: bool
+
+    def is_affected(self, first_new: Column) -> Column:
+        """An aggregate of a bike's lines: whether new ones from `first_new` on call for running the plan."""
+        if not self.waits_for_marker:
+            return F.lit(True)
+        return _never_started() | (first_new <= F.max(F.when(_is_marker(), F.col("msg_offset"))))
+
+
+def _never_started() -> Column:
+    return F.zeroifnull(F.sum("starts")) == 0
+
+
+def _is_marker() -> Column:
+    return (F.col("starts") > 0) | F.col("is_end")
+
+
+def _settled_at(lines: DataFrame, offset: Column) -> DataFrame:
+    return lines.groupBy("bike_id").agg(offset.alias("settled"))
+
+
+def _at_last_line(lines: DataFrame) -> DataFrame:
+    return _settled_at(lines, F.max("msg_offset"))
+
+
+def _before_last_sign_in(lines: DataFrame) -> DataFrame:
+    return _settled_at(lines, F.coalesce(F.max("sign_in.msg_offset") - 1, F.max("msg_offset")))
+
+
+def _at_last(lines: DataFrame, border: Column) -> DataFrame:
+    return _settled_at(lines, F.when(_never_started(), F.max("msg_offset")).otherwise(F.max(border)))
+
+
+def _end_offset() -> Column:
+    return F.when(F.col("is_end"), F.col("msg_offset"))
+
+
+def _at_last_end(lines: DataFrame) -> DataFrame:
+    return _at_last(lines, _end_offset())
+
+
+def _before_last_ride(lines: DataFrame) -> DataFrame:
+    """A finished ride stays unsettled until the next one starts, since a further end marker may extend it."""
+    markers = lines.where(_is_marker()).select("bike_id", "msg_offset", "starts", "is_end")
+    preceded = scan(markers, by_offset("bike_id"), end_before=Max(_end_offset(), Span.BEFORE))
+    everything = preceded.unionByName(lines.select("bike_id", "msg_offset"), allowMissingColumns=True)
+    return _at_last(everything, F.when(F.col("starts") > 0, F.col("end_before")))
+
+
+EACH_LINE = Reach(_at_last_line, shows_unsettled=False, waits_for_marker=False)
+SINCE_SIGN_IN = Reach(_before_last_sign_in, shows_unsettled=True, waits_for_marker=False)
+OPEN_RIDE = Reach(_at_last_end, shows_unsettled=True, waits_for_marker=False)
+STAGED_LINES = Reach(_at_last_end, shows_unsettled=False, waits_for_marker=True)
+WHOLE_RIDES = Reach(_before_last_ride, shows_unsettled=True, waits_for_marker=True)

@@ -16,151 +16,169 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from crankline import schemas
-from crankline.operators.joins import having_key_in, join_lookup, lacking_key_in
-from crankline.session import materialize
+from crankline.operators.joins import broadcast_if_few, lacking_key_in
+from crankline.session import concurrently, materialize
 from crankline.sources.table import Batch, Table
-from crankline.streaming.runner import Feed
-
-# Gives each bike's `settled` offset: no line that follows its last one can change the results up to there.
-SettleRule = Callable[[DataFrame], DataFrame]
-
-
-def after_last_line(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("bike_id").agg(F.max("msg_offset").alias("settled"))
-
-
-def before_last_sign_in(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("bike_id").agg(F.coalesce(F.max("sign_in.msg_offset") - 1, F.max("msg_offset")).alias("settled"))
-
-
-def after_last_end(lines: DataFrame) -> DataFrame:
-    return _after_last(lines, F.col("is_end"))
-
-
-def before_last_ride(lines: DataFrame) -> DataFrame:
-    """A finished ride stays unsettled until the next starts, since a further end marker may extend it."""
-    last_starts = lines.where(F.col("starts") > 0).groupBy("bike_id").agg(F.max("msg_offset").alias("last_start"))
-    compared = join_lookup(lines, last_starts, "bike_id", "left")
-    return _after_last(compared, F.col("is_end") & (F.col("msg_offset") < F.col("last_start")))
-
-
-def _after_last(lines: DataFrame, is_boundary: Column) -> DataFrame:
-    never_started = F.zeroifnull(F.sum("starts")) == 0
-    settled = F.when(never_started, F.max("msg_offset")).otherwise(F.max(F.when(is_boundary, F.col("msg_offset"))))
-    return lines.groupBy("bike_id").agg(settled.alias("settled"))
-
-
-def _summaries() -> dict[str, Column]:
-    """The columns through which settled lines still affect later ones, and how each is summed up."""
-    return {
-        "starts": F.zeroifnull(F.sum("starts")),
-        "is_end": F.count_if(F.col("is_end") & (F.col("msg_offset") == F.col("settled"))) > 0,
-        "sign_in": F.max_by("sign_in", "sign_in.msg_offset"),
-    }
+from crankline.streaming.reach import Reach
+from crankline.streaming.runner import BatchHandler, Feed
 
 
 @dataclass(frozen=True)
 class Step:
-    """Rows for the bikes that a batch touches, `before` (None in the first batch) and `after` it."""
+    """Rows for the bikes that a batch affects, `before` and `after` it. None: nothing was published."""
 
     before: DataFrame | None
     after: DataFrame
     batch: Batch
 
     def map(self, plan: Callable[[DataFrame], DataFrame]) -> "Step":
-        return Step(None if self.before is None else plan(self.before), plan(self.after), self.batch)
+        if self.before is None:
+            return Step(None, plan(self.after), self.batch)
+        sides = concurrently(self.after.sparkSession, lambda: plan(self.before), lambda: plan(self.after))
+        return Step(*sides, self.batch)
 
     def publish(self, table: Table) -> None:
         """Add the new rows to `table` and take back those that no longer hold, in one commit."""
         if self.before is None:
-            table.append(self.after, self.batch)
+            table.change(add=self.after, batch=self.batch)
             return
-        names = table.schema.names
-        rows = self.map(lambda side: materialize(side.select(F.struct(*names).alias("row"), *table.key)))
+        whole_row = F.struct(*table.schema.names).alias("row")
+        rows = self.map(lambda side: materialize(side.select(whole_row, *table.key)))
         outdated = rows.before.join(rows.after, "row", "left_anti")
-        standing = lacking_key_in(rows.before, outdated, *table.key)
+        if outdated.isEmpty():
+            outdated, standing = None, rows.before
+        else:
+            standing = lacking_key_in(rows.before, outdated, *table.key)
         fresh = rows.after.join(standing, "row", "left_anti").select("row.*")
-        table.change(remove=None if outdated.isEmpty() else outdated, add=fresh, batch=self.batch)
+        table.change(remove=outdated, add=fresh, batch=self.batch)
+
+
+def start_replay(
+    feed: Feed, lines: DataFrame, reach: Reach, handle: Callable[[Step], None], on_arrival: BatchHandler | None = None
+) -> StreamingQuery:
+    """Call `handle` with the distinct unsettled `lines` around every batch, and `on_arrival` with the new ones."""
+    state = _State(feed, lines.schema, reach)
 
+    def on_batch(arrived: DataFrame, batch: Batch) -> None:
+        # A batch that is tried again starts from the same state, and each table takes it only once.
+        new = state.journal(arrived, batch)
+        step, update_tail = state.begin(new, batch) if batch.number == 0 else state.resume(new, batch)
+        extras = [lambda: on_arrival(new, batch)] if on_arrival else []
+        concurrently(feed.spark, lambda: handle(step), update_tail, lambda: state.outline(new, batch), *extras)
 
-def start_replay(feed: Feed, lines: DataFrame, settle: SettleRule, handle: Callable[[Step], None]) -> StreamingQuery:
-    """Call `handle` with the distinct unsettled `lines` around every batch."""
-    state = _State(feed, lines.schema, settle)
-    return feed.start(lines, lambda arrived, batch: state.advance(arrived, batch, handle))
+    return feed.start(lines, on_batch)
+
+
+def _carried() -> dict[str, tuple[Column, Column]]:
+    """The columns by which settled lines affect later ones: when one matters, and how it is summed up."""
+    is_last = F.col("msg_offset") == F.col("settled")
+    return {
+        "starts": (F.col("starts") > 0, F.zeroifnull(F.sum("starts"))),
+        "is_end": (F.col("is_end"), F.count_if(F.col("is_end") & is_last) > 0),
+        "sign_in": (F.col("sign_in").isNotNull(), F.max_by("sign_in", "sign_in.msg_offset")),
+    }
+
+
+def _unsettled(lines: DataFrame, points: DataFrame) -> DataFrame:
+    is_after = F.col("settled").isNull() | (F.col("msg_offset") > F.col("settled"))
+    return lines.join(points, "bike_id").where(is_after).drop("settled")
 
 
 class _State:
-    def __init__(self, feed: Feed, schema: StructType, settle: SettleRule):
-        def table(name: str, columns: list[str], **more) -> Table:
+    """The state that one job keeps about lines with the given schema."""
+
+    def __init__(self, feed: Feed, schema: StructType, reach: Reach):
+        def table(name: str, columns: list[str], **more: DataType) -> Table:
             kept = {column: schema[column].dataType for column in columns}
-            return Table(feed.spark, f"{feed.state_dir}/{name}", schemas.record(**kept, **more))
+            return Table(feed.spark, f"{feed.state_dir}/{name}", schemas.record(**kept, **more), ("bike_id",))
 
-        self._settle = settle
-        self._carried = [name for name in _summaries() if name in schema.names]
+        self._reach = reach
+        self._carried = {name: rules for name, rules in _carried().items() if name in schema.names}
         self._tail = table("tail", schema.names, is_summary=schemas.BOOLEAN)
         self._journal = table("journal", schema.names, batch=schemas.BIGINT)
         self._outline = table("outline", ["bike_id", "msg_offset", *self._carried], batch=schemas.BIGINT)
 
-    def advance(self, arrived: DataFrame, batch: Batch, handle: Callable[[Step], None]) -> None:
-        """The tail is committed last, so a batch that is tried again starts from the same state."""
-        if self._tail.has_taken(batch):
-            return
-        new = self._record(arrived, batch)
-        if not self._tail.exists():
-            handle(Step(None, new, batch))
-            self._tail.replace(self._shortened(new), batch)
-            return
-        tail = self._tail.read()
-        known = materialize(self._context(tail, new, batch))
-        lines = materialize(known.unionByName(new).distinct())
-        handle(Step(known, lines, batch))
-        self._tail.replace(lacking_key_in(tail, new, "bike_id").unionByName(self._shortened(lines)), batch)
-
-    def _record(self, arrived: DataFrame, batch: Batch) -> DataFrame:
-        number = F.lit(batch.number)
-        self._journal.append(arrived.distinct().withColumn("batch", number), batch)
-        new = self._journalled(F.col("batch") == number)
-        is_mark = {"starts": F.col("starts") > 0, "is_end": F.col("is_end"), "sign_in": F.col("sign_in").isNotNull()}
-        marks = new.where(F.greatest(F.lit(False), *[is_mark[name] for name in self._carried]))
+    def journal(self, arrived: DataFrame, batch: Batch) -> DataFrame:
+        """Record a batch's distinct lines, and return them as recorded."""
+        if self._journal.has_taken(batch):
+            written = self._journal.read().where(F.col("batch") == batch.number)
+        else:
+            written = self._journal.append(arrived.distinct().withColumn("batch", F.lit(batch.number)), batch)
+        return written.drop("batch").withColumn("is_summary", F.lit(False))
+
+    def outline(self, new: DataFrame, batch: Batch) -> None:
         last_offsets = new.groupBy("bike_id").agg(F.max("msg_offset").alias("msg_offset"))
-        self._outline.append(marks.unionByName(last_offsets, True).withColumn("batch", number), batch)
-        return new
-
-    def _journalled(self, batches: Column) -> DataFrame:
-        return self._journal.read().where(batches).drop("batch").withColumn("is_summary", F.lit(False))
-
-    def _context(self, tail: DataFrame, new: DataFrame, batch: Batch) -> DataFrame:
-        """The earlier lines of the bikes in `new`, from a settled point before the lowest new offset."""
-        first_new = new.groupBy("bike_id").agg(F.min("msg_offset").alias("first_new"))
-        behind = tail.where("is_summary").join(first_new, "bike_id").where(F.col("first_new") <= F.col("msg_offset"))
-        late = materialize(behind.select("bike_id", "first_new"))
-        context = having_key_in(tail, new, "bike_id")
-        if late.isEmpty():
-            return context
-        return lacking_key_in(context, late, "bike_id").unionByName(self._reopened(late, batch))
+        rows = self._marks(new).unionByName(last_offsets, allowMissingColumns=True)
+        self._outline.change(add=rows.withColumn("batch", F.lit(batch.number)), batch=batch)
+
+    def begin(self, new: DataFrame, batch: Batch) -> tuple[Step, Callable[[], None]]:
+        """The step for the very first lines, and an action that writes the tail."""
+
+        def write_tail() -> None:
+            points = broadcast_if_few(materialize(self._reach.settle(new)))
+            self._tail.change(add=self._shortened(new, points), batch=batch)
+
+        return Step(None, new, batch), write_tail
+
+    def resume(self, new: DataFrame, batch: Batch) -> tuple[Step, Callable[[], None]]:
+        """The step for `new` lines, and an action that brings the tail up to date."""
+        tail = self._tail.read(before=batch)
+        both = tail.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        affected = broadcast_if_few(materialize(self._affected_bikes(both)))
+        is_late = F.col("first_new") <= F.col("was_settled")
+        late = affected.where(is_late).select("bike_id", "first_new")
+        lines = both.join(affected, "bike_id").where(F.col("is_new") | ~is_late.eqNullSafe(True)).select(*both.columns)
+        if any_late := not late.isEmpty():
+            lines = lines.unionByName(self._reopened(late, batch).withColumn("is_new", F.lit(False)))
+        lines = materialize(lines.groupBy(*new.columns).agg(F.bool_and("is_new").alias("is_new")))
+        before, after = lines.where(~F.col("is_new")).drop("is_new"), lines.drop("is_new")
+
+        def update_tail() -> None:
+            # A tail is rewritten only when its settled point moves; otherwise the new lines are just added.
+            has_moved = F.coalesce(F.col("settled") > F.col("was_settled"), F.col("settled").isNotNull())
+            moved = self._reach.settle(after).join(affected, "bike_id").where(has_moved | is_late)
+            points = materialize(moved.select("bike_id", "settled"))
+            kept = self._shortened(after, points).unionByName(new.join(points, "bike_id", "left_anti"))
+            self._tail.change(remove=points, add=kept, batch=batch)
+
+        return Step(before if any_late or self._reach.shows_unsettled else None, after, batch), update_tail
+
+    def _affected_bikes(self, lines: DataFrame) -> DataFrame:
+        first_new = F.min(F.when(F.col("is_new"), F.col("msg_offset")))
+        bikes = lines.groupBy("bike_id").agg(
+            first_new.alias("first_new"),
+            F.max(F.when(F.col("is_summary"), F.col("msg_offset"))).alias("was_settled"),
+            self._reach.is_affected(first_new).alias("is_affected"),
+        )
+        return bikes.where(F.col("first_new").isNotNull() & F.col("is_affected"))
+
+    def _marks(self, lines: DataFrame) -> DataFrame:
+        return lines.where(F.greatest(F.lit(False), *[matters for matters, _ in self._carried.values()]))
 
     def _reopened(self, late: DataFrame, batch: Batch) -> DataFrame:
-        outline = materialize(self._outline.read().where(F.col("batch") < batch.number).join(late, "bike_id"))
-        undisturbed = outline.where(F.col("msg_offset") < F.col("first_new")).drop("batch", "first_new").distinct()
-        points = materialize(late.select("bike_id").join(self._settle(undisturbed), "bike_id", "left"))
+        """Tails for the `late` bikes that begin before their `first_new` offsets."""
+        earlier = F.col("batch") < batch.number
+        outline = materialize(self._outline.read().where(earlier).join(late, "bike_id"))
+        undisturbed = outline.where(F.col("msg_offset") < F.col("first_new")).drop("batch").distinct()
+        points = materialize(late.select("bike_id").join(self._reach.settle(undisturbed), "bike_id", "left"))
         # File statistics on `batch` let the scan skip all of the journal that came before the reopened lines.
         (since,) = _unsettled(outline, points).agg(F.min("batch")).first()
-        lines = _unsettled(self._journalled(F.col("batch").between(since, batch.number - 1)), points)
+        lines = _unsettled(self._journal.read().where(earlier & (F.col("batch") >= since)), points)
+        lines = lines.drop("batch").withColumn("is_summary", F.lit(False))
         return lines.unionByName(self._summary(undisturbed, points), allowMissingColumns=True)
 
-    def _shortened(self, lines: DataFrame) -> DataFrame:
-        points = materialize(self._settle(lines))
+    def _shortened(self, lines: DataFrame, points: DataFrame) -> DataFrame:
         return _unsettled(lines, points).unionByName(self._summary(lines, points), allowMissingColumns=True)
 
     def _summary(self, lines: DataFrame, points: DataFrame) -> DataFrame:
-        settled = lines.join(points, "bike_id").where(F.col("msg_offset") <= F.col("settled"))
-        summary = settled.groupBy("bike_id", "settled").agg(*[_summaries()[name].alias(name) for name in self._carried])
-        return summary.withColumnRenamed("settled", "msg_offset").withColumn("is_summary", F.lit(True))
-
-
-def _unsettled(lines: DataFrame, points: DataFrame) -> DataFrame:
-    is_after = F.col("settled").isNull() | (F.col("msg_offset") > F.col("settled"))
-    return lines.join(points, "bike_id").where(is_after).drop("settled")
+        """One row at each settled point, which stands in for all of the bike's lines up to there."""
+        marks = self._marks(lines).join(points, "bike_id").where(F.col("msg_offset") <= F.col("settled"))
+        return (
+            marks.unionByName(points.dropna(), allowMissingColumns=True)
+            .groupBy("bike_id", "settled")
+            .agg(*[total.alias(name) for name, (_, total) in self._carried.items()], F.lit(True).alias("is_summary"))
+            .withColumnRenamed("settled", "msg_offset")
+        )

@@ -2,71 +2,55 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankline import schemas
-from crankline.functions import rider
+from crankline.functions import envelope, rider
 from crankline.jobs.ride_ids import RideIds
 from crankline.operators.joins import lacking_key_in
 from crankline.plans import parsing, staging
 from crankline.plans import riders as rider_plans
 from crankline.plans import rides as ride_plans
-from crankline.schemas import BIGINT, DOUBLE, INT, TIME
-from crankline.session import materialize
-from crankline.sources.table import Table
-from crankline.streaming import replay
+from crankline.schemas import BIGINT, DOUBLE, INT, MESSAGES, STRING, TIME, record
+from crankline.session import concurrently, materialize
+from crankline.sources.datasets import Dataset
+from crankline.sources.table import Batch, Table
+from crankline.streaming import reach
 from crankline.streaming.replay import Step, start_replay
 from crankline.streaming.runner import Feed
 
-NOTICES = schemas.record(
-    bike_id=BIGINT, msg_offset=BIGINT, closed_at=TIME, ride_no=BIGINT, ride_id=BIGINT, number_of_rows=BIGINT
+NOTICES = Dataset(
+    "notices",
+    record(bike_id=BIGINT, msg_offset=BIGINT, closed_at=TIME, ride_no=BIGINT, ride_id=BIGINT, number_of_rows=BIGINT),
+    key=("bike_id", "msg_offset"),
 )
-OPEN_RIDES = schemas.record(
-    bike_id=BIGINT,
-    ride_no=BIGINT,
-    first_offset=BIGINT,
-    line_count=BIGINT,
-    user_id=BIGINT,
-    duration_secs=INT,
-    max_heart_rate=INT,
-    kilojoules=DOUBLE,
-    last_heard_at=TIME,
+UNREADABLE = Dataset("unreadable", record(MESSAGES, status=STRING))
+OPEN_RIDES = Dataset(
+    "open_rides",
+    record(
+        bike_id=BIGINT,
+        ride_no=BIGINT,
+        first_offset=BIGINT,
+        line_count=BIGINT,
+        user_id=BIGINT,
+        duration_secs=INT,
+        max_heart_rate=INT,
+        kilojoules=DOUBLE,
+        last_heard_at=TIME,
+    ),
+    key=("bike_id",),
 )
 
 
-def notices_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, NOTICES, key=("bike_id", "msg_offset"))
-
-
-def open_rides_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, OPEN_RIDES, key=("bike_id",))
-
-
-def _lines(feed: Feed, *fields: Column | str) -> DataFrame:
-    return parsing.message_lines(feed.rows()).select("bike_id", "msg_offset", *fields)
-
-
-def _text_lines(feed: Feed) -> DataFrame:
-    return _lines(feed, "received_at", *staging.marks(), "log")
-
-
-def _stage(step: Step, staged: Table, notices: Table, ids: RideIds) -> Step:
-    """Publish the lines of the rides that ended, then their notices. Returns those lines."""
-    finished = step.map(staging.finished).map(materialize)
-    closings = finished.map(staging.notices).map(materialize)
-    ids.reserve(closings.after)
-    lines = finished.map(staging.staged_lines).map(ids.assign)
-    lines.publish(staged)
-    closings.map(ids.assign).publish(notices)
-    return lines
+def unreadable_messages(feed: Feed) -> Table:
+    """Where `stage_logs` and `load_rides` set aside the messages that hold no line."""
+    return UNREADABLE.table(feed.spark, f"{feed.state_dir}/{UNREADABLE.name}")
 
 
 def stage_logs(feed: Feed, staged: Table, notices: Table, ids: RideIds) -> StreamingQuery:
     """Append each ride's lines to `staged` when it ends, and a notice with their number to `notices`."""
-    staged.create()
-    return start_replay(feed, _text_lines(feed), replay.after_last_end, lambda step: _stage(step, staged, notices, ids))
+    return _start_staging(feed, staged, notices, ids, rides=None)
 
 
 def load_rides(feed: Feed, staged: Table, notices: Table, rides: Table, ids: RideIds) -> StreamingQuery:
@@ -74,36 +58,49 @@ def load_rides(feed: Feed, staged: Table, notices: Table, rides: Table, ids: Rid
 
     When a further end marker stages more lines for a ride, its rows are replaced.
     """
+    return _start_staging(feed, staged, notices, ids, rides.create())
 
-    def ride_rows(lines: DataFrame) -> DataFrame:
-        return ride_plans.ride_rows(lines.select("ride_id", rider.user_id(), *ride_plans.readings()), ["ride_id"])
 
-    def handle(step: Step) -> None:
-        _stage(step, staged, notices, ids).map(ride_rows).publish(rides)
+def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, rides: Table | None) -> StreamingQuery:
+    def cut(rows: DataFrame) -> DataFrame:
+        lines = rows.select("bike_id", "msg_offset", "received_at", "starts", "is_end", "log")
+        return materialize(staging.numbered(lines).dropna(subset="log"))
+
+    def stage(step: Step) -> None:
+        finished = step.map(cut)
+        ids.reserve(finished.after)
+        lines = finished.map(lambda rows: ids.assign(rows.where(~F.col("is_end"))))
+        lines.publish(staged)
+        announce = [lambda: finished.map(staging.notices).map(ids.assign).publish(notices)]
+        load = [lambda: lines.map(_ride_rows).publish(rides)] if rides else []
+        concurrently(feed.spark, *announce, *load)
+
+    def set_aside(arrived: DataFrame, batch: Batch) -> None:
+        unreadable_messages(feed).change(add=arrived.where(F.col("status") != envelope.OK), batch=batch)
 
     staged.create()
-    rides.create()
-    return start_replay(feed, _text_lines(feed), replay.before_last_ride, handle)
+    messages = parsing.opened(feed.rows()).select("*", *staging.marks())
+    return start_replay(feed, messages, reach.WHOLE_RIDES if rides else reach.STAGED_LINES, stage, set_aside)
+
+
+def _ride_rows(lines: DataFrame) -> DataFrame:
+    return ride_plans.ride_rows(lines.select("ride_id", rider.user_id(), *ride_plans.readings()), ["ride_id"])
 
 
-def load_riders(feed: Feed, riders: Table, as_of: date) -> StreamingQuery:
+def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> StreamingQuery:
     """Add first-time riders to `riders` as their rides end.
 
     The record received first wins, so a row that this job added is corrected if an earlier record
     follows. Riders stored by anyone else are never touched.
     """
     lines = rider_plans.record_lines(feed.rows())
-    schema = schemas.record(
-        user_id=BIGINT, arrival=lines.select(*rider_plans.ARRIVAL_ORDER).schema, record=lines.schema["record"].dataType, batch=BIGINT
-    )
+    arrival, parsed = lines.select(*rider_plans.ARRIVAL_ORDER).schema, lines.schema["record"].dataType
+    schema = record(user_id=BIGINT, arrival=arrival, record=parsed, batch=BIGINT)
     added = Table(feed.spark, f"{feed.state_dir}/added", schema, key=("user_id",))
 
     def handle(step: Step) -> None:
-        seen = materialize(
-            rider_plans.first_in_finished_rides(step.after).withColumns(
-                {"arrival": F.struct(*rider_plans.ARRIVAL_ORDER), "batch": F.lit(step.batch.number)}
-            )
-        )
+        origin = {"arrival": F.struct(*rider_plans.ARRIVAL_ORDER), "batch": F.lit(step.batch.number)}
+        seen = materialize(rider_plans.first_in_finished_rides(step.after).withColumns(origin))
         ours = added.read().select("user_id", F.col("arrival").alias("arrival_so_far"))
         earlier = seen.join(ours, "user_id").where(F.col("arrival") < F.col("arrival_so_far")).select(*seen.columns)
         added.upsert(lacking_key_in(seen, riders.read(), "user_id").unionByName(earlier), step.batch)
@@ -111,11 +108,11 @@ def load_riders(feed: Feed, riders: Table, as_of: date) -> StreamingQuery:
         riders.upsert(rider_plans.as_rider_rows(changed, as_of), step.batch)
 
     riders.create()
-    return start_replay(feed, lines, replay.after_last_end, handle)
+    return start_replay(feed, lines, reach.STAGED_LINES, handle)
 
 
 def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
-    """Keep an `open_rides_table` of the rides that have begun but not ended. A ride leaves it when it ends."""
+    """Keep a table of `OPEN_RIDES`, those that have begun but not ended. A ride leaves it when it ends."""
     view.create()
-    lines = _lines(feed, *staging.open_ride_fields())
-    return start_replay(feed, lines, replay.after_last_end, lambda step: step.map(staging.open_rides).publish(view))
+    lines = parsing.message_lines(feed.rows()).select("bike_id", "msg_offset", *staging.open_ride_fields())
+    return start_replay(feed, lines, reach.OPEN_RIDE, lambda step: step.map(staging.open_rides).publish(view))

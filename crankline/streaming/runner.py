@@ -1,11 +1,13 @@
 """Starting streams whose batches are committed to tables exactly once."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crankline.sources.datasets import MESSAGES, Dataset
 from crankline.sources.streams import Source
 from crankline.sources.table import Batch, Table
 
@@ -25,8 +27,8 @@ class Feed:
     state_dir: str
     interval: str | None = None
 
-    def rows(self) -> DataFrame:
-        return self.source.stream(self.spark)
+    def rows(self, dataset: Dataset = MESSAGES) -> DataFrame:
+        return self.source.stream(self.spark, dataset)
 
     def start(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call `handle` for every batch of `rows`. After a stop, the last batch may come again."""
@@ -34,26 +36,12 @@ class Feed:
         def on_batch(batch_rows: DataFrame, number: int) -> None:
             # The query id is kept in the checkpoint, so it changes exactly when batch numbers start over.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch_rows, Batch(query_id, number))
+            handle(self._in_own_session(batch_rows), Batch(query_id, number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.state_dir}/checkpoint")
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
-    def start_landed(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
-        """Like `start` for stateful `rows`, but each batch is written down before it is handled.
-
-        The state then advances once however often `handle` reads the batch, and its joins get adaptive
-        execution, which Spark turns off inside stateful streams.
-        """
-        inbox = Table(self.spark, f"{self.state_dir}/inbox", rows.schema)
-
-        def land(batch_rows: DataFrame, batch: Batch) -> None:
-            inbox.replace(batch_rows)
-            handle(inbox.read(), batch)
-
-        return self.start(rows, land, output_mode)
-
     def keep_updated(self, aggregate: DataFrame, view: Table) -> StreamingQuery:
         """Mirror a streaming aggregation in `view`, writing only the rows that each batch changed."""
 
@@ -66,3 +54,12 @@ class Feed:
 
         view.create()
         return self.start(aggregate, upsert, "update")
+
+    def _in_own_session(self, batch_rows: DataFrame) -> DataFrame:
+        """Batches come in a copy of the session without adaptive execution, which hot join keys need."""
+        name = f"batch_{uuid.uuid4().hex}"
+        batch_rows.createGlobalTempView(name)
+        try:
+            return self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(name)

@@ -6,61 +6,62 @@ its key in the state store; the session defaults choose RocksDB, which holds tha
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankline import schemas
 from crankline.functions import clock, energy, line
 from crankline.operators.joins import having_key_in
 from crankline.plans import alerts, fleet, parsing
-from crankline.schemas import BIGINT, DOUBLE, INT, STRING, TIME
+from crankline.schemas import BIGINT, DOUBLE, INT, STRING, TIME, record
 from crankline.session import materialize
-from crankline.sources import datasets
+from crankline.sources.datasets import RIDERS, RIDES, Dataset
 from crankline.sources.table import Batch, Table
 from crankline.streaming.runner import Feed
 
-CURRENT_RIDES = schemas.record(
-    bike_id=BIGINT, name=STRING, gender=STRING, age=INT, duration_secs=INT, heart_rate=INT, upper_limit=INT, status=STRING
+CURRENT_RIDES = Dataset(
+    "current_rides",
+    record(
+        bike_id=BIGINT,
+        name=STRING,
+        gender=STRING,
+        age=INT,
+        duration_secs=INT,
+        heart_rate=INT,
+        upper_limit=INT,
+        status=STRING,
+    ),
+    key=("bike_id",),
 )
-BIKE_MINUTES = schemas.record(
-    bike_id=BIGINT,
-    minute_start=TIME,
-    readings=BIGINT,
-    dropouts=BIGINT,
-    mean_heart_rate=DOUBLE,
-    max_heart_rate=INT,
-    mean_rpm=DOUBLE,
-    mean_power=DOUBLE,
+BIKE_MINUTES = Dataset(
+    "bike_minutes",
+    record(
+        bike_id=BIGINT,
+        minute_start=TIME,
+        readings=BIGINT,
+        dropouts=BIGINT,
+        mean_heart_rate=DOUBLE,
+        max_heart_rate=INT,
+        mean_rpm=DOUBLE,
+        mean_power=DOUBLE,
+    ),
+    key=("bike_id", "minute_start"),
 )
-HOURLY_ACTIVITY = schemas.record(hour_start=TIME, active_bikes=BIGINT, active_riders=BIGINT)
-ACTIVITY_WINDOWS = schemas.record(
-    window_start=TIME, gender=STRING, ride_count=BIGINT, total_kilojoules=DOUBLE, mean_kilojoules=DOUBLE
+HOURLY_ACTIVITY = Dataset(
+    "hourly_activity", record(hour_start=TIME, active_bikes=BIGINT, active_riders=BIGINT), key=("hour_start",)
+)
+ACTIVITY_WINDOWS = Dataset(
+    "activity_windows",
+    record(window_start=TIME, gender=STRING, ride_count=BIGINT, total_kilojoules=DOUBLE, mean_kilojoules=DOUBLE),
+)
+SESSIONS = Dataset(
+    "sessions",
+    record(bike_id=BIGINT, first_at=TIME, last_at=TIME, messages=BIGINT, rides_started=BIGINT),
+    key=("bike_id", "first_at"),
 )
-SESSIONS = schemas.record(bike_id=BIGINT, first_at=TIME, last_at=TIME, messages=BIGINT, rides_started=BIGINT)
-
-
-def current_rides_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, CURRENT_RIDES, key=("bike_id",))
-
-
-def bike_minutes_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, BIKE_MINUTES, key=("bike_id", "minute_start"))
-
-
-def hourly_activity_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, HOURLY_ACTIVITY, key=("hour_start",))
-
-
-def activity_windows_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ACTIVITY_WINDOWS)
-
-
-def sessions_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, SESSIONS, key=("bike_id", "first_at"))
 
 
-def track_current_rides(feed: Feed, view: Table, as_of: date) -> StreamingQuery:
+def track_current_rides(feed: Feed, view: Table, as_of: date | None = None) -> StreamingQuery:
     """Keep each bike's current rider, ride duration, heart rate and its status."""
     return feed.keep_updated(alerts.current_rides(feed.rows(), as_of), view)
 
@@ -82,7 +83,7 @@ def track_recent_activity(feed: Feed, riders_path: str, view: Table) -> Streamin
     """
 
     def add(batch_rides: DataFrame, batch: Batch) -> None:
-        new = fleet.activity_windows(batch_rides, datasets.RIDERS.read(feed.spark, riders_path))
+        new = fleet.activity_windows(batch_rides, RIDERS.read(feed.spark, riders_path))
 
         def merged(stored: DataFrame) -> DataFrame:
             old = stored.withColumn("hundredths", energy.hundredths("total_kilojoules")).select(*new.columns)
@@ -97,7 +98,7 @@ def track_recent_activity(feed: Feed, riders_path: str, view: Table) -> Streamin
         view.rewrite(merged, batch)
 
     view.create()
-    return feed.start(feed.rows().select("user_id", "start_time", "total_power_kilojoules"), add)
+    return feed.start(feed.rows(RIDES).select("user_id", "start_time", "total_power_kilojoules"), add)
 
 
 def track_sessions(feed: Feed, view: Table) -> StreamingQuery:
@@ -114,4 +115,4 @@ def track_sessions(feed: Feed, view: Table) -> StreamingQuery:
 
     view.create()
     messages = parsing.opened(feed.rows()).select("bike_id", "msg_offset", "received_at", line.is_start())
-    return feed.start_landed(messages.dropDuplicates(["bike_id", "msg_offset"]), merge)
+    return feed.start(messages.dropDuplicates(["bike_id", "msg_offset"]), merge)

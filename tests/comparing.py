@@ -1,31 +1,15 @@
 """Comparing Spark's results with DuckDB's and with plain Python values."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 
 import duckdb
 
-import crankline.queries
 from crankline.queries import sql
 from crankline.sources import datasets
 
 DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
 
-def all_queries():
-    """Every ready-made query by name."""
-    found = {}
-    for listed in pkgutil.iter_modules(crankline.queries.__path__):
-        if listed.name not in ("snapshot", "sql"):
-            module = importlib.import_module(f"crankline.queries.{listed.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
-    return found
-
-
 def duck(data_dir, select):
     """The DuckDB relation of `select`, which may use the datasets in `data_dir` and the common SQL steps."""
     connection = duckdb.connect()
@@ -35,7 +19,7 @@ def duck(data_dir, select):
 
 
 def _sort_key(row):
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [None if isinstance(value, float) else value for value in row]
     return repr(exact), [float(f"{value:.8g}") if isinstance(value, float) else -math.inf for value in row]
 
 
@@ -55,7 +39,10 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(rows, data_dir, select):
+    """The same columns, types and rows as DuckDB gives. Returns the number of rows."""
     expected = duck(data_dir, select)
     types = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in rows.dtypes]
     assert types == list(zip(expected.columns, map(str, expected.types))), f"{types} != {expected.types}"
-    assert_same_rows(rows, expected.fetchall())
+    expected_rows = expected.fetchall()
+    assert_same_rows(rows, expected_rows)
+    return len(expected_rows)

@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crankline.operators import ordered
 from crankline.session import CHECKPOINT_SETTING, build_session
+from crankline.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,50 @@ def data_root():
 def tiny_blocks(monkeypatch):
     """Blocks of four offsets, so that a few rows already cross many block borders."""
     monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Gives this case's outcome of `check(**parameters)`. The test's first case runs all selected ones.
+
+    Small Spark jobs mostly wait for planning and scheduling, so running several at once saves minutes.
+    """
+
+    def outcome(check):
+        if request.node.nodeid not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                finished_cases.update({case.nodeid: pool.submit(check, **case.callspec.params) for case in cases})
+        return finished_cases[request.node.nodeid].result()
+
+    return outcome
+
+
+class Stops:
+    """Makes the next commit to a table fail, as if the job were killed just before or just after it."""
+
+    def __init__(self, publish_text):
+        self._publish_text, self._armed = publish_text, {}
+
+    def add(self, table_path, after_commit=False):
+        self._armed[table_path] = after_commit
+
+    def publish_text(self, spark, path, text):
+        table_path = path.rpartition("/_versions/")[0]
+        if table_path not in self._armed:
+            return self._publish_text(spark, path, text)
+        if self._armed.pop(table_path):
+            self._publish_text(spark, path, text)
+        raise OSError("stopped by the test")
+
+
+@pytest.fixture
+def stops(monkeypatch):
+    planned = Stops(files.publish_text)
+    monkeypatch.setattr(files, "publish_text", planned.publish_text)
+    return planned

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crankline import schemas
 from crankline.sources import datasets
@@ -17,6 +18,10 @@ MORNING = datetime(2024, 1, 30, 7)
 START = "--------- beginning of a new ride"
 END = "--------- beginning of main"
 
+BAD_PAYLOADS = (None, b"", b"\xff\xfe", b'{"log": "cut', b'{"log": 5}', b'{"Log": "x"}', b'["log"]', b'{"log": "a"} b')
+DURATIONS = ("0:30:00", "1 day, 2:03:04", "3 days, 00:00:09", "24:00:00", "0:30:00\n", "é")
+DATES = (None, "30-01-2024", "29-1-2024", "31-02-2024", "30-01-2024\n", " 30-01-2024", "1-1-0000", "٣-01-2024", "")
+
 
 def at(seconds, text=""):
     return f"{MORNING + timedelta(seconds=seconds):%Y-%m-%d %H:%M:%S.%f} {text}"
@@ -69,7 +74,7 @@ def _arrow(rows, schema):
 
 def frame(spark, rows, schema):
     if isinstance(schema, str):
-        schema = schemas.T.StructType.fromDDL(schema)
+        schema = StructType.fromDDL(schema)
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
@@ -155,12 +160,11 @@ class RoughFleet:
             yield offset, seconds, self.line(seconds)
 
     def messages(self, lengths=(400, 120, 90, 60, 30, 12, 5, 2, 1)):
-        broken = (None, b"", b"\xff\xfe", b'{"log": "cut', b'{"log": 5}', b'{"Log": "x"}', b'["log"]', b'{"log": "a"} b')
         rows = []
         for bike_id, length in enumerate(lengths):
             for offset, seconds, line in self.timeline(length):
                 received_at = MORNING + timedelta(seconds=seconds + self.pick(*[0] * 9, 0.0005, -0.0005, 15, 16, 900))
-                payload = self.pick(*[envelope(line)] * 15, self.pick(*broken))
+                payload = self.pick(*[envelope(line)] * 15, self.pick(*BAD_PAYLOADS))
                 rows.append((bike_id, offset, received_at, payload))
         return self.repeated(rows)
 
@@ -177,7 +181,7 @@ class RoughFleet:
                 self.user_id(),
                 NOW - timedelta(hours=ago, minutes=self.pick(0, 0, 10, 30, 59.75)),
                 self.pick(0, 10, 30, 30, 60, 150, -1, 1440, 1441),
-                total_duration=self.pick("0:30:00", "1 day, 2:03:04", "3 days, 00:00:09", "24:00:00", "0:30:00\n", "é"),
+                total_duration=self.pick(*DURATIONS),
                 avg_heart_rate_bpm=self.pick(120, 121, 133),
                 total_power_kilojoules=self.pick(0.0, 0.5, 2.5, 1.05, 0.1, 0.2, 0.3, 77.77),
             )
@@ -187,6 +191,7 @@ class RoughFleet:
     def riders(self):
         def one():
             house = self.random.randrange(25)
+            spellings = f"{house} Elm Row", f" {house} ELM ROW ", f"{house} Élm", f"{house} élm"
             return rider(
                 self.pick(None, *[self.random.randrange(1, 22)] * 9),
                 name=self.pick("Ada", "ada", "Ω", "😀", "", None),
@@ -194,7 +199,7 @@ class RoughFleet:
                 date_of_birth=self.pick(datetime(2000, 2, 29), datetime(1958, 1, 31, 23), datetime(2030, 1, 1), None),
                 age=self.pick(-1, 0, 18, 19, 23, 26, 27, 39, 40, 65, 66, None),
                 weight_kg=self.pick(70.0, 0.0, None),
-                address=self.pick(f"{house} Elm Row", f" {house} ELM ROW ", f"{house} Élm", f"{house} élm", " ", None),
+                address=self.pick(*spellings, " ", None),
                 email_address=self.pick(f"{house}@mail.example", f"{house} elm row", "", None),
                 account_created=self.pick(NOW - timedelta(days=self.pick(1, 8, 10, 40)), NOW + timedelta(days=9), None),
                 original_source=self.pick("shop", "Shop", "friend", None),
@@ -203,7 +208,6 @@ class RoughFleet:
         return self.repeated([one() for _ in range(40)])
 
     def api_requests(self):
-        dates = (None, "30-01-2024", "29-1-2024", "31-02-2024", "30-01-2024\n", " 30-01-2024", "1-1-0000", "٣-01-2024", "")
         return [
             (
                 request_id,
@@ -212,7 +216,7 @@ class RoughFleet:
                 self.pick("/ride", "/ride", "/ride", "/daily", "/rider", "/rider/rides", "/", "/Ride"),
                 self.pick(None, 3, *[self.random.randrange(120)] * 6),
                 self.pick(None, *[self.user_id()] * 5),
-                self.pick(*dates),
+                self.pick(*DATES),
             )
             for request_id in self.random.sample(range(1000), 400)
         ]

@@ -8,11 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from crankline import schemas
 from crankline.jobs import ride_ids
-from crankline.plans import fleet as fleet_plans
+from crankline.plans.fleet import with_silence
 from crankline.queries import sql
-from crankline.sources import datasets
+from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.streams import Folder
-from crankline.sources.table import Table
 from crankline.streaming import alerts, deletes, rides, views
 from crankline.streaming.runner import Feed
 from tests import fleet
@@ -22,208 +21,235 @@ from tests.fleet import END, NOW, START
 STAGED_SQL = "SELECT bike_id, msg_offset, ride_no, log FROM finished_lines"
 
 
-class Delivery:
-    """A source folder that a test fills file by file."""
+class Trial:
+    """A job's source folder, state and tables. The source is filled with one file per batch."""
 
-    def __init__(self, spark, folder, dataset=datasets.MESSAGES):
-        self.folder, self.schema, self.files = folder / "source", dataset.schema, 0
-        self.feed = Feed(spark, Folder(str(self.folder), self.schema, files_per_batch=1), str(folder / "state"))
+    def __init__(self, spark, folder, stops, data=None):
+        self.spark, self.folder, self.stops, self.data, self.files = spark, folder, stops, data, 0
+        self.feed = Feed(spark, Folder(str(folder / "source"), files_per_batch=1), str(folder / "state"))
 
-    def add(self, rows):
+    def stored(self, dataset):
+        return duck(self.data, f"SELECT * FROM {dataset.name}").fetchall()
+
+    def table(self, dataset):
+        table = dataset.table(self.spark, str(self.folder / dataset.name))
+        is_given = self.data and dataset in (STAGED_LOGS, RIDES, RIDERS)
+        return table.create(dataset.path_in(self.data)) if is_given else table
+
+    def ids(self):
+        taken = [self.table(STAGED_LOGS), self.table(RIDES)]
+        return ride_ids.RideIds(self.spark, str(self.folder / "ids"), "live", taken)
+
+    def deliver(self, rows, dataset=MESSAGES):
         self.files += 1
-        path = self.folder / f"{self.files}.parquet"
-        fleet.write(path, rows, self.schema)
-        os.utime(path, (1e9 + self.files, 1e9 + self.files))
-
-    def run(self, job, *batches):
-        """Start the job afresh on the first batch, then once more on all the others."""
-        for group in (batches[:1], batches[1:]):
-            for rows in group:
-                self.add(rows)
+        hidden = self.folder / "source" / f"_{self.files}.parquet"
+        fleet.write(hidden, rows, dataset.schema)
+        os.utime(hidden, (1e9 + self.files, 1e9 + self.files))
+        hidden.rename(hidden.with_name(f"{self.files}.parquet"))
+
+    def run(self, job, stop_at, batches=None, dataset=MESSAGES):
+        """Run the first batch, fail in the second just before the commit to `stop_at`, then resume."""
+        first, *others = batches or partly_late(self.stored(MESSAGES))
+        self.deliver(first, dataset)
+        job(self.feed).awaitTermination()
+        for rows in others:
+            self.deliver(rows, dataset)
+        self.stops.add(stop_at.path)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(self.feed).awaitTermination()
+        job(self.feed).awaitTermination()
 
+    def expect(self, rows, select):
+        assert_matches_sql(rows, self.data, sql.text(select) if select.isidentifier() else select)
 
-def disordered(rows, batches=3):
-    """Batches in the order of the second column, but with some rows held back or sent ahead."""
-    chance, by_key = random.Random(5), {}
-    for row in sorted(rows, key=lambda row: row[1]):
-        by_key.setdefault(row[0], []).append(row)
+
+def partly_late(messages, batches=3):
+    """Batches in offset order, except that every other bike has messages held back or sent ahead."""
+    chance, by_bike = random.Random(5), {}
+    for message in sorted(messages, key=lambda message: message[1]):
+        by_bike.setdefault(message[0], []).append(message)
     cut = [[] for _ in range(batches)]
-    for key, own in by_key.items():
-        for position, row in enumerate(own):
-            strays = key % 2 == 0 and position > len(own) // 5 and chance.random() < 0.1
-            cut[chance.randrange(batches) if strays else position * batches // len(own)].append(row)
+    for bike_id, own in by_bike.items():
+        for position, message in enumerate(own):
+            strays = bike_id % 2 == 0 and position > len(own) // 5 and chance.random() < 0.1
+            cut[chance.randrange(batches) if strays else position * batches // len(own)].append(message)
     return cut
 
 
-def shuffled(rows, batches=3):
+def in_any_order(rows, batches=3):
     return [rows[first::batches] for first in range(batches)]
 
 
-@pytest.fixture(scope="module")
-def data(tmp_path_factory):
-    return fleet.RoughFleet(seed=3).write(tmp_path_factory.mktemp("fleet"))
-
-
-def stored(data, name):
-    return duck(data, f"SELECT * FROM {name}").fetchall()
-
-
-@pytest.fixture
-def batches(data):
-    return disordered(stored(data, "bike_messages"))
-
+def staging(trial):
+    staged, notices, ids = trial.table(STAGED_LOGS), trial.table(rides.NOTICES), trial.ids()
+    trial.run(lambda feed: rides.stage_logs(feed, staged, notices, ids), stop_at=notices)
 
-@pytest.fixture
-def stop_once(monkeypatch):
-    """Makes the next commit to the table at a given path fail, as if the job were killed just before it."""
-
-    def arm(path):
-        publish = Table._publish
-
-        def failing(table, *arguments):
-            if table.path != path:
-                return publish(table, *arguments)
-            monkeypatch.setattr(Table, "_publish", publish)
-            raise OSError("stopped by the test")
-
-        monkeypatch.setattr(Table, "_publish", failing)
-
-    return arm
-
-
-VIEWS = {
-    "stream_heart_rate_alerts": (alerts.outbox_table, lambda feed, table: alerts.raise_alerts(feed, table, NOW)),
-    "stream_alert_cooldown": (
-        alerts.throttled_outbox_table,
-        lambda feed, table: alerts.raise_throttled_alerts(feed, table, NOW),
-    ),
-    "stream_ride_alert_summary": (
-        alerts.ride_summaries_table,
-        lambda feed, table: alerts.summarize_rides(feed, table, NOW),
-    ),
-    "stream_open_rides": (rides.open_rides_table, rides.track_open_rides),
-    "stream_current_ride": (views.current_rides_table, lambda feed, table: views.track_current_rides(feed, table, NOW)),
-    "stream_bike_minutes": (views.bike_minutes_table, views.track_bike_minutes),
-}
-
-
-def run_with_stop(delivery, job, batches, stop_once, path):
-    """Run the first batch, fail in the second just before the commit to `path`, then resume."""
-    first, *others = batches
-    delivery.add(first)
-    job(delivery.feed).awaitTermination()
-    for rows in others:
-        delivery.add(rows)
-    stop_once(path)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(delivery.feed).awaitTermination()
-    job(delivery.feed).awaitTermination()
+    trial.expect(ids.identify(staged.read()).select("bike_id", "msg_offset", "ride_no", "log"), STAGED_SQL)
+    trial.expect(notices.read().drop("ride_id"), "ride_close_notices")
+    set_aside = rides.unreadable_messages(trial.feed).read().select("bike_id", "msg_offset", "status").distinct()
+    trial.expect(set_aside, "SELECT bike_id, msg_offset, status FROM decoded WHERE log IS NULL")
+    highest_before = max(row[0] for row in trial.stored(STAGED_LOGS) + trial.stored(RIDES))
+    assert_same_rows(staged.read().where(f"ride_id <= {highest_before}"), trial.stored(STAGED_LOGS))
+    given = sorted(set(notices.read().select("bike_id", "ride_no", "ride_id").collect()))
+    assert len({row.ride_id for row in given}) == len({row[:2] for row in given}) == len(given)
+    assert all(a.ride_id < b.ride_id for a, b in zip(given, given[1:]) if a.bike_id == b.bike_id)
 
 
-@pytest.mark.parametrize("name", VIEWS)
-def test_late_and_repeated_messages_and_a_stop_change_nothing(spark, tmp_path, data, batches, stop_once, name):
-    open_table, job = VIEWS[name]
-    table = open_table(spark, str(tmp_path / "out"))
-    run_with_stop(Delivery(spark, tmp_path), lambda feed: job(feed, table), batches, stop_once, table.path)
-    assert_matches_sql(table.read(), data, sql.text(name))
+def ride_loading(trial):
+    staged, notices, loaded, ids = *map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES)), trial.ids()
+    trial.run(lambda feed: rides.load_rides(feed, staged, notices, loaded, ids), stop_at=loaded)
 
+    trial.expect(ids.identify(staged.read()).select("bike_id", "msg_offset", "ride_no", "log"), STAGED_SQL)
+    added = ids.identify(loaded.read())
+    figures = added.select("bike_id", "ride_no", *schemas.RIDES.names[1:])
+    trial.expect(figures, "SELECT * EXCLUDE (line_count) FROM message_rides")
+    assert_same_rows(loaded.read().join(added, "ride_id", "left_anti"), trial.stored(RIDES))
 
-class Pipeline:
-    def __init__(self, spark, folder, data=None):
-        def table(dataset):
-            opened = dataset.table(spark, str(folder / dataset.name))
-            return opened.create(dataset.path_in(data)) if data else opened
 
-        self.staged, self.rides = table(datasets.STAGED_LOGS), table(datasets.RIDES)
-        self.notices = rides.notices_table(spark, str(folder / "notices"))
-        self.ids = ride_ids.RideIds(spark, str(folder / "ids"), "live", taken=[self.staged, self.rides])
+def rider_loading(trial):
+    riders, latest_first = trial.table(RIDERS), partly_late(trial.stored(MESSAGES))[::-1]
+    trial.run(lambda feed: rides.load_riders(feed, riders, NOW), riders, latest_first)
+    trial.expect(riders.read(), "SELECT * FROM riders UNION ALL SELECT * FROM message_riders")
 
-    def stage(self, feed):
-        return rides.stage_logs(feed, self.staged, self.notices, self.ids)
 
-    def load(self, feed):
-        return rides.load_rides(feed, self.staged, self.notices, self.rides, self.ids)
+def open_rides(trial):
+    view = trial.table(rides.OPEN_RIDES)
+    trial.run(lambda feed: rides.track_open_rides(feed, view), view)
+    trial.expect(view.read(), "stream_open_rides")
 
-    def new_lines(self):
-        return self.ids.identify(self.staged.read()).select("bike_id", "msg_offset", "ride_no", "log")
 
+def every_alert(trial):
+    outbox = trial.table(alerts.OUTBOX)
+    trial.run(lambda feed: alerts.raise_alerts(feed, outbox, NOW), outbox)
+    trial.expect(outbox.read(), "stream_heart_rate_alerts")
 
-def test_staging_survives_a_stop_between_lines_and_notices(spark, tmp_path, data, batches, stop_once, monkeypatch):
-    monkeypatch.setattr(ride_ids, "IDS_PER_BLOCK", 4)
-    pipeline = Pipeline(spark, tmp_path, data)
-    run_with_stop(Delivery(spark, tmp_path), pipeline.stage, batches, stop_once, pipeline.notices.path)
-
-    assert_matches_sql(pipeline.new_lines(), data, STAGED_SQL)
-    assert_matches_sql(pipeline.notices.read().drop("ride_id"), data, sql.text("ride_close_notices"))
-    highest_before = max(row[0] for row in stored(data, "staged_logs") + stored(data, "rides"))
-    assert_same_rows(pipeline.staged.read().where(f"ride_id <= {highest_before}"), stored(data, "staged_logs"))
-    given = sorted(set(pipeline.notices.read().select("bike_id", "ride_no", "ride_id").collect()))
-    assert len({row.ride_id for row in given}) == len({row[:2] for row in given}) == len(given)
-    assert all(a.ride_id < b.ride_id for a, b in zip(given, given[1:]) if a.bike_id == b.bike_id)
 
+def throttled_alerts(trial):
+    outbox = trial.table(alerts.THROTTLED_OUTBOX)
+    trial.run(lambda feed: alerts.raise_throttled_alerts(feed, outbox, NOW), outbox)
+    trial.expect(outbox.read(), "stream_alert_cooldown")
 
-def test_loading_survives_a_stop_between_staging_and_loading(spark, tmp_path, data, batches, stop_once):
-    pipeline = Pipeline(spark, tmp_path, data)
-    run_with_stop(Delivery(spark, tmp_path), pipeline.load, batches, stop_once, pipeline.rides.path)
 
-    assert_matches_sql(pipeline.new_lines(), data, STAGED_SQL)
-    added = pipeline.ids.identify(pipeline.rides.read())
-    figures = added.select("bike_id", "ride_no", *schemas.RIDES.names[1:])
-    assert_matches_sql(figures, data, "SELECT * EXCLUDE (line_count) FROM message_rides")
-    assert_same_rows(pipeline.rides.read().join(added, "ride_id", "left_anti"), stored(data, "rides"))
+def ride_summaries(trial):
+    summaries = trial.table(alerts.RIDE_SUMMARIES)
+    trial.run(lambda feed: alerts.summarize_rides(feed, summaries, NOW), summaries)
+    trial.expect(summaries.read(), "stream_ride_alert_summary")
 
 
-def test_a_ride_is_stored_when_it_ends_and_replaced_when_a_second_end_extends_it(spark, tmp_path):
-    pipeline, delivery = Pipeline(spark, tmp_path), Delivery(spark, tmp_path)
-    messages = fleet.messages_of([*fleet.whole_ride(7), END, fleet.telemetry(9, hrt=160), END, START])
-    seen = []
-    for rows in (messages[:4], messages[4:5], messages[5:]):
-        delivery.add(rows)
-        pipeline.load(delivery.feed).awaitTermination()
-        seen.append((pipeline.staged.read().count(), [row.max_heart_rate_bpm for row in pipeline.rides.read().collect()]))
-    assert seen == [(0, []), (4, [100]), (5, [160])]
+def current_rides(trial):
+    view = trial.table(views.CURRENT_RIDES)
+    trial.run(lambda feed: views.track_current_rides(feed, view, NOW), view, in_any_order(trial.stored(MESSAGES)))
+    trial.expect(view.read(), "stream_current_ride")
 
 
-def test_riders_are_added_once_from_their_earliest_record(spark, tmp_path, data, batches, stop_once):
-    riders = datasets.RIDERS.table(spark, str(tmp_path / "riders")).create(datasets.RIDERS.path_in(data))
-    delivery = Delivery(spark, tmp_path)
-    run_with_stop(delivery, lambda feed: rides.load_riders(feed, riders, NOW), batches[::-1], stop_once, riders.path)
-    assert_matches_sql(riders.read(), data, "SELECT * FROM riders UNION ALL SELECT * FROM message_riders")
+def bike_minutes(trial):
+    view = trial.table(views.BIKE_MINUTES)
+    trial.run(lambda feed: views.track_bike_minutes(feed, view), view, in_any_order(trial.stored(MESSAGES)))
+    trial.expect(view.read(), "stream_bike_minutes")
 
 
-def test_late_messages_join_sessions(spark, tmp_path, data, stop_once):
-    view, messages = views.sessions_table(spark, str(tmp_path / "out")), shuffled(stored(data, "bike_messages"))
-    run_with_stop(Delivery(spark, tmp_path), lambda feed: views.track_sessions(feed, view), messages, stop_once, view.path)
-    assert_matches_sql(fleet_plans.with_silence(view.read(), NOW), data, sql.text("stream_bike_sessions"))
+def sessions(trial):
+    view = trial.table(views.SESSIONS)
+    trial.run(lambda feed: views.track_sessions(feed, view), view, in_any_order(trial.stored(MESSAGES)))
+    trial.expect(with_silence(view.read(), NOW), "stream_bike_sessions")
 
 
-def test_hourly_estimates_are_kept_across_a_restart(spark, tmp_path, data):
-    view, messages = views.hourly_activity_table(spark, str(tmp_path / "out")), shuffled(stored(data, "bike_messages"))
-    Delivery(spark, tmp_path).run(lambda feed: views.track_hourly_activity(feed, view), *messages)
+def hourly_activity(trial):
+    view = trial.table(views.HOURLY_ACTIVITY)
+    trial.run(lambda feed: views.track_hourly_activity(feed, view), view, in_any_order(trial.stored(MESSAGES)))
     # Sketches are exact for so few values.
     exact = """
         SELECT date_trunc('hour', received_at) AS hour_start, count(DISTINCT bike_id) AS active_bikes,
             count(DISTINCT user_id) FILTER (is_sign_in) AS active_riders
         FROM message_fields GROUP BY hour_start
     """
-    assert_matches_sql(view.read(), data, exact)
-
-
-def test_activity_windows_count_no_batch_twice(spark, tmp_path, data, stop_once):
-    view, delivery = views.activity_windows_table(spark, str(tmp_path / "out")), Delivery(spark, tmp_path, datasets.RIDES)
-
-    def job(feed):
-        return views.track_recent_activity(feed, datasets.RIDERS.path_in(data), view)
-
-    run_with_stop(delivery, job, shuffled(stored(data, "rides")), stop_once, view.path)
-    assert_matches_sql(view.read(), data, sql.text("stream_recent_activity"))
+    trial.expect(view.read(), exact)
+
+
+def activity_windows(trial):
+    view, riders = trial.table(views.ACTIVITY_WINDOWS), RIDERS.path_in(trial.data)
+    batches = in_any_order(trial.stored(RIDES))
+    trial.run(lambda feed: views.track_recent_activity(feed, riders, view), view, batches, RIDES)
+    trial.expect(view.read(), "stream_recent_activity")
+
+
+def deletions(trial):
+    table, record = trial.table(RIDES), trial.table(deletes.DELETIONS)
+    batches = in_any_order(trial.stored(API_REQUESTS))
+    trial.run(lambda feed: deletes.apply_deletes(feed, table, record), table, batches, API_REQUESTS)
+    trial.expect(record.read(), "stream_ride_deletes")
+    trial.expect(table.read(), "api_delete_rides")
+
+
+SCENARIOS = [
+    ride_loading,
+    throttled_alerts,
+    staging,
+    ride_summaries,
+    rider_loading,
+    open_rides,
+    every_alert,
+    sessions,
+    current_rides,
+    bike_minutes,
+    hourly_activity,
+    activity_windows,
+    deletions,
+]
+
+
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_disorder_repeats_and_a_stop_change_nothing(spark, tmp_path, stops, monkeypatch, side_by_side, scenario):
+    monkeypatch.setattr(ride_ids, "IDS_PER_BLOCK", 4)
+    data = fleet.RoughFleet(seed=3).write(tmp_path / "data")
+    side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, data)))
 
 
-def test_deletions_survive_a_stop_between_record_and_table(spark, tmp_path, data, stop_once):
-    table = datasets.RIDES.table(spark, str(tmp_path / "rides")).create(datasets.RIDES.path_in(data))
-    record, delivery = deletes.deletions_table(spark, str(tmp_path / "out")), Delivery(spark, tmp_path, datasets.API_REQUESTS)
-    requests = shuffled(stored(data, "api_requests"))
-    run_with_stop(delivery, lambda feed: deletes.apply_deletes(feed, table, record), requests, stop_once, table.path)
-    assert_matches_sql(record.read(), data, sql.text("stream_ride_deletes"))
-    assert_matches_sql(table.read(), data, sql.text("api_delete_rides"))
+def test_a_ride_is_stored_when_it_ends_and_replaced_when_a_second_end_extends_it(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    staged, notices, loaded = map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES))
+    messages = fleet.messages_of([*fleet.whole_ride(7), END, fleet.telemetry(9, hrt=160), END, START])
+    seen = []
+    for rows in (messages[:2], messages[2:4], messages[4:5], messages[5:]):
+        trial.deliver(rows)
+        rides.load_rides(trial.feed, staged, notices, loaded, trial.ids()).awaitTermination()
+        seen.append((staged.read().count(), [row.max_heart_rate_bpm for row in loaded.read().collect()]))
+    assert seen == [(0, []), (0, []), (4, [100]), (5, [160])]
+
+
+def test_an_alert_is_written_during_the_ride_and_not_again_for_a_redelivery(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    outbox, messages = trial.table(alerts.OUTBOX), fleet.messages_of(fleet.whole_ride(7, hrt=30))
+    for rows in (messages[:3], messages[3:], messages):
+        trial.deliver(rows)
+    alerts.raise_alerts(trial.feed, outbox).awaitTermination()
+    written = [row for folder in outbox.folders() for row in spark.read.parquet(folder).collect()]
+    assert [(row.user_id, row.heart_rate, row.upper_limit) for row in written] == [(7, 30, None)]
+
+
+def test_a_batch_that_the_view_took_just_before_a_stop_still_reaches_the_state(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    view, messages = trial.table(views.BIKE_MINUTES), fleet.messages_of([fleet.telemetry(n) for n in range(3)])
+    trial.deliver(messages[:2])
+    stops.add(view.create().path, after_commit=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        views.track_bike_minutes(trial.feed, view).awaitTermination()
+    trial.deliver(messages[1:])
+    views.track_bike_minutes(trial.feed, view).awaitTermination()
+    assert [row.readings for row in view.read().collect()] == [3]
+
+
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    view = trial.table(views.CURRENT_RIDES)
+    messages = fleet.messages_of([fleet.ride_line(0), fleet.telemetry(1, hrt=221)])
+    trial.deliver(messages[:1])
+    query = views.track_current_rides(Feed(spark, trial.feed.source, trial.feed.state_dir, "200 milliseconds"), view)
+    try:
+        query.processAllAvailable()
+        statuses = [view.read().first().status]
+        trial.deliver(messages[1:])
+        query.processAllAvailable()
+        assert [*statuses, view.read().first().status] == [None, "danger"]
+    finally:
+        query.stop()
