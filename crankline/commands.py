@@ -18,6 +18,7 @@ from crankline.queries.catalog import QUERIES
 from crankline.sources import datasets
 from crankline.sources.database import Database
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
+from crankline.sources.files import qualified
 from crankline.sources.table import publish
 from crankline.streaming import alerts, deletes, views
 from crankline.streaming import rides as ride_streams
@@ -119,7 +120,7 @@ def catch_up(
 ) -> None:
     """Load the messages of an outage, then write the daily report."""
     ride_table, rider_table = RIDES.table(spark, rides), RIDERS.table(spark, riders)
-    ids = RideIds(spark, ride_ids, feed=messages, taken=[ride_table])
+    ids = RideIds(spark, ride_ids, feed=qualified(spark, messages), taken=[ride_table])
     reporting.catch_up(MESSAGES.read(spark, messages), ride_table, rider_table, ids, as_of, output)
 
 
@@ -159,7 +160,7 @@ def prune_staged(spark: SparkSession, staged: str, rides: str) -> None:
 def stream_stage(feed: Feed, staged: str, notices: str, ride_ids: str) -> StreamingQuery:
     """Stage each ride's lines when it ends."""
     lines = STAGED_LOGS.table(feed.spark, staged)
-    ids = RideIds(feed.spark, ride_ids, feed=feed.state_dir, taken=[lines])
+    ids = RideIds(feed.spark, ride_ids, feed=qualified(feed.spark, feed.state_dir), taken=[lines])
     return ride_streams.stage_logs(feed, lines, ride_streams.NOTICES.table(feed.spark, notices), ids)
 
 
@@ -167,7 +168,7 @@ def stream_stage(feed: Feed, staged: str, notices: str, ride_ids: str) -> Stream
 def stream_load(feed: Feed, staged: str, notices: str, rides: str, ride_ids: str) -> StreamingQuery:
     """Stage and load each ride when it ends."""
     lines, loaded = STAGED_LOGS.table(feed.spark, staged), RIDES.table(feed.spark, rides)
-    ids = RideIds(feed.spark, ride_ids, feed=feed.state_dir, taken=[lines, loaded])
+    ids = RideIds(feed.spark, ride_ids, feed=qualified(feed.spark, feed.state_dir), taken=[lines, loaded])
     return ride_streams.load_rides(feed, lines, ride_streams.NOTICES.table(feed.spark, notices), loaded, ids)
 
 

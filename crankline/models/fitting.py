@@ -14,7 +14,6 @@ from crankline.session import concurrently, materialize
 
 # Just enough to keep the coefficients finite when the outcomes can be told apart perfectly.
 _LOGISTIC_PENALTY = 1e-6
-_CLUSTER_RESTARTS = 4
 
 Centre = list[float]
 
@@ -48,7 +47,9 @@ def probability(rows: DataFrame, features: Sequence[Column], outcome: Column) ->
     return 1 / (1 + F.exp(-_linear_form(model, features)))
 
 
-def cluster_centres(points: DataFrame, features: Sequence[Column], weight: Column, count: int) -> list[Centre]:
+def cluster_centres(
+    points: DataFrame, features: Sequence[Column], weight: Column, count: int, runs: int = 4
+) -> list[Centre]:
     """The sorted centres of the best of several k-means runs; fewer only if there are fewer distinct points."""
     examples = _examples(points, features, weight=weight)
     if examples.isEmpty():
@@ -60,7 +61,7 @@ def cluster_centres(points: DataFrame, features: Sequence[Column], weight: Colum
         sizes = model.summary.clusterSizes
         return model.summary.trainingCost, [c.tolist() for c, size in zip(model.clusterCenters(), sizes) if size]
 
-    _, centres = min(concurrently(points.sparkSession, *[partial(fit, seed) for seed in range(_CLUSTER_RESTARTS)]))
+    _, centres = min(concurrently(points.sparkSession, *[partial(fit, seed) for seed in range(runs)]))
     # MLlib may leave a cluster empty. The point that is served worst then founds one.
     while len(centres) < count:
         distance = F.array_min(_squared_distances(features, centres))

@@ -62,12 +62,13 @@ def unusual_rides(rides: DataFrame) -> DataFrame:
     It is null for all rides when there are too few, or when one figure follows from the others.
     """
     points = materialize(once_each(rides, ["ride_id"], *EFFORT_FIGURES).drop("start_time"))
-    count, means, covariance = points.agg(
-        F.count("*"),
+    all_vary = F.least(*[F.min(name) < F.max(name) for name in EFFORT_FIGURES])
+    is_enough, means, covariance = points.agg(
+        (F.count("*") > len(EFFORT_FIGURES)) & all_vary,
         F.array(*[F.avg(name) for name in EFFORT_FIGURES]),
         F.array(*[F.array(*[F.covar_samp(*sorted((a, b))) for b in EFFORT_FIGURES]) for a in EFFORT_FIGURES]),
     ).first()
-    whitening = _whitening(np.array(covariance)) if count > len(EFFORT_FIGURES) else None
+    whitening = _whitening(np.array(covariance)) if is_enough else None
     if whitening is None:
         distance = F.lit(None).cast("double")
     else:
@@ -79,7 +80,5 @@ def unusual_rides(rides: DataFrame) -> DataFrame:
 def _whitening(covariance: np.ndarray) -> np.ndarray | None:
     """The matrix that makes the figures uncorrelated with unit variance, or None if there is none."""
     spread = np.sqrt(np.diag(covariance))
-    if not spread.all():
-        return None
     strengths, axes = np.linalg.eigh(covariance / np.outer(spread, spread))
     return (axes / np.sqrt(strengths)).T / spread if strengths[0] > _SINGULAR_BELOW else None

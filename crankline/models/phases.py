@@ -26,7 +26,7 @@ def workout_phases(staged: DataFrame) -> DataFrame:
     stretches = materialize(_with_effort(materialize(_stretches(staged))))
     effort = F.col("effort")
     histogram = stretches.dropna(subset="effort").groupBy("effort").agg(F.sum("readings").alias("weight"))
-    centres = fitting.cluster_centres(histogram, [effort], F.col("weight"), 2)
+    centres = fitting.cluster_centres(histogram, [effort], F.col("weight"), count=2, runs=2)
 
     is_pause = F.col("pedalling").eqNullSafe(False)
     is_work = ~is_pause & (effort.isNull() | (fitting.nearest_centre([effort], centres) == len(centres) - 1))

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crankline.functions import clock, line, rider
 from crankline.models import fitting
 from crankline.operators.joins import join_lookup
-from crankline.plans import parsing, workouts
+from crankline.operators.ordered import Nearest, by_offset, scan
+from crankline.plans import parsing
 from crankline.session import materialize, spool
 
 # Pulls every rider's and bike's effect towards 0, as if each had this many more typical rides.
@@ -21,11 +22,21 @@ _MAX_PASSES = 500
 def predicted_power(staged: DataFrame, train_before: datetime) -> DataFrame:
     """Learn power from cadence and resistance on samples before `train_before`, and predict all others."""
     rpm, resistance = F.col("rpm").cast("double"), F.col("resistance").cast("double")
-    is_training = F.col("power").isNotNull() & (F.col("sample_time") < clock.instant(train_before))
+    is_early = line.line_time() < clock.instant(train_before)
+    lines = parsing.staged_fields(
+        staged,
+        line.is_telemetry(),
+        is_early.alias("is_early"),
+        line.rpm(),
+        F.when(line.is_ride(), line.resistance()).alias("resistance"),
+        line.power(),
+    )
+    trains = (F.col("is_early") & F.col("power").isNotNull()).eqNullSafe(True)
     samples = spool(
-        workouts.samples(staged)
+        scan(lines, by_offset("ride_id"), resistance=Nearest(F.col("resistance")))
+        .where("is_telemetry")
         .dropna(subset=["rpm", "resistance"])
-        .select("ride_id", "msg_offset", "rpm", "resistance", "power", is_training.eqNullSafe(True).alias("trains"))
+        .select("ride_id", "msg_offset", "rpm", "resistance", "power", trains.alias("trains"))
     )
     # A fit on each setting's mean, weighted by its samples, equals the fit on the samples themselves.
     by_setting = samples.where("trains").groupBy("rpm", "resistance")
@@ -91,11 +102,18 @@ def _conjugate_gradients(bikes: DataFrame, links: DataFrame) -> DataFrame:
     """Solve for each bike's `effect`, preconditioned by the diagonal, with one set of inner products a pass."""
     residual, direction, image, diagonal = (F.col(name) for name in ("residual", "direction", "image", "diagonal"))
     bikes = bikes.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
-    products = [residual**2 / diagonal, residual * image / diagonal, image**2 / diagonal, direction * image]
+    products = {
+        "error": residual**2 / diagonal,
+        "mixed": residual * image / diagonal,
+        "image_size": image**2 / diagonal,
+        "curvature": direction * image,
+    }
+    sums = [F.zeroifnull(F.sum(product)).alias(name) for name, product in products.items()]
     target = None
     for _ in range(_MAX_PASSES):
-        bikes = spool(_with_image(bikes, links))
-        error, mixed, image_size, curvature = bikes.agg(*[F.zeroifnull(F.sum(term)) for term in products]).first()
+        while_writing = Observation()
+        bikes = spool(_with_image(bikes, links).observe(while_writing, *sums))
+        error, mixed, image_size, curvature = (while_writing.get[name] for name in products)
         target = error * _TOLERANCE**2 if target is None else target
         if error <= target:
             return bikes

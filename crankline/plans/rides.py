@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crankline import schemas
 from crankline.functions import clock, energy, line, rider
 from crankline.operators import ordered
+from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
 from crankline.operators.ordered import Fold, Max, Min, Span, Sum, by_offset, scan
 from crankline.plans import parsing, staging
@@ -24,13 +25,13 @@ _REQUIREMENTS = {
 }
 
 
-def readings() -> list[Column]:
+def _readings() -> list[Column]:
     """The fields of a line that a ride's figures are made of."""
     return [line.line_time(), line.duration_secs(), line.resistance(), line.heart_rate(), line.rpm(), line.power()]
 
 
 def _totals() -> dict[str, Fold]:
-    """Totals over `readings`. Totals of parts of a ride merge into those of the whole."""
+    """Totals over `_readings`. Totals of parts of a ride merge into those of the whole."""
     totals = {
         "line_count": Sum(F.lit(1), Span.WHOLE),
         "first_time": Min(F.col("line_time"), Span.WHOLE),
@@ -71,38 +72,47 @@ def _figures() -> list[Column]:
     ]
 
 
-def ride_rows(lines: DataFrame, ride: Sequence[str]) -> DataFrame:
+def _rows(parts: DataFrame, *ride: str) -> DataFrame:
     """One row per complete ride and rider, each with the whole ride's figures and `line_count`.
 
-    `lines` are distinct and carry the `ride` columns, `user_id` and `readings`. They are reduced to a few
-    rows per ride in one pass, from which both the figures and the riders come.
+    `parts` are totals by `user_id` within each ride. Both the figures and the riders come from them, so
+    the lines are read once and a ride's riders are never gathered in one task.
     """
-    parts = materialize(lines.groupBy(*ride, "user_id").agg(*_summed()))
+    parts = materialize(parts)
     figures = parts.groupBy(*ride).agg(*_merged()).select(*ride, *_figures(), "line_count")
-    return join_lookup(parts.select(*ride, "user_id").dropna(), figures, ride).dropna()
+    return join_lookup(computed_once(parts.select(*ride, "user_id").dropna().distinct()), figures, ride).dropna()
+
+
+def from_distinct_lines(lines: DataFrame) -> DataFrame:
+    """The rows of the rides table that staged lines without repeats give."""
+    return _from_fields(lines.select("ride_id", rider.user_id(), *_readings()))
 
 
 def from_staged(staged: DataFrame) -> DataFrame:
     """The rows of the rides table that staged lines give."""
-    lines = parsing.staged_fields(staged, rider.user_id(), *readings())
-    return ride_rows(lines, ["ride_id"]).select(*schemas.RIDES.names)
+    return _from_fields(parsing.staged_fields(staged, rider.user_id(), *_readings()))
+
+
+def _from_fields(fields: DataFrame) -> DataFrame:
+    return _rows(fields.groupBy("ride_id", "user_id").agg(*_summed()), "ride_id").select(*schemas.RIDES.names)
 
 
 def from_messages(messages: DataFrame) -> DataFrame:
-    """Ride rows for the whole fleet, straight from raw messages."""
-    lines = parsing.message_fields(parsing.message_lines(messages), *staging.marks(), rider.user_id(), *readings())
-    return ride_rows(staging.numbered(lines).where(~F.col("is_end")), ["bike_id", "ride_no"])
+    """Ride rows by `bike_id` and `ride_no` for the whole fleet, straight from raw messages."""
+    lines = parsing.message_fields(parsing.message_lines(messages), *staging.marks(), rider.user_id(), *_readings())
+    parts = staging.numbered(staging.condensed(lines, "user_id", *_summed()))
+    return _rows(parts.where(~F.col("is_end")), "bike_id", "ride_no")
 
 
 def figures_per_line(staged: DataFrame) -> DataFrame:
     """Every line's pulse and power beside the figures of its whole ride, complete or not."""
-    with_totals = scan(parsing.staged_fields(staged, *readings()), by_offset("ride_id"), **_totals())
+    with_totals = scan(parsing.staged_fields(staged, *_readings()), by_offset("ride_id"), **_totals())
     return with_totals.select("ride_id", "msg_offset", "heart_rate", "power", *_figures())
 
 
 def rejected(staged: DataFrame) -> DataFrame:
     """The staged rides that cannot be loaded, with what each one lacks."""
-    lines = parsing.staged_fields(staged, rider.user_id(), *readings())
+    lines = parsing.staged_fields(staged, rider.user_id(), *_readings())
     totals = lines.groupBy("ride_id").agg(F.max("user_id").alias("user_id"), *_summed())
     missing = F.concat_ws(",", *[F.when(F.col(total).isNull(), need) for need, total in _REQUIREMENTS.items()])
     return totals.select("ride_id", missing.alias("missing"), "line_count").where(F.col("missing") != "")

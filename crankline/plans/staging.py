@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crankline.functions import energy, line, rider
 from crankline.operators.joins import broadcast_if_few
-from crankline.operators.ordered import Max, Min, Span, Sum, by_offset, scan
+from crankline.operators.ordered import Max, Min, Sequence, Span, Sum, by_offset, number_block, scan
 from crankline.plans import parsing
 from crankline.session import materialize
 
@@ -23,6 +23,27 @@ def marks() -> list[Column]:
     return [line.is_start().cast("bigint").alias("starts"), line.is_end()]
 
 
+def is_marker() -> Column:
+    return (F.col("starts") > 0) | F.col("is_end")
+
+
+def condensed(lines: DataFrame, kept_apart: str, *totals: Column) -> DataFrame:
+    """Lines reduced to `totals`, one row per stretch from a marker to the next and value of `kept_apart`.
+
+    All lines of a stretch share their fate, so these rows can stand in for them below. Finding the
+    stretches takes one sort and nothing from other blocks, since a stretch may just as well be split.
+    """
+    in_block = Span.SO_FAR.window(Sequence(("bike_id", "block"), ("msg_offset",)))
+    last_marker = F.max(F.when(is_marker(), F.col("msg_offset"))).over(in_block)
+    return (
+        lines.withColumn("block", number_block("msg_offset"))
+        .withColumn("stretch", last_marker)
+        .groupBy("bike_id", "block", "stretch", "is_end", kept_apart)
+        .agg(F.min("msg_offset").alias("msg_offset"), F.sum("starts").alias("starts"), *totals)
+        .drop("block", "stretch")
+    )
+
+
 def _at_next_end(column: str) -> Min:
     return Min(F.when(F.col("is_end"), F.col(column)), Span.FROM_HERE)
 

@@ -125,9 +125,9 @@ def best_power_efforts(staged: DataFrame) -> DataFrame:
     at, width = F.col("at"), 4 * reach
     instants = (
         _telemetry(staged, _micros(), line.power())
+        .dropna()
         .groupBy("ride_id", "at")
-        .agg(F.sum(energy.power_units(F.col("power"))).alias("units"), F.count(at + F.col("power")).alias("readings"))
-        .where(F.col("readings") > 0)
+        .agg(F.sum(energy.power_units(F.col("power"))).alias("units"), F.count("*").alias("readings"))
     )
     own_slice = clock.floor_div(at, width)
     timed = scan(instants, Sequence(("ride_id",), ("at",), (own_slice,)), first_at=Min(at, Span.WHOLE))

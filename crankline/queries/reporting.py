@@ -18,6 +18,12 @@ def daily_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return reporting.write_daily_report(rides, riders, as_of, scratch_folder(spark, "reports"))
 
 
+def daily_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The sentence that heads the report."""
+    rides, riders = RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir)
+    return reports.summary_sentence(reports.daily_report(rides, riders, as_of))
+
+
 def daily_rider_averages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The report's mean heart rate and energy for each rider."""
     return reports.rider_averages(RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)

@@ -1,7 +1,7 @@
 """The queries' results stated in plain SQL for DuckDB, as an independent check on the Spark jobs.
 
 `<name>.sql` selects from the six datasets and from the common steps in `steps/`, each of which is a
-query named after its file.
+query named after its file. Where SQL cannot state a whole result, `facts/` states the part that it can.
 """
 
 import re
@@ -18,6 +18,10 @@ def text(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text()
 
 
+def fact(name: str) -> str:
+    return text(f"facts/{name}")
+
+
 def statement(name: str) -> str:
     """One self-contained statement for the query `name`."""
     return with_steps(text(name))

@@ -6,11 +6,13 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crankline import schemas
 from crankline.sources import files
 from crankline.sources.datasets import Dataset
 
 URL_SETTING = "spark.crankline.jdbc.url"
 
+_STRIPING_PRIME = 1_009
 _SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 
@@ -42,20 +44,20 @@ class Database:
         """Insert `rows`, one transaction per connection. If the table is there: append, replace or fail."""
         if mode not in _SAVE_MODES:
             raise ValueError(f"mode must be one of {tuple(_SAVE_MODES)}, not {mode!r}")
-        options = self._options(dbtable=table, numPartitions=self.connections, batchsize=10_000)
-        rows.write.format("jdbc").options(**options).mode(_SAVE_MODES[mode]).save()
+        options = self._options(numPartitions=self.connections, batchsize=10_000)
+        rows.write.jdbc(self.url, table, _SAVE_MODES[mode], options)
 
     def read(self, table: str, dataset: Dataset) -> DataFrame:
-        """The table with the dataset's types, read in parallel by ranges of its id."""
-        column = dataset.key[0]
-        bounds = self._load(query=f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}')
-        lowest, highest = bounds.first()
-        ranges = {"partitionColumn": column, "lowerBound": lowest, "upperBound": highest}
-        rows = self._load(dbtable=table, numPartitions=self.connections, **({} if lowest is None else ranges))
+        """The whole table with the dataset's types, each connection reading one stripe of it.
+
+        Ranges of one id would leave most rows to one connection when ids cluster or one of them is hot.
+        A row's stripe therefore mixes all of its ids.
+        """
+        ids = [part.name for part in dataset.schema if part.dataType == schemas.BIGINT]
+        mixed = " + ".join(f'MOD(COALESCE("{name}", 0), {_STRIPING_PRIME})' for name in ids)
+        stripes = [f"MOD(ABS({mixed}), {self.connections}) = {stripe}" for stripe in range(self.connections)]
+        rows = self.spark.read.jdbc(self.url, table, predicates=stripes, properties=self._options(fetchsize=10_000))
         return rows.select(*[F.col(part.name).cast(part.dataType) for part in dataset.schema])
 
-    def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(fetchsize=10_000, **options)).load()
-
-    def _options(self, **options: object) -> dict[str, object]:
-        return {"url": self.url, "preferTimestampNTZ": "true", **options, **self.options}
+    def _options(self, **options: int) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", **{name: str(value) for name, value in options.items()}, **self.options}

@@ -152,6 +152,8 @@ class Table:
             latest = self._latest()
             if latest.includes(batch):
                 return []
+            if latest.number == 0:
+                self._refuse_foreign_files()
             if (first := _first_to_merge(latest.parts)) is not None:
                 self._publish(latest, self._merged_from(latest, first))
                 latest = self._latest()
@@ -160,6 +162,12 @@ class Table:
                 return written
         raise RuntimeError(f"Other writers kept changing {self.path}; nothing was committed.")
 
+    def _refuse_foreign_files(self) -> None:
+        """A table begun in a folder of plain files would hide their rows."""
+        found = files.matching(self.spark, f"{self.path}/*")
+        if any(entry.rpartition("/")[2] not in ("data", "_versions") for entry in found):
+            raise FileExistsError(f"{self.path} holds other files. Create the table elsewhere, starting from them.")
+
     def _publish(self, latest: _Version, parts: list[_Part], batch: Batch | None = None) -> bool:
         batches = latest.batches | ({batch.writer: batch.number} if batch else {})
         layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline.operators.ordered import Max, Span, by_offset, scan
+from crankline.plans.staging import is_marker
 
 
 @dataclass(frozen=True)
@@ -26,17 +27,13 @@ class Reach:
         """An aggregate of a bike's lines: whether new ones from `first_new` on call for running the plan."""
         if not self.waits_for_marker:
             return F.lit(True)
-        return _never_started() | (first_new <= F.max(F.when(_is_marker(), F.col("msg_offset"))))
+        return _never_started() | (first_new <= F.max(F.when(is_marker(), F.col("msg_offset"))))
 
 
 def _never_started() -> Column:
     return F.zeroifnull(F.sum("starts")) == 0
 
 
-def _is_marker() -> Column:
-    return (F.col("starts") > 0) | F.col("is_end")
-
-
 def _settled_at(lines: DataFrame, offset: Column) -> DataFrame:
     return lines.groupBy("bike_id").agg(offset.alias("settled"))
 
@@ -63,7 +60,7 @@ def _at_last_end(lines: DataFrame) -> DataFrame:
 
 def _before_last_ride(lines: DataFrame) -> DataFrame:
     """A finished ride stays unsettled until the next one starts, since a further end marker may extend it."""
-    markers = lines.where(_is_marker()).select("bike_id", "msg_offset", "starts", "is_end")
+    markers = lines.where(is_marker()).select("bike_id", "msg_offset", "starts", "is_end")
     preceded = scan(markers, by_offset("bike_id"), end_before=Max(_end_offset(), Span.BEFORE))
     everything = preceded.unionByName(lines.select("bike_id", "msg_offset"), allowMissingColumns=True)
     return _at_last(everything, F.when(F.col("starts") > 0, F.col("end_before")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crankline.functions import envelope, rider
+from crankline.functions import envelope
 from crankline.jobs.ride_ids import RideIds
 from crankline.operators.joins import lacking_key_in
 from crankline.plans import parsing, staging
@@ -72,7 +72,7 @@ def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, ride
         lines = finished.map(lambda rows: ids.assign(rows.where(~F.col("is_end"))))
         lines.publish(staged)
         announce = [lambda: finished.map(staging.notices).map(ids.assign).publish(notices)]
-        load = [lambda: lines.map(_ride_rows).publish(rides)] if rides else []
+        load = [lambda: lines.map(ride_plans.from_distinct_lines).publish(rides)] if rides else []
         concurrently(feed.spark, *announce, *load)
 
     def set_aside(arrived: DataFrame, batch: Batch) -> None:
@@ -83,10 +83,6 @@ def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, ride
     return start_replay(feed, messages, reach.WHOLE_RIDES if rides else reach.STAGED_LINES, stage, set_aside)
 
 
-def _ride_rows(lines: DataFrame) -> DataFrame:
-    return ride_plans.ride_rows(lines.select("ride_id", rider.user_id(), *ride_plans.readings()), ["ride_id"])
-
-
 def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> StreamingQuery:
     """Add first-time riders to `riders` as their rides end.
 

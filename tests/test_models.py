@@ -14,16 +14,7 @@ from crankline.plans.workouts import PULSE_QUANTILES
 from crankline.queries import health, learning, sql, usage
 from crankline.sources.datasets import RIDES
 from tests import fleet
-from tests.comparing import assert_same_rows, duck
-
-EXAMPLES_SQL = """
-    SELECT ride_id, user_id, age, weight_kg, max(avg_resistance) AS resistance, max(avg_rpm) AS rpm,
-        max(max_heart_rate_bpm) AS peak, min(start_time) < TIMESTAMP '2024-01-17' AS trains
-    FROM rides
-    JOIN (SELECT user_id, max(age) AS age, max(weight_kg) AS weight_kg FROM riders GROUP BY 1) USING (user_id)
-    WHERE age BETWEEN 1 AND 120 AND weight_kg BETWEEN 20 AND 300
-    GROUP BY ALL
-"""
+from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
 
 @pytest.fixture(scope="module")
@@ -61,11 +52,7 @@ def test_power_is_predicted_as_well_as_by_least_squares(spark, data):
 
 def test_calibration_equals_the_direct_ridge_solution(spark, data_root):
     data = f"{data_root}/sf0.01"
-    levels = """
-        SELECT min(bike_id) AS bike_id, arg_min(user_id, msg_offset) AS user_id, ln(avg(power) FILTER (power > 0)) AS y
-        FROM staged_fields GROUP BY ride_id
-    """
-    rides = table(data, levels).dropna()
+    rides = table(data, sql.fact("ride_power_levels")).dropna()
     bikes = pd.get_dummies(rides.bike_id)
     design = np.hstack([bikes, pd.get_dummies(rides.user_id)]).astype(float)
     effects = np.linalg.solve(design.T @ design + 2 * np.eye(design.shape[1]), design.T @ (rides.y - rides.y.mean()))
@@ -76,7 +63,7 @@ def test_calibration_equals_the_direct_ridge_solution(spark, data_root):
 
 def test_learned_limits_cover_nine_in_ten_peaks_and_beat_one_limit_for_all(spark, data):
     limits = learning.learn_heart_rate_limits(spark, data).toPandas()
-    examples = table(data, EXAMPLES_SQL).merge(limits, how="left", validate="many_to_one")
+    examples = table(data, sql.fact("heart_rate_examples")).merge(limits, how="left", validate="many_to_one")
     training, held_out = examples[examples.trains], examples[~examples.trains]
 
     def loss(limit):
@@ -88,7 +75,7 @@ def test_learned_limits_cover_nine_in_ten_peaks_and_beat_one_limit_for_all(spark
 
 
 def test_alert_risk_is_as_good_as_plain_logistic_regression(spark, data):
-    examples = table(data, EXAMPLES_SQL)
+    examples = table(data, sql.fact("heart_rate_examples"))
     design = with_constant(examples.age, examples.weight_kg, examples.resistance, examples.rpm)
     outcome, trains = (examples.peak > 220 - examples.age).to_numpy(), examples.trains.to_numpy()
     weights, seen = np.zeros(5), design[trains]
@@ -106,8 +93,7 @@ def test_alert_risk_is_as_good_as_plain_logistic_regression(spark, data):
 
 
 def test_distances_equal_numpy(spark, data):
-    greatest = ", ".join(f"max({name})" for name in heart.EFFORT_FIGURES)
-    points = table(data, f"SELECT {greatest} FROM rides GROUP BY ride_id ORDER BY ride_id").to_numpy(float)
+    points = table(data, sql.fact("effort_points")).set_index("ride_id").sort_index().to_numpy(float)
     offsets = points - points.mean(axis=0)
     expected = np.sqrt((offsets @ np.linalg.inv(np.cov(points.T)) * offsets).sum(axis=1))
     result = learning.unusual_rides(spark, data).toPandas().sort_values("ride_id")
@@ -115,9 +101,10 @@ def test_distances_equal_numpy(spark, data):
     assert list(result.is_unusual) == list(expected > 5)
 
 
-def test_no_distance_when_one_figure_follows_from_the_others(spark):
+@pytest.mark.parametrize("last", [lambda others: others[0] - 3 * others[1], lambda others: 61])
+def test_no_distance_when_one_figure_is_constant_or_follows_from_the_others(spark, last):
     values = np.random.default_rng(1).integers(50, 200, (40, 4)).tolist()
-    rows = [fleet.ride(no, 1, **dict(zip(heart.EFFORT_FIGURES, [*v, v[0] - 3 * v[1]]))) for no, v in enumerate(values)]
+    rows = [fleet.ride(no, 1, **dict(zip(heart.EFFORT_FIGURES, [*v, last(v)]))) for no, v in enumerate(values)]
     result = heart.unusual_rides(fleet.frame(spark, rows, schemas.RIDES))
     assert_same_rows(result, [(ride_id, None, None) for ride_id in range(40)])
 
@@ -129,13 +116,7 @@ def area_under_curve(scores, outcome):
 
 def test_churn_beats_recency_and_never_looks_past_the_cut(spark, data):
     result = learning.predict_rider_churn(spark, data)
-    facts = """
-        SELECT user_id, count(DISTINCT ride_id) FILTER (is_past), max(start_time) FILTER (is_past), bool_and(is_past)
-        FROM (SELECT *, start_time < TIMESTAMP '2024-01-17' AS is_past FROM rides)
-        WHERE start_time >= TIMESTAMP '2023-12-20' AND start_time < TIMESTAMP '2024-01-31'
-        GROUP BY user_id HAVING bool_or(is_past)
-    """
-    assert_same_rows(result.drop("churn_probability"), duck(data, facts).fetchall())
+    assert_matches_sql(result.drop("churn_probability"), data, sql.fact("churn_outcomes"))
     riders = result.toPandas().sort_values("user_id")
     by_recency = area_under_curve(-riders.last_start.astype("int64"), riders.churned)
     assert area_under_curve(riders.churn_probability, riders.churned) >= by_recency + 0.01
@@ -147,11 +128,7 @@ def test_churn_beats_recency_and_never_looks_past_the_cut(spark, data):
 
 def test_segments_are_as_tight_as_the_best_of_ten_k_means_runs(spark, data):
     result = learning.rider_segments(spark, data)
-    means = """
-        SELECT user_id, avg(avg_resistance), avg(avg_rpm), avg(avg_heart_rate_bpm)
-        FROM (SELECT DISTINCT * FROM rides) GROUP BY user_id
-    """
-    assert_same_rows(result.drop("segment"), duck(data, means).fetchall())
+    assert_matches_sql(result.drop("segment"), data, sql.fact("rider_means"))
     riders = result.toPandas()
     points = riders[list(habits.STYLE_FIGURES)].to_numpy()
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -181,11 +158,7 @@ def test_every_distinct_point_gets_a_segment_when_there_are_few(spark, styles):
 
 
 def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, data):
-    hours = """
-        SELECT date_trunc('hour', began) AS hour, count(*) AS rides
-        FROM (SELECT min(start_time) AS began FROM rides GROUP BY ride_id) GROUP BY hour
-    """
-    counts = table(data, hours).set_index("hour").rides
+    counts = table(data, sql.fact("hourly_ride_starts")).set_index("hour_start").starts
     result = learning.forecast_hourly_rides(spark, data).toPandas().sort_values("hour_start")
     assert list(result.hour_start) == list(pd.date_range(learning.FORECAST_CUT, periods=168, freq="h"))
     assert list(result.actual_rides) == list(counts.reindex(result.hour_start, fill_value=0))
@@ -217,8 +190,8 @@ def test_phases_of_an_interval_workout(spark, tiny_blocks):
 def test_phases_cover_every_reading_once(spark, data_root):
     data = f"{data_root}/sf0.01"
     result = learning.workout_phases(spark, data).toPandas().sort_values(["ride_id", "phase_no"])
-    readings = duck(data, "SELECT ride_id, count(*) FROM staged_fields WHERE is_telemetry GROUP BY 1").fetchall()
-    assert result.groupby("ride_id").readings.sum().to_dict() == dict(readings)
+    readings = table(data, sql.text("ride_samples")).ride_id.value_counts()
+    assert result.groupby("ride_id").readings.sum().to_dict() == readings.to_dict()
     assert not (result.first_offset <= result.groupby("ride_id").last_offset.shift()).any()
     power = result.groupby("phase").mean_power.mean()
     assert power["work"] > max(power["warm_up"], power["recovery"])
@@ -226,20 +199,14 @@ def test_phases_cover_every_reading_once(spark, data_root):
 
 
 def test_active_rider_estimates_are_close(spark, data):
-    visits = table(data, "SELECT start_time::DATE AS day, user_id FROM rides")
-    result = usage.approx_active_riders(spark, data).collect()
-    assert {row.ride_date: row.ride_rows for row in result} == visits.day.value_counts().to_dict()
-    for row in result:
-        for span in (1, 7, 28):
-            true = visits[visits.day.between(row.ride_date - timedelta(span - 1), row.ride_date)].user_id.nunique()
-            assert abs(row[f"riders_{span}d"] - true) <= max(1, 0.03 * true)
+    exact = sorted(duck(data, sql.fact("exact_active_riders")).fetchall())
+    for estimated, true in zip(sorted(usage.approx_active_riders(spark, data).collect()), exact, strict=True):
+        assert estimated[:2] == true[:2]
+        assert estimated[2:] == pytest.approx(true[2:], rel=0.03, abs=1)
 
 
 def test_heart_rate_percentiles_are_close_in_rank(spark, data):
-    readings = """
-        SELECT ride_ages.age, hrt FROM staged_fields JOIN ride_ages USING (ride_id) WHERE is_telemetry AND hrt > 0
-    """
-    by_age = {age: group.hrt for age, group in table(data, readings).groupby("age")}
+    by_age = {age: group.hrt for age, group in table(data, sql.fact("readings_by_age")).groupby("age")}
     result = health.approx_heart_rate_percentiles(spark, data).collect()
     assert sorted(row.age for row in result) == sorted(by_age)
     for row in result:

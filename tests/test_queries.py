@@ -46,11 +46,10 @@ def test_on_empty_tables(spark, nothing, side_by_side, name):
 
 def test_streamed_lines_match_but_for_their_ride_ids(spark, data_root):
     staged = live.stream_stage_logs(spark, f"{data_root}/sf0.001").drop("ride_id")
-    assert_matches_sql(staged, f"{data_root}/sf0.001", "SELECT bike_id, msg_offset, ride_no, log FROM finished_lines")
+    assert_matches_sql(staged, f"{data_root}/sf0.001", sql.fact("streamed_lines"))
 
 
 def test_streamed_rides_match_but_for_their_ride_ids(spark, data_root):
     loaded = live.stream_load_rides(spark, f"{data_root}/sf0.001")
     assert loaded.columns == ["bike_id", "ride_no", *schemas.RIDES.names]
-    expected = "SELECT * EXCLUDE (line_count) FROM message_rides"
-    assert_matches_sql(loaded.drop("ride_id"), f"{data_root}/sf0.001", expected)
+    assert_matches_sql(loaded.drop("ride_id"), f"{data_root}/sf0.001", sql.fact("streamed_rides"))

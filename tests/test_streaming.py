@@ -18,7 +18,7 @@ from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 from tests.fleet import END, NOW, START
 
-STAGED_SQL = "SELECT bike_id, msg_offset, ride_no, log FROM finished_lines"
+LINE_COLUMNS = ("bike_id", "msg_offset", "ride_no", "log")
 
 
 class Trial:
@@ -84,7 +84,7 @@ def staging(trial):
     staged, notices, ids = trial.table(STAGED_LOGS), trial.table(rides.NOTICES), trial.ids()
     trial.run(lambda feed: rides.stage_logs(feed, staged, notices, ids), stop_at=notices)
 
-    trial.expect(ids.identify(staged.read()).select("bike_id", "msg_offset", "ride_no", "log"), STAGED_SQL)
+    trial.expect(ids.identify(staged.read()).select(*LINE_COLUMNS), sql.fact("streamed_lines"))
     trial.expect(notices.read().drop("ride_id"), "ride_close_notices")
     set_aside = rides.unreadable_messages(trial.feed).read().select("bike_id", "msg_offset", "status").distinct()
     trial.expect(set_aside, "SELECT bike_id, msg_offset, status FROM decoded WHERE log IS NULL")
@@ -99,10 +99,10 @@ def ride_loading(trial):
     staged, notices, loaded, ids = *map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES)), trial.ids()
     trial.run(lambda feed: rides.load_rides(feed, staged, notices, loaded, ids), stop_at=loaded)
 
-    trial.expect(ids.identify(staged.read()).select("bike_id", "msg_offset", "ride_no", "log"), STAGED_SQL)
+    trial.expect(ids.identify(staged.read()).select(*LINE_COLUMNS), sql.fact("streamed_lines"))
     added = ids.identify(loaded.read())
     figures = added.select("bike_id", "ride_no", *schemas.RIDES.names[1:])
-    trial.expect(figures, "SELECT * EXCLUDE (line_count) FROM message_rides")
+    trial.expect(figures, sql.fact("streamed_rides"))
     assert_same_rows(loaded.read().join(added, "ride_id", "left_anti"), trial.stored(RIDES))
 
 
@@ -158,12 +158,7 @@ def hourly_activity(trial):
     view = trial.table(views.HOURLY_ACTIVITY)
     trial.run(lambda feed: views.track_hourly_activity(feed, view), view, in_any_order(trial.stored(MESSAGES)))
     # Sketches are exact for so few values.
-    exact = """
-        SELECT date_trunc('hour', received_at) AS hour_start, count(DISTINCT bike_id) AS active_bikes,
-            count(DISTINCT user_id) FILTER (is_sign_in) AS active_riders
-        FROM message_fields GROUP BY hour_start
-    """
-    trial.expect(view.read(), exact)
+    trial.expect(view.read(), sql.fact("exact_hourly_activity"))
 
 
 def activity_windows(trial):

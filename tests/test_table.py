@@ -88,6 +88,12 @@ def test_adopted_files_are_read_but_never_changed(table, pairs, tmp_path):
     assert source.read_bytes() == original
 
 
+def test_a_folder_of_plain_files_is_not_taken_over(table, pairs):
+    fleet.write(f"{table.path}/old.parquet", [(1, "a")], PAIRS)
+    with pytest.raises(FileExistsError):
+        table.append(pairs((2, "b")))
+
+
 def test_small_parts_are_merged_without_reviving_removed_rows(table, pairs, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_SMALL_PARTS", 4)
     expected = {key: f"{key**7}" for key in range(20_000)}
