@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankline import commands
 from crankline.session import build_session
+from crankline.sources import datasets
 from crankline.sources.streams import Folder, Topic
 from crankline.streaming.runner import Feed
 
@@ -32,6 +33,8 @@ _OPTIONS = {
     "data_dir": {"help": "a folder with one <dataset>.parquet per dataset"},
     "as_of": {"help": "the UTC time that counts as now", "type": datetime.fromisoformat},
     "hours": {"help": "how far to look back", "type": int},
+    "change_no": {"help": "a number that rises with each set of changes; a repeat does nothing", "type": int},
+    "dataset": {"help": "the kind of table", "choices": [dataset.name for dataset in datasets.ALL]},
     "cooldown": {"help": "send at most one alert per sign-in in this many seconds", "type": int},
     "parameters": {"help": "values for :name markers", "nargs": "+", "metavar": "NAME=VALUE"},
 }

@@ -19,7 +19,9 @@ from crankline.sources import datasets
 from crankline.sources.database import Database
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.files import qualified
-from crankline.sources.table import publish
+from crankline.sources.table import open_table, publish
+from crankline.sources.versions import Batch
+from crankline.sources.warehouse import Warehouse
 from crankline.streaming import alerts, deletes, views
 from crankline.streaming import rides as ride_streams
 from crankline.streaming.runner import Feed
@@ -36,7 +38,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         publish(rows, output)
     else:
-        rows.show(truncate=40)
+        rows.show(truncate=100)
 
 
 @_command
@@ -70,11 +72,16 @@ def adopt(spark: SparkSession, dataset: str, files: str, table: str) -> None:
 
 
 @_command
-def compact(spark: SparkSession, dataset: str, table: str) -> None:
-    """Rewrite a dataset's table without its removed rows, and list the folders that may then expire."""
-    stored = datasets.named(dataset).table(spark, table)
-    stored.compact()
-    print(*stored.superseded_folders(), sep="\n")
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a table without its removed rows."""
+    open_table(spark, table).compact()
+
+
+@_command
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """Print the folders that a table no longer needs, for a retention policy to expire."""
+    for folder in open_table(spark, table).superseded_folders():
+        print(folder)
 
 
 @_command
@@ -156,6 +163,25 @@ def prune_staged(spark: SparkSession, staged: str, rides: str) -> None:
     upkeep.prune_staged(STAGED_LOGS.table(spark, staged), RIDES.read(spark, rides))
 
 
+@_command
+def update_profiles(spark: SparkSession, staged: str, riders: str, output: str) -> None:
+    """Merge the newest staged contact details and weights into the profile table."""
+    upkeep.upsert_profiles(STAGED_LOGS.read(spark, staged), RIDERS.read(spark, riders), output)
+
+
+@_command
+def merge_totals(spark: SparkSession, staged: str, requests: str, rides: str, output: str, change_no: int) -> None:
+    """Load staged rides, apply deletions, and merge both into the daily totals."""
+    changes = STAGED_LOGS.read(spark, staged), API_REQUESTS.read(spark, requests)
+    upkeep.merge_daily_totals(RIDES.table(spark, rides), *changes, output, Batch("daily-totals", change_no))
+
+
+@_command
+def set_up_warehouse(spark: SparkSession, data_dir: str, output: str, prefix: str = "fleet") -> None:
+    """Create the staging and production namespaces, fill them, and show what they hold."""
+    transfer.set_up_warehouse(Warehouse(spark, output, prefix), data_dir).show()
+
+
 @_command
 def stream_stage(feed: Feed, staged: str, notices: str, ride_ids: str) -> StreamingQuery:
     """Stage each ride's lines when it ends."""

@@ -10,7 +10,8 @@ from crankline.plans import lookups, staging
 from crankline.plans import riders as rider_plans
 from crankline.plans import rides as ride_plans
 from crankline.session import materialize
-from crankline.sources.table import Batch, Table, publish
+from crankline.sources.table import Table, publish
+from crankline.sources.versions import Batch
 
 PROFILES = schemas.record(**{name: schemas.RIDERS[name].dataType for name in ("user_id", *rider_plans.PROFILE_FIELDS)})
 

@@ -62,7 +62,4 @@ ALL = (MESSAGES, STAGED_LOGS, RIDES, RIDERS, API_REQUESTS, REPORT_RUNS)
 
 
 def named(name: str) -> Dataset:
-    by_name = {dataset.name: dataset for dataset in ALL}
-    if name not in by_name:
-        raise ValueError(f"No dataset {name!r}. Choose from: {', '.join(by_name)}")
-    return by_name[name]
+    return {dataset.name: dataset for dataset in ALL}[name]

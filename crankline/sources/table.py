@@ -5,12 +5,9 @@ A `Table` therefore writes each change to a fresh folder and then publishes a sm
 lists the folders in force. Files are never changed or removed, so readers keep a consistent version.
 """
 
-import bisect
-import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +16,8 @@ from pyspark.sql.types import StructType
 from crankline import schemas
 from crankline.operators.barrier import computed_once
 from crankline.operators.joins import lacking_key_in
-from crankline.sources import files
+from crankline.sources import files, versions
+from crankline.sources.versions import Batch, Part, Version
 
 # This many small parts in a row are merged, so a table that a stream feeds stays cheap to read.
 MAX_SMALL_PARTS = 32
@@ -31,30 +29,6 @@ _OWN_FOLDER = "table_version="
 _FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}}
 
 
-class Batch(NamedTuple):
-    """One of a writer's numbered changes. A table ignores a batch that it has taken already."""
-
-    writer: str
-    number: int
-
-
-class _Part(NamedTuple):
-    """One change: a folder of keys that it removes from earlier parts, and a folder of rows that it adds."""
-
-    removes: str | None
-    adds: str | None
-    size: int
-
-
-class _Version(NamedTuple):
-    number: int
-    parts: list[_Part]
-    batches: dict[str, int]
-
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
-
-
 @dataclass(frozen=True)
 class Table:
     """The table at `path`, created by its first write. `key` names the columns that rows are removed by."""
@@ -67,7 +41,7 @@ class Table:
     format: str = "parquet"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._version_file(1))
+        return self._latest().number > 0
 
     def has_taken(self, batch: Batch) -> bool:
         return self._latest().includes(batch)
@@ -79,7 +53,7 @@ class Table:
         """
         version = self._latest()
         while version.includes(before):
-            version = self._version(version.number - 1)
+            version = versions.read(self.spark, self.path, version.number - 1)
         return self._rows(version.parts)
 
     def folders(self) -> list[str]:
@@ -97,7 +71,7 @@ class Table:
     def create(self, starting_from: str | None = None) -> "Table":
         """Create the table if it is missing, empty or on top of existing files, which stay untouched."""
         if not self.exists():
-            adopted = [self._part(None, files.qualified(self.spark, starting_from))] if starting_from else []
+            adopted = [self._part(files.qualified(self.spark, starting_from), None)] if starting_from else []
             self._commit(lambda latest: latest.parts or adopted)
         return self
 
@@ -117,9 +91,9 @@ class Table:
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put `rows` in the place of stored rows with the same key."""
 
-        def parts(latest: _Version) -> list[_Part]:
+        def parts(latest: Version) -> list[Part]:
             written = self._write_part(latest, rows)
-            return [*latest.parts, written._replace(removes=written.adds)]
+            return [*latest.parts, Part(written.adds, written.adds, written.size)]
 
         self._commit(parts, batch)
 
@@ -133,7 +107,7 @@ class Table:
     def extend(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Append `derive(stored rows)` to the very version it was derived from, and return it as written."""
 
-        def parts(latest: _Version) -> list[_Part]:
+        def parts(latest: Version) -> list[Part]:
             return [*latest.parts, self._write_part(latest, derive(self._rows(latest.parts)))]
 
         return self._rows(self._commit(parts)[-1:])
@@ -146,7 +120,7 @@ class Table:
         """Rewrite the table as one part, which no longer holds removed rows."""
         self._commit(lambda latest: self._merged_from(latest, 0))
 
-    def _commit(self, parts: Callable[[_Version], list[_Part]], batch: Batch | None = None) -> list[_Part]:
+    def _commit(self, parts: Callable[[Version], list[Part]], batch: Batch | None = None) -> list[Part]:
         """Publish `parts(latest version)`, starting over if another writer publishes first."""
         for _ in range(COMMIT_ATTEMPTS):
             latest = self._latest()
@@ -165,40 +139,23 @@ class Table:
     def _refuse_foreign_files(self) -> None:
         """A table begun in a folder of plain files would hide their rows."""
         found = files.matching(self.spark, f"{self.path}/*")
-        if any(entry.rpartition("/")[2] not in ("data", "_versions") for entry in found):
+        if any(entry.rpartition("/")[2] not in ("data", versions.FOLDER) for entry in found):
             raise FileExistsError(f"{self.path} holds other files. Create the table elsewhere, starting from them.")
 
-    def _publish(self, latest: _Version, parts: list[_Part], batch: Batch | None = None) -> bool:
+    def _publish(self, latest: Version, parts: list[Part], batch: Batch | None = None) -> bool:
         batches = latest.batches | ({batch.writer: batch.number} if batch else {})
-        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-        listing = {"parts": [part._asdict() for part in parts], "batches": batches, "format": self.format, **layout}
-        return files.publish_text(self.spark, self._version_file(latest.number + 1), json.dumps(listing))
-
-    def _latest(self) -> _Version:
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, self._version_file(number))
-
-        # Versions have no gaps, so a search finds the last without listing a long history.
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return self._version(beyond // 2 + bisect.bisect(range(beyond // 2 + 1, beyond), False, key=is_missing))
-
-    def _version(self, number: int) -> _Version:
-        if number == 0:
-            return _Version(0, [], {})
-        listing = self._listing(number)
-        return _Version(number, [_Part(**part) for part in listing["parts"]], listing["batches"])
-
-    def _listing(self, number: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._version_file(number)))
-
-    def _merged_from(self, latest: _Version, first: int) -> list[_Part]:
+        layout = dict(schema=self.schema.jsonValue(), key=self.key, partition_by=self.partition_by, format=self.format)
+        return versions.publish(self.spark, self.path, Version(latest.number + 1, parts, batches, layout))
+
+    def _latest(self) -> Version:
+        return versions.latest(self.spark, self.path)
+
+    def _merged_from(self, latest: Version, first: int) -> list[Part]:
         kept, merged = latest.parts[:first], latest.parts[first:]
         removed = self._removals(merged) if kept else None
         return [*kept, self._write_part(latest, self._rows(merged), removed)]
 
-    def _write_part(self, latest: _Version, add: DataFrame | None, remove: DataFrame | None = None) -> _Part:
+    def _write_part(self, latest: Version, add: DataFrame | None, remove: DataFrame | None = None) -> Part:
         def write(rows: DataFrame, partition_by: Sequence[str]) -> str:
             folder = f"{_OWN_FOLDER}{latest.number + 1}/write=w{uuid.uuid4().hex}"
             if partition_by:
@@ -209,15 +166,15 @@ class Table:
             return folder
 
         return self._part(
-            None if remove is None else write(remove.select(*self.key).distinct(), ()),
             None if add is None else write(add.select(*self.schema.names).to(self.schema), self.partition_by),
+            None if remove is None else write(remove.select(*self.key).distinct(), ()),
         )
 
-    def _part(self, removes: str | None, adds: str | None) -> _Part:
+    def _part(self, adds: str | None, removes: str | None) -> Part:
         size = sum(files.size_in_bytes(self.spark, self._locate(f)) for f in (removes, adds) if f)
-        return _Part(removes, adds, size)
+        return Part(adds, removes, size)
 
-    def _rows(self, parts: list[_Part]) -> DataFrame:
+    def _rows(self, parts: list[Part]) -> DataFrame:
         rows = self._load([part.adds for part in parts if part.adds], self.schema)
         removals = self._removals(parts[1:])
         if removals is not None:
@@ -225,7 +182,7 @@ class Table:
             rows = rows.join(removals, [*same_key, rows.table_version < removals.removed_in], "left_anti")
         return rows.select(*self.schema.names)
 
-    def _removals(self, parts: list[_Part]) -> DataFrame | None:
+    def _removals(self, parts: list[Part]) -> DataFrame | None:
         """Each removed key with the last version that removed it."""
         folders = [part.removes for part in parts if part.removes]
         if not folders:
@@ -255,11 +212,8 @@ class Table:
     def _data_root(self) -> str:
         return files.qualified(self.spark, f"{self.path}/data")
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
-
 
-def _first_to_merge(parts: list[_Part]) -> int | None:
+def _first_to_merge(parts: list[Part]) -> int | None:
     """If a merge is due, the first small part that is no larger than all after it together.
 
     A row's part thus doubles with every merge that takes it, so no row is rewritten often.
@@ -278,10 +232,9 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table at `path`, with the schema and layout that it was last written with."""
-    probe = Table(spark, path, StructType())
-    if not probe.exists():
+    stored = versions.latest(spark, path).layout
+    if not stored:
         raise FileNotFoundError(f"There is no table at {path}.")
-    stored = probe._listing(probe._latest().number)
     schema = StructType.fromJson(stored["schema"])
     return Table(spark, path, schema, tuple(stored["key"]), tuple(stored["partition_by"]), stored["format"])
 

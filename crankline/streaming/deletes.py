@@ -10,7 +10,8 @@ from crankline.plans import lookups
 from crankline.schemas import BIGINT, TIME
 from crankline.session import materialize
 from crankline.sources.datasets import API_REQUESTS, Dataset
-from crankline.sources.table import Batch, Table
+from crankline.sources.table import Table
+from crankline.sources.versions import Batch
 from crankline.streaming.runner import Feed
 
 DELETIONS = Dataset(
@@ -27,6 +28,8 @@ def apply_deletes(feed: Feed, rides: Table, record: Table) -> StreamingQuery:
 
     def handle(changed: DataFrame, batch: Batch) -> None:
         requested = materialize(changed)
+        if requested.isEmpty():
+            return
         present = having_key_in(rides.read(), requested, "ride_id").select("ride_id", F.lit(1).alias("rows_removed"))
         earlier = having_key_in(record.read(), requested, "ride_id").select(*present.columns)
         removed = present.unionByName(earlier).groupBy("ride_id").agg(F.sum("rows_removed").alias("rows_removed"))

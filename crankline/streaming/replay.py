@@ -21,7 +21,8 @@ from pyspark.sql.types import DataType, StructType
 from crankline import schemas
 from crankline.operators.joins import broadcast_if_few, lacking_key_in
 from crankline.session import concurrently, materialize
-from crankline.sources.table import Batch, Table
+from crankline.sources.table import Table
+from crankline.sources.versions import Batch
 from crankline.streaming.reach import Reach
 from crankline.streaming.runner import BatchHandler, Feed
 

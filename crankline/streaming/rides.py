@@ -15,7 +15,8 @@ from crankline.plans import rides as ride_plans
 from crankline.schemas import BIGINT, DOUBLE, INT, MESSAGES, STRING, TIME, record
 from crankline.session import concurrently, materialize
 from crankline.sources.datasets import Dataset
-from crankline.sources.table import Batch, Table
+from crankline.sources.table import Table
+from crankline.sources.versions import Batch
 from crankline.streaming import reach
 from crankline.streaming.replay import Step, start_replay
 from crankline.streaming.runner import Feed

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankline.sources.datasets import MESSAGES, Dataset
 from crankline.sources.streams import Source
-from crankline.sources.table import Batch, Table
+from crankline.sources.table import Table
+from crankline.sources.versions import Batch
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 

@@ -16,7 +16,8 @@ from crankline.plans import alerts, fleet, parsing
 from crankline.schemas import BIGINT, DOUBLE, INT, STRING, TIME, record
 from crankline.session import materialize
 from crankline.sources.datasets import RIDERS, RIDES, Dataset
-from crankline.sources.table import Batch, Table
+from crankline.sources.table import Table
+from crankline.sources.versions import Batch
 from crankline.streaming.runner import Feed
 
 CURRENT_RIDES = Dataset(

@@ -1,8 +1,13 @@
 """The commands, chained as they would be in production."""
 
+import inspect
+
 import pytest
 
 from crankline import cli, commands, schemas
+from crankline.session import scratch_folder
+from crankline.sources.database import Database
+from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.table import open_table
 from tests import fleet
 from tests.comparing import assert_same_rows
@@ -47,7 +52,52 @@ def test_a_query_is_shown_by_name(tmp_path, run, capsys):
 
 
 @pytest.mark.parametrize("command", commands.ALL)
-def test_every_command_explains_itself(command, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([command.__name__.replace("_", "-"), "--help"])
-    assert " ".join(command.__doc__.split()[:3]) in capsys.readouterr().out
+def test_every_command_runs_with_its_required_options(spark, tmp_path, monkeypatch, side_by_side, command):
+    def check(command):
+        folder = tmp_path / command.__name__
+        data = fleet.write_datasets(
+            folder / "data",
+            bike_messages=fleet.messages_of([*fleet.whole_ride(7, hrt=30), fleet.END]),
+            staged_logs=fleet.staged_of(fleet.whole_ride(8), ride_id=2),
+            rides=[fleet.ride(1, 7)],
+            riders=[fleet.rider(7, gender="female")],
+            api_requests=[(1, fleet.NOW, "DELETE", "/ride", 1, None, None)],
+        )
+        (folder / "script.sql").write_text("SELECT count(*) AS lines FROM staging_logs")
+
+        def table(dataset):
+            return dataset.table(spark, str(folder / dataset.name)).create(dataset.path_in(data)).path
+
+        streamed = {commands.stream_recent_activity: RIDES, commands.stream_deletes: API_REQUESTS}
+        values = {
+            "name": "rider_streaks",
+            "dataset": "rides",
+            "source": "served",
+            "target": "copied",
+            "change_no": 1,
+            "prefix": "from_command",
+            "data_dir": data,
+            "script_file": folder / "script.sql",
+            "files": RIDES.path_in(data),
+            "messages": MESSAGES.path_in(data),
+            "requests": API_REQUESTS.path_in(data),
+            "folder": streamed.get(command, MESSAGES).path_in(data),
+            "staged": table(STAGED_LOGS),
+            "rides": table(RIDES),
+            "riders": table(RIDERS),
+            "table": table(RIDES),
+            **{name: folder / name for name in ("output", "notices", "ride_ids", "state_dir")},
+        }
+        names = set(inspect.signature(command).parameters)
+        names |= {"folder", "state_dir"} if "feed" in names else set()
+        options = [f"--{name.replace('_', '-')}={values[name]}" for name in names & set(values)]
+        cli.main([command.__name__.replace("_", "-"), *options], spark)
+        assert "output" not in names or (folder / "output").exists()
+
+    def embedded(session):
+        database = Database.embedded(session, scratch_folder(session, "database"))
+        database.write("served", fleet.frame(session, [fleet.ride(5, 7)], schemas.RIDES))
+        return database
+
+    monkeypatch.setattr(Database, "configured", embedded)
+    side_by_side(check)

@@ -10,7 +10,8 @@ from crankline.jobs import loading, reporting, transfer, upkeep
 from crankline.jobs.ride_ids import RideIds
 from crankline.queries import sql
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
-from crankline.sources.table import Batch, open_table
+from crankline.sources.table import open_table
+from crankline.sources.versions import Batch
 from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.fleet import END, MORNING, NOW, START

@@ -6,7 +6,8 @@ import pytest
 
 from crankline import schemas
 from crankline.sources import table as table_module
-from crankline.sources.table import Batch, Table, publish
+from crankline.sources.table import Table, publish
+from crankline.sources.versions import Batch
 from tests import fleet
 from tests.comparing import assert_same_rows
 
