@@ -233,8 +233,8 @@ def stream_open_rides(feed: Feed, output: str) -> StreamingQuery:
 
 @_command
 def stream_bike_minutes(feed: Feed, output: str) -> StreamingQuery:
-    """Keep per-minute telemetry figures for every bike."""
-    return views.track_bike_minutes(feed, views.BIKE_MINUTES.table(feed.spark, output))
+    """Keep per-minute telemetry totals for every bike."""
+    return views.track_bike_minutes(feed, views.MINUTE_TOTALS.table(feed.spark, output))
 
 
 @_command

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crankline.functions import clock, energy, line, rider
+from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
-from crankline.operators.ordered import Max, Span, Sum, by_time, scan
+from crankline.operators.ordered import Max, Span, Sum, by_time, number_block, scan
 from crankline.plans import parsing
 from crankline.plans.engagement import SKETCH_PRECISION
 from crankline.plans.quality import LONGEST_RIDE
@@ -18,6 +19,8 @@ CHATTY_ONE_IN = 1_000
 # A longer silence ends a bike's session.
 SESSION_GAP = 300 * clock.SECOND
 ACTIVITY_WINDOW = "12 hours"
+MINUTE_PART = ("bike_id", "minute_start", "part")
+MINUTE_MEASURES = ("heart_rate", "rpm", "power")
 
 
 def daily_usage(messages: DataFrame) -> DataFrame:
@@ -89,27 +92,54 @@ def peak_concurrency(rides: DataFrame) -> DataFrame:
     )
 
 
-def bike_minutes(messages: DataFrame) -> DataFrame:
-    """Telemetry figures per bike and minute of its own clock. Works on streams too."""
+def minute_readings(messages: DataFrame) -> DataFrame:
+    """The set of telemetry readings per bike and minute of its own clock. Works on streams too.
+
+    A set absorbs redeliveries however late they come, and does so before the shuffle. Each `part` of a
+    minute covers one block of offsets, which bounds the set even when a bike's clock is stuck.
+    """
     telemetry = parsing.message_lines(messages).where(line.is_telemetry())
-    minute = clock.floor_time(line.line_time(), clock.MINUTE).alias("minute_start")
-    readings = telemetry.select("bike_id", "msg_offset", minute, line.hrt(), line.rpm(), line.power())
-    pulse = F.nullif("hrt", F.lit(0))
+    readings = telemetry.select(
+        "bike_id",
+        clock.floor_time(line.line_time(), clock.MINUTE).alias("minute_start"),
+        number_block("msg_offset").alias("part"),
+        F.struct("msg_offset", line.hrt(), line.rpm(), line.power()).alias("reading"),
+    )
+    timed = computed_once(readings).dropna(subset="minute_start")
+    return timed.groupBy(*MINUTE_PART).agg(F.collect_set("reading").alias("readings"))
+
+
+def minute_totals(reading_sets: DataFrame) -> DataFrame:
+    """`minute_readings` as counts and sums."""
     return (
-        readings.dropDuplicates(["bike_id", "msg_offset"])
-        .dropna(subset="minute_start")
-        .groupBy("bike_id", "minute_start")
+        reading_sets.select(*MINUTE_PART, F.inline_outer("readings"))
+        .withColumn("heart_rate", F.nullif("hrt", F.lit(0)))
+        .groupBy(*MINUTE_PART)
         .agg(
             F.count("*").alias("readings"),
             F.count_if(F.col("hrt") == 0).alias("dropouts"),
-            F.avg(pulse).alias("mean_heart_rate"),
-            F.max(pulse).alias("max_heart_rate"),
-            F.avg("rpm").alias("mean_rpm"),
-            F.avg("power").alias("mean_power"),
+            F.max("heart_rate").alias("max_heart_rate"),
+            *[F.sum(name).alias(f"{name}_sum") for name in MINUTE_MEASURES],
+            *[F.count(name).alias(f"{name}_count") for name in MINUTE_MEASURES],
         )
     )
 
 
+def bike_minutes(totals: DataFrame) -> DataFrame:
+    """One row of figures per bike and minute, from its `minute_totals`."""
+    heart_rate, rpm, power = (
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}") for name in MINUTE_MEASURES
+    )
+    return totals.groupBy("bike_id", "minute_start").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("dropouts").alias("dropouts"),
+        heart_rate,
+        F.max("max_heart_rate").alias("max_heart_rate"),
+        rpm,
+        power,
+    )
+
+
 def hourly_activity(messages: DataFrame) -> DataFrame:
     """Estimated distinct bikes and riders per hour. On a stream the state is two sketches per hour."""
     seen = parsing.opened(messages).select(

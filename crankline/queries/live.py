@@ -82,9 +82,9 @@ def stream_current_ride(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def stream_bike_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute telemetry figures for every bike, despite redelivered and late messages."""
-    view = new_table(spark, views.BIKE_MINUTES)
+    view = new_table(spark, views.MINUTE_TOTALS)
     views.track_bike_minutes(_feed(spark, data_dir), view).awaitTermination()
-    return view.read()
+    return fleet.bike_minutes(view.read())
 
 
 def stream_bike_sessions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

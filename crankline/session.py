@@ -22,7 +22,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every batch; Spark drops each checkpoint once nothing reads it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams that count every message once keep its key, which soon outgrows the heap.
+    # No stream drops late rows, so state is never evicted and would soon outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -17,11 +17,13 @@ class Reach:
     `settle` gives each bike's `settled` offset, up to which no line that follows can change the results.
     `shows_unsettled` says that the plan has results beyond that offset, which later lines may revise.
     `waits_for_marker` says that lines change nothing until a start or end marker follows them.
+    `sealed_by_start` says that settled results hold only while no line slips in before the next start.
     """
 
     settle: Callable[[DataFrame], DataFrame]
-    shows_unsettled: bool
-    waits_for_marker: bool
+    shows_unsettled: bool = False
+    waits_for_marker: bool = False
+    sealed_by_start: bool = False
 
     def is_affected(self, first_new: Column) -> Column:
         """An aggregate of a bike's lines: whether new ones from `first_new` on call for running the plan."""
@@ -29,6 +31,14 @@ class Reach:
             return F.lit(True)
         return _never_started() | (first_new <= F.max(F.when(is_marker(), F.col("msg_offset"))))
 
+    def is_late(self, first_new: Column, was_settled: Column, is_old_line: Column) -> Column:
+        """An aggregate of a bike's lines: whether new ones from `first_new` on can change settled results."""
+        sealed_at = was_settled
+        if self.sealed_by_start:
+            next_start = F.min(F.when(is_old_line & (F.col("starts") > 0), F.col("msg_offset")))
+            sealed_at = F.greatest(was_settled, next_start)
+        return was_settled.isNotNull() & (first_new <= sealed_at)
+
 
 def _never_started() -> Column:
     return F.zeroifnull(F.sum("starts")) == 0
@@ -66,8 +76,8 @@ def _before_last_ride(lines: DataFrame) -> DataFrame:
     return _at_last(everything, F.when(F.col("starts") > 0, F.col("end_before")))
 
 
-EACH_LINE = Reach(_at_last_line, shows_unsettled=False, waits_for_marker=False)
-SINCE_SIGN_IN = Reach(_before_last_sign_in, shows_unsettled=True, waits_for_marker=False)
-OPEN_RIDE = Reach(_at_last_end, shows_unsettled=True, waits_for_marker=False)
-STAGED_LINES = Reach(_at_last_end, shows_unsettled=False, waits_for_marker=True)
-WHOLE_RIDES = Reach(_before_last_ride, shows_unsettled=True, waits_for_marker=True)
+EACH_LINE = Reach(_at_last_line)
+SINCE_SIGN_IN = Reach(_before_last_sign_in, shows_unsettled=True)
+OPEN_RIDE = Reach(_at_last_end, shows_unsettled=True)
+STAGED_LINES = Reach(_at_last_end, waits_for_marker=True)
+WHOLE_RIDES = Reach(_before_last_ride, shows_unsettled=True, waits_for_marker=True, sealed_by_start=True)

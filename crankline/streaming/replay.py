@@ -12,6 +12,8 @@ on a bike's unsettled lines with and without the new ones, and the difference is
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,11 @@ class Step:
         sides = concurrently(self.after.sparkSession, lambda: plan(self.before), lambda: plan(self.after))
         return Step(*sides, self.batch)
 
+    def first_deliveries(self) -> DataFrame:
+        """The lines that no earlier batch has brought. It needs a reach whose tails hold no lines."""
+        lines = self.after.where(~F.col("is_summary"))
+        return lines if self.before is None else lines.join(self.before, ["bike_id", "msg_offset"], "left_anti")
+
     def publish(self, table: Table) -> None:
         """Add the new rows to `table` and take back those that no longer hold, in one commit."""
         if self.before is None:
@@ -129,9 +136,9 @@ class _State:
         tail = self._tail.read(before=batch)
         both = tail.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         affected = broadcast_if_few(materialize(self._affected_bikes(both)))
-        is_late = F.col("first_new") <= F.col("was_settled")
+        is_late = F.col("is_late")
         late = affected.where(is_late).select("bike_id", "first_new")
-        lines = both.join(affected, "bike_id").where(F.col("is_new") | ~is_late.eqNullSafe(True)).select(*both.columns)
+        lines = both.join(affected, "bike_id").where(F.col("is_new") | ~is_late).select(*both.columns)
         if any_late := not late.isEmpty():
             lines = lines.unionByName(self._reopened(late, batch).withColumn("is_new", F.lit(False)))
         lines = materialize(lines.groupBy(*new.columns).agg(F.bool_and("is_new").alias("is_new")))
@@ -149,15 +156,17 @@ class _State:
 
     def _affected_bikes(self, lines: DataFrame) -> DataFrame:
         first_new = F.min(F.when(F.col("is_new"), F.col("msg_offset")))
+        was_settled = F.max(F.when(F.col("is_summary"), F.col("msg_offset")))
         bikes = lines.groupBy("bike_id").agg(
             first_new.alias("first_new"),
-            F.max(F.when(F.col("is_summary"), F.col("msg_offset"))).alias("was_settled"),
+            was_settled.alias("was_settled"),
+            self._reach.is_late(first_new, was_settled, ~F.col("is_new") & ~F.col("is_summary")).alias("is_late"),
             self._reach.is_affected(first_new).alias("is_affected"),
         )
         return bikes.where(F.col("first_new").isNotNull() & F.col("is_affected"))
 
     def _marks(self, lines: DataFrame) -> DataFrame:
-        return lines.where(F.greatest(F.lit(False), *[matters for matters, _ in self._carried.values()]))
+        return lines.where(reduce(or_, [matters for matters, _ in self._carried.values()], F.lit(False)))
 
     def _reopened(self, late: DataFrame, batch: Batch) -> DataFrame:
         """Tails for the `late` bikes that begin before their `first_new` offsets."""

@@ -43,15 +43,17 @@ class Feed:
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.state_dir}/checkpoint")
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
-    def keep_updated(self, aggregate: DataFrame, view: Table) -> StreamingQuery:
-        """Mirror a streaming aggregation in `view`, writing only the rows that each batch changed."""
+    def keep_updated(
+        self, aggregate: DataFrame, view: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> StreamingQuery:
+        """Mirror a streaming aggregation in `view`, writing `finish` of only the rows that each batch changed."""
 
         def upsert(changed: DataFrame, batch: Batch) -> None:
             if view.has_taken(batch):
                 # Spark commits a batch's state only if the batch is read to its end.
                 changed.write.format("noop").mode("append").save()
             else:
-                view.upsert(changed, batch)
+                view.upsert(finish(changed), batch)
 
         view.create()
         return self.start(aggregate, upsert, "update")

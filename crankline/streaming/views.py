@@ -1,7 +1,7 @@
 """Tables for the live dashboards, kept current by streams whose results do not depend on arrival order.
 
-No message is dropped as late, so none of them sets a watermark. Those that count each message once keep
-its key in the state store; the session defaults choose RocksDB, which holds that off the heap.
+No message is dropped as late, so none of them sets a watermark, and an aggregation's state lasts. The
+session defaults choose RocksDB, which holds it off the heap.
 """
 
 from datetime import date
@@ -18,6 +18,8 @@ from crankline.session import materialize
 from crankline.sources.datasets import RIDERS, RIDES, Dataset
 from crankline.sources.table import Table
 from crankline.sources.versions import Batch
+from crankline.streaming import reach
+from crankline.streaming.replay import Step, start_replay
 from crankline.streaming.runner import Feed
 
 CURRENT_RIDES = Dataset(
@@ -34,19 +36,19 @@ CURRENT_RIDES = Dataset(
     ),
     key=("bike_id",),
 )
-BIKE_MINUTES = Dataset(
-    "bike_minutes",
+MINUTE_TOTALS = Dataset(
+    "minute_totals",
     record(
         bike_id=BIGINT,
         minute_start=TIME,
+        part=BIGINT,
         readings=BIGINT,
         dropouts=BIGINT,
-        mean_heart_rate=DOUBLE,
         max_heart_rate=INT,
-        mean_rpm=DOUBLE,
-        mean_power=DOUBLE,
+        **{f"{name}_sum": DOUBLE for name in fleet.MINUTE_MEASURES},
+        **{f"{name}_count": BIGINT for name in fleet.MINUTE_MEASURES},
     ),
-    key=("bike_id", "minute_start"),
+    key=fleet.MINUTE_PART,
 )
 HOURLY_ACTIVITY = Dataset(
     "hourly_activity", record(hour_start=TIME, active_bikes=BIGINT, active_riders=BIGINT), key=("hour_start",)
@@ -68,8 +70,8 @@ def track_current_rides(feed: Feed, view: Table, as_of: date | None = None) -> S
 
 
 def track_bike_minutes(feed: Feed, view: Table) -> StreamingQuery:
-    """Keep per-minute telemetry figures for every bike, counting redelivered messages once."""
-    return feed.keep_updated(fleet.bike_minutes(feed.rows()), view)
+    """Keep every bike's `MINUTE_TOTALS`, counting each message once. `fleet.bike_minutes` gives their means."""
+    return feed.keep_updated(fleet.minute_readings(feed.rows()), view, fleet.minute_totals)
 
 
 def track_hourly_activity(feed: Feed, view: Table) -> StreamingQuery:
@@ -108,12 +110,12 @@ def track_sessions(feed: Feed, view: Table) -> StreamingQuery:
     Whether a session has gone silent depends on when one asks; see `fleet.with_silence`.
     """
 
-    def merge(heartbeats: DataFrame, batch: Batch) -> None:
-        spells = materialize(fleet.spells(heartbeats))
-        reach = spells.select(clock.from_micros(clock.to_micros(F.min("first_at")) - fleet.SESSION_GAP)).scalar()
-        reachable = materialize(having_key_in(view.read().where(F.col("last_at") >= reach), spells, "bike_id"))
-        view.change(remove=reachable, add=fleet.sessions(spells.unionByName(reachable)), batch=batch)
+    def merge(step: Step) -> None:
+        spells = materialize(fleet.spells(step.first_deliveries()))
+        earliest = spells.select(clock.from_micros(clock.to_micros(F.min("first_at")) - fleet.SESSION_GAP)).scalar()
+        reachable = materialize(having_key_in(view.read().where(F.col("last_at") >= earliest), spells, "bike_id"))
+        view.change(remove=reachable, add=fleet.sessions(spells.unionByName(reachable)), batch=step.batch)
 
     view.create()
     messages = parsing.opened(feed.rows()).select("bike_id", "msg_offset", "received_at", line.is_start())
-    return feed.start(messages.dropDuplicates(["bike_id", "msg_offset"]), merge)
+    return start_replay(feed, messages, reach.EACH_LINE, merge)

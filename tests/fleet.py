@@ -93,8 +93,9 @@ def write_datasets(folder, **rows_by_name):
 class RoughFleet:
     """Random datasets in which odd rows and ties are the rule, and one key holds over a third of the rows."""
 
-    def __init__(self, seed):
+    def __init__(self, seed, more_bikes=0):
         self.random = random.Random(seed)
+        self.lines_per_bike = [400, 120, 90, 60, 30, 12, 5, 2, 1, *self.random.choices(range(1, 150), k=more_bikes)]
 
     def pick(self, *choices):
         return self.random.choice(choices)
@@ -159,9 +160,9 @@ class RoughFleet:
             seconds += self.pick(0, 0.5, 0.5, 5, 5, 10, 10, 20, 30, 31, -12, self.pick(1, 300, 301, 1500))
             yield offset, seconds, self.line(seconds)
 
-    def messages(self, lengths=(400, 120, 90, 60, 30, 12, 5, 2, 1)):
+    def messages(self):
         rows = []
-        for bike_id, length in enumerate(lengths):
+        for bike_id, length in enumerate(self.lines_per_bike):
             for offset, seconds, line in self.timeline(length):
                 received_at = MORNING + timedelta(seconds=seconds + self.pick(*[0] * 9, 0.0005, -0.0005, 15, 16, 900))
                 payload = self.pick(*[envelope(line)] * 15, self.pick(*BAD_PAYLOADS))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from crankline import schemas
 from crankline.jobs import ride_ids
-from crankline.plans.fleet import with_silence
+from crankline.plans import fleet as fleet_plans
 from crankline.queries import sql
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.streams import Folder
@@ -64,14 +64,14 @@ class Trial:
 
 
 def partly_late(messages, batches=3):
-    """Batches in offset order, except that every other bike has messages held back or sent ahead."""
+    """Batches in offset order, except that a share of each bike's messages, from none to all, goes astray."""
     chance, by_bike = random.Random(5), {}
     for message in sorted(messages, key=lambda message: message[1]):
         by_bike.setdefault(message[0], []).append(message)
     cut = [[] for _ in range(batches)]
     for bike_id, own in by_bike.items():
         for position, message in enumerate(own):
-            strays = bike_id % 2 == 0 and position > len(own) // 5 and chance.random() < 0.1
+            strays = chance.random() < (0.02, 0, 0.1, 1)[bike_id % 4]
             cut[chance.randrange(batches) if strays else position * batches // len(own)].append(message)
     return cut
 
@@ -143,15 +143,15 @@ def current_rides(trial):
 
 
 def bike_minutes(trial):
-    view = trial.table(views.BIKE_MINUTES)
+    view = trial.table(views.MINUTE_TOTALS)
     trial.run(lambda feed: views.track_bike_minutes(feed, view), view, in_any_order(trial.stored(MESSAGES)))
-    trial.expect(view.read(), "stream_bike_minutes")
+    trial.expect(fleet_plans.bike_minutes(view.read()), "stream_bike_minutes")
 
 
 def sessions(trial):
     view = trial.table(views.SESSIONS)
     trial.run(lambda feed: views.track_sessions(feed, view), view, in_any_order(trial.stored(MESSAGES)))
-    trial.expect(with_silence(view.read(), NOW), "stream_bike_sessions")
+    trial.expect(fleet_plans.with_silence(view.read(), NOW), "stream_bike_sessions")
 
 
 def hourly_activity(trial):
@@ -193,11 +193,17 @@ SCENARIOS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def many_bikes(tmp_path_factory):
+    return fleet.RoughFleet(seed=3, more_bikes=300).write(tmp_path_factory.mktemp("rough"))
+
+
 @pytest.mark.parametrize("scenario", SCENARIOS)
-def test_disorder_repeats_and_a_stop_change_nothing(spark, tmp_path, stops, monkeypatch, side_by_side, scenario):
+def test_disorder_repeats_and_a_stop_change_nothing(
+    spark, tmp_path, stops, monkeypatch, side_by_side, many_bikes, scenario
+):
     monkeypatch.setattr(ride_ids, "IDS_PER_BLOCK", 4)
-    data = fleet.RoughFleet(seed=3).write(tmp_path / "data")
-    side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, data)))
+    side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, many_bikes)))
 
 
 def test_a_ride_is_stored_when_it_ends_and_replaced_when_a_second_end_extends_it(spark, tmp_path, stops):
@@ -212,6 +218,16 @@ def test_a_ride_is_stored_when_it_ends_and_replaced_when_a_second_end_extends_it
     assert seen == [(0, []), (0, []), (4, [100]), (5, [160])]
 
 
+def test_a_late_second_end_extends_a_ride_although_the_next_has_started(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    summaries = trial.table(alerts.RIDE_SUMMARIES)
+    start, end, between, second_end, next_start = fleet.messages_of([START, END, fleet.ride_line(0), END, START])
+    trial.deliver([start, end, next_start])
+    trial.deliver([between, second_end])
+    alerts.summarize_rides(trial.feed, summaries).awaitTermination()
+    assert_same_rows(summaries.read().select("ride_no", "line_count"), [(1, 2)])
+
+
 def test_an_alert_is_written_during_the_ride_and_not_again_for_a_redelivery(spark, tmp_path, stops):
     trial = Trial(spark, tmp_path, stops)
     outbox, messages = trial.table(alerts.OUTBOX), fleet.messages_of(fleet.whole_ride(7, hrt=30))
@@ -224,7 +240,7 @@ def test_an_alert_is_written_during_the_ride_and_not_again_for_a_redelivery(spar
 
 def test_a_batch_that_the_view_took_just_before_a_stop_still_reaches_the_state(spark, tmp_path, stops):
     trial = Trial(spark, tmp_path, stops)
-    view, messages = trial.table(views.BIKE_MINUTES), fleet.messages_of([fleet.telemetry(n) for n in range(3)])
+    view, messages = trial.table(views.MINUTE_TOTALS), fleet.messages_of([fleet.telemetry(n) for n in range(3)])
     trial.deliver(messages[:2])
     stops.add(view.create().path, after_commit=True)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
