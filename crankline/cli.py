@@ -42,7 +42,8 @@ _OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parser().parse_args(arguments)
-    spark = spark or build_session(f"crankline {options.command.__name__}")
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = spark or build_session(f"crankline {options.command.__name__}", settings)
     wanted = inspect.signature(options.command).parameters
     values = vars(options) | {"spark": spark} | ({"feed": _feed(spark, options)} if "feed" in wanted else {})
     outcome = options.command(**{name: values[name] for name in wanted})
@@ -52,6 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("crankline", description="Telemetry jobs for a fleet of exercise bikes.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in commands.ALL:
         name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)

@@ -41,18 +41,17 @@ def load_latest(staged: DataFrame, rides: Table, riders: Table, as_of: date) ->
 
 def load_messages(messages: DataFrame, rides: Table, riders: Table, ids: RideIds, as_of: date) -> None:
     """Load the finished rides and first-time riders in `messages`, without staging them."""
-    new_rides, _ = concurrently(
-        messages.sparkSession,
-        lambda: materialize(ride_plans.from_messages(messages)),
-        lambda: riders.insert_absent(rider_plans.from_messages(messages, as_of), "user_id"),
-    )
+    parts = ride_plans.finished_parts(messages, sighting=rider_plans.sighting())
+    riders.insert_absent(rider_plans.from_sightings(parts, as_of), "user_id")
+    new_rides = materialize(ride_plans.from_finished_parts(parts))
     ids.reserve(new_rides)
     rides.insert_absent(ids.assign(new_rides), "ride_id", "user_id")
 
 
 def backfill_rides(messages: DataFrame, path: str) -> DataFrame:
     """Rebuild the fleet's ride rows from archived messages, in one folder per start date."""
-    dated = ride_plans.from_messages(messages).withColumn("ride_date", F.col("start_time").cast("date"))
+    rides = ride_plans.from_finished_parts(ride_plans.finished_parts(messages))
+    dated = rides.withColumn("ride_date", F.col("start_time").cast("date"))
     return publish(dated, path, partition_by=("ride_date",)).read().drop("ride_date")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crankline.functions import clock
-from crankline.operators.barrier import shuffled_once
+from crankline.operators.barrier import computed_once, shuffled_once
 
 # A block spans 2**BLOCK_BITS consecutive numbers, so it holds at most that many distinct offsets.
 BLOCK_BITS = 14
@@ -41,8 +41,8 @@ def by_offset(*keys: str) -> Sequence:
 
 
 def by_time(keys: tuple[str, ...], time: str, *tie_breakers: str) -> Sequence:
-    hour = clock.floor_div(clock.to_micros(F.col(time)), clock.HOUR)
-    return Sequence(keys, (time, *tie_breakers), (hour,))
+    minute = clock.floor_div(clock.to_micros(F.col(time)), clock.MINUTE)
+    return Sequence(keys, (time, *tie_breakers), (minute,))
 
 
 class Span(Enum):
@@ -63,14 +63,11 @@ class Span(Enum):
         return {Span.SO_FAR: Span.BEFORE, Span.FROM_HERE: Span.AFTER}.get(self, self)
 
     def window(self, sequence: Sequence) -> WindowSpec:
-        window = Window.partitionBy(*sequence.keys)
-        if self is Span.WHOLE:
-            return window
         # Spark computes a frame that grows in linear time but one that shrinks in quadratic time,
         # so looking ahead is done by looking back over the reversed order.
         order = [F.desc(name) if self.looks_ahead else F.asc(name) for name in sequence.order]
-        last_row = -1 if self in (Span.BEFORE, Span.AFTER) else Window.currentRow
-        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+        last_row = {Span.BEFORE: -1, Span.AFTER: -1, Span.WHOLE: Window.unboundedFollowing}.get(self, Window.currentRow)
+        return Window.partitionBy(*sequence.keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
 
 
 @dataclass(frozen=True)
@@ -122,14 +119,31 @@ class Nearest(Fold):
         return F.last(self.value, ignorenulls=True)
 
     def summarize(self, order: tuple[str, ...]) -> Column:
-        position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         pick = F.min_by if self.span.looks_ahead else F.max_by
-        return pick(self.value, F.when(self.value.isNotNull(), position))
+        return pick(self.value, _position_if_known(self.value, order))
 
     def merge(self, own_block: Column, other_blocks: Column) -> Column:
         return F.coalesce(own_block, other_blocks)
 
 
+class Farthest(Fold):
+    """The non-null value at the far end of the span. Over `Span.WHOLE` that is the key's first one."""
+
+    def aggregate(self) -> Column:
+        return F.first(self.value, ignorenulls=True)
+
+    def summarize(self, order: tuple[str, ...]) -> Column:
+        pick = F.max_by if self.span.looks_ahead else F.min_by
+        return pick(self.value, _position_if_known(self.value, order))
+
+    def merge(self, own_block: Column, other_blocks: Column) -> Column:
+        return F.coalesce(other_blocks, own_block)
+
+
+def _position_if_known(value: Column, order: tuple[str, ...]) -> Column:
+    return F.when(value.isNotNull(), F.struct(*order) if len(order) > 1 else F.col(order[0]))
+
+
 def scan(rows: DataFrame, sequence: Sequence, **folds: Fold) -> DataFrame:
     """Add one column per fold, or replace the column of that name."""
     if not sequence.blocks:
@@ -154,8 +168,10 @@ def scan(rows: DataFrame, sequence: Sequence, **folds: Fold) -> DataFrame:
             for name, fold in folds.items()
         },
     ).select(*block_key, *others.values())
-    # Most keys fit in one block and have nothing to carry, which leaves little to join.
-    carried = carried.where(F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in others.values()]))
+    # Most keys fit in one block and have nothing to carry, which leaves little to join. Pushed down, this
+    # filter would double the optimizer's set of constraints with every fold.
+    has_carry = F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in others.values()])
+    carried = computed_once(carried, *block_key).where(has_carry)
 
     local = {name: fold for name, fold in folds.items() if fold.span is not Span.WHOLE}
     joined = scan(blocked, Sequence(block_key, sequence.order), **local).join(carried, list(block_key), "left")

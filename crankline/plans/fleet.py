@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crankline.functions import clock, energy, line, rider
 from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
-from crankline.operators.ordered import Max, Span, Sum, by_time, number_block, scan
+from crankline.operators.ordered import number_block
 from crankline.plans import parsing
 from crankline.plans.engagement import SKETCH_PRECISION
 from crankline.plans.quality import LONGEST_RIDE
@@ -186,13 +186,23 @@ def spells(heartbeats: DataFrame) -> DataFrame:
 
 
 def sessions(pieces: DataFrame) -> DataFrame:
-    """Merge `spells` and earlier sessions that overlap or lie within `SESSION_GAP` of each other."""
-    totals = [F.max("last_at").alias("last_at"), *[F.sum(name).alias(name) for name in ("messages", "rides_started")]]
-    timeline, by_start = by_time(("bike_id",), "first_at"), pieces.groupBy("bike_id", "first_at").agg(*totals)
-    ordered = scan(by_start, timeline, heard=Max(F.col("last_at"), Span.BEFORE))
-    continues = clock.micros_between(F.col("heard"), F.col("first_at")) <= SESSION_GAP
-    numbered = scan(ordered, timeline, session=Sum(F.when(continues, 0).otherwise(1)))
-    return numbered.groupBy("bike_id", "session").agg(F.min("first_at").alias("first_at"), *totals).drop("session")
+    """Merge `spells` and earlier sessions that overlap or lie within `SESSION_GAP` of each other.
+
+    A bike has at most one of each per five minutes, however much it sends, so a plain window will do.
+    """
+    in_order = Window.partitionBy("bike_id").orderBy("first_at")
+    heard_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("follows_gap", clock.micros_between(heard_until, F.col("first_at")) > SESSION_GAP)
+        .withColumn("session", F.count_if("follows_gap").over(in_order))
+        .groupBy("bike_id", "session")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            *[F.sum(name).alias(name) for name in ("messages", "rides_started")],
+        )
+        .drop("session")
+    )
 
 
 def with_silence(bike_sessions: DataFrame, as_of: datetime) -> DataFrame:

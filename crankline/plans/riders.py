@@ -49,9 +49,14 @@ def first_in_finished_rides(lines: DataFrame) -> DataFrame:
     return earliest_records(staging.finished(lines).where(~F.col("is_end")), ARRIVAL_ORDER)
 
 
-def from_messages(messages: DataFrame, as_of: date) -> DataFrame:
-    """The rows of the riders table that the finished rides in `messages` give."""
-    return as_rider_rows(first_in_finished_rides(record_lines(messages).distinct()), as_of)
+def sighting() -> Column:
+    """On system lines, a struct of `received_at` and the rider `record`."""
+    return F.when(line.is_system(), F.struct("received_at", rider.record()))
+
+
+def from_sightings(parts: DataFrame, as_of: date) -> DataFrame:
+    """The rows of the riders table that parts of finished rides give, if they have kept their `sighting`."""
+    return as_rider_rows(earliest_records(parts.select("bike_id", "msg_offset", "sighting.*"), ARRIVAL_ORDER), as_of)
 
 
 def refreshed_ages(riders: DataFrame, as_of: date) -> DataFrame:

@@ -75,10 +75,9 @@ def _figures() -> list[Column]:
 def _rows(parts: DataFrame, *ride: str) -> DataFrame:
     """One row per complete ride and rider, each with the whole ride's figures and `line_count`.
 
-    `parts` are totals by `user_id` within each ride. Both the figures and the riders come from them, so
+    `parts` are stored totals by `user_id` within each ride. Figures and riders both come from them, so
     the lines are read once and a ride's riders are never gathered in one task.
     """
-    parts = materialize(parts)
     figures = parts.groupBy(*ride).agg(*_merged()).select(*ride, *_figures(), "line_count")
     return join_lookup(computed_once(parts.select(*ride, "user_id").dropna().distinct()), figures, ride).dropna()
 
@@ -94,14 +93,21 @@ def from_staged(staged: DataFrame) -> DataFrame:
 
 
 def _from_fields(fields: DataFrame) -> DataFrame:
-    return _rows(fields.groupBy("ride_id", "user_id").agg(*_summed()), "ride_id").select(*schemas.RIDES.names)
+    parts = materialize(fields.groupBy("ride_id", "user_id").agg(*_summed()))
+    return _rows(parts, "ride_id").select(*schemas.RIDES.names)
 
 
-def from_messages(messages: DataFrame) -> DataFrame:
-    """Ride rows by `bike_id` and `ride_no` for the whole fleet, straight from raw messages."""
-    lines = parsing.message_fields(parsing.message_lines(messages), *staging.marks(), rider.user_id(), *_readings())
-    parts = staging.numbered(staging.condensed(lines, "user_id", *_summed()))
-    return _rows(parts.where(~F.col("is_end")), "bike_id", "ride_no")
+def finished_parts(messages: DataFrame, **kept_apart: Column) -> DataFrame:
+    """The finished rides in raw messages, reduced to a few rows each that keep the given sparse fields."""
+    fields = [rider.user_id(), *_readings(), *[field.alias(name) for name, field in kept_apart.items()]]
+    lines = parsing.message_fields(parsing.message_lines(messages), *staging.marks(), *fields)
+    parts = staging.numbered(staging.condensed(lines, ["user_id", *kept_apart], *_summed()))
+    return materialize(parts.where(~F.col("is_end")))
+
+
+def from_finished_parts(parts: DataFrame) -> DataFrame:
+    """Ride rows by `bike_id` and `ride_no`."""
+    return _rows(parts, "bike_id", "ride_no")
 
 
 def figures_per_line(staged: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def is_marker() -> Column:
     return (F.col("starts") > 0) | F.col("is_end")
 
 
-def condensed(lines: DataFrame, kept_apart: str, *totals: Column) -> DataFrame:
-    """Lines reduced to `totals`, one row per stretch from a marker to the next and value of `kept_apart`.
+def condensed(lines: DataFrame, kept_apart: list[str], *totals: Column) -> DataFrame:
+    """Lines reduced to `totals`, one row per stretch from a marker to the next and values `kept_apart`.
 
     All lines of a stretch share their fate, so these rows can stand in for them below. Finding the
     stretches takes one sort and nothing from other blocks, since a stretch may just as well be split.
@@ -38,7 +38,7 @@ def condensed(lines: DataFrame, kept_apart: str, *totals: Column) -> DataFrame:
     return (
         lines.withColumn("block", number_block("msg_offset"))
         .withColumn("stretch", last_marker)
-        .groupBy("bike_id", "block", "stretch", "is_end", kept_apart)
+        .groupBy("bike_id", "block", "stretch", "is_end", *kept_apart)
         .agg(F.min("msg_offset").alias("msg_offset"), F.sum("starts").alias("starts"), *totals)
         .drop("block", "stretch")
     )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from crankline.functions import clock, energy, line, rider
 from crankline.operators.decay import DecayedSum, with_decayed_sums
-from crankline.operators.joins import join_lookup
-from crankline.operators.ordered import Max, Min, Nearest, Sequence, Span, Sum, by_offset, scan
+from crankline.operators.ordered import Farthest, Fold, Max, Min, Nearest, Sequence, Span, Sum, by_offset, scan
 from crankline.plans.parsing import staged_fields
 
 # A longer silence between two readings is a pause or a clock jump, not riding time.
@@ -31,18 +30,32 @@ def _micros() -> Column:
     return clock.to_micros(line.line_time()).alias("at")
 
 
-def _with_lasts(lines: DataFrame) -> DataFrame:
-    """Add `lasts`, the microseconds from a line's `at` to the next one, or 0 where that is implausible."""
-    followed = scan(lines, by_offset("ride_id"), next_at=Nearest(F.col("at"), Span.AFTER))
+def _telemetry_time() -> Column:
+    return F.when(line.is_telemetry(), _micros()).alias("at")
+
+
+def _next_at() -> Fold:
+    return Nearest(F.col("at"), Span.AFTER)
+
+
+def _lasts() -> Column:
+    """The microseconds from a line's `at` to its `next_at`, or 0 where that is implausible."""
     gap = F.col("next_at") - F.col("at")
-    return followed.withColumn("lasts", F.when(gap.between(0, LONGEST_READING), gap).otherwise(0))
+    return F.when(gap.between(0, LONGEST_READING), gap).otherwise(0)
 
 
-def ride_ages(staged: DataFrame, as_of: date) -> DataFrame:
-    """The `age` of each ride's rider, from the first record that has a birth date."""
-    births = staged.where(line.has(rider.RECORD_MARK)).select("*", rider.record_field("date_of_birth"))
-    first_birth = F.min_by("date_of_birth", F.when(F.col("date_of_birth").isNotNull(), F.col("msg_offset")))
-    return births.groupBy("ride_id").agg(rider.age_on(first_birth, as_of).alias("age")).dropna()
+def _pulses_with_age(staged: DataFrame, as_of: date, *fields: Column, **folds: Fold) -> DataFrame:
+    """Telemetry lines that have a pulse, with the `age` in their ride's first record that has a birth date."""
+    lines = staged_fields(
+        staged.where(line.is_telemetry() | line.has(rider.RECORD_MARK)),
+        line.is_telemetry(),
+        line.heart_rate(),
+        rider.record_field("date_of_birth"),
+        *fields,
+    )
+    scanned = scan(lines, by_offset("ride_id"), born=Farthest(F.col("date_of_birth"), Span.WHOLE), **folds)
+    pulses = scanned.where("is_telemetry").dropna(subset=["heart_rate", "born"])
+    return pulses.withColumn("age", rider.age_on(F.col("born"), as_of))
 
 
 def samples(staged: DataFrame) -> DataFrame:
@@ -88,24 +101,22 @@ def minute_curves(staged: DataFrame) -> DataFrame:
 
 def heart_rate_zones(staged: DataFrame, as_of: date) -> DataFrame:
     """The time that each ride spent in each training zone."""
-    readings = _with_lasts(_telemetry(staged, _micros(), line.heart_rate())).dropna(subset=["at", "heart_rate"])
-    ages = ride_ages(staged, as_of).where(F.col("age").between(*PLAUSIBLE_AGES))
+    readings = _pulses_with_age(staged, as_of, _telemetry_time(), next_at=_next_at())
     hundredfold, ceiling = F.col("heart_rate").cast("bigint") * 100, rider.upper_limit(F.col("age"))
     zone = sum((hundredfold >= ceiling * floor).cast("int") for floor in ZONE_FLOORS)
     return (
-        join_lookup(readings, ages, "ride_id")
-        .groupBy(F.struct("ride_id", zone.alias("zone_no")).alias("zone"))
-        .agg(F.count("*").alias("readings"), (F.sum("lasts") / clock.SECOND).alias("zone_secs"))
-        .select("zone.*", "readings", "zone_secs")
+        readings.where(F.col("at").isNotNull() & F.col("age").between(*PLAUSIBLE_AGES))
+        .groupBy("ride_id", zone.alias("zone_no"))
+        .agg(F.count("*").alias("readings"), (F.sum(_lasts()) / clock.SECOND).alias("zone_secs"))
     )
 
 
 def ride_energy(staged: DataFrame) -> DataFrame:
     """Each ride's energy from power and elapsed time, beside the sum that assumes a reading per second."""
-    lines = staged_fields(staged, F.when(line.is_telemetry(), _micros()).alias("at"), line.power())
-    power, lasts = F.col("power"), F.col("lasts")
+    lines = staged_fields(staged, _telemetry_time(), line.power())
+    power, lasts = F.col("power"), _lasts()
     return (
-        _with_lasts(lines)
+        scan(lines, by_offset("ride_id"), next_at=_next_at())
         .groupBy("ride_id")
         .agg(
             (F.sum(F.when(power.isNotNull(), lasts).otherwise(0)) / clock.SECOND).alias("covered_secs"),
@@ -216,7 +227,7 @@ def smoothed_heart_rate(staged: DataFrame) -> DataFrame:
 
 def heart_rate_percentiles(staged: DataFrame, as_of: date) -> DataFrame:
     """The spread of pulse readings at each age, from mergeable quantile sketches."""
-    readings = join_lookup(_telemetry(staged, line.heart_rate()).dropna(), ride_ages(staged, as_of), "ride_id")
+    readings = _pulses_with_age(staged, as_of)
     quantiles = F.percentile_approx("heart_rate", list(PULSE_QUANTILES.values()), QUANTILE_ACCURACY)
     return readings.groupBy("age").agg(
         F.count("*").alias("readings"),

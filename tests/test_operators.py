@@ -12,7 +12,7 @@ from crankline.functions import clock
 from crankline.operators import components, ranks, throttle
 from crankline.operators.decay import DecayedSum, with_decayed_sums
 from crankline.operators.joins import having_key_in, lacking_key_in
-from crankline.operators.ordered import Max, Min, Nearest, Sequence, Span, Sum, by_offset, number_runs, scan
+from crankline.operators.ordered import Farthest, Max, Min, Nearest, Sequence, Span, Sum, by_offset, number_runs, scan
 from tests import fleet
 from tests.comparing import assert_same_rows
 
@@ -37,7 +37,7 @@ def by_key(rows):
 def test_scan_equals_a_loop_over_each_key(spark, widths):
     rows = series(1, [None] * 12 + [-3, 0, 5, 8])
     blocks = tuple(clock.floor_div(F.col("msg_offset"), width) for width in widths)
-    kinds = (Sum, Min, Max, Nearest)
+    kinds = (Sum, Min, Max, Farthest, Nearest)
     folds = {f"{span.name}_{kind.__name__}": kind(F.col("value"), span) for span in Span for kind in kinds}
     del folds["WHOLE_Nearest"]
 
@@ -48,7 +48,7 @@ def test_scan_equals_a_loop_over_each_key(spark, widths):
             folded = []
             for seen in (values[: at + 1], values[:at], values[at:][::-1], values[at + 1 :][::-1], values):
                 known = [value for value in seen if value is not None]
-                folded += [sum(known), min(known), max(known), known[-1]] if known else [None] * 4
+                folded += [sum(known), min(known), max(known), known[0], known[-1]] if known else [None] * 5
             expected.append((*row, *folded[:-1]))
     sequence = Sequence(("key",), ("msg_offset",), blocks)
     assert sorted(scan(fleet.frame(spark, rows, SERIES), sequence, **folds).collect()) == expected

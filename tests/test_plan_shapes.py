@@ -22,6 +22,8 @@ ORDERED = [
     "sensor_dropouts",
     "fill_heart_rate_gaps",
     "smooth_heart_rate",
+    "heart_rate_zones",
+    "approx_heart_rate_percentiles",
     "ride_minute_curves",
     "ride_energy",
     "best_power_efforts",
