@@ -62,8 +62,8 @@ def upsert_profiles(staged: DataFrame, riders: DataFrame, path: str) -> DataFram
 def merge_daily_totals(rides: Table, staged: DataFrame, requests: DataFrame, path: str, change: Batch) -> DataFrame:
     """Load `staged` into `rides`, apply the deletions in `requests`, and merge both into the daily totals.
 
-    The totals are computed from all of `rides` only once. `change` names this set of changes, so that
-    applying it again, or after a stop between the two tables, counts nothing twice.
+    The totals are computed from all of `rides` only once, so from then on its changes must come through
+    here. `change` names this set of them: applying it again, also after a stop, counts nothing twice.
     """
     totals, stored = Table(rides.spark, path, DAILY_TOTALS), rides.read()
     if not totals.exists():

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crankline import schemas
 from crankline.functions import clock, energy, line, rider
 from crankline.operators import ordered
-from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
 from crankline.operators.ordered import Fold, Max, Min, Span, Sum, by_offset, scan
 from crankline.plans import parsing, staging
@@ -79,7 +78,7 @@ def _rows(parts: DataFrame, *ride: str) -> DataFrame:
     the lines are read once and a ride's riders are never gathered in one task.
     """
     figures = parts.groupBy(*ride).agg(*_merged()).select(*ride, *_figures(), "line_count")
-    return join_lookup(computed_once(parts.select(*ride, "user_id").dropna().distinct()), figures, ride).dropna()
+    return join_lookup(parts.select(*ride, "user_id").dropna().distinct(), figures, ride).dropna()
 
 
 def from_distinct_lines(lines: DataFrame) -> DataFrame:
