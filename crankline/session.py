@@ -1,5 +1,6 @@
 """Session defaults, and scratch space that outlives any one executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -37,12 +38,25 @@ def build_session(app_name: str = "crankline", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def with_defaults(spark: SparkSession, defaults: dict[str, str] = DEFAULTS) -> SparkSession:
+    """Give a session that was built elsewhere those `defaults` that its owner left unset and that can still change."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None and spark.conf.isModifiable(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """True if tasks run in the session's own process, so that they see its disk and memory."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def _shared_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a session on one machine may fall back to a local one."""
+    """The cluster's checkpoint folder. Only a session in one process may fall back to a local one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="crankline-")
     if context.getCheckpointDir() is None:
