@@ -80,8 +80,8 @@ def train_tree(labelled: DataFrame, max_depth: int = 10, html: str = "html") ->
         array_to_vector(F.array(*FEATURES)).alias("features"),
         F.col("text").startswith(MAIN_MARK).cast("double").alias("label"),
     )
-    model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0).fit(spool(examples))
-    return _read_tree(iter(model.toDebugString.splitlines()[1:]))
+    grower = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=2, impurity="entropy", seed=0)
+    return _read_tree(iter(grower.fit(spool(examples)).toDebugString.splitlines()[1:]))
 
 
 def extract(pages: DataFrame, tree: Split | bool, html: str = "html") -> DataFrame:
