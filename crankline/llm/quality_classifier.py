@@ -26,6 +26,8 @@ MAX_LABELLERS = 12
 
 # Runs of ASCII punctuation, and the runs between them and white space. Letter case is kept; it tells of quality.
 _TOKEN = r"\p{Punct}+|[^\p{Punct}\s]+"
+# Stands for a token that repeats the one before, whichever that is. No real token holds a space.
+_ECHO = "the same"
 _EXAMPLES_PER_TASK = 2_500
 
 
@@ -49,7 +51,8 @@ LABELLERS = (
     Labeller("stop_words", "n_stop_words", "n_words", good_at=0.15, bad_at=0.02),
     Labeller("variety", "n_unique_words", "n_words", good_at=0.35, bad_at=0.2),
     Labeller("symbols", "n_symbols", "n_words", good_at=0.02, bad_at=0.2),
-    Labeller("shouting", "n_upper_words", "n_words", good_at=0.05, bad_at=0.3),
+    Labeller("capitals", "n_capitalised", "n_words", good_at=0.4, bad_at=0.7),
+    Labeller("echoes", "n_echoes", "n_words", good_at=0.05, bad_at=0.3),
     Labeller("word_length", "word_chars", "n_words", good_at=6.5, bad_at=7.5),
     Labeller("repeated_lines", "n_dup_lines", "n_lines", good_at=0.0, bad_at=0.4),
 )
@@ -67,7 +70,7 @@ def train(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     max_examples: int = 20_000,
-    features: int = 2**16,
+    features: int = 2**14,
     text: str = "text",
 ) -> QualityModel:
     """Fit the label model on all rows, and the scorer on at most `max_examples` different texts, chosen by hash.
@@ -129,7 +132,10 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _with_features(texts: DataFrame, features: int, output: str) -> DataFrame:
-    tokens = texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+    def with_echoes(found: Column) -> Column:
+        return F.transform(found, lambda token, at: F.when(token == F.get(found, at - 1), _ECHO).otherwise(token))
+
+    tokens = texts.withColumn("tokens", columns.let(F.regexp_extract_all("text", F.lit(_TOKEN), 0), with_echoes))
     counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features).transform(tokens)
     return Normalizer(inputCol="counts", outputCol=output).transform(counts)
 
@@ -138,5 +144,5 @@ def _fit_scorer(examples: DataFrame, features: int, tasks: int) -> LogisticRegre
     """A soft label is learned as two examples, a good and a bad one, weighted by their probabilities."""
     hashed = spool(_with_features(examples, features, "features").select("features", "good")).coalesce(tasks)
     both = F.posexplode(F.array(1 - F.col("good"), F.col("good"))).alias("label", "weight")
-    regression = LogisticRegression(weightCol="weight", regParam=0.003, elasticNetParam=0.5, maxIter=40)
+    regression = LogisticRegression(weightCol="weight", regParam=0.003, elasticNetParam=0.5, maxIter=30)
     return regression.setRawPredictionCol("").setPredictionCol("").fit(hashed.select("features", both))

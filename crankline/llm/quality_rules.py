@@ -67,7 +67,8 @@ def measures(text: Column | str, stop_words: Sequence[str] = STOP_WORDS, only: S
     n_dup_lines     lines that hold a word and equal an earlier line
     n_repeat_words  words inside a run of three that occurs more than once, its first occurrence included
     n_stop_words    words that are among `stop_words` once lower-cased
-    n_upper_words   words of two or more characters that have capitals and no small letter
+    n_capitalised   words that hold a capital letter
+    n_echoes        words that equal the word before
     n_unique_words  different words
     n_lines         lines that hold a word
     n_bullet_lines  lines that start with a bullet
@@ -75,9 +76,6 @@ def measures(text: Column | str, stop_words: Sequence[str] = STOP_WORDS, only: S
     """
 
     def count(words: Column, lines: Column) -> Column:
-        def is_upper(word: Column) -> Column:
-            return (word == F.upper(word)) & (word != F.lower(word)) & (F.length(word) > 1)
-
         def is_cut(line: Column) -> Column:
             return F.rtrim(line, F.lit(columns.SPACE)).substr(-3, 3).rlike(r"(\.\.\.|…)\z")
 
@@ -88,7 +86,8 @@ def measures(text: Column | str, stop_words: Sequence[str] = STOP_WORDS, only: S
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > 3, _words_in_repeated_runs(words)).otherwise(0),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
-            "n_upper_words": F.size(F.filter(words, is_upper)),
+            "n_capitalised": F.size(F.filter(words, lambda word: word != F.lower(word))),
+            "n_echoes": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_unique_words": F.size(F.array_distinct(words)),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"\A\s*+[-*•‣▪]\s"))),
