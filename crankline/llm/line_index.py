@@ -2,8 +2,8 @@
 
 A run is a Parquet table, bucketed and sorted by hash. A batch of documents is tallied, merge-anti-joined
 with the runs to shed the lines whose fate it cannot change, and written as a run of level 0. Once a level
-holds `fan_in` runs they are merged into one of the next level. Runs are never shuffled again, their number
-grows with the logarithm of the number of batches, and so does how often an entry is rewritten.
+holds `fan_in` runs they are merged into one of the next level. The joins shuffle no run. The number of runs
+grows with the logarithm of the number of batches, and so does how often an entry is merged.
 """
 
 import json
@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crankline.operators.barrier import computed_once
 from crankline.sources import files
 
 _ENTRY = "line_hash binary, n_docs bigint, keeper bigint"
@@ -93,8 +94,11 @@ class LineIndex:
         return runs
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self.read, runs))
-        return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        # Spark 4.1 plans a union of bare bucketed scans as if it were bucketed too, but runs it as one scan
+        # after another, so a grouping would see each run by itself. The generator hides the buckets.
+        entries = reduce(DataFrame.union, [computed_once(self.read(run)) for run in runs])
+        by_line = entries.repartition(self._buckets, "line_hash").groupBy("line_hash")
+        return by_line.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _only_common(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("n_docs") >= self._min_docs).select("line_hash", "keeper")
