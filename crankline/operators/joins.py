@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline.operators.barrier import computed_once
@@ -29,6 +29,13 @@ def lacking_key_in(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
+def in_range_of(others: DataFrame, key: str) -> Column:
+    """Whether `key` lies within the values that `others` have. Unlike a join, this lets a scan skip files."""
+    kind = others.schema[key].dataType
+    lowest, highest = others.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return F.col(key).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count narrow rows that are already written down, and mark them for broadcast if they are few.
 

@@ -11,6 +11,9 @@ INT = T.IntegerType()
 STRING = T.StringType()
 TIME = T.TimestampNTZType()
 
+# Records as JSON: every key is there, and times keep their microseconds.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+
 
 def record(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     """The fields of `bases`, followed by `columns`."""

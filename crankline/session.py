@@ -14,20 +14,24 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs rely on at scale. A session that was built elsewhere is given these too.
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams checkpoint in every batch; Spark drops each checkpoint once nothing reads it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No stream drops late rows, so state is never evicted and would soon outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+DEFAULTS = {
+    **TUNING,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Streams checkpoint in every batch; Spark drops each checkpoint once nothing reads it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python stack for every column slows the planning that streams repeat in each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,10 +42,10 @@ def build_session(app_name: str = "crankline", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def with_defaults(spark: SparkSession, defaults: dict[str, str] = DEFAULTS) -> SparkSession:
-    """Give a session that was built elsewhere those `defaults` that its owner left unset and that can still change."""
+def with_defaults(spark: SparkSession, defaults: dict[str, str] = TUNING) -> SparkSession:
+    """Give a session that was built elsewhere those `defaults` that its owner left unset."""
     for key, value in defaults.items():
-        if spark.conf.get(key, None) is None and spark.conf.isModifiable(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 

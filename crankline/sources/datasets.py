@@ -6,54 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crankline import schemas
-from crankline.sources import files
-from crankline.sources.table import Table
-
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-# Below this size a second task costs more than it saves.
-_WORTH_SPREADING_BYTES = 2**20
+from crankline.session import with_defaults
+from crankline.sources.table import Table, with_day
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A kind of table. `key` is what its rows are removed by; `holds_text` marks rows that need parsing."""
+    """A kind of table. `key` is what its rows are removed by, and `dated_by` the time that sorts them into days."""
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
-    holds_text: bool = False
+    dated_by: str | None = None
 
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def table(self, spark: SparkSession, path: str) -> Table:
-        return Table(spark, path, self.schema, self.key)
+        return Table(with_defaults(spark), path, self.schema, self.key, dated_by=self.dated_by)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a `Table` or plain Parquet files."""
         table = self.table(spark, path)
         if table.exists():
             return table.read()
-        return self.spread(spark.read.schema(self.schema).parquet(path).select(*self.schema.names), path)
+        return spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+
+    def read_with_day(self, spark: SparkSession, path: str) -> DataFrame:
+        """Like `read`, for plans that pick some days and should open only those days' files."""
+        table = self.table(spark, path)
+        return table.read_with_day() if table.exists() else with_day(self.read(spark, path), self.dated_by)
 
     def read_in(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the dataset from a folder that holds all datasets under their names."""
         return self.read(spark, self.path_in(data_dir))
 
-    def spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Let every core parse a single file that is too small to give each a split. Leave others alone."""
-        spark = rows.sparkSession
-        if self.holds_text and files.is_file(spark, path):
-            cores = spark.sparkContext.defaultParallelism
-            if _WORTH_SPREADING_BYTES < files.size_in_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-                return rows.repartition(cores, *self.key)
-        return rows
-
 
-MESSAGES = Dataset("bike_messages", schemas.MESSAGES, ("bike_id", "msg_offset"), holds_text=True)
-STAGED_LOGS = Dataset("staged_logs", schemas.STAGED_LOGS, ("ride_id", "msg_offset"), holds_text=True)
-RIDES = Dataset("rides", schemas.RIDES, ("ride_id",))
+MESSAGES = Dataset("bike_messages", schemas.MESSAGES, ("bike_id", "msg_offset"))
+STAGED_LOGS = Dataset("staged_logs", schemas.STAGED_LOGS, ("ride_id", "msg_offset"))
+RIDES = Dataset("rides", schemas.RIDES, ("ride_id",), dated_by="start_time")
 RIDERS = Dataset("riders", schemas.RIDERS, ("user_id",))
 API_REQUESTS = Dataset("api_requests", schemas.API_REQUESTS, ("request_id",))
 REPORT_RUNS = Dataset("report_runs", schemas.REPORT_RUNS, ("run_id",))

@@ -36,6 +36,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

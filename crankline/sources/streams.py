@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankline.functions import clock
-from crankline.sources import files
+from crankline.sources import files, versions
 from crankline.sources.datasets import MESSAGES, Dataset
 
+COMMITS_PER_BATCH = 1_000
+# The record header in which a bike numbers its own messages.
+OFFSET_HEADER = "msg_offset"
+
 _LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -20,6 +24,8 @@ class Folder:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
+        if dataset.table(spark, self.path).exists():
+            raise ValueError(f"{self.path} is a table, whose files repeat its rows. Follow its commits instead.")
         reader = spark.readStream.schema(dataset.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -27,7 +33,13 @@ class Folder:
             return reader.parquet(self.path)
         # The file source refuses a plain file name but takes a pattern that matches it.
         parent, _, name = files.qualified(spark, self.path).rpartition("/")
-        return dataset.spread(reader.parquet(f"{parent}/{{{name}}}"), self.path)
+        return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def commits(spark: SparkSession, table_path: str, per_batch: int | None = None) -> DataFrame:
+    """A stream of the `version` numbers that a table publishes."""
+    reader = spark.readStream.schema("number int").option("maxFilesPerTrigger", per_batch or COMMITS_PER_BATCH)
+    return reader.json(f"{table_path}/{versions.FOLDER}/*.json").select(F.col("number").alias("version"))
 
 
 @dataclass(frozen=True)
@@ -58,18 +70,24 @@ class Topic:
     def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
         if dataset is not MESSAGES:
             raise ValueError(f"A topic carries bike messages, not {dataset.name}.")
-        return as_messages(spark.readStream.format("kafka").options(**self.connector_options()).load())
+        reader = spark.readStream.format("kafka").options(**self.connector_options())
+        return as_messages(reader.option("includeHeaders", True).load())
 
 
 Source = Folder | Topic
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Records without a numeric key count as one bike per partition, below 0."""
+    """Kafka records as messages. Records without a numeric key count as one bike per partition, below 0.
+
+    A bike that sends no `OFFSET_HEADER` gets its partition's offsets. Those order its messages just as
+    well, but skip the numbers of other bikes' messages, so their gaps say nothing about lost ones.
+    """
+    own_number = F.get(F.filter("headers", lambda header: header["key"] == OFFSET_HEADER), 0)["value"]
     bike_id = F.coalesce(F.col("key").cast("string").try_cast("bigint"), -1 - F.col("partition"))
     return records.select(
         bike_id.alias("bike_id"),
-        F.col("offset").alias("msg_offset"),
+        F.coalesce(own_number.cast("string").try_cast("bigint"), "offset").alias("msg_offset"),
         clock.from_micros(F.unix_micros("timestamp")).alias("received_at"),
         F.col("value").alias("payload"),
     )

@@ -8,30 +8,33 @@ lists the folders in force. Files are never changed or removed, so readers keep
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crankline import schemas
 from crankline.operators.barrier import computed_once
-from crankline.operators.joins import lacking_key_in
+from crankline.operators.joins import having_key_in, in_range_of, lacking_key_in
 from crankline.sources import files, versions
 from crankline.sources.versions import Batch, Part, Version
 
-# This many small parts in a row are merged, so a table that a stream feeds stays cheap to read.
-MAX_SMALL_PARTS = 32
-# Parts of this size are left alone, so no commit has to wait for a large table to be rewritten.
-LARGE_PART_BYTES = 16 * 2**30
+# The column by whose values a dated table has one folder per day.
+DAY = "day"
 COMMIT_ATTEMPTS = 3
 
 _OWN_FOLDER = "table_version="
-_FORMAT_OPTIONS = {"json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}}
+_FORMAT_OPTIONS = {"json": schemas.JSON_OPTIONS}
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table at `path`, created by its first write. `key` names the columns that rows are removed by."""
+    """The table at `path`, created by its first write. `key` names the columns that rows are removed by.
+
+    Rows lie in one folder per value of the `partition_by` columns, or per day of the time `dated_by`.
+    """
 
     spark: SparkSession
     path: str
@@ -39,22 +42,53 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    dated_by: str | None = None
 
     def exists(self) -> bool:
         return self._latest().number > 0
 
+    def version(self) -> int:
+        return self._latest().number
+
     def has_taken(self, batch: Batch) -> bool:
         return self._latest().includes(batch)
 
-    def read(self, before: Batch | None = None) -> DataFrame:
-        """The current version, or the last one `before` a batch. A missing table reads as empty.
+    def last_batch_of(self, writer: str) -> int | None:
+        return self._latest().batches.get(writer)
 
-        Later writes do not affect the DataFrame.
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The current version, or its rows whose `keys` meet a condition. A missing table reads as empty.
+
+        Later writes do not affect the DataFrame. Unlike a filter on it, `keys` also prunes the removed keys.
         """
-        version = self._latest()
-        while version.includes(before):
-            version = versions.read(self.spark, self.path, version.number - 1)
-        return self._rows(version.parts)
+        return self._rows(self._latest().parts, keys)
+
+    def read_with_day(self) -> DataFrame:
+        """A dated table with its `DAY`, a condition on which leaves the other days' files unopened."""
+        return self._rows(self._latest().parts, None, DAY)
+
+    def written_since(self, start: int | Batch) -> DataFrame:
+        """The current rows that were written from a version or a batch on. Merges write older rows again."""
+        latest = self._latest()
+        first = versions.first_including(self.spark, self.path, start, latest) if isinstance(start, Batch) else start
+        return self._rows([part for part in latest.parts if _written_in(part) >= first])
+
+    def changes(self, first: int, last: int) -> DataFrame:
+        """The rows that versions `first` to `last` added, with `sign` 1, and those that they removed, with -1."""
+
+        def kind(step: tuple[Version, Version]) -> str:
+            old, new = step
+            return "merge" if new.only_merges else "extend" if new.parts[: len(old.parts)] == old.parts else "replace"
+
+        history = (versions.read(self.spark, self.path, number) for number in range(first - 1, last + 1))
+        signed = [empty(self.spark, schemas.record(self.schema, sign=schemas.INT))]
+        for how, steps in groupby(pairwise(history), kind):
+            old, new = reduce(lambda span, step: (span[0], step[1]), steps)
+            if how != "merge":
+                fresh = new.parts[len(old.parts) :] if how == "extend" else new.parts
+                removed = self._removed_from(old.parts, fresh) if how == "extend" else self._rows(old.parts)
+                signed += [self._rows(fresh).withColumn("sign", F.lit(1)), removed.withColumn("sign", F.lit(-1))]
+        return reduce(DataFrame.union, signed)
 
     def folders(self) -> list[str]:
         """The folders that hold the current version's rows."""
@@ -93,7 +127,9 @@ class Table:
 
         def parts(latest: Version) -> list[Part]:
             written = self._write_part(latest, rows)
-            return [*latest.parts, Part(written.adds, written.adds, written.size)]
+            # Removed keys are read from plain folders, so rows in partition folders cannot stand for their own.
+            keys = self._write_part(latest, None, self._rows([written])).removes if self._partitioning() else None
+            return [*latest.parts, Part(written.adds, keys or written.adds, written.size)]
 
         self._commit(parts, batch)
 
@@ -118,9 +154,19 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one part, which no longer holds removed rows."""
-        self._commit(lambda latest: self._merged_from(latest, 0))
+        self._commit(lambda latest: self._merged_from(latest, 0), only_merges=True)
+
+    def merge_recent(self) -> None:
+        """Rewrite the latest parts as one, from the first that is no larger than all after it together.
+
+        A row's part thus doubles with every merge that takes it, so this may run often beside a stream.
+        """
+        if _first_to_merge(self._latest().parts) is not None:
+            self._commit(lambda latest: self._merged_from(latest, _first_to_merge(latest.parts) or 0), only_merges=True)
 
-    def _commit(self, parts: Callable[[Version], list[Part]], batch: Batch | None = None) -> list[Part]:
+    def _commit(
+        self, parts: Callable[[Version], list[Part]], batch: Batch | None = None, only_merges: bool = False
+    ) -> list[Part]:
         """Publish `parts(latest version)`, starting over if another writer publishes first."""
         for _ in range(COMMIT_ATTEMPTS):
             latest = self._latest()
@@ -128,12 +174,10 @@ class Table:
                 return []
             if latest.number == 0:
                 self._refuse_foreign_files()
-            if (first := _first_to_merge(latest.parts)) is not None:
-                self._publish(latest, self._merged_from(latest, first))
-                latest = self._latest()
-            written = parts(latest)
-            if self._publish(latest, written, batch):
-                return written
+            batches = latest.batches | ({batch.writer: batch.number} if batch else {})
+            following = Version(latest.number + 1, parts(latest), batches, self._layout(), only_merges)
+            if versions.publish(self.spark, self.path, following):
+                return following.parts
         raise RuntimeError(f"Other writers kept changing {self.path}; nothing was committed.")
 
     def _refuse_foreign_files(self) -> None:
@@ -142,10 +186,15 @@ class Table:
         if any(entry.rpartition("/")[2] not in ("data", versions.FOLDER) for entry in found):
             raise FileExistsError(f"{self.path} holds other files. Create the table elsewhere, starting from them.")
 
-    def _publish(self, latest: Version, parts: list[Part], batch: Batch | None = None) -> bool:
-        batches = latest.batches | ({batch.writer: batch.number} if batch else {})
-        layout = dict(schema=self.schema.jsonValue(), key=self.key, partition_by=self.partition_by, format=self.format)
-        return versions.publish(self.spark, self.path, Version(latest.number + 1, parts, batches, layout))
+    def _layout(self) -> dict:
+        layout = {name: getattr(self, name) for name in ("key", "partition_by", "format", "dated_by")}
+        return layout | {"schema": self.schema.jsonValue()}
+
+    def _partitioning(self) -> tuple[str, ...]:
+        return (DAY,) if self.dated_by else self.partition_by
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return with_day(rows, self.dated_by) if self.dated_by else rows
 
     def _latest(self) -> Version:
         return versions.latest(self.spark, self.path)
@@ -166,7 +215,7 @@ class Table:
             return folder
 
         return self._part(
-            None if add is None else write(add.select(*self.schema.names).to(self.schema), self.partition_by),
+            None if add is None else write(self._with_day(add.to(self.schema)), self._partitioning()),
             None if remove is None else write(remove.select(*self.key).distinct(), ()),
         )
 
@@ -174,37 +223,46 @@ class Table:
         size = sum(files.size_in_bytes(self.spark, self._locate(f)) for f in (removes, adds) if f)
         return Part(adds, removes, size)
 
-    def _rows(self, parts: list[Part]) -> DataFrame:
-        rows = self._load([part.adds for part in parts if part.adds], self.schema)
-        removals = self._removals(parts[1:])
+    def _rows(self, parts: list[Part], keys: Column | None = None, *more: str) -> DataFrame:
+        added = [part.adds for part in parts if part.adds]
+        stored = schemas.record(self.schema, **{DAY: schemas.DATE}) if self.dated_by else self.schema
+        rows = self._load([folder for folder in added if folder.startswith(_OWN_FOLDER)], stored)
+        for adopted in (folder for folder in added if not folder.startswith(_OWN_FOLDER)):
+            given = self._with_day(self._reader().schema(self.schema).load(adopted).select(*self.schema.names))
+            rows = rows.unionByName(given.withColumn("table_version", F.lit(0)), allowMissingColumns=True)
+        rows = rows if keys is None else rows.where(keys)
+        removals = self._removals(parts[1:], keys)
         if removals is not None:
             same_key = [rows[name] == removals[name] for name in self.key]
             rows = rows.join(removals, [*same_key, rows.table_version < removals.removed_in], "left_anti")
-        return rows.select(*self.schema.names)
+        return rows.select(*self.schema.names, *more)
 
-    def _removals(self, parts: list[Part]) -> DataFrame | None:
+    def _removals(self, parts: list[Part], keys: Column | None = None) -> DataFrame | None:
         """Each removed key with the last version that removed it."""
         folders = [part.removes for part in parts if part.removes]
         if not folders:
             return None
         if not self.key:
             raise ValueError(f"Rows were removed from {self.path}; open it with its key.")
-        keys = self._load(folders, StructType([self.schema[name] for name in self.key]))
-        return computed_once(keys.groupBy(*self.key).agg(F.max("table_version").alias("removed_in")))
-
-    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        """The rows in `folders`, with the version that wrote them. Adopted files count as version 0."""
-
-        def reader():
-            return self.spark.read.format(self.format).options(**_FORMAT_OPTIONS.get(self.format, {}))
-
+        removed = self._load(folders, StructType([self.schema[name] for name in self.key]))
+        removed = removed if keys is None else removed.where(keys)
+        return computed_once(removed.groupBy(*self.key).agg(F.max("table_version").alias("removed_in")))
+
+    def _removed_from(self, parts: list[Part], later: list[Part]) -> DataFrame:
+        removals = self._removals(later)
+        if removals is None:
+            return empty(self.spark, self.schema)
+        return having_key_in(self._rows(parts, in_range_of(removals, self.key[0])), removals, *self.key)
+
+    def _load(self, own_folders: list[str], schema: StructType) -> DataFrame:
+        """The rows in folders that the table wrote, with the version that wrote them."""
         root, versioned = self._data_root(), schemas.record(schema, table_version=schemas.INT)
-        own = [f"{root}/{folder}" for folder in folders if folder.startswith(_OWN_FOLDER)]
-        rows = reader().schema(versioned).option("basePath", root).load(own) if own else None
-        for adopted in (folder for folder in folders if not folder.startswith(_OWN_FOLDER)):
-            more = reader().schema(schema).load(adopted).withColumn("table_version", F.lit(0))
-            rows = more if rows is None else rows.unionByName(more, allowMissingColumns=True)
-        return empty(self.spark, versioned) if rows is None else rows
+        if not own_folders:
+            return empty(self.spark, versioned)
+        return self._reader().schema(versioned).option("basePath", root).load([f"{root}/{f}" for f in own_folders])
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).options(**_FORMAT_OPTIONS.get(self.format, {}))
 
     def _locate(self, folder: str) -> str:
         return f"{self._data_root()}/{folder}" if folder.startswith(_OWN_FOLDER) else folder
@@ -214,15 +272,23 @@ class Table:
 
 
 def _first_to_merge(parts: list[Part]) -> int | None:
-    """If a merge is due, the first small part that is no larger than all after it together.
+    after = sum(part.size for part in parts)
+    for position, part in enumerate(parts[:-1]):
+        after -= part.size
+        if part.size <= after:
+            return position
+    return None
 
-    A row's part thus doubles with every merge that takes it, so no row is rewritten often.
-    """
-    sizes = [part.size for part in parts]
-    small_from = max((index + 1 for index, size in enumerate(sizes) if size >= LARGE_PART_BYTES), default=0)
-    if len(sizes) - small_from < MAX_SMALL_PARTS:
-        return None
-    return next((i for i in range(small_from, len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :])), None)
+
+def _written_in(part: Part) -> int:
+    """The version that wrote a part. Adopted files came with the first."""
+    folder = part.adds or part.removes
+    return int(folder.removeprefix(_OWN_FOLDER).partition("/")[0]) if folder.startswith(_OWN_FOLDER) else 1
+
+
+def with_day(rows: DataFrame, time: str) -> DataFrame:
+    """Add the `DAY` of `time`, unless the rows come from a dated table and have it."""
+    return rows if DAY in rows.columns else rows.withColumn(DAY, F.col(time).cast("date"))
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -235,8 +301,8 @@ def open_table(spark: SparkSession, path: str) -> Table:
     stored = versions.latest(spark, path).layout
     if not stored:
         raise FileNotFoundError(f"There is no table at {path}.")
-    schema = StructType.fromJson(stored["schema"])
-    return Table(spark, path, schema, tuple(stored["key"]), tuple(stored["partition_by"]), stored["format"])
+    layout = stored | {"key": tuple(stored["key"]), "partition_by": tuple(stored["partition_by"])}
+    return Table(spark, path, **layout | {"schema": StructType.fromJson(stored["schema"])})
 
 
 def publish(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), format: str = "parquet") -> Table:

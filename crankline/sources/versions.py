@@ -30,12 +30,16 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """A table's parts, each writer's last batch, and how its files are laid out. Version 0 is no table."""
+    """A table's parts, each writer's last batch, and how its files are laid out. Version 0 is no table.
+
+    A version that `only_merges` has the rows of the one before, in fewer parts.
+    """
 
     number: int = 0
     parts: list[Part] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
+    only_merges: bool = False
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
@@ -65,6 +69,11 @@ def latest(spark: SparkSession, table_path: str) -> Version:
     return read(spark, table_path, present + bisect.bisect(range(present + 1, beyond), False, key=is_missing))
 
 
+def first_including(spark: SparkSession, table_path: str, batch: Batch, last: Version) -> int:
+    """The number of the version that took `batch`, or the one after `last` if none has."""
+    return bisect.bisect(range(last.number + 1), False, key=lambda n: read(spark, table_path, n).includes(batch))
+
+
 def publish(spark: SparkSession, table_path: str, version: Version) -> bool:
     """False if another writer has taken the version's number."""
     return files.publish_text(spark, _file(table_path, version.number), json.dumps(asdict(version)))

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from crankline import schemas
-from crankline.sources import table as table_module
 from crankline.sources.table import Table, publish
 from crankline.sources.versions import Batch
 from tests import fleet
@@ -55,7 +54,7 @@ def test_a_batch_counts_once_per_writer(table, pairs):
     for batch in (Batch("one", 0), Batch("one", 1), Batch("one", 1), Batch("two", 0), Batch("one", 0)):
         table.append(pairs((batch.number, batch.writer)), batch)
     assert_same_rows(table.read(), [(0, "one"), (1, "one"), (0, "two")])
-    assert_same_rows(table.read(before=Batch("one", 1)), [(0, "one")])
+    assert_same_rows(table.written_since(Batch("one", 1)), [(1, "one"), (0, "two")])
 
 
 def test_a_write_that_stops_leaves_no_trace(table, pairs, stops):
@@ -95,8 +94,7 @@ def test_a_folder_of_plain_files_is_not_taken_over(table, pairs):
         table.append(pairs((2, "b")))
 
 
-def test_small_parts_are_merged_without_reviving_removed_rows(table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SMALL_PARTS", 4)
+def test_small_parts_are_merged_without_reviving_removed_rows(table, pairs):
     expected = {key: f"{key**7}" for key in range(20_000)}
     table.append(pairs(*expected.items()))
     (large,) = table.folders()
@@ -105,8 +103,10 @@ def test_small_parts_are_merged_without_reviving_removed_rows(table, pairs, monk
         table.delete(pairs((key + 1, "")))
         expected |= {key: "changed", -1: str(key)}
         del expected[key + 1]
+    assert len(table.folders()) == 5, "no commit merges by itself"
+    table.merge_recent()
     assert_same_rows(table.read(), expected.items())
-    assert table.folders()[0] == large and len(table.folders()) <= 4
+    assert table.folders()[0] == large and len(table.folders()) == 2
 
 
 def test_a_partitioned_table_has_one_folder_per_value(pairs, tmp_path):
@@ -114,3 +114,14 @@ def test_a_partitioned_table_has_one_folder_per_value(pairs, tmp_path):
     assert_same_rows(table.read(), [(1, "a"), (1, "b"), (2, "c")])
     (folder,) = table.folders()
     assert sorted(path.name for path in Path(folder.removeprefix("file:")).glob("key=*")) == ["key=1", "key=2"]
+
+
+def test_changes_show_what_came_and_went_but_no_merge(table, pairs):
+    table.append(pairs((1, "a"), (2, "b")))
+    table.compact()
+    table.upsert(pairs((2, "B"), (3, "c")))
+    table.delete(pairs((3, "")))
+    table.replace(pairs((4, "d")))
+    assert_same_rows(table.changes(1, 2), [(1, "a", 1), (2, "b", 1)])
+    assert_same_rows(table.changes(2, 4), [(2, "b", -1), (2, "B", 1)])
+    assert_same_rows(table.changes(5, 5), [(1, "a", -1), (2, "B", -1), (4, "d", 1)])
