@@ -1,68 +1,70 @@
 """Rate limiting: let a row through only when enough time has passed since the last one let through."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crankline import schemas
 from crankline.functions import clock
-from crankline.operators.ordered import Max, Min, Sequence, Span, Sum, scan
-from crankline.session import materialize, spool
-
-# Keys with at most this many rows are walked as one array. Larger ones are walked across the cluster.
-MAX_ROWS_IN_ARRAY = 10_000
+from crankline.operators.ordered import Sequence
 
 
 def throttle(rows: DataFrame, sequence: Sequence, time: str, gap: int) -> DataFrame:
     """Keep each key's first row, then each row at least `gap` microseconds after the last one kept.
 
-    Times need not rise along the sequence. `skipped_before` counts the rows dropped since the last kept.
+    Times need not rise along the sequence. `skipped_before` and `skipped_after` count the rows dropped
+    between a kept row and its neighbours. A key's last kept row may be passed in again ahead of later
+    rows, with its `skipped_after`, and the walk then goes on where it stopped.
+
+    Each decision depends on the one before, so a key's walk is serial. It takes constant memory, and sees
+    only the rows that are later than all before them in their block, which are found in parallel.
     """
-    keys = list(sequence.keys)
-    numbered = scan(
-        rows.withColumn("_at", clock.to_micros(F.col(time))),
-        sequence,
-        _position=Sum(F.lit(1)),
-        _size=Sum(F.lit(1), Span.WHOLE),
-        _latest=Max(F.col("_at"), Span.BEFORE),
+    keys, kept_columns = list(sequence.keys), [name for name in rows.columns if not name.startswith("skipped_")]
+    stands_for = 1 + (F.zeroifnull("skipped_after") if "skipped_after" in rows.columns else F.lit(0))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*sequence.order)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rising = (
+        rows.withColumns({"_block": sequence.blocks[0], "_at": clock.to_micros(F.col(time))})
+        .withColumns(
+            {
+                "_latest": F.max("_at").over(earlier),
+                "_rows_before": F.zeroifnull(F.sum(stands_for).over(earlier)),
+                "_block_rows": F.sum(stands_for).over(whole_block),
+            }
+        )
+        .where(F.col("_latest").isNull() | (F.col("_at") > F.col("_latest")))
+        .withColumn("_rows", F.coalesce(F.lead("_rows_before").over(in_block), "_block_rows") - F.col("_rows_before"))
+        .select(*kept_columns, "_at", "_rows")
     )
-    # Only a row that is later than all before it can be kept, and among those time rises strictly.
-    rising = materialize(numbered.where(F.col("_latest").isNull() | (F.col("_at") > F.col("_latest"))))
-
-    fits = F.col("_size") <= MAX_ROWS_IN_ARRAY
-    kept = _walk_in_array(rising.where(fits), keys, gap)
-    large = rising.where(~fits).select(*keys, "_at")
-    if not large.isEmpty():
-        kept = kept.unionByName(_walk_by_doubling(large, keys, gap))
 
-    passed = scan(rising.join(kept, [*keys, "_at"]), sequence, _previous=Max(F.col("_position"), Span.BEFORE))
-    skipped = F.col("_position") - F.coalesce("_previous", F.lit(0)) - 1
-    return passed.select(*rows.columns, skipped.alias("skipped_before"))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last kept row is held back, since the next batch may still add to its `skipped_after`.
+        held, before, after, current, free_at = [], [], [], None, None
 
+        def finished(kept: pa.Table) -> list[pa.RecordBatch]:
+            for name, counts in (("skipped_before", before), ("skipped_after", after)):
+                kept = kept.append_column(name, pa.array(counts[: len(kept)], pa.int64()))
+            return kept.combine_chunks().to_batches()
 
-def _walk_in_array(times: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    def step(kept: Column, at: Column) -> Column:
-        return F.when(at < F.try_element_at(kept, F.lit(-1)) + gap, kept).otherwise(F.array_append(kept, at))
-
-    walk = F.aggregate(F.sort_array(F.collect_list("_at")), F.array().cast("array<bigint>"), step)
-    return times.groupBy(*keys).agg(walk.alias("_kept")).select(*keys, F.explode_outer("_kept").alias("_at"))
-
-
-def _walk_by_doubling(times: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Point every time at the one that would be kept after it, and double the pointers' reach in each pass."""
-    arrivals = times.select(*keys, F.col("_at").alias("_when"), F.col("_at").alias("_next"))
-    waits = times.select(*keys, (F.col("_at") + gap).alias("_when"), "_at")
-    # A wait, whose `_next` is null, sorts before an arrival at the same instant and so finds it.
-    timeline = Sequence(tuple(keys), ("_when", "_next"), (clock.floor_div(F.col("_when"), gap),))
-    pointed = scan(
-        waits.unionByName(arrivals, allowMissingColumns=True), timeline, _to=Min(F.col("_next"), Span.AFTER)
-    )
-    pointers = spool(pointed.select(*keys, "_at", "_to").dropna())
+        for batch in filter(len, batches):
+            chosen = []
+            for position, (at, count, *key) in enumerate(zip(*batch.select(["_at", "_rows", *keys]).to_pydict().values())):
+                if key == current and at < free_at:
+                    after[-1] += count
+                else:
+                    chosen.append(position)
+                    before.append(after[-1] if key == current else 0)
+                    after.append(count - 1)
+                    current, free_at = key, at + gap
+            kept = pa.concat_tables([*held, pa.table(batch.select(kept_columns).take(pa.array(chosen, pa.int64())))])
+            yield from finished(kept[:-1])
+            held, before, after = [kept[-1:]], before[-1:], after[-1:]
+        for last in held:
+            yield from finished(last)
 
-    kept = spool(times.groupBy(*keys).agg(F.min("_at").alias("_at")))
-    while True:
-        reached = spool(kept.join(pointers, [*keys, "_at"]).select(*keys, F.col("_to").alias("_at")))
-        if reached.isEmpty():
-            return kept
-        kept = kept.unionByName(reached)
-        first_hop = pointers.withColumnRenamed("_to", "_via")
-        second_hop = pointers.withColumnRenamed("_at", "_via")
-        pointers = spool(first_hop.join(second_hop, [*keys, "_via"]).drop("_via"))
+    counts = {"skipped_before": schemas.BIGINT, "skipped_after": schemas.BIGINT}
+    schema = schemas.record(rows.select(*kept_columns).schema, **counts)
+    return rising.repartition(*keys).sortWithinPartitions(*keys, *sequence.order).mapInArrow(walk, schema)

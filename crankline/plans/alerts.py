@@ -80,12 +80,19 @@ def addressed_alerts(lines: DataFrame, as_of: date | None) -> DataFrame:
     )
 
 
-def throttled_alerts(lines: DataFrame, as_of: date | None, cooldown: int = COOLDOWN) -> DataFrame:
-    """The alerts left when each sign-in gets at most one per `cooldown` microseconds."""
+def throttled_alerts(
+    lines: DataFrame, as_of: date | None, cooldown: int = COOLDOWN, running: DataFrame | None = None
+) -> DataFrame:
+    """The alerts left when each sign-in gets at most one per `cooldown` microseconds.
+
+    `running` are the last such alerts from earlier lines. They come back with `skipped_after` brought up to date.
+    """
     abnormal = judged(lines, as_of).where(F.col("direction").isNotNull())
     candidates = abnormal.select("bike_id", "sign_in_offset", "msg_offset", "received_at", "user_id", "heart_rate")
+    if running is not None:
+        candidates = candidates.unionByName(running, allowMissingColumns=True)
     sent = throttle(candidates, by_offset("bike_id", "sign_in_offset"), "received_at", cooldown)
-    return sent.drop("sign_in_offset").withColumnRenamed("skipped_before", "suppressed_before")
+    return sent.withColumnRenamed("skipped_before", "suppressed_before")
 
 
 def ride_summaries(finished_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from crankline.functions import clock, energy, line, rider
 from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
-from crankline.operators.ordered import number_block
 from crankline.plans import parsing
 from crankline.plans.engagement import SKETCH_PRECISION
 from crankline.plans.quality import LONGEST_RIDE
@@ -21,6 +20,7 @@ SESSION_GAP = 300 * clock.SECOND
 ACTIVITY_WINDOW = "12 hours"
 MINUTE_PART = ("bike_id", "minute_start", "part")
 MINUTE_MEASURES = ("heart_rate", "rpm", "power")
+MINUTE_SUMS = ("readings", "dropouts", *[f"{name}_{total}" for total in ("sum", "count") for name in MINUTE_MEASURES])
 
 
 def daily_usage(messages: DataFrame) -> DataFrame:
@@ -93,40 +93,28 @@ def peak_concurrency(rides: DataFrame) -> DataFrame:
 
 
 def minute_readings(messages: DataFrame) -> DataFrame:
-    """The set of telemetry readings per bike and minute of its own clock. Works on streams too.
-
-    A set absorbs redeliveries however late they come, and does so before the shuffle. Each `part` of a
-    minute covers one block of offsets, which bounds the set even when a bike's clock is stuck.
-    """
+    """What each telemetry message adds to the totals of its `minute`, by the bike's clock. Works on streams too."""
     telemetry = parsing.message_lines(messages).where(line.is_telemetry())
-    readings = telemetry.select(
-        "bike_id",
-        clock.floor_time(line.line_time(), clock.MINUTE).alias("minute_start"),
-        number_block("msg_offset").alias("part"),
-        F.struct("msg_offset", line.hrt(), line.rpm(), line.power()).alias("reading"),
-    )
-    timed = computed_once(readings).dropna(subset="minute_start")
-    return timed.groupBy(*MINUTE_PART).agg(F.collect_set("reading").alias("readings"))
-
-
-def minute_totals(reading_sets: DataFrame) -> DataFrame:
-    """`minute_readings` as counts and sums."""
+    minute = clock.floor_div(clock.to_micros(line.line_time()), clock.MINUTE).alias("minute")
+    readings = computed_once(telemetry.select("bike_id", "msg_offset", minute, line.hrt(), line.rpm(), line.power()))
     return (
-        reading_sets.select(*MINUTE_PART, F.inline_outer("readings"))
+        readings.dropna(subset="minute")
         .withColumn("heart_rate", F.nullif("hrt", F.lit(0)))
-        .groupBy(*MINUTE_PART)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("hrt") == 0).alias("dropouts"),
-            F.max("heart_rate").alias("max_heart_rate"),
-            *[F.sum(name).alias(f"{name}_sum") for name in MINUTE_MEASURES],
-            *[F.count(name).alias(f"{name}_count") for name in MINUTE_MEASURES],
+        .select(
+            "bike_id",
+            "msg_offset",
+            "minute",
+            F.lit(1).alias("readings"),
+            (F.col("hrt") == 0).alias("dropouts"),
+            F.col("heart_rate").alias("max_heart_rate"),
+            *[F.col(name).alias(f"{name}_sum") for name in MINUTE_MEASURES],
+            *[F.col(name).isNotNull().alias(f"{name}_count") for name in MINUTE_MEASURES],
         )
     )
 
 
 def bike_minutes(totals: DataFrame) -> DataFrame:
-    """One row of figures per bike and minute, from its `minute_totals`."""
+    """One row of figures per bike and minute, from totals of its `minute_readings`."""
     heart_rate, rpm, power = (
         F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}") for name in MINUTE_MEASURES
     )
@@ -153,12 +141,16 @@ def hourly_activity(messages: DataFrame) -> DataFrame:
     )
 
 
-def activity_windows(rides: DataFrame, riders: DataFrame) -> DataFrame:
-    """`ride_count` and energy in `hundredths` by gender, for windows that begin at every full hour."""
+def rider_hours(signed_rides: DataFrame) -> DataFrame:
+    """`ride_count` and energy in `hundredths` by rider and hour. A ride whose `sign` is -1 is taken back."""
     hour = clock.floor_time(F.col("start_time"), clock.HOUR).alias("hour")
-    per_rider = rides.groupBy("user_id", hour).agg(
-        F.count("*").alias("ride_count"), F.sum(energy.hundredths()).alias("hundredths")
+    return signed_rides.groupBy("user_id", hour).agg(
+        F.sum("sign").alias("ride_count"), F.sum(F.col("sign") * energy.hundredths()).alias("hundredths")
     )
+
+
+def activity_windows(per_rider: DataFrame, riders: DataFrame) -> DataFrame:
+    """`rider_hours` by gender, for windows that begin at every full hour."""
     genders = riders.dropna(subset="gender").groupBy("user_id", "gender").agg(F.count("*").alias("rider_rows"))
     amounts = ("ride_count", "hundredths")
     return (

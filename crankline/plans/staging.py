@@ -83,15 +83,27 @@ def close_notices(messages: DataFrame) -> DataFrame:
 
 
 def open_ride_fields() -> list[Column | str]:
-    """What `open_rides` expects on its lines."""
+    """What `as_open_pieces` expects on its lines."""
     return ["received_at", *marks(), rider.user_id(), line.duration_secs(), line.heart_rate(), line.power()]
 
 
-def open_rides(lines: DataFrame) -> DataFrame:
-    """Running figures of each bike's ride that has begun but not ended."""
+def as_open_pieces(lines: DataFrame) -> DataFrame:
+    """Each line with the figures that an open ride of only that line would have."""
+    return lines.select(
+        *("bike_id", "msg_offset", "starts", "is_end", "user_id", "duration_secs"),
+        F.col("msg_offset").alias("first_offset"),
+        F.lit(1).cast("bigint").alias("line_count"),
+        F.col("heart_rate").alias("max_heart_rate"),
+        energy.kilojoules(energy.power_units(F.col("power"))).alias("kilojoules"),
+        F.col("received_at").alias("last_heard_at"),
+    )
+
+
+def open_rides(pieces: DataFrame) -> DataFrame:
+    """Running figures of each bike's ride that has begun but not ended, from those of its `pieces`."""
     offset = F.col("msg_offset")
     located = scan(
-        lines,
+        pieces,
         by_offset("bike_id"),
         starts_so_far=Sum(F.col("starts")),
         last_start=Max(F.when(F.col("starts") > 0, offset)),
@@ -103,13 +115,13 @@ def open_rides(lines: DataFrame) -> DataFrame:
         .groupBy("bike_id")
         .agg(
             F.max("starts_so_far").alias("ride_no"),
-            F.min(offset).alias("first_offset"),
-            F.count("*").alias("line_count"),
+            F.min("first_offset").alias("first_offset"),
+            F.sum("line_count").alias("line_count"),
             F.max_by("user_id", F.when(F.col("user_id").isNotNull(), offset)).alias("user_id"),
             F.max("duration_secs").alias("duration_secs"),
-            F.max("heart_rate").alias("max_heart_rate"),
-            energy.kilojoules(F.sum(energy.power_units(F.col("power")))).alias("kilojoules"),
-            F.max("received_at").alias("last_heard_at"),
+            F.max("max_heart_rate").alias("max_heart_rate"),
+            energy.kilojoules(F.sum(energy.power_units(F.col("kilojoules") * 1_000))).alias("kilojoules"),
+            F.max("last_heard_at").alias("last_heard_at"),
         )
     )
 

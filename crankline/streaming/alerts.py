@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crankline.functions import line
 from crankline.plans import alerts, parsing, staging
 from crankline.schemas import BIGINT, INT, STRING, TIME, record
+from crankline.session import materialize
 from crankline.sources.datasets import Dataset
 from crankline.sources.table import Table
-from crankline.streaming import reach
-from crankline.streaming.replay import Step, start_replay
+from crankline.streaming.in_order import Step, on_each_line, on_each_ride
+from crankline.streaming.memory import Border
 from crankline.streaming.runner import Feed
 
 OUTBOX = Dataset(
@@ -37,6 +39,8 @@ THROTTLED_OUTBOX = Dataset(
     ),
     key=("bike_id", "msg_offset"),
 )
+# Each bike's last sent alert, with the number that have been suppressed since.
+COOLDOWNS = Dataset("cooldowns", record(THROTTLED_OUTBOX.schema[:-1], sign_in_offset=BIGINT, skipped_after=BIGINT))
 RIDE_SUMMARIES = Dataset(
     "ride_summaries",
     record(
@@ -52,25 +56,32 @@ RIDE_SUMMARIES = Dataset(
 
 
 def raise_alerts(feed: Feed, outbox: Table, as_of: date | None = None) -> StreamingQuery:
-    """Append an alert to an `OUTBOX` for every abnormal reading. A bike's tail is just its last sign-in."""
+    """Append an alert to an `OUTBOX` for every abnormal reading. A late sign-in corrects the alerts after it."""
 
     def handle(step: Step) -> None:
         step.map(lambda lines: alerts.addressed_alerts(lines, as_of)).publish(outbox)
 
     outbox.create()
-    return start_replay(feed, alerts.pulse_lines(feed.rows(), *alerts.CONTACT_FIELDS), reach.EACH_LINE, handle)
+    return on_each_line(feed, alerts.pulse_lines(feed.rows(), *alerts.CONTACT_FIELDS), Border.SIGN_IN, handle)
 
 
 def raise_throttled_alerts(
     feed: Feed, outbox: Table, as_of: date | None = None, cooldown: int = alerts.COOLDOWN
 ) -> StreamingQuery:
     """Append at most one alert per sign-in and `cooldown` microseconds to a `THROTTLED_OUTBOX`."""
+    cooldowns = COOLDOWNS.table(feed.spark, f"{feed.state_dir}/{COOLDOWNS.name}")
 
     def handle(step: Step) -> None:
-        step.map(lambda lines: alerts.throttled_alerts(lines, as_of, cooldown)).publish(outbox)
+        stored, past = cooldowns.read(), step.after.where("is_past")
+        running = stored.join(past.where("continues"), "bike_id", "left_semi").withColumn("was_sent", F.lit(True))
+        sent = materialize(alerts.throttled_alerts(step.after, as_of, cooldown, running))
+        before = None if step.before is None else alerts.throttled_alerts(step.before, as_of, cooldown)
+        Step(before, sent.where(F.col("was_sent").isNull()), step.batch).publish(outbox)
+        last = sent.groupBy("bike_id").agg(F.max_by(F.struct(*stored.columns), "msg_offset").alias("alert"))
+        cooldowns.replace(last.select("alert.*").unionByName(stored.join(past, "bike_id", "left_anti")), step.batch)
 
     outbox.create()
-    return start_replay(feed, alerts.pulse_lines(feed.rows()), reach.SINCE_SIGN_IN, handle)
+    return on_each_line(feed, alerts.pulse_lines(feed.rows()), Border.SIGN_IN, handle)
 
 
 def summarize_rides(feed: Feed, summaries: Table, as_of: date | None = None) -> StreamingQuery:
@@ -84,4 +95,4 @@ def summarize_rides(feed: Feed, summaries: Table, as_of: date | None = None) ->
     marked = parsing.message_lines(feed.rows()).select(
         "bike_id", "msg_offset", *staging.marks(), line.heart_rate(), alerts.sign_in()
     )
-    return start_replay(feed, marked, reach.WHOLE_RIDES, lambda step: step.map(plan).publish(summaries))
+    return on_each_ride(feed, marked, lambda step: step.map(plan).publish(summaries))

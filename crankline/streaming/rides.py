@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crankline.functions import envelope
 from crankline.jobs.ride_ids import RideIds
-from crankline.operators.joins import lacking_key_in
+from crankline.operators.joins import broadcast_if_few, in_range_of, lacking_key_in
 from crankline.plans import parsing, staging
 from crankline.plans import riders as rider_plans
 from crankline.plans import rides as ride_plans
@@ -17,8 +17,8 @@ from crankline.session import concurrently, materialize
 from crankline.sources.datasets import Dataset
 from crankline.sources.table import Table
 from crankline.sources.versions import Batch
-from crankline.streaming import reach
-from crankline.streaming.replay import Step, start_replay
+from crankline.streaming.in_order import Step, on_each_line, on_each_ride
+from crankline.streaming.memory import Border
 from crankline.streaming.runner import Feed
 
 NOTICES = Dataset(
@@ -77,11 +77,14 @@ def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, ride
         concurrently(feed.spark, *announce, *load)
 
     def set_aside(arrived: DataFrame, batch: Batch) -> None:
-        unreadable_messages(feed).change(add=arrived.where(F.col("status") != envelope.OK), batch=batch)
+        unreadable = arrived.where(F.col("status") != envelope.OK)
+        if not unreadable.isEmpty():
+            unreadable_messages(feed).change(add=unreadable.select(*UNREADABLE.schema.names).distinct(), batch=batch)
 
     staged.create()
+    notices.create()
     messages = parsing.opened(feed.rows()).select("*", *staging.marks())
-    return start_replay(feed, messages, reach.WHOLE_RIDES if rides else reach.STAGED_LINES, stage, set_aside)
+    return on_each_ride(feed, messages, stage, set_aside)
 
 
 def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> StreamingQuery:
@@ -98,18 +101,36 @@ def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> Streami
     def handle(step: Step) -> None:
         origin = {"arrival": F.struct(*rider_plans.ARRIVAL_ORDER), "batch": F.lit(step.batch.number)}
         seen = materialize(rider_plans.first_in_finished_rides(step.after).withColumns(origin))
-        ours = added.read().select("user_id", F.col("arrival").alias("arrival_so_far"))
+        nearby = in_range_of(seen, "user_id")
+        ours = added.read(nearby).select("user_id", F.col("arrival").alias("arrival_so_far"))
         earlier = seen.join(ours, "user_id").where(F.col("arrival") < F.col("arrival_so_far")).select(*seen.columns)
-        added.upsert(lacking_key_in(seen, riders.read(), "user_id").unionByName(earlier), step.batch)
-        changed = added.read().where(F.col("batch") == step.batch.number)
+        # Only the batch's few ids meet the stored riders, which are therefore neither grouped nor shuffled.
+        known = riders.read(nearby).join(broadcast_if_few(seen.select("user_id")), "user_id", "left_semi")
+        added.upsert(lacking_key_in(seen, known, "user_id").unionByName(earlier), step.batch)
+        changed = added.written_since(step.batch).where(F.col("batch") == step.batch.number)
         riders.upsert(rider_plans.as_rider_rows(changed, as_of), step.batch)
 
     riders.create()
-    return start_replay(feed, lines, reach.STAGED_LINES, handle)
+    return on_each_ride(feed, lines, handle)
 
 
 def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
-    """Keep a table of `OPEN_RIDES`, those that have begun but not ended. A ride leaves it when it ends."""
+    """Keep a table of `OPEN_RIDES`, those that have begun but not ended. A ride leaves it when it ends.
+
+    The figures add up, so a ride's row stands in for its earlier lines, which are not read again.
+    """
+
+    def refresh(step: Step) -> None:
+        past = step.after.where("is_past").select("bike_id", "msg_offset", "starts", "continues")
+
+        def with_batch(stored: DataFrame) -> DataFrame:
+            going_on = past.join(stored.withColumn("continues", F.lit(True)), ["bike_id", "continues"], "left")
+            pieces = going_on.withColumn("is_end", F.col("ride_no").isNull())
+            pieces = staging.as_open_pieces(step.after.where(~F.col("is_past"))).unionByName(pieces, True)
+            return staging.open_rides(pieces).unionByName(stored.join(past, "bike_id", "left_anti"))
+
+        view.rewrite(with_batch, step.batch)
+
     view.create()
     lines = parsing.message_lines(feed.rows()).select("bike_id", "msg_offset", *staging.open_ride_fields())
-    return start_replay(feed, lines, reach.OPEN_RIDE, lambda step: step.map(staging.open_rides).publish(view))
+    return on_each_line(feed, lines, Border.RIDE, refresh)

@@ -2,13 +2,16 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crankline.session import with_defaults
 from crankline.sources.datasets import MESSAGES, Dataset
-from crankline.sources.streams import Source
+from crankline.sources.streams import Folder, Source, commits
 from crankline.sources.table import Table
 from crankline.sources.versions import Batch
 
@@ -27,9 +30,13 @@ class Feed:
     source: Source
     state_dir: str
     interval: str | None = None
+    _streams: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rows(self, dataset: Dataset = MESSAGES) -> DataFrame:
-        return self.source.stream(self.spark, dataset)
+        """The source's rows. They are one stream however often they are asked for, so branches see the same batches."""
+        if dataset.name not in self._streams:
+            self._streams[dataset.name] = self.source.stream(with_defaults(self.spark), dataset)
+        return self._streams[dataset.name]
 
     def start(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call `handle` for every batch of `rows`. After a stop, the last batch may come again."""
@@ -43,17 +50,29 @@ class Feed:
         writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.state_dir}/checkpoint")
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
-    def keep_updated(
-        self, aggregate: DataFrame, view: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamingQuery:
-        """Mirror a streaming aggregation in `view`, writing `finish` of only the rows that each batch changed."""
+    def follow(self, dataset: Dataset, handle: BatchHandler) -> StreamingQuery:
+        """Call `handle` with a dataset's new rows, whose `sign` is 1.
+
+        If the source is a table, its commits are followed: removed rows come with -1, and merges bring nothing.
+        """
+        if not (isinstance(self.source, Folder) and (table := dataset.table(self.spark, self.source.path)).exists()):
+            return self.start(self.rows(dataset).withColumn("sign", F.lit(1)), handle)
+
+        def on_commits(published: DataFrame, batch: Batch) -> None:
+            numbers = {row.version for row in published.collect()}
+            firsts, lasts = (sorted(n for n in numbers if n + side not in numbers) for side in (-1, 1))
+            handle(reduce(DataFrame.union, map(table.changes, firsts, lasts)), batch)
+
+        return self.start(commits(self.spark, table.path, self.source.files_per_batch), on_commits)
+
+    def keep_updated(self, aggregate: DataFrame, view: Table) -> StreamingQuery:
+        """Mirror a streaming aggregation in `view`, writing only the rows that each batch changed."""
 
         def upsert(changed: DataFrame, batch: Batch) -> None:
             if view.has_taken(batch):
-                # Spark commits a batch's state only if the batch is read to its end.
-                changed.write.format("noop").mode("append").save()
+                drain(changed)
             else:
-                view.upsert(finish(changed), batch)
+                view.upsert(changed, batch)
 
         view.create()
         return self.start(aggregate, upsert, "update")
@@ -66,3 +85,8 @@ class Feed:
             return self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
         finally:
             self.spark.catalog.dropGlobalTempView(name)
+
+
+def drain(batch_rows: DataFrame) -> None:
+    """Spark commits a batch's state only if the batch is read to its end, even one whose output is stored."""
+    batch_rows.write.format("noop").mode("append").save()

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crankline.functions import clock, energy, line
-from crankline.operators.joins import having_key_in
+from crankline.operators.joins import broadcast_if_few, in_range_of
 from crankline.plans import alerts, fleet, parsing
 from crankline.schemas import BIGINT, DOUBLE, INT, STRING, TIME, record
 from crankline.session import materialize
 from crankline.sources.datasets import RIDERS, RIDES, Dataset
 from crankline.sources.table import Table
 from crankline.sources.versions import Batch
-from crankline.streaming import reach
-from crankline.streaming.replay import Step, start_replay
+from crankline.streaming.memory import remember
 from crankline.streaming.runner import Feed
+from crankline.streaming.totals import totals_once
 
 CURRENT_RIDES = Dataset(
     "current_rides",
@@ -56,11 +56,12 @@ HOURLY_ACTIVITY = Dataset(
 ACTIVITY_WINDOWS = Dataset(
     "activity_windows",
     record(window_start=TIME, gender=STRING, ride_count=BIGINT, total_kilojoules=DOUBLE, mean_kilojoules=DOUBLE),
+    key=("window_start", "gender"),
 )
 SESSIONS = Dataset(
     "sessions",
     record(bike_id=BIGINT, first_at=TIME, last_at=TIME, messages=BIGINT, rides_started=BIGINT),
-    key=("bike_id", "first_at"),
+    key=("bike_id", "last_at"),
 )
 
 
@@ -71,7 +72,8 @@ def track_current_rides(feed: Feed, view: Table, as_of: date | None = None) -> S
 
 def track_bike_minutes(feed: Feed, view: Table) -> StreamingQuery:
     """Keep every bike's `MINUTE_TOTALS`, counting each message once. `fleet.bike_minutes` gives their means."""
-    return feed.keep_updated(fleet.minute_readings(feed.rows()), view, fleet.minute_totals)
+    totals = totals_once(fleet.minute_readings(feed.rows()), "minute", fleet.MINUTE_SUMS, ["max_heart_rate"])
+    return feed.keep_updated(totals.withColumn("minute_start", clock.from_micros(F.col("minute") * clock.MINUTE)), view)
 
 
 def track_hourly_activity(feed: Feed, view: Table) -> StreamingQuery:
@@ -80,28 +82,29 @@ def track_hourly_activity(feed: Feed, view: Table) -> StreamingQuery:
 
 
 def track_recent_activity(feed: Feed, riders_path: str, view: Table) -> StreamingQuery:
-    """Keep 12-hour ride and energy figures by gender, from a feed of loaded rides.
+    """Keep 12-hour ride and energy figures by gender, from a folder of loaded rides or from the rides table.
 
-    The riders are read anew for every batch. The figures only add up, so the view is its own state.
+    Rides that the table replaces or deletes are taken back. A batch looks up its own riders, as they are
+    stored at that moment, and writes only the windows that it touches.
     """
 
-    def add(batch_rides: DataFrame, batch: Batch) -> None:
-        new = fleet.activity_windows(batch_rides, RIDERS.read(feed.spark, riders_path))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            old = stored.withColumn("hundredths", energy.hundredths("total_kilojoules")).select(*new.columns)
-            count, kilojoules = F.sum("ride_count"), F.sum("hundredths") / 100
-            windows = old.unionByName(new).groupBy("window_start", "gender")
-            return windows.agg(
-                count.alias("ride_count"),
-                kilojoules.alias("total_kilojoules"),
-                (kilojoules / count).alias("mean_kilojoules"),
-            )
-
-        view.rewrite(merged, batch)
+    def add(signed_rides: DataFrame, batch: Batch) -> None:
+        hours = materialize(fleet.rider_hours(signed_rides))
+        riders = RIDERS.read(feed.spark, riders_path).where(in_range_of(hours, "user_id"))
+        riders = riders.join(broadcast_if_few(hours.select("user_id")), "user_id", "left_semi")
+        new = materialize(fleet.activity_windows(hours, riders))
+        old = view.read(in_range_of(new, "window_start")).join(new, list(view.key), "left_semi")
+        both = old.withColumn("hundredths", energy.hundredths("total_kilojoules")).select(*new.columns).union(new)
+        count, kilojoules = F.sum("ride_count"), F.sum("hundredths") / 100
+        windows = both.groupBy(*view.key).agg(
+            count.alias("ride_count"),
+            kilojoules.alias("total_kilojoules"),
+            F.try_divide(kilojoules, count).alias("mean_kilojoules"),
+        )
+        view.change(remove=new, add=windows.where(F.col("ride_count") != 0), batch=batch)
 
     view.create()
-    return feed.start(feed.rows(RIDES).select("user_id", "start_time", "total_power_kilojoules"), add)
+    return feed.follow(RIDES, add)
 
 
 def track_sessions(feed: Feed, view: Table) -> StreamingQuery:
@@ -110,12 +113,18 @@ def track_sessions(feed: Feed, view: Table) -> StreamingQuery:
     Whether a session has gone silent depends on when one asks; see `fleet.with_silence`.
     """
 
-    def merge(step: Step) -> None:
-        spells = materialize(fleet.spells(step.first_deliveries()))
-        earliest = spells.select(clock.from_micros(clock.to_micros(F.min("first_at")) - fleet.SESSION_GAP)).scalar()
-        reachable = materialize(having_key_in(view.read().where(F.col("last_at") >= earliest), spells, "bike_id"))
-        view.change(remove=reachable, add=fleet.sessions(spells.unionByName(reachable)), batch=step.batch)
+    def merge(batch_rows: DataFrame, batch: Batch) -> None:
+        rows = materialize(batch_rows)
+        fresh = rows.select("bike_id", F.explode("fresh").alias("msg_offset"))
+        new = rows.drop("fresh").distinct().join(fresh, ["bike_id", "msg_offset"], "left_semi")
+        spells = materialize(fleet.spells(new))
+        reach = clock.from_micros(clock.to_micros(F.min("first_at")) - fleet.SESSION_GAP)
+        earliest = F.lit(spells.agg(reach.cast("string")).first()[0]).cast(TIME)
+        reaches = spells.groupBy("bike_id").agg(reach.alias("reach"))
+        recent = view.read(F.col("last_at") >= earliest).join(reaches, "bike_id")
+        reachable = materialize(recent.where(F.col("last_at") >= F.col("reach")).drop("reach"))
+        view.change(remove=reachable, add=fleet.sessions(spells.unionByName(reachable)), batch=batch)
 
     view.create()
     messages = parsing.opened(feed.rows()).select("bike_id", "msg_offset", "received_at", line.is_start())
-    return start_replay(feed, messages, reach.EACH_LINE, merge)
+    return feed.start(messages.unionByName(remember(feed.rows()).drop("report"), allowMissingColumns=True), merge)

@@ -40,6 +40,19 @@ def tiny_blocks(monkeypatch):
     monkeypatch.setattr(ordered, "BLOCK_BITS", 2)
 
 
+@pytest.fixture
+def settings(spark):
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
 @pytest.fixture(scope="session")
 def finished_cases():
     return {}

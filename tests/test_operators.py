@@ -60,9 +60,9 @@ def test_runs_end_at_new_values_but_not_at_nulls(spark, tiny_blocks):
     assert [row.run for row in sorted(numbered.collect())] == [1, 1, 1, 1, 1, 1, 2, 2, 3, 3]
 
 
-@pytest.mark.parametrize("largest_array", [10_000, 5])
-def test_throttle_equals_a_loop_on_both_of_its_paths(spark, tiny_blocks, monkeypatch, largest_array):
-    monkeypatch.setattr(throttle, "MAX_ROWS_IN_ARRAY", largest_array)
+@pytest.mark.parametrize("rows_per_batch", [10_000, 3])
+def test_throttle_equals_a_loop(spark, tiny_blocks, settings, rows_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
     rows = [
         (key, offset, fleet.MORNING + timedelta(seconds=offset * 4 + jitter))
         for key, offset, jitter in series(2, [0, 0, 0, 0, 4, -100, 90], lengths=(100, 20, 3, 1))
@@ -72,10 +72,10 @@ def test_throttle_equals_a_loop_on_both_of_its_paths(spark, tiny_blocks, monkeyp
         last, skipped = None, 0
         for row in own:
             if last is None or row[2] - last >= timedelta(seconds=60):
-                expected.append((*row, skipped))
+                expected.append([*row, skipped, 0])
                 last, skipped = row[2], 0
             else:
-                skipped += 1
+                expected[-1][-1] = skipped = skipped + 1
     frame = fleet.frame(spark, rows, "key bigint, msg_offset bigint, time timestamp_ntz")
     assert_same_rows(throttle.throttle(frame, by_offset("key"), "time", clock.MINUTE), expected)
 

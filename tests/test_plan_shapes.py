@@ -39,19 +39,6 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def settings(spark):
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    change(dict(before))
-
-
 @pytest.mark.parametrize("name", ORDERED)
 def test_one_scan_no_python_and_no_single_task(spark, data_root, side_by_side, name):
     plan = side_by_side(lambda name: executed_plan(QUERIES[name](spark, f"{data_root}/sf0.01")))

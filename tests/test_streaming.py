@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from crankline.streaming import alerts, deletes, rides, views
 from crankline.streaming.runner import Feed
 from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
-from tests.fleet import END, NOW, START
+from tests.fleet import END, MORNING, NOW, START
 
 LINE_COLUMNS = ("bike_id", "msg_offset", "ride_no", "log")
 
@@ -264,3 +265,87 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path, stops):
         assert [*statuses, view.read().first().status] == [None, "danger"]
     finally:
         query.stop()
+
+
+def test_the_dashboard_follows_a_rides_table_through_merges_and_deletes(spark, tmp_path):
+    rough = fleet.RoughFleet(seed=4)
+    first, second, _ = in_any_order(rough.rides())
+    left = [ride for ride in first + second if ride[0] not in {ride[0] for ride in first[:9]}]
+    data = fleet.write_datasets(tmp_path / "data", rides=left, riders=rough.riders())
+    table, view = (dataset.table(spark, str(tmp_path / dataset.name)) for dataset in (RIDES, views.ACTIVITY_WINDOWS))
+    feed = Feed(spark, Folder(table.path), str(tmp_path / "state"))
+
+    table.append(fleet.frame(spark, first, schemas.RIDES))
+    views.track_recent_activity(feed, RIDERS.path_in(data), view).awaitTermination()
+    table.compact()
+    table.append(fleet.frame(spark, second, schemas.RIDES))
+    table.delete(fleet.frame(spark, first[:9], schemas.RIDES))
+    table.merge_recent()
+    views.track_recent_activity(feed, RIDERS.path_in(data), view).awaitTermination()
+    assert assert_matches_sql(view.read(), data, sql.text("stream_recent_activity")) > 24
+
+    table.append(fleet.frame(spark, [fleet.ride(10**6, 2)], schemas.RIDES))
+    views.track_recent_activity(feed, RIDERS.path_in(data), view).awaitTermination()
+    assert view.written_since(view.version()).select("window_start").distinct().count() <= 12
+
+
+def cost(spark, action):
+    """The Spark jobs that an action runs, and the rows that they read from files."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextJobId(), context.dagScheduler().nextStageId()
+
+    def rows_read(stage):
+        store = spark.sparkContext._jsc.sc().statusStore()
+        return store.lastStageAttempt(stage).inputRecords()
+
+    jobs, stages = so_far()
+    action()
+    jobs_after, stages_after = so_far()
+    return jobs_after - jobs, sum(map(rows_read, range(stages, stages_after)))
+
+
+def loading_job(trial):
+    return rides.load_rides(trial.feed, *map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES)), trial.ids())
+
+
+def open_rides_job(trial):
+    return rides.track_open_rides(trial.feed, trial.table(rides.OPEN_RIDES))
+
+
+def cooldown_job(trial):
+    return alerts.raise_throttled_alerts(trial.feed, trial.table(alerts.THROTTLED_OUTBOX))
+
+
+@pytest.mark.parametrize("job", [loading_job, open_rides_job, cooldown_job])
+def test_a_batch_in_order_costs_little_after_a_long_history_and_a_long_ride(spark, tmp_path, stops, job):
+    trial, readings = Trial(spark, tmp_path, stops), [fleet.telemetry(n, hrt=30) for n in range(2_000)]
+    messages = fleet.messages_of([*fleet.whole_ride(7), END] * 400 + fleet.whole_ride(7) + readings)
+    trial.deliver(messages[:-5])
+    job(trial).awaitTermination()
+    trial.deliver([messages[0], *messages[-5:]])
+    jobs, rows = cost(spark, lambda: job(trial).awaitTermination())
+    assert jobs <= 20 and rows <= 100
+
+
+def test_an_ending_ride_and_a_late_line_read_back_only_as_far_as_they_reach(spark, tmp_path, stops):
+    trial, messages = Trial(spark, tmp_path, stops), fleet.messages_of([*fleet.whole_ride(7), END] * 402)
+    late = messages.pop(-2)
+    for rows in (messages[:-9], messages[-9:-2]):
+        trial.deliver(rows)
+    loading_job(trial).awaitTermination()
+    for rows, loaded in ((messages[-2:], 401), ([late], 402)):
+        trial.deliver(rows)
+        assert cost(spark, lambda: loading_job(trial).awaitTermination())[1] <= 300
+        assert trial.table(RIDES).read().count() == loaded
+
+
+def test_an_old_message_rewrites_only_its_own_bikes_sessions(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    view = trial.table(views.SESSIONS)
+    trial.deliver([(1, hour, MORNING + timedelta(hours=hour), None) for hour in range(50)])
+    trial.deliver([(1, 50, MORNING + timedelta(hours=49, minutes=1), None), (2, 0, MORNING, None)])
+    views.track_sessions(trial.feed, view).awaitTermination()
+    assert (view.read().count(), view.written_since(view.version()).count()) == (51, 2)
