@@ -1,12 +1,12 @@
-"""Fitting with MLlib, and turning the fitted parameters into column expressions."""
+"""Fitting models on the cluster, and turning the fitted parameters into column expressions."""
 
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,10 @@ from crankline.session import concurrently, materialize
 # Just enough to keep the coefficients finite when the outcomes can be told apart perfectly.
 _LOGISTIC_PENALTY = 1e-6
 
+# A quantile fit tries these multiples of each step, and ends when a step gains less than this per example.
+_STEP_SIZES = [2.0**power for power in range(-8, 5)]
+_LEAST_GAIN = 1e-4
+
 Centre = list[float]
 
 
@@ -29,12 +33,42 @@ def _linear_form(model, features: Sequence[Column]) -> Column:
     return sum(terms, F.lit(float(model.intercept)))
 
 
-def least_squares(rows: DataFrame, features: Sequence[Column], target: Column, weight: Column) -> Column:
-    """The weighted least-squares prediction of `target`; null if there are no rows to learn from."""
-    examples = _examples(rows, features, label=target, weight=weight)
-    if examples.isEmpty():
+def quantile_regression(rows: DataFrame, features: Sequence[Column], target: Column, weight: Column, share: float) -> Column:
+    """The linear prediction that `share` of the whole-numbered `target` lie below; null without rows to learn from.
+
+    It descends the quantile loss from the best constant. An example pulls with the same force however far
+    off it lies, so a wild value does no harm and nothing needs clipping. Each step is two aggregates.
+    """
+    terms = [F.lit(1.0), *[feature.cast("double") for feature in features]]
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def linear(coefficients: np.ndarray) -> Column:
+        return sum(float(coefficient) * term for coefficient, term in zip(coefficients, terms))
+
+    def loss(residual: Column) -> Column:
+        return F.greatest(share * residual, (share - 1) * residual)
+
+    moments = F.array(*[F.array(*[mean(one * other) for other in terms]) for one in terms])
+    quantiles, moments = rows.agg(F.percentile(target, [0.25, 0.75, share], weight), moments).first()
+    if quantiles is None:
         return F.lit(None).cast("double")
-    return _linear_form(LinearRegression(solver="normal", weightCol="weight").fit(examples), features)
+    spread = max(quantiles[1] - quantiles[0], 1)
+    scaling, coefficients = np.linalg.pinv(moments, 1e-12) * spread, np.eye(len(terms))[0] * quantiles[2]
+    while True:
+        residual = target - linear(coefficients)
+        pull = share - (1 - F.signum(residual)) / 2
+        step = scaling @ rows.agg(*[mean(pull * term) for term in terms]).first()
+        tried = rows.select("*", F.explode(F.lit(_STEP_SIZES)).alias("step_size")).groupBy("step_size")
+        gains = dict(tried.agg(mean(loss(residual) - loss(residual - F.col("step_size") * linear(step)))).collect())
+        best = max(_STEP_SIZES, key=gains.get)
+        if gains[best] < _LEAST_GAIN:
+            break
+        coefficients = coefficients + best * step
+    # Residuals are counted to a hundredth, which bounds the values that the percentile holds.
+    (margin,) = rows.agg(F.percentile(F.ceil(residual * 100), share, weight) / 100).first()
+    return linear(coefficients) + margin
 
 
 def probability(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column:

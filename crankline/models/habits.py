@@ -21,7 +21,8 @@ STYLES = 4
 STYLE_FIGURES = {"mean_resistance": "avg_resistance", "mean_rpm": "avg_rpm", "mean_heart_rate": "avg_heart_rate_bpm"}
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 8
+# Each week counts this much of the week after it, so that all history is used and old strays weigh nothing.
+WEEKLY_DECAY = 0.85
 
 
 def churn(rides: DataFrame, cut: datetime) -> DataFrame:
@@ -87,38 +88,45 @@ def riding_styles(rides: DataFrame) -> DataFrame:
 
 def hourly_forecast(rides: DataFrame, week_start: datetime) -> DataFrame:
     """Forecast and actual ride starts for each hour of the week from `week_start`, learned from before it."""
-    history_hours, origin = HISTORY_WEEKS * WEEK_HOURS, clock.instant(week_start)
-    hour = clock.floor_div(clock.micros_between(origin, F.col("start_time")), clock.HOUR).alias("hour")
-    starts = once_each(rides, ["ride_id"]).select(hour).where(F.col("hour").between(-history_hours, WEEK_HOURS - 1))
-
-    # However many rides there are, this collects one count for each hour of nine weeks.
-    counts = np.zeros(history_hours + WEEK_HOURS, dtype=np.int64)
-    for offset, count in starts.groupBy("hour").count().collect():
-        counts[history_hours + offset] = count
-    forecast = _next_week(counts[:history_hours].reshape(HISTORY_WEEKS, 7, 24))
+    origin = clock.instant(week_start)
+    hour = clock.floor_div(clock.micros_between(origin, F.col("start_time")), clock.HOUR)
+    placed = clock.floor_div(hour, WEEK_HOURS).alias("week"), F.pmod(hour, F.lit(WEEK_HOURS)).alias("slot")
+    week, count = F.col("week"), F.col("count")
+    hours = materialize(once_each(rides, ["ride_id"]).groupBy(*placed).count().where(week <= 0))
+    # Weights are whole numbers, so that their sums do not depend on the order of the rows.
+    weight = F.when(week < 0, F.rint(F.pow(WEEKLY_DECAY, -week) * 2**16))
+
+    slots = np.zeros((3, WEEK_HOURS))
+    totals = F.when(week == 0, count), weight * count, weight * weight * count
+    for slot, *sums in hours.groupBy("slot").agg(*[F.zeroifnull(F.sum(total)) for total in totals]).collect():
+        slots[:, slot] = sums
+    actual, seen, noise = slots
+    weeks = hours.groupBy("week").agg(F.sum(count).alias("count")).where(weight > 0)
+    forecast = _coming_total(weeks, weight) * _weekly_shape(seen.reshape(7, 24), noise.sum()) if seen.any() else seen
 
     index = F.col("id").cast("int")
     return rides.sparkSession.range(WEEK_HOURS, numPartitions=1).select(
         clock.from_micros(clock.to_micros(origin) + F.col("id") * clock.HOUR).alias("hour_start"),
-        F.lit(counts[history_hours:])[index].alias("actual_rides"),
+        F.lit(actual.astype(np.int64))[index].alias("actual_rides"),
         F.lit(forecast.ravel())[index].alias("forecast_rides"),
     )
 
 
-def _next_week(weeks: np.ndarray) -> np.ndarray:
-    """Counts by week, day and hour, carried one week on: the trend of weekly totals times a weekly shape.
+def _coming_total(weeks: DataFrame, weight: Column) -> float:
+    """The weighted trend of the totals of weeks with rides, carried on to week 0. Under four weeks show none."""
+    week, count = F.col("week"), F.col("count")
+    means = [F.sum(weight * term) / F.sum(weight) for term in (week, count, week * week, week * count)]
+    known, mean_week, mean_count, mean_square, mean_product = weeks.agg(F.count("*"), *means).first()
+    slope = (mean_product - mean_week * mean_count) / (mean_square - mean_week**2) if known > 3 else 0
+    return max(mean_count - slope * mean_week, 0)
+
+
+def _weekly_shape(seen: np.ndarray, noise: float) -> np.ndarray:
+    """The share of each day and hour, from their weighted counts and the variance that chance gives those.
 
     The shape is the product of a day's and an hour's share. It follows a single cell only as far as the
     cells stray from that product by more than chance would explain.
     """
-    totals, seen = weeks.sum(axis=(1, 2)), weeks.sum(axis=0).astype(float)
-    if not totals.any():
-        return seen
-    since_launch = np.trim_zeros(totals, "f")
-    trend = np.polyfit(range(len(since_launch)), since_launch, 1 if len(since_launch) > 3 else 0)
-    level = np.clip(np.polyval(trend, len(since_launch)), 0, None)
-
     smooth = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
-    stray = np.square(seen - smooth).sum()
-    trust = 1 - seen.sum() / max(stray, seen.sum())
-    return level * (smooth + trust * (seen - smooth)) / seen.sum()
+    trust = 1 - noise / max(np.square(seen - smooth).sum(), noise)
+    return (smooth + trust * (seen - smooth)) / seen.sum()

@@ -33,17 +33,12 @@ def _examples(rides: DataFrame, riders: DataFrame, train_before: datetime, *figu
 
 
 def learned_limits(rides: DataFrame, riders: DataFrame, train_before: datetime) -> DataFrame:
-    """Each rider's usual upper heart rate: the 0.9 quantile of ride peaks, given age and weight.
-
-    A regression gives the typical peak, and the quantile of its residuals the margin above it.
-    """
+    """Each rider's usual upper heart rate: the 0.9 quantile of ride peaks, given age and weight."""
     peak, weight = F.col("max_heart_rate_bpm"), F.col("count")
     examples = _examples(rides, riders, train_before, "max_heart_rate_bpm").where("trains")
     cells = materialize(examples.groupBy("age", "weight_kg", peak).count())
-    typical = fitting.least_squares(cells, [F.col("age"), F.col("weight_kg")], peak, weight)
-    # Residuals are counted to a hundredth of a beat, which bounds the values that the percentile holds.
-    (margin,) = cells.agg(F.percentile(F.ceil((peak - typical) * 100), LIMIT_QUANTILE, weight) / 100).first()
-    return _bodies(riders).withColumn("upper_limit", typical + F.lit(margin))
+    limit = fitting.quantile_regression(cells, [F.col("age"), F.col("weight_kg")], peak, weight, LIMIT_QUANTILE)
+    return _bodies(riders).withColumn("upper_limit", limit)
 
 
 def alert_risk(rides: DataFrame, riders: DataFrame, train_before: datetime) -> DataFrame:

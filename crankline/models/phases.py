@@ -1,35 +1,37 @@
 """Splitting rides into warm-up, work, recovery and pause."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline.functions import line
 from crankline.models import fitting
-from crankline.operators.ordered import Max, Span, Sum, by_offset, number_runs, scan
+from crankline.operators.ordered import Max, Nearest, Span, Sum, by_offset, number_runs, scan
 from crankline.plans.parsing import staged_fields
-from crankline.session import materialize
+from crankline.session import concurrently, materialize
 
 _MEASURES = ("power", "rpm", "heart_rate")
-# Efforts are clustered as a histogram with this many bins per unit, up to this multiple of a ride's mean.
-_BINS_PER_UNIT = 100
-_HIGHEST_EFFORT = 3.0
+# The signs of effort, best first. Drive is cadence times resistance.
+_SIGNS = ("power", "drive", "heart_rate")
+# Efforts are clustered as a histogram on a logarithmic scale, with this many bins per unit.
+_BINS_PER_UNIT = 200
 
 
 def workout_phases(staged: DataFrame) -> DataFrame:
     """One row per phase of each ride. Together a ride's phases cover each of its telemetry lines once.
 
     A ride is first cut into stretches wherever the rider changes the resistance, stops or starts
-    pedalling. A stretch's effort is its mean power relative to the ride's. Two k-means clusters of the
-    whole fleet's efforts tell easy from hard. Hard is `work`; easy is `warm_up` before the first work and
+    pedalling. A stretch's effort is its mean power relative to the ride's; without readable power its
+    cadence and resistance tell, and failing those its pulse. Two k-means clusters of the whole fleet's
+    efforts tell easy from hard. Hard is `work`; anything else is `warm_up` before the first work and
     `recovery` after it; not pedalling is `pause`.
     """
     stretches = materialize(_with_effort(materialize(_stretches(staged))))
-    effort = F.col("effort")
-    histogram = stretches.dropna(subset="effort").groupBy("effort").agg(F.sum("readings").alias("weight"))
-    centres = fitting.cluster_centres(histogram, [effort], F.col("weight"), count=2, runs=2)
+    verdicts = concurrently(staged.sparkSession, *[partial(_is_hard, stretches, sign) for sign in _SIGNS])
 
     is_pause = F.col("pedalling").eqNullSafe(False)
-    is_work = ~is_pause & (effort.isNull() | (fitting.nearest_centre([effort], centres) == len(centres) - 1))
+    is_work = ~is_pause & F.coalesce(*verdicts, F.lit(False))
     phase = F.when(is_pause, "pause").when(is_work, "work").when(F.col("has_worked"), "recovery").otherwise("warm_up")
     labelled = materialize(scan(stretches, by_offset("ride_id"), has_worked=Max(is_work)).withColumn("phase", phase))
     means = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}") for name in _MEASURES]
@@ -45,6 +47,14 @@ def workout_phases(staged: DataFrame) -> DataFrame:
     )
 
 
+def _is_hard(stretches: DataFrame, sign: str) -> Column:
+    """Whether one sign of effort lies in the upper of its two clusters; null where it is unknown."""
+    effort = F.col(f"{sign}_effort")
+    histogram = stretches.where(effort.isNotNull()).groupBy(effort).agg(F.sum("readings").alias("weight"))
+    centres = fitting.cluster_centres(histogram, [effort], F.col("weight"), count=2, runs=2)
+    return F.when(effort.isNotNull(), fitting.nearest_centre([effort], centres) == len(centres) - 1)
+
+
 def _stretches(staged: DataFrame) -> DataFrame:
     lines = staged_fields(
         staged.where(line.is_ride() | line.is_telemetry()),
@@ -54,8 +64,10 @@ def _stretches(staged: DataFrame) -> DataFrame:
         line.rpm(),
         line.heart_rate(),
     ).withColumn("pedalling", F.when(F.col("is_telemetry"), F.col("rpm") > 0))
+    numbered = number_runs(lines, by_offset("ride_id"), "stretch", "resistance", "pedalling")
     return (
-        number_runs(lines, by_offset("ride_id"), "stretch", "resistance", "pedalling")
+        scan(numbered, by_offset("ride_id"), setting=Nearest(F.col("resistance")))
+        .withColumn("drive", F.col("rpm").cast("double") * F.col("setting"))
         .where("is_telemetry")
         .groupBy("ride_id", "stretch")
         .agg(
@@ -63,20 +75,20 @@ def _stretches(staged: DataFrame) -> DataFrame:
             F.max("msg_offset").alias("last_offset"),
             F.count("*").alias("readings"),
             F.max("pedalling").alias("pedalling"),
-            *[F.sum(name).alias(f"{name}_sum") for name in _MEASURES],
-            *[F.count(name).alias(f"{name}_count") for name in _MEASURES],
+            *[F.sum(name).alias(f"{name}_sum") for name in (*_MEASURES, "drive")],
+            *[F.count(name).alias(f"{name}_count") for name in (*_MEASURES, "drive")],
         )
     )
 
 
 def _with_effort(stretches: DataFrame) -> DataFrame:
     moving = ~F.col("pedalling").eqNullSafe(False)
-    compared = scan(
-        stretches,
-        by_offset("ride_id"),
-        ride_sum=Sum(F.when(moving, F.col("power_sum")), Span.WHOLE),
-        ride_count=Sum(F.when(moving, F.col("power_count")), Span.WHOLE),
-    )
-    ratio = F.try_divide(F.col("power_sum") * F.col("ride_count"), F.col("power_count") * F.col("ride_sum"))
-    binned = F.rint(F.least(ratio, F.lit(_HIGHEST_EFFORT)) * _BINS_PER_UNIT) / _BINS_PER_UNIT
-    return compared.select(*stretches.columns, F.when(moving & ratio.isNotNull(), binned).alias("effort"))
+    totals = [f"{sign}_{total}" for sign in _SIGNS for total in ("sum", "count")]
+    of_ride = {f"ride_{name}": Sum(F.when(moving, F.col(name)), Span.WHOLE) for name in totals}
+
+    def effort(sign: str) -> Column:
+        own, ride = (F.try_divide(f"{prefix}{sign}_sum", f"{prefix}{sign}_count") for prefix in ("", "ride_"))
+        binned = F.rint(F.log1p(F.try_divide(own, ride)) * _BINS_PER_UNIT) / _BINS_PER_UNIT
+        return F.when(moving & ~F.isnan(binned), binned).alias(f"{sign}_effort")
+
+    return scan(stretches, by_offset("ride_id"), **of_ride).select(*stretches.columns, *map(effort, _SIGNS))

@@ -41,8 +41,9 @@ def by_offset(*keys: str) -> Sequence:
 
 
 def by_time(keys: tuple[str, ...], time: str, *tie_breakers: str) -> Sequence:
-    minute = clock.floor_div(clock.to_micros(F.col(time)), clock.MINUTE)
-    return Sequence(keys, (time, *tie_breakers), (minute,))
+    """Minutes split a busy key's rows, and days the minutes of a key that is busy for years."""
+    blocks = [clock.floor_div(clock.to_micros(F.col(time)), width) for width in (clock.MINUTE, clock.DAY)]
+    return Sequence(keys, (time, *tie_breakers), tuple(blocks))
 
 
 class Span(Enum):

@@ -129,38 +129,34 @@ def ride_energy(staged: DataFrame) -> DataFrame:
 def best_power_efforts(staged: DataFrame) -> DataFrame:
     """Each ride's highest mean power over each of `EFFORT_WINDOWS_SECS`.
 
-    A ride is cut into slices of time, each of which also gets the last readings of the slice before, so a
-    window never leaves its task. A window's sum is the difference of two running sums.
+    Time is cut into buckets as wide as the window, so a window is the end of one bucket plus the beginning
+    of the next. Both are running sums. Nothing is subtracted, so a wild reading affects only its own windows.
     """
-    reach = max(EFFORT_WINDOWS_SECS) * clock.SECOND
-    at, width = F.col("at"), 4 * reach
+    at, width = F.col("at"), F.col("window_secs").cast("bigint") * clock.SECOND
     instants = (
         _telemetry(staged, _micros(), line.power())
         .dropna()
         .groupBy("ride_id", "at")
         .agg(F.sum(energy.power_units(F.col("power"))).alias("units"), F.count("*").alias("readings"))
     )
-    own_slice = clock.floor_div(at, width)
-    timed = scan(instants, Sequence(("ride_id",), ("at",), (own_slice,)), first_at=Min(at, Span.WHOLE))
-    sliced = timed.withColumn("slice", F.explode(F.sequence(own_slice, clock.floor_div(at + reach, width))))
-    in_slice = Window.partitionBy("ride_id", "slice").orderBy("at")
-
-    def trailing_sum(column: str, micros: int) -> Column:
-        until_now = F.sum(column).over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
-        until_then = F.sum(column).over(in_slice.rangeBetween(Window.unboundedPreceding, -micros))
-        return until_now - F.coalesce(until_then, F.lit(0))
-
-    def effort(seconds: int) -> Column:
-        micros = seconds * clock.SECOND
-        counts = (F.col("slice") == own_slice) & (at - F.col("first_at") >= micros)
-        return F.when(counts, trailing_sum("units", micros) / trailing_sum("readings", micros))
-
-    efforts = sliced.select("ride_id", *[effort(seconds).alias(str(seconds)) for seconds in EFFORT_WINDOWS_SECS])
-    best = efforts.groupBy("ride_id").agg(
-        *[(F.max(name) / energy.UNITS_PER_WATT).alias(name) for name in efforts.columns[1:]]
+    in_time = Sequence(("ride_id",), ("at",), (clock.floor_div(at, clock.HOUR),))
+    placed = (
+        scan(instants, in_time, first_at=Min(at, Span.WHOLE))
+        .withColumn("window_secs", F.explode(F.lit(list(EFFORT_WINDOWS_SECS))))
+        .withColumn("is_carried", F.explode(F.lit([False, True])))
+        .withColumn("phase", F.pmod(at, width))
+        .withColumn("bucket", at - F.col("phase") + F.when(F.col("is_carried"), width).otherwise(0))
     )
-    by_window = best.unpivot("ride_id", None, "window_secs", "best_mean_power").dropna()
-    return by_window.withColumn("window_secs", F.col("window_secs").cast("int"))
+    bucket, is_carried = Window.partitionBy("ride_id", "window_secs", "bucket"), F.col("is_carried")
+
+    def in_window(column: str) -> Column:
+        own = F.sum(F.when(~is_carried, F.col(column))).over(bucket.orderBy("phase"))
+        later_phases = bucket.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
+        return own + F.zeroifnull(F.sum(F.when(is_carried, F.col(column))).over(later_phases))
+
+    efforts = placed.withColumn("effort", in_window("units") / in_window("readings"))
+    whole = efforts.where(~is_carried & (at - F.col("first_at") >= width))
+    return whole.groupBy("ride_id", "window_secs").agg((F.max("effort") / energy.UNITS_PER_WATT).alias("best_mean_power"))
 
 
 def sensor_dropouts(staged: DataFrame) -> DataFrame:
