@@ -30,6 +30,10 @@ _OPTIONS = {
     "requests": {"help": "the lookup service's request log"},
     "ride_ids": {"help": "the ride id leases; the same for all jobs that create rides"},
     "output": {"help": "where the result is written"},
+    "outbox": {"help": "the table that an alert stream writes"},
+    "ride_id": {"help": "the ride", "type": int},
+    "user_id": {"help": "the rider", "type": int},
+    "date": {"help": "DD-MM-YYYY; today if left out"},
     "data_dir": {"help": "a folder with one <dataset>.parquet per dataset"},
     "as_of": {"help": "the UTC time that counts as now", "type": datetime.fromisoformat},
     "hours": {"help": "how far to look back", "type": int},

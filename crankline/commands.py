@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crankline.functions import clock
-from crankline.jobs import loading, reporting, transfer, upkeep
+from crankline.jobs import erasure, handoff, loading, reporting, scripts, transfer, upkeep
 from crankline.jobs.ride_ids import RideIds
+from crankline.jobs.service import LookupService, as_json
 from crankline.plans.reports import DASHBOARD_HOURS
 from crankline.queries.catalog import QUERIES
 from crankline.sources import datasets
@@ -41,6 +42,13 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=100)
 
 
+def _answer(rows: DataFrame, output: str | None) -> None:
+    if output:
+        publish(rows, output, format="json")
+    else:
+        as_json(rows).show(truncate=False)
+
+
 @_command
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query, and show or write its result."""
@@ -60,9 +68,9 @@ def run_sql(
     output: str | None = None,
 ) -> None:
     """Run a SQL script over staging_logs, production_rides and production_users."""
-    tables = transfer.as_views(STAGED_LOGS.read(spark, staged), RIDES.read(spark, rides), RIDERS.read(spark, riders))
+    tables = scripts.as_views(STAGED_LOGS.read(spark, staged), RIDES.read(spark, rides), RIDERS.read(spark, riders))
     values = dict(parameter.split("=", 1) for parameter in parameters)
-    _deliver(transfer.run_script(spark, Path(script_file).read_text(), values, tables), output)
+    _deliver(scripts.run_script(spark, Path(script_file).read_text(), values, tables), output)
 
 
 @_command
@@ -77,6 +85,12 @@ def compact(spark: SparkSession, table: str) -> None:
     open_table(spark, table).compact()
 
 
+@_command
+def merge_recent(spark: SparkSession, table: str) -> None:
+    """Merge the small parts that a stream has added to a table."""
+    open_table(spark, table).merge_recent()
+
+
 @_command
 def list_superseded(spark: SparkSession, table: str) -> None:
     """Print the folders that a table no longer needs, for a retention policy to expire."""
@@ -123,18 +137,18 @@ def backfill(spark: SparkSession, messages: str, output: str) -> None:
 
 @_command
 def catch_up(
-    spark: SparkSession, messages: str, rides: str, riders: str, ride_ids: str, output: str, as_of: datetime
+    spark: SparkSession, messages: str, staged: str, rides: str, riders: str, ride_ids: str, output: str, as_of: datetime
 ) -> None:
     """Load the messages of an outage, then write the daily report."""
     ride_table, rider_table = RIDES.table(spark, rides), RIDERS.table(spark, riders)
-    ids = RideIds(spark, ride_ids, feed=qualified(spark, messages), taken=[ride_table])
+    ids = RideIds(spark, ride_ids, feed=qualified(spark, messages), taken=[STAGED_LOGS.table(spark, staged), ride_table])
     reporting.catch_up(MESSAGES.read(spark, messages), ride_table, rider_table, ids, as_of, output)
 
 
 @_command
 def daily_report(spark: SparkSession, rides: str, riders: str, output: str, as_of: datetime) -> None:
     """Write the management report on the last 24 hours under its date."""
-    reporting.write_daily_report(RIDES.read(spark, rides), RIDERS.read(spark, riders), as_of, output)
+    reporting.write_daily_report(RIDES.read_with_day(spark, rides), RIDERS.read(spark, riders), as_of, output)
 
 
 @_command
@@ -142,13 +156,59 @@ def dashboard(
     spark: SparkSession, rides: str, riders: str, output: str, as_of: datetime, hours: int = DASHBOARD_HOURS
 ) -> None:
     """Replace the figures of the recent-rides dashboard."""
-    reporting.refresh_dashboard(RIDES.read(spark, rides), RIDERS.read(spark, riders), as_of, output, hours)
+    reporting.refresh_dashboard(RIDES.read_with_day(spark, rides), RIDERS.read(spark, riders), as_of, output, hours)
 
 
 @_command
 def export_rides(spark: SparkSession, rides: str, output: str) -> None:
-    """Export the rides as JSON lines by day, and print the folder that holds them."""
-    print(*reporting.export_rides(RIDES.read(spark, rides), output).folders())
+    """Export the rides as JSON lines, in one folder per day."""
+    reporting.export_rides(RIDES.read(spark, rides), output)
+
+
+@_command
+def get_ride(spark: SparkSession, rides: str, ride_id: int, output: str | None = None) -> None:
+    """Look up one ride."""
+    _answer(LookupService(spark, rides).ride(ride_id), output)
+
+
+@_command
+def get_rider(spark: SparkSession, rides: str, riders: str, user_id: int, output: str | None = None) -> None:
+    """Look up one rider's profile, ride count and average heart rate."""
+    _answer(LookupService(spark, rides, riders).rider(user_id), output)
+
+
+@_command
+def get_rider_rides(spark: SparkSession, rides: str, user_id: int, output: str | None = None) -> None:
+    """Look up one rider's rides."""
+    _answer(LookupService(spark, rides).rider_rides(user_id), output)
+
+
+@_command
+def get_daily_rides(spark: SparkSession, rides: str, date: str | None = None, output: str | None = None) -> None:
+    """Look up the rides of one day."""
+    _answer(LookupService(spark, rides).daily(date), output)
+
+
+@_command
+def delete_ride(spark: SparkSession, rides: str, ride_id: int) -> None:
+    """Remove one ride."""
+    print(f"Removed {LookupService(spark, rides).delete_ride(ride_id)} ride rows.")
+
+
+@_command
+def erase_riders(
+    spark: SparkSession, requests: str, riders: str, rides: str, staged: str, messages: str, output: str
+) -> None:
+    """Erase the riders whose erasure was requested from four tables, and keep a receipt for each."""
+    paths = (RIDERS, riders), (RIDES, rides), (STAGED_LOGS, staged), (MESSAGES, messages), (erasure.RECEIPTS, output)
+    erasure.erase_riders(API_REQUESTS.read(spark, requests), *[dataset.table(spark, path) for dataset, path in paths])
+
+
+@_command
+def hand_off_alerts(spark: SparkSession, outbox: str, output: str) -> None:
+    """Append the alerts that the mail sender has not had yet to its table."""
+    alerts_so_far = open_table(spark, outbox)
+    print(f"Handed on {handoff.take_new_alerts(alerts_so_far, handoff.sent_table(alerts_so_far, output)).count()} alerts.")
 
 
 @_command
@@ -251,7 +311,7 @@ def stream_hourly_activity(feed: Feed, output: str) -> StreamingQuery:
 
 @_command
 def stream_recent_activity(feed: Feed, riders: str, output: str) -> StreamingQuery:
-    """Keep 12-hour ride figures by gender, from a folder of loaded rides."""
+    """Keep 12-hour ride figures by gender, from the rides table or a folder of loaded rides."""
     return views.track_recent_activity(feed, riders, views.ACTIVITY_WINDOWS.table(feed.spark, output))
 
 

@@ -62,6 +62,11 @@ def record(fields: Sequence[str] = tuple(_RECORD_KEYS)) -> Column:
     return F.when(line.has(RECORD_MARK), parsed).alias("record")
 
 
+def without_record() -> Column:
+    """The line with an empty object in the place of its rider record."""
+    return F.regexp_replace("log", RECORD_PATTERN, RECORD_MARK + "}")
+
+
 def record_field(field: str) -> Column:
     return record([field])[field].alias(field)
 

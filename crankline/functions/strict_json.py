@@ -17,17 +17,18 @@ _SEAL = "_seal"
 def read_object(text: Column, keys: Iterable[str], build: Callable[[Column], Column]) -> Column:
     """`build(object)` if `text` is exactly one JSON object, else null. `object[key]` is a variant.
 
-    The text is parsed as the first element of an array whose second element carries the text's length.
-    The parser only arrives at that seal, in second place, if nothing follows the object.
+    The text is parsed as the first element of an array whose second element carries a digest of the
+    text. The parser only arrives at that seal, in second place, if nothing follows the object, and no text
+    can forge the seal by containing its own digest.
     """
-    length = F.octet_length(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), length.cast("string"), F.lit("}]"))
+    digest = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), digest, F.lit('"}]'))
     members = ", ".join(f"`{key}`: variant" for key in keys)
-    parsed = F.from_json(sealed, f"array<struct<{members}, {_SEAL}: int>>", _STRICT)
+    parsed = F.from_json(sealed, f"array<struct<{members}, {_SEAL}: string>>", _STRICT)
 
     def unseal(values: Column) -> Column:
         document = F.get(values, 0)
-        is_whole = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == length) & document.isNotNull()
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == digest) & document.isNotNull()
         return F.when(is_whole, build(document))
 
     # Binding the parse to a lambda argument runs it once, however many keys `build` reads.

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankline.functions import envelope
 from crankline.jobs.ride_ids import RideIds
 from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.plans import parsing, staging
 from crankline.plans import riders as rider_plans
 from crankline.plans import rides as ride_plans
-from crankline.session import concurrently, materialize, spool
+from crankline.session import materialize, spool
 from crankline.sources.table import Table, publish
 
 
@@ -55,20 +54,13 @@ def backfill_rides(messages: DataFrame, path: str) -> DataFrame:
     return publish(dated, path, partition_by=("ride_date",)).read().drop("ride_date")
 
 
-def decode_archive(messages: DataFrame, lines_path: str, quarantine_path: str) -> DataFrame:
-    """Write the distinct lines of `messages`, and set the other messages aside with payload and status.
+def decode_archive(messages: DataFrame, path: str) -> DataFrame:
+    """Write the distinct messages in one folder per status: the lines, and apart from them the bad payloads.
 
-    Returns both together, as read back, without the payloads.
+    Returns all of them, as read back, without the payloads.
     """
-    decoded, is_ok = parsing.decoded_messages(messages), F.col("status") == envelope.OK
-    # Decoding a second time, for the few bad messages alone, is cheaper than caching all lines.
-    lines, quarantine = concurrently(
-        messages.sparkSession,
-        lambda: publish(decoded.where(is_ok).drop("payload"), lines_path),
-        lambda: publish(decoded.where(~is_ok).drop("log"), quarantine_path),
-    )
-    both = lines.read().unionByName(quarantine.read(), allowMissingColumns=True)
-    return both.select("bike_id", "msg_offset", "received_at", "deliveries", "status", "log")
+    decoded = publish(parsing.decoded_messages(messages), path, partition_by=("status",))
+    return decoded.read().select("bike_id", "msg_offset", "received_at", "deliveries", "status", "log")
 
 
 def quarantine_rides(staged: DataFrame, path: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Writing the daily report, the dashboard's figures and the lookup service's JSON."""
 
+import uuid
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankline import schemas
@@ -11,6 +12,7 @@ from crankline.jobs.loading import load_messages
 from crankline.jobs.ride_ids import RideIds
 from crankline.plans import lookups, reports
 from crankline.session import concurrently, materialize
+from crankline.sources import files
 from crankline.sources.table import Table, publish
 
 REPORT_SECTIONS = ("summary", "gender", "age")
@@ -50,15 +52,26 @@ def write_rider_info(requests: DataFrame, riders: DataFrame, rides: DataFrame, p
     return publish(lookups.rider_info(requests, riders, rides), path, format="json").read()
 
 
-def export_rides(rides: DataFrame, path: str) -> Table:
-    """Replace the export of `rides`: JSON lines with the eleven ride columns, in one folder per day."""
+def export_rides(rides: DataFrame, path: str) -> None:
+    """Replace the export of `rides`: plain JSON lines with the eleven ride columns, in `ride_date=` folders.
+
+    The new export is written aside and then takes the place of the old one, which is kept under
+    `<path>.superseded` for a retention policy to expire.
+    """
+    spark, path, run = rides.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    if any(not entry.rpartition("/")[2].startswith(("ride_date=", "_")) for entry in files.matching(spark, f"{path}/*")):
+        raise FileExistsError(f"{path} holds other things than an export.")
     dated = rides.select(*schemas.RIDES.names, F.col("start_time").cast("date").alias("ride_date"))
-    return publish(dated, path, partition_by=("ride_date",), format="json")
+    writer = dated.hint("rebalance", "ride_date").write.options(**schemas.JSON_OPTIONS)
+    writer.partitionBy("ride_date").json(f"{path}.draft-{run}")
+    if files.exists(spark, path):
+        files.rename(spark, path, f"{path}.superseded/{run}")
+    files.rename(spark, f"{path}.draft-{run}", path)
 
 
-def read_export(export: Table) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Every exported line with its folder's date, both parsed and as `json_text`."""
-    lines = export.spark.read.text(export.folders(), recursiveFileLookup=True).select(
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.regexp_extract("_metadata.file_path", "/ride_date=([^/]*)/[^/]*$", 1).cast("date").alias("ride_date"),
         F.from_json("value", schemas.RIDES, {"mode": "FAILFAST"}).alias("ride"),
         F.col("value").alias("json_text"),

@@ -41,13 +41,17 @@ class RideIds:
             F.pmod(F.xxhash64("bike_id"), F.lit(_NUMBERING_GROUPS)).alias("group"),
         )
 
+        def missing(stored: DataFrame) -> DataFrame:
+            return needed.join(stored, ["feed", "bike_id", "lease_no"], "left_anti")
+
         def new_leases(stored: DataFrame) -> DataFrame:
             # The groups take turns in the free blocks, so that each can number its leases by itself.
             turn = F.row_number().over(Window.partitionBy("group").orderBy("bike_id", "lease_no")).cast("bigint")
             block = self._last_block(stored) + (turn - 1) * _NUMBERING_GROUPS + F.col("group") + 1
-            return needed.join(stored, ["feed", "bike_id", "lease_no"], "left_anti").withColumn("block", block)
+            return missing(stored).withColumn("block", block)
 
-        self._leases.extend(new_leases)
+        if not missing(self._leases.read()).isEmpty():
+            self._leases.extend(new_leases)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `ride_id` to rows whose `bike_id` and `ride_no` have been reserved."""
@@ -67,9 +71,7 @@ class RideIds:
         return self._leases.read().where(F.col("feed") == self._feed).drop("feed")
 
     def _last_block(self, stored: DataFrame) -> int:
-        """The last block in use. The `taken` tables are scanned only until the feed has its first lease."""
-        blocks = [stored.select("block")]
-        if stored.where(F.col("feed") == self._feed).isEmpty():
-            blocks += [table.read().select(floor_div(F.col("ride_id"), IDS_PER_BLOCK)) for table in self._taken]
-        (last,) = reduce(DataFrame.union, blocks).agg(F.greatest(F.max("block"), F.lit(0))).first()
+        """The last block in use, which others may have moved since this feed's last lease."""
+        blocks = [table.read().select(floor_div(F.col("ride_id"), IDS_PER_BLOCK)) for table in self._taken]
+        (last,) = reduce(DataFrame.union, blocks, stored.select("block")).agg(F.greatest(F.max("block"), F.lit(0))).first()
         return last

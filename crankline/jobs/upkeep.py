@@ -63,17 +63,21 @@ def merge_daily_totals(rides: Table, staged: DataFrame, requests: DataFrame, pat
     """Load `staged` into `rides`, apply the deletions in `requests`, and merge both into the daily totals.
 
     The totals are computed from all of `rides` only once, so from then on its changes must come through
-    here. `change` names this set of them: applying it again, also after a stop, counts nothing twice.
+    here. `change` names this set of them, so that a run after a stop counts nothing twice. The keys of
+    removed rows are kept in `<path>.removed`, so a deleted ride that is still staged is not loaded again.
     """
     totals, stored = Table(rides.spark, path, DAILY_TOTALS), rides.read()
+    gone = Table(rides.spark, f"{path}.removed", schemas.RIDES[:2])
     if not totals.exists():
         totals.replace(_summed_by_date(_as_totals(stored, "rows_before")))
 
     deleted = lookups.deletions(requests)
-    added = materialize(lacking_key_in(ride_plans.from_staged(staged), stored, "ride_id", "user_id"))
-    removed = having_key_in(stored.unionByName(added), deleted, "ride_id")
+    merged_before = stored.select(*gone.schema.names).union(gone.read())
+    added = materialize(lacking_key_in(ride_plans.from_staged(staged), merged_before, *gone.schema.names))
+    removed = materialize(having_key_in(stored.unionByName(added), deleted, "ride_id"))
     changes = _as_totals(added, "rows_added").unionByName(_as_totals(removed, "rows_removed", sign=-1))
     totals.rewrite(lambda days: _summed_by_date(days.drop("rows_after").unionByName(changes)), change)
+    gone.change(add=removed, batch=change)
     rides.change(remove=deleted, add=lacking_key_in(added, deleted, "ride_id"), batch=change)
     return totals.read()
 

@@ -1,12 +1,17 @@
 """The staff lookup service's answers, for a whole log of requests at once."""
 
+import re
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline import schemas
 from crankline.functions import clock
-from crankline.operators.joins import having_key_in, join_lookup
+from crankline.operators.joins import having_key_in, in_range_of, join_lookup
 from crankline.operators.ordered import Span, Sum, by_time, scan
+from crankline.session import materialize
+from crankline.sources.table import DAY, with_day
 
 # The service's endpoints, as method and route.
 INDEX = ("GET", "/")
@@ -14,10 +19,12 @@ RIDES_BY_DATE = ("GET", "/daily")
 RIDE_BY_ID = ("GET", "/ride")
 DELETE_RIDE = ("DELETE", "/ride")
 RIDER_INFO = ("GET", "/rider")
+ERASE_RIDER = ("DELETE", "/rider")
 RIDER_RIDES = ("GET", "/rider/rides")
 
 # The form of a date in a request: day-month-year.
-DATE_PATTERN = r"\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\z"
+DATE_FORM = "([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})"
+DATE_PATTERN = rf"\A{DATE_FORM}\z"
 
 PROFILE_COLUMNS = ("user_id", "name", "gender", "age", "height_cm", "weight_kg", "address", "email_address")
 
@@ -34,13 +41,19 @@ def requested_date() -> Column:
     return F.when(text.isNull(), clock.day_of(F.col("requested_at"))).when(text.rlike(DATE_PATTERN), named)
 
 
+def parse_date(text: str) -> date:
+    if not (parts := re.fullmatch(DATE_FORM, text)):
+        raise ValueError(f"{text!r} is no date of the form DD-MM-YYYY.")
+    return date(*map(int, reversed(parts.groups())))
+
+
 def rides_by_date(requests: DataFrame, rides: DataFrame) -> DataFrame:
     """The rides that start on any requested date, by date and `ride_id`."""
-    dates = requests.where(calls(RIDES_BY_DATE)).select(requested_date().alias("ride_date"))
-    dated = rides.select(clock.day_of(F.col("start_time")).alias("ride_date"), *schemas.RIDES.names)
+    dates = requests.where(calls(RIDES_BY_DATE)).select(requested_date().alias(DAY))
+    nearby = with_day(rides, "start_time").where(in_range_of(dates, DAY))
     # However many requests there are, the calendar has fewer than four million dates to broadcast.
-    asked = dated.join(F.broadcast(dates.distinct()), "ride_date", "left_semi")
-    return asked.orderBy("ride_date", "ride_id", "user_id")
+    asked = nearby.join(F.broadcast(dates.distinct()), DAY, "left_semi")
+    return asked.select(F.col(DAY).alias("ride_date"), *schemas.RIDES.names).orderBy("ride_date", "ride_id", "user_id")
 
 
 def rides_by_id(requests: DataFrame, rides: DataFrame) -> DataFrame:
@@ -54,14 +67,20 @@ def rider_rides(requests: DataFrame, rides: DataFrame) -> DataFrame:
     return having_key_in(rides, requests.where(calls(RIDER_RIDES)), "user_id")
 
 
-def rider_info(requests: DataFrame, riders: DataFrame, rides: DataFrame) -> DataFrame:
-    """The requested riders who have ridden, with their ride count and average heart rate."""
-    totals = rides.groupBy("user_id").agg(
+def ride_totals(rides: DataFrame) -> DataFrame:
+    return rides.groupBy("user_id").agg(
         F.count("*").alias("number_of_rides"),
         F.round(F.avg("avg_heart_rate_bpm")).cast("int").alias("avg_heart_rate_bpm"),
     )
-    asked = having_key_in(totals, requests.where(calls(RIDER_INFO)), "user_id")
-    return join_lookup(riders.select(*PROFILE_COLUMNS), asked, "user_id")
+
+
+def with_ride_totals(riders: DataFrame, totals: DataFrame) -> DataFrame:
+    return join_lookup(riders.select(*PROFILE_COLUMNS), totals, "user_id")
+
+
+def rider_info(requests: DataFrame, riders: DataFrame, rides: DataFrame) -> DataFrame:
+    """The requested riders who have ridden, with their ride count and average heart rate."""
+    return with_ride_totals(riders, having_key_in(ride_totals(rides), requests.where(calls(RIDER_INFO)), "user_id"))
 
 
 def deletions(requests: DataFrame) -> DataFrame:
@@ -112,12 +131,12 @@ def replay(requests: DataFrame, rides: DataFrame, riders: DataFrame) -> DataFram
         .when(calls(RIDER_INFO) | calls(RIDER_RIDES), _subject("rider", F.col("user_id")))
         .when(calls(RIDES_BY_DATE), _subject("date", F.unix_date(requested_date())))
     )
-    routed = requests.withColumn("subject", subject).select("*", "subject.*")
+    routed = materialize(requests.withColumn("subject", subject).select(*requests.columns, "subject.*"))
     questions = routed.where(F.col("id").isNotNull()).select(
         "kind", "id", "requested_at", "request_id", calls(RIDER_INFO).alias("wants_profile")
     )
 
-    rows = _rows_by_expiry(requests, rides)
+    rows = materialize(_rows_by_expiry(routed, rides))
     is_deleted = F.col("request_id").isNotNull()
     # A question, whose `rows` is null, sorts before the deletion that it causes.
     timeline = scan(

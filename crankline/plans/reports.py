@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crankline.functions import clock, energy, rider
 from crankline.operators.joins import having_key_in, join_lookup
 from crankline.plans.riders import greatest_stored
+from crankline.sources.table import DAY, with_day
 
 REPORT_HOURS = 24
 DASHBOARD_HOURS = 72
@@ -19,7 +20,9 @@ SUMMARY_SENTENCE = "Summary: %d rides completed by %d riders today"
 
 
 def recent(rides: DataFrame, as_of: datetime, hours: int) -> DataFrame:
-    return rides.where(F.col("start_time") > clock.instant(as_of - timedelta(hours=hours)))
+    """Rides that were read with their `DAY` are taken from the last few days' folders only."""
+    since = clock.instant(as_of - timedelta(hours=hours))
+    return with_day(rides, "start_time").where((F.col("start_time") > since) & (F.col(DAY) >= clock.day_of(since))).drop(DAY)
 
 
 def _entry(section: str, label: Column | str, *details: Column) -> Column:

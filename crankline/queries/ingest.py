@@ -13,8 +13,7 @@ from crankline.sources.datasets import MESSAGES, RIDERS, RIDES, STAGED_LOGS
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message with its line, or with the reason why it was quarantined."""
-    folder = scratch_folder(spark, "decoded")
-    return loading.decode_archive(MESSAGES.read_in(spark, data_dir), f"{folder}/lines", f"{folder}/quarantine")
+    return loading.decode_archive(MESSAGES.read_in(spark, data_dir), scratch_folder(spark, "decoded"))
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

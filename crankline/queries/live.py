@@ -1,10 +1,14 @@
 """Queries that run a streaming job over a stored dataset until it is drained, and return its output."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crankline import schemas
+from crankline.functions import clock
+from crankline.jobs import handoff
 from crankline.jobs.ride_ids import RideIds
 from crankline.plans import fleet
 from crankline.queries.snapshot import AS_OF, new_table, working_copy, working_table
@@ -14,6 +18,8 @@ from crankline.sources.streams import Folder
 from crankline.streaming import alerts, deletes, rides, views
 from crankline.streaming.runner import Feed
 
+HANDOFF_CUTS = (datetime(2024, 1, 29, 9), datetime(2024, 1, 29, 21), datetime(2024, 1, 30, 9))
+
 
 def _feed(spark: SparkSession, data_dir: str, dataset: Dataset = MESSAGES) -> Feed:
     return Feed(spark, Folder(dataset.path_in(data_dir)), scratch_folder(spark, "stream"))
@@ -59,6 +65,22 @@ def stream_heart_rate_alerts(spark: SparkSession, data_dir: str, as_of: datetime
     return outbox.read()
 
 
+def stream_alert_handoff(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = HANDOFF_CUTS) -> DataFrame:
+    """What a mail sender receives if it takes the new alerts at each of `cuts`, and once more at the end.
+
+    The messages reach the alert stream as the broker received them, so some come behind later ones.
+    """
+    folder, outbox = scratch_folder(spark, "handoff"), new_table(spark, alerts.OUTBOX)
+    feed, sent = Feed(spark, Folder(f"{folder}/arrivals"), f"{folder}/state"), handoff.sent_table(outbox, f"{folder}/sent")
+    due_in = sum(((F.col("received_at") >= clock.instant(cut)).cast("int") for cut in cuts), F.lit(1))
+    for round_no in range(1, len(cuts) + 2):
+        MESSAGES.read_in(spark, data_dir).where(due_in == round_no).write.mode("append").parquet(feed.source.path)
+        alerts.raise_alerts(feed, outbox, AS_OF).awaitTermination()
+        handoff.take_new_alerts(outbox, sent, round_no)
+    addressed = "user_id", "name", "recipient", "heart_rate", "lower_limit", "upper_limit"
+    return sent.read().select("bike_id", "msg_offset", "round_no", *addressed)
+
+
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """At most one heart rate alert a minute for each sign-in."""
     outbox = new_table(spark, alerts.THROTTLED_OUTBOX)

@@ -9,36 +9,41 @@ from crankline.jobs.ride_ids import RideIds
 from crankline.plans import reports
 from crankline.queries.snapshot import AS_OF, working_table
 from crankline.session import scratch_folder
-from crankline.sources.datasets import MESSAGES, REPORT_RUNS, RIDERS, RIDES
+from crankline.sources.datasets import MESSAGES, REPORT_RUNS, RIDERS, RIDES, STAGED_LOGS
+
+
+def _dated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RIDES.read_with_day(spark, RIDES.path_in(data_dir))
 
 
 def daily_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the management report on the last 24 hours, and return its counts."""
-    rides, riders = RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir)
+    rides, riders = _dated_rides(spark, data_dir), RIDERS.read_in(spark, data_dir)
     return reporting.write_daily_report(rides, riders, as_of, scratch_folder(spark, "reports"))
 
 
 def daily_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The sentence that heads the report."""
-    rides, riders = RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir)
+    rides, riders = _dated_rides(spark, data_dir), RIDERS.read_in(spark, data_dir)
     return reports.summary_sentence(reports.daily_report(rides, riders, as_of))
 
 
 def daily_rider_averages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The report's mean heart rate and energy for each rider."""
-    return reports.rider_averages(RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)
+    return reports.rider_averages(_dated_rides(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)
 
 
 def daily_rider_ages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The riders behind the report's age chart, youngest first."""
-    return reports.rider_ages(RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)
+    return reports.rider_ages(_dated_rides(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)
 
 
 def messages_to_daily_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Catch up after an outage: load raw messages, then report on stored and new rides together."""
     rides, riders = working_table(spark, data_dir, RIDES), working_table(spark, data_dir, RIDERS)
     folder = scratch_folder(spark, "catch-up")
-    ids = RideIds(spark, f"{folder}/ride_ids", MESSAGES.name, taken=[rides])
+    taken = [working_table(spark, data_dir, STAGED_LOGS), rides]
+    ids = RideIds(spark, f"{folder}/ride_ids", MESSAGES.name, taken)
     return reporting.catch_up(MESSAGES.read_in(spark, data_dir), rides, riders, ids, as_of, f"{folder}/reports")
 
 
@@ -50,12 +55,12 @@ def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_rides(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The dashboard's recent rides, with each rider's gender and age."""
-    return reports.recent_rides(RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)
+    return reports.recent_rides(_dated_rides(spark, data_dir), RIDERS.read_in(spark, data_dir), as_of)
 
 
 def recent_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh the dashboard's rides by gender and age group, and its total and average energy."""
-    rides, riders = RIDES.read_in(spark, data_dir), RIDERS.read_in(spark, data_dir)
+    rides, riders = _dated_rides(spark, data_dir), RIDERS.read_in(spark, data_dir)
     return reporting.refresh_dashboard(rides, riders, as_of, scratch_folder(spark, "dashboard"))
 
 

@@ -1,8 +1,13 @@
 """Queries that answer the staff lookup service's requests."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crankline.jobs import reporting, upkeep
+from crankline.jobs.service import LookupService
+from crankline.operators.joins import having_key_in
 from crankline.plans import lookups
 from crankline.queries.snapshot import working_copy
 from crankline.session import scratch_folder
@@ -11,7 +16,8 @@ from crankline.sources.datasets import API_REQUESTS, RIDERS, RIDES
 
 def api_rides_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides of every day that was asked for."""
-    return lookups.rides_by_date(API_REQUESTS.read_in(spark, data_dir), RIDES.read_in(spark, data_dir))
+    rides = RIDES.read_with_day(spark, RIDES.path_in(data_dir))
+    return lookups.rides_by_date(API_REQUESTS.read_in(spark, data_dir), rides)
 
 
 def api_rides_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +50,31 @@ def api_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_rides_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rides as the service's JSON records, one folder per day, and read them back."""
-    export = reporting.export_rides(RIDES.read_in(spark, data_dir), scratch_folder(spark, "export"))
-    return reporting.read_export(export)
+    folder = scratch_folder(spark, "export")
+    reporting.export_rides(RIDES.read_in(spark, data_dir), folder)
+    return reporting.read_export(spark, folder)
+
+
+def api_direct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the last ride of a known rider, that rider and that date; delete the ride from a copy; look again."""
+    rides = working_copy(spark, data_dir, RIDES)
+    service = LookupService(spark, rides.path, RIDERS.path_in(data_dir))
+    known = having_key_in(rides.read(), RIDERS.read_in(spark, data_dir), "user_id")
+    last = F.max(F.struct("ride_id", "user_id", "start_time"))
+    date_text = F.date_format(last.start_time.cast("date"), "dd-MM-yyyy")
+    ride_id, user_id, day = known.agg(last.ride_id, last.user_id, date_text).first()
+
+    def answers(after_delete: bool) -> list[DataFrame]:
+        calls = {
+            "ride": service.ride(ride_id),
+            "rider_rides": service.rider_rides(user_id),
+            "daily": service.daily(day),
+            "rider": service.rider(user_id),
+        }
+        flag = F.lit(after_delete).alias("after_delete")
+        return [answer.select(flag, F.lit(name).alias("lookup"), "*") for name, answer in calls.items()]
+
+    before = answers(after_delete=False)
+    service.delete_ride(ride_id)
+    together = reduce(lambda rows, more: rows.unionByName(more, True), before + answers(after_delete=True))
+    return together.where(F.lit(ride_id is not None))

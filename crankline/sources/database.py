@@ -1,18 +1,20 @@
 """Bulk reads and writes of the relational database behind the lookup service and the dashboards."""
 
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankline import schemas
+from crankline.session import is_one_process
 from crankline.sources import files
 from crankline.sources.datasets import Dataset
 
 URL_SETTING = "spark.crankline.jdbc.url"
 
-_STRIPING_PRIME = 1_009
+# The database counts the keys in this many stretches of equal width, from which even ranges are put together.
+_KEY_STRETCHES = 4_096
 _SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 
@@ -33,7 +35,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """The Derby engine that ships with Spark. It opens no port, so only this process can see it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_one_process(spark):
             raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING}.")
         path = urlparse(files.qualified(spark, folder)).path
         # Derby would otherwise drop a log file into the working directory.
@@ -47,17 +49,58 @@ class Database:
         options = self._options(numPartitions=self.connections, batchsize=10_000)
         rows.write.jdbc(self.url, table, _SAVE_MODES[mode], options)
 
+    def index(self, table: str, dataset: Dataset) -> None:
+        """Index the key that `read` splits the table by."""
+        self._run(f'CREATE INDEX {table.rpartition(".")[2]}_key ON {table} ("{dataset.key[0]}")')
+
+    def swap_in(self, side_table: str, table: str) -> None:
+        """Put `side_table` in the place of `table` in one transaction, so that readers see either whole."""
+        self.spark.read.jdbc(self.url, side_table, properties=self._options()).limit(0).write.jdbc(
+            self.url, table, "ignore", self._options()
+        )
+        rename = f"RENAME TABLE {side_table}" if self.url.startswith("jdbc:derby") else f"ALTER TABLE {side_table} RENAME"
+        self._run(f"DROP TABLE {table}", f"{rename} TO {table.rpartition('.')[2]}")
+
     def read(self, table: str, dataset: Dataset) -> DataFrame:
-        """The whole table with the dataset's types, each connection reading one stripe of it.
-
-        Ranges of one id would leave most rows to one connection when ids cluster or one of them is hot.
-        A row's stripe therefore mixes all of its ids.
-        """
-        ids = [part.name for part in dataset.schema if part.dataType == schemas.BIGINT]
-        mixed = " + ".join(f'MOD(COALESCE("{name}", 0), {_STRIPING_PRIME})' for name in ids)
-        stripes = [f"MOD(ABS({mixed}), {self.connections}) = {stripe}" for stripe in range(self.connections)]
-        rows = self.spark.read.jdbc(self.url, table, predicates=stripes, properties=self._options(fetchsize=10_000))
+        """The whole table with the dataset's types. Each connection reads a range of keys with about as many rows."""
+        key = f'"{dataset.key[0]}"'
+        ranges = ["1 = 1"]
+        if cuts := self._quantiles(table, key):
+            inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+            ranges = [f"{key} IS NULL OR {key} < {cuts[0]}", *inner, f"{key} >= {cuts[-1]}"]
+        rows = self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options(fetchsize=10_000))
         return rows.select(*[F.col(part.name).cast(part.dataType) for part in dataset.schema])
 
+    def _quantiles(self, table: str, key: str) -> list[int]:
+        def ask(select: str) -> list:
+            return self.spark.read.jdbc(self.url, f"({select}) answer", properties=self._options()).collect()
+
+        ((low, high, total),) = ask(f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS total FROM {table}")
+        if not total:
+            return []
+        stretches = f"SELECT {key}, {key} / {(high - low) // _KEY_STRETCHES + 1} AS stretch FROM {table}"
+        counts = f"SELECT MIN({key}) AS low, COUNT(*) AS total FROM ({stretches}) s WHERE {key} IS NOT NULL GROUP BY stretch"
+        cuts, before = {}, 0
+        for first_key, count in sorted(ask(counts)):
+            cuts.setdefault(before * self.connections // total, first_key)
+            before += count
+        return list(cuts.values())[1:]
+
+    def _run(self, *statements: str) -> None:
+        """Spark's JDBC source only reads and writes rows, so other statements need a connection of their own."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _options(self, **options: int) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", **{name: str(value) for name, value in options.items()}, **self.options}

@@ -9,6 +9,7 @@ from crankline.session import scratch_folder
 from crankline.sources.database import Database
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.table import open_table
+from crankline.streaming.alerts import OUTBOX
 from tests import fleet
 from tests.comparing import assert_same_rows
 
@@ -74,12 +75,13 @@ def test_every_command_runs_with_its_required_options(spark, tmp_path, monkeypat
             "dataset": "rides",
             "source": "served",
             "target": "copied",
-            "change_no": 1,
+            **dict.fromkeys(("change_no", "ride_id", "user_id"), 1),
+            "outbox": OUTBOX.table(spark, str(folder / "outbox")).create().path,
             "prefix": "from_command",
             "data_dir": data,
             "script_file": folder / "script.sql",
             "files": RIDES.path_in(data),
-            "messages": MESSAGES.path_in(data),
+            "messages": table(MESSAGES),
             "requests": API_REQUESTS.path_in(data),
             "folder": streamed.get(command, MESSAGES).path_in(data),
             "staged": table(STAGED_LOGS),

@@ -4,9 +4,10 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import ParseException, SparkRuntimeException
 
 from crankline import schemas
-from crankline.jobs import loading, reporting, transfer, upkeep
+from crankline.jobs import loading, reporting, scripts, upkeep
 from crankline.jobs.ride_ids import RideIds
 from crankline.queries import sql
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
@@ -86,6 +87,16 @@ def test_feeds_that_share_their_leases_never_share_an_id(spark, tmp_path):
     assert len(set(given_ids)) == 6 and min(given_ids) > 0
 
 
+def test_a_later_lease_avoids_ids_that_others_have_used_since(spark, tmp_path):
+    staged = STAGED_LOGS.table(spark, f"{tmp_path}/staged")
+    ids = RideIds(spark, f"{tmp_path}/ids", "live", taken=[staged])
+    first, second = (fleet.frame(spark, [(bike_id, 1)], "bike_id bigint, ride_no bigint") for bike_id in (1, 2))
+    ids.reserve(first)
+    staged.append(fleet.frame(spark, fleet.staged_of([START], ride_id=10**12), schemas.STAGED_LOGS))
+    ids.reserve(second)
+    assert ids.assign(first).first().ride_id < 10**12 < ids.assign(second).first().ride_id
+
+
 def test_a_report_replaces_only_its_own_date(spark, tmp_path):
     riders = fleet.frame(spark, [fleet.rider(1, gender="female", age=30)], schemas.RIDERS)
     for as_of, count in ((NOW - timedelta(hours=7), 1), (NOW, 2), (NOW, 3)):
@@ -114,8 +125,11 @@ def test_an_export_loses_nothing_and_replaces_the_last(spark, tmp_path):
     rows = fleet.RoughFleet(seed=2).rides()[:20]
     rows.append(fleet.ride(2**63 - 1, 1, MORNING + timedelta(microseconds=1), total_power_kilojoules=1e21))
     for content in (rows[:1], rows):
-        export = reporting.export_rides(fleet.frame(spark, content, schemas.RIDES), str(tmp_path))
-    lines = reporting.read_export(export).collect()
+        reporting.export_rides(fleet.frame(spark, content, schemas.RIDES), f"{tmp_path}/export")
+    assert spark.read.json(f"{tmp_path}/export").count() == len(rows)
+    with pytest.raises(FileExistsError):
+        reporting.export_rides(fleet.frame(spark, rows, schemas.RIDES), str(tmp_path))
+    lines = reporting.read_export(spark, f"{tmp_path}/export").collect()
     assert_same_rows([line[1:-1] for line in lines], rows)
     for line in lines:
         record = json.loads(line.json_text)
@@ -132,9 +146,10 @@ def test_rider_answers_have_all_ten_keys_even_when_null(spark, given, tmp_path):
 def test_undecodable_messages_keep_their_payload(spark, tmp_path):
     # The cut payload is made up for the test.
     messages = fleet.frame(spark, fleet.messages_of([END]) + [(1, 9, MORNING, b'{"lo')] * 2, schemas.MESSAGES)
-    loading.decode_archive(messages, str(tmp_path / "lines"), str(tmp_path / "bad"))
-    assert_same_rows(open_table(spark, str(tmp_path / "lines")).read(), [(1, 0, MORNING, "ok", END, 1)])
-    assert_same_rows(open_table(spark, str(tmp_path / "bad")).read(), [(1, 9, MORNING, "malformed", b'{"lo', 2)])
+    loading.decode_archive(messages, str(tmp_path))
+    (folder,) = open_table(spark, str(tmp_path)).folders()
+    assert_same_rows(spark.read.parquet(f"{folder}/status=ok"), [(1, 0, MORNING, END, None, 1)])
+    assert_same_rows(spark.read.parquet(f"{folder}/status=malformed"), [(1, 9, MORNING, None, b'{"lo', 2)])
 
 
 def test_rejected_rides_are_quarantined_with_the_reason(spark, tmp_path):
@@ -167,14 +182,14 @@ def test_merging_the_same_profiles_again_changes_nothing(spark, data, given, tmp
     assert_matches_sql(open_table(spark, str(tmp_path)).read(), data, expected)
 
 
-def test_daily_totals_take_a_change_once_despite_a_stop(data, given, table, tmp_path, stops):
+def test_daily_totals_take_a_change_once_despite_a_stop_or_a_new_number(data, given, table, tmp_path, stops):
     rides = table(RIDES)
     arguments = rides, given(STAGED_LOGS), given(API_REQUESTS), str(tmp_path / "totals"), Batch("nightly", 1)
     stops.add(rides.path)
     with pytest.raises(OSError):
         upkeep.merge_daily_totals(*arguments)
-    for _ in range(2):
-        totals = upkeep.merge_daily_totals(*arguments)
+    for number in (1, 1, 2):
+        totals = upkeep.merge_daily_totals(*arguments[:-1], Batch("nightly", number))
     assert_matches_sql(totals, data, sql.text("merge_daily_totals"))
     assert sum(day.rows_after for day in totals.collect()) == rides.read().count()
 
@@ -188,7 +203,24 @@ def test_a_script_splits_only_at_real_semicolons_and_binds_values(spark):
     """
     # The injection attempt is made up for the test.
     attack = "'; DROP VIEW script_step; --"
-    result = transfer.run_script(spark, script, {"name": attack}, {"script_input": spark.range(1)})
+    result = scripts.run_script(spark, script, {"name": attack}, {"script_input": spark.range(1)})
     assert_same_rows(result, [("a;'b", attack)])
     with pytest.raises(ValueError):
-        transfer.run_script(spark, "; -- empty")
+        scripts.run_script(spark, "; -- empty")
+
+
+def test_a_script_keeps_blocks_nested_comments_and_raw_strings_whole(spark):
+    script = r"""
+        /* outer /* inner; */ still; */ SELECT r'\'; SELECT 2 -- not yet;
+        + 3; BEGIN DECLARE n INT DEFAULT 1; SET n = n + 1; SELECT n, ';'; END -- done; really
+    """
+    assert len(scripts.split_statements(spark, script)) == 3
+    assert_same_rows(scripts.run_script(spark, script), [(2, ";")])
+
+
+def test_an_error_in_any_statement_of_a_script_surfaces(spark):
+    with pytest.raises(SparkRuntimeException):
+        scripts.run_script(spark, "SELECT assert_true(false); SELECT 1")
+    with pytest.raises(ParseException):
+        scripts.run_script(spark, "CREATE TEMPORARY VIEW never_made AS SELECT 1; SELEC 2; SELECT 3")
+    assert not spark.catalog.tableExists("never_made")

@@ -1,10 +1,13 @@
 """The topic, the warehouse, the database and the shared scratch folder."""
 
+import math
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from crankline import schemas, session
 from crankline.jobs import transfer
@@ -34,8 +37,9 @@ def test_a_topic_logs_in_only_when_it_has_a_user():
 def test_kafka_records_become_messages(spark):
     sent = datetime(2024, 1, 30, 7, tzinfo=UTC)
     records = spark.createDataFrame(
-        [(b"17", b"a", 0, 5, sent), (None, b"b", 2, 6, sent)],
-        "key binary, value binary, partition int, offset bigint, timestamp timestamp",
+        [(b"17", b"a", 0, 900, sent, [("other", b"1"), ("msg_offset", b"5")]), (None, b"b", 2, 6, sent, None)],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+        "headers array<struct<key string, value binary>>",
     )
     messages = streams.as_messages(records)
     assert messages.schema.simpleString() == schemas.MESSAGES.simpleString()
@@ -86,7 +90,18 @@ def database(spark, tmp_path_factory):
 def test_odd_rows_survive_the_trip_through_a_database(spark, database):
     rows = fleet.RoughFleet(seed=2).riders()
     rows.append(fleet.rider(2**62, address="long " * 20_000, account_created=datetime(2024, 3, 10, 2, 30, 0, 123456)))
-    assert_same_rows(transfer.copy_to_database(fleet.frame(spark, rows, schemas.RIDERS), RIDERS, database, "t"), rows)
+    transfer.copy_to_database(fleet.frame(spark, rows, schemas.RIDERS), RIDERS, database, "t")
+    assert_same_rows(database.read("t", RIDERS), rows)
+
+
+def test_readers_keep_the_old_table_until_its_copy_is_whole(spark, database):
+    rides = fleet.frame(spark, [fleet.ride(n**3, 1) for n in range(400)], schemas.RIDES)
+    for rows in (rides.limit(1), rides):
+        transfer.copy_to_database(rows, RIDES, database, "swapped")
+    with pytest.raises(Py4JJavaError):
+        transfer.copy_to_database(rides.withColumn("total_power_kilojoules", F.lit(math.nan)), RIDES, database, "swapped")
+    shares = [row["count"] for row in database.read("swapped", RIDES).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 and max(shares) <= 60
 
 
 def test_database_write_modes(spark, database):
@@ -109,7 +124,8 @@ def test_a_copy_that_a_retried_task_doubled_is_made_again(spark, database, monke
 
     monkeypatch.setattr(Database, "write", doubling_once)
     rides = fleet.frame(spark, [fleet.ride(1, 1)], schemas.RIDES)
-    assert_same_rows(transfer.copy_to_database(rides, RIDES, database, "retried"), [fleet.ride(1, 1)])
+    assert transfer.copy_to_database(rides, RIDES, database, "retried").row_count == 1
+    assert_same_rows(database.read("retried", RIDES), [fleet.ride(1, 1)])
 
 
 def test_scratch_folders_lie_in_the_configured_folder(spark):
@@ -117,7 +133,17 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert first != second and first.startswith(spark.conf.get(session.CHECKPOINT_SETTING))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_foreign_session_gets_the_tuning_that_its_owner_left_open(spark, data_root):
+    foreign = spark.newSession()
+    for key in session.TUNING:
+        foreign.conf.unset(key)
+    foreign.conf.set("spark.sql.adaptive.enabled", "false")
+    RIDES.read_in(foreign, f"{data_root}/sf0.001")
+    assert {key: foreign.conf.get(key) for key in session.TUNING} == session.TUNING | {"spark.sql.adaptive.enabled": "false"}
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.scratch_folder(cluster, "job")
