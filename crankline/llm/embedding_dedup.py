@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankline.llm.cross_polytope import CrossPolytope, unit_length
+from crankline.llm.links import class_roots
 from crankline.llm.tasks import in_small_batches, pack_lists, unpack_lists
 from crankline.llm.tiles import compare_in_tiles, rows_and_columns, spanning_links
-from crankline.operators.components import lowest_reachable
 from crankline.operators.joins import join_lookup
 from crankline.session import spool
 
@@ -52,7 +52,7 @@ def embedding_components(
     compare = partial(_count_links, threshold, hashing)
     found = spool(compare_in_tiles(members, hashed, tile_vectors, compare, "original", "reaches", "links"))
     links = found.groupBy("original").agg(F.sum("links").alias("links"))
-    roots = lowest_reachable(found, "original", "reaches").withColumnRenamed("node", "original")
+    roots = class_roots(found, "original", "reaches").withColumnRenamed("node", "original")
 
     component = F.coalesce("root", "original")
     return join_lookup(grouped, links.join(roots, "original", "left"), "original", "left").select(

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from crankline.llm.columns import or_empty, unused_name
 from crankline.llm.darts import band_keys, numbered, shingles, signature
+from crankline.llm.links import class_roots
 from crankline.llm.tasks import in_small_batches, pack_lists
 from crankline.llm.tiles import compare_in_tiles, rows_and_columns, spanning_links
-from crankline.operators.components import lowest_reachable
 from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.session import spool
 
@@ -57,14 +57,14 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     members = spool(_in_shared_buckets(sketches))
     candidates = spool(texts.join(broadcast_if_few(spool(members.select("id").distinct())), "id", "left_semi"))
 
-    stars = members.select(F.col("leader").alias("bucket"), "id", "load").distinct()
+    stars = spool(members.select(F.col("leader").alias("bucket"), "id", "load").distinct())
     stars = stars.withColumn("leads", F.col("id") == F.col("bucket"))
     star_links = _verified_links(stars, candidates.withColumn("class_id", F.col("id")), settings)
-    first_roots = lowest_reachable(_links_between_copies(sketches).union(star_links), "one", "other")
+    first_roots = class_roots(_links_between_copies(sketches).union(star_links), "one", "other")
 
     followers = _classified(members.where(F.col("id") != F.col("leader")), first_roots)
     late_links = _verified_links(spool(_in_mixed_buckets(followers)), _classified(candidates, first_roots), settings)
-    final_roots = lowest_reachable(late_links, "one", "other")
+    final_roots = class_roots(late_links, "one", "other")
 
     classes = _classified(sketches.groupBy("id").agg(F.count("*").alias("row_count")), first_roots, final_roots)
     kept = F.col("id") == F.col("class_id")

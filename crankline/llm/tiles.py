@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crankline.llm.links import as_stars
 from crankline.llm.tasks import in_small_batches
 from crankline.operators.joins import join_lookup
 
@@ -58,13 +59,8 @@ def rows_and_columns(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def spanning_links(nodes: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """Pairs of `nodes`, fewer than there are nodes, that connect all that the matrix `linked` connects."""
-    names, start = np.unique(nodes, return_inverse=True)
-    lowest = np.arange(len(names))
-    for row in np.flatnonzero(linked.any(axis=1)):
-        joined = np.zeros(len(names), bool)
-        joined[lowest[start[columns[linked[row]]]]] = joined[lowest[start[rows[row]]]] = True
-        lowest[joined[lowest]] = joined.argmax()
-    return np.column_stack([names, names[lowest]])[names != names[lowest]]
+    row, column = np.nonzero(linked)
+    return as_stars(np.column_stack([nodes[rows[row]], nodes[columns[column]]]))
 
 
 def _places() -> Column:

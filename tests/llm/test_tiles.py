@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 
+from crankline.llm.links import class_roots
 from crankline.llm.tiles import compare_in_tiles, rows_and_columns, spanning_links
 from tests.llm import corpus
 
@@ -25,3 +26,11 @@ def test_spanning_links_connect_what_all_links_connect():
     lowest = corpus.lowest_of_components(range(50), lambda a, b: a < 20 and (linked[a, b] or b < 20 and linked[b, a]))
     links = spanning_links(np.arange(50), np.arange(20), np.arange(50), linked)
     assert dict(links.tolist()) == {node: root for node, root in lowest.items() if node != root}
+
+
+def test_chains_are_followed_across_the_shares_of_several_tasks(spark):
+    nodes = np.random.default_rng(1).permutation(60).tolist()
+    chains = nodes[:40], nodes[40:]
+    links = sorted(link for chain in chains for link in zip(chain, chain[1:]))
+    roots = class_roots(corpus.frame(spark, links + [(99, 99)], "a long, b long"), "a", "b", links_per_task=10)
+    assert dict(roots.collect()) == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
