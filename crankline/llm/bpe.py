@@ -17,8 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankline.llm.columns import or_empty
-from crankline.llm.tasks import in_small_batches, pack_lists, unpack_lists
+from crankline.llm.tasks import decodable, in_small_batches, pack_lists, unpack_lists
 
 # The split that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,7 +62,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
             packed = [bytearray().join(map(ids_of, pieces(whole))) for whole in texts.to_pylist()]
             yield pack_lists([np.frombuffer(ids, np.int32) for ids in packed], np.int32)
 
-    return in_small_batches(docs).withColumn(output, token_ids(or_empty(text)))
+    return in_small_batches(docs).withColumn(output, token_ids(decodable(text)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

@@ -30,9 +30,11 @@ _FURNITURE_MARKS = frozenset(
     popup promo related replies reply search share sidebar social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-# A class such as "has-sidebar" or "tag-cookies" describes an element's surroundings or topic, not the element.
-_DESCRIBING = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]", re.IGNORECASE)
+# A class such as "has-sidebar", "comments-open" or "tag-cookies" tells of an element, but not what it is.
+_DESCRIBING = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]|[-_](?:open|closed|free)$", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read numbers of thousands of digits, and any of over seven is beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,7 +58,7 @@ class _Setting(NamedTuple):
     is_unseen: bool = False
     is_link: bool = False
     is_heading: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     in_header: bool = False
     content_rank: int = 0
 
@@ -64,7 +66,7 @@ class _Setting(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The blocks that hold visible text, in page order, with references decoded and white space collapsed."""
     splitter = _Splitter()
-    splitter.feed(html)
+    splitter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     splitter.close()
     return splitter.blocks
 
@@ -79,16 +81,17 @@ def _enter(outer: _Setting, tag: str, attributes: dict[str, str | None]) -> _Set
     is_heading = tag in _HEADING_TAGS
     # The id of a heading is mostly made from its words.
     marks = kinds if is_heading else kinds | names
-    is_furniture = not _FURNITURE_MARKS.isdisjoint(marks)
+    furniture = _FURNITURE_MARKS & marks
+    # Whatever wraps the main element is layout, whatever it is called, and so is a form around an article.
+    layout = outer.furniture | furniture if "main" in kinds else {"form"} if "article" in kinds else set()
     rank = 3 if "article" in kinds else 2 if "main" in kinds else int(not _CONTENT_MARKS.isdisjoint(marks))
     return _Setting(
         tag,
-        ends_block=tag in _BLOCK_TAGS or is_furniture,
+        ends_block=tag in _BLOCK_TAGS or bool(furniture),
         is_unseen=outer.is_unseen or is_hidden or tag in _UNSEEN_TAGS,
         is_link=outer.is_link or tag == "a" and "href" in attributes,
         is_heading=outer.is_heading or is_heading,
-        # Whatever wraps the main element is layout, whatever it is called.
-        in_furniture=(outer.in_furniture or is_furniture) and "main" not in kinds,
+        furniture=(outer.furniture | furniture) - layout,
         in_header=outer.in_header or "header" in marks,
         content_rank=max(outer.content_rank, rank if tag in _BLOCK_TAGS else 0),
     )
@@ -153,6 +156,6 @@ class _Splitter(HTMLParser):
             words = "".join(self._parts).split()
             text = " ".join(words)
             density = self._link_chars / (len(text) - len(words) + 1)
-            marks = setting.is_heading, setting.in_furniture, setting.in_header, setting.content_rank
+            marks = setting.is_heading, bool(setting.furniture), setting.in_header, setting.content_rank
             self.blocks.append(Block(text, len(words), density, *marks))
         self._parts, self._link_chars, self._setting = [], 0, None

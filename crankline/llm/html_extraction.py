@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from crankline.llm import columns
 from crankline.llm.html_blocks import split_blocks
-from crankline.llm.tasks import in_small_batches
+from crankline.llm.tasks import decodable, in_small_batches
 from crankline.session import spool
 
 # In a labelled page, every block of the main text starts with this sign.
@@ -92,7 +92,7 @@ def extract(pages: DataFrame, tree: Split | bool, html: str = "html") -> DataFra
     """
     blocks = columns.unused_name(pages, "blocks")
     main = F.filter(_described(F.col(blocks)), lambda block: _is_main(tree, block))["text"]
-    record = columns.let(main, lambda texts: F.struct(texts.alias("main_blocks"), F.array_join(texts, " ").alias("text")))
+    record = columns.let(main, lambda kept: F.struct(kept.alias("main_blocks"), F.array_join(kept, " ").alias("text")))
     return columns.with_fields(_with_blocks(pages, html, blocks), record).drop(blocks)
 
 
@@ -101,7 +101,7 @@ def _with_blocks(pages: DataFrame, html: str, output: str) -> DataFrame:
     def blocks(batch: pa.Array) -> pa.Array:
         return pa.array([split_blocks(page) for page in batch.to_pylist()], _BLOCKS)
 
-    return in_small_batches(pages).withColumn(output, blocks(columns.or_empty(html)))
+    return in_small_batches(pages).withColumn(output, blocks(decodable(html)))
 
 
 def _described(blocks: Column) -> Column:

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crankline.llm.columns import or_empty, with_fields
-from crankline.llm.tasks import in_small_batches
+from crankline.llm.columns import with_fields
+from crankline.llm.tasks import decodable, in_small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -23,6 +23,7 @@ MAX_LANGUAGES = 2_000
 # Three code points of 21 bits fill one long, so an n-gram is its own key and none collide.
 _CODE_BITS = 21
 _GAP = ord(" ")
+_CHARACTERS_PER_STEP = 2**20
 _COUNTS_PER_FLUSH = 1_000_000
 _COUNTS = pa.schema({"lang": pa.string(), "gram": pa.int64(), "count": pa.int64()})
 
@@ -37,7 +38,7 @@ class Profiles:
 
 def learn_profiles(docs: DataFrame, length: int = 400, text: str = "text", label: str = "lang") -> Profiles:
     """Profiles from every row that has a label and a letter. Repeated rows count each time; ties rank by code point."""
-    labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
+    labelled = docs.select(F.col(label).cast("string").alias("lang"), decodable(text).alias("text")).dropna()
     counts = in_small_batches(labelled).mapInArrow(_count_grams, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
@@ -65,18 +66,18 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
         for texts in batches:
             yield pa.array([ranks.closest(whole) for whole in texts.to_pylist()], verdict)
 
-    return with_fields(in_small_batches(docs), closest(or_empty(text)))
+    return with_fields(in_small_batches(docs), closest(decodable(text)))
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The ascending n-grams of the lower-cased runs of letters, each with a gap at both ends, and their counts."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    letter = np.strings.isalpha(codes.view("<U1"))
-    ones = np.where(letter, codes, _GAP).astype(np.int64)
-    twos = ones[:-1] << _CODE_BITS | ones[1:]
-    threes = twos[:-1] << _CODE_BITS | ones[2:]
-    grams = np.concatenate([ones[letter], twos[letter[:-1] | letter[1:]], threes[letter[1:-1]]])
-    return np.unique(grams, return_counts=True)
+    grams, counts = np.unique(_grams_within(codes[: _CHARACTERS_PER_STEP + 2]), return_counts=True)
+    for start in range(_CHARACTERS_PER_STEP, len(codes) - 2, _CHARACTERS_PER_STEP):
+        more = _grams_within(codes[start : start + _CHARACTERS_PER_STEP + 2])
+        grams, places = np.unique(np.concatenate([grams, more]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, np.ones(len(more))])).astype(np.int64)
+    return grams, counts
 
 
 def spell(gram: int) -> str:
@@ -84,6 +85,15 @@ def spell(gram: int) -> str:
     return spell(gram >> _CODE_BITS) + chr(gram % 2**_CODE_BITS) if gram else ""
 
 
+def _grams_within(codes: np.ndarray) -> np.ndarray:
+    """The n-grams of every letter but those at the two ends, which serve only as neighbours."""
+    plain = np.where(np.strings.isalpha(codes.view("<U1")), codes, _GAP).astype(np.int64)
+    letters = np.flatnonzero(plain[1:-1] != _GAP)
+    before, letter, after = plain[letters], plain[letters + 1], plain[letters + 2]
+    ending_here, word_ends = before << _CODE_BITS | letter, letter[after == _GAP] << _CODE_BITS | _GAP
+    return np.concatenate([letter, ending_here, word_ends, ending_here << _CODE_BITS | after])
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = _COUNTS.empty_table()
     for batch in batches:

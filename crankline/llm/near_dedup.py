@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankline.llm.columns import or_empty, unused_name
+from crankline.llm.columns import unused_name
 from crankline.llm.darts import band_keys, numbered, shingles, signature
 from crankline.llm.links import class_roots
-from crankline.llm.tasks import in_small_batches, pack_lists
+from crankline.llm.tasks import decodable, in_small_batches, pack_lists
 from crankline.llm.tiles import compare_in_tiles, rows_and_columns, spanning_links
 from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.session import spool
@@ -52,7 +52,7 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     an id are one document, linked through any of their texts. Rows with a null id are left out, and other
     columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), or_empty(text).alias("text")).dropna(subset="id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), decodable(text).alias("text")).dropna(subset="id")
     sketches = spool(_sketched(texts, settings))
     members = spool(_in_shared_buckets(sketches))
     candidates = spool(texts.join(broadcast_if_few(spool(members.select("id").distinct())), "id", "left_semi"))

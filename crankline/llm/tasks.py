@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from crankline.llm.columns import or_empty
 from crankline.session import with_defaults
 
 # Spark's default lets ten thousand documents of any length into one batch, and each is copied several times.
@@ -17,6 +19,11 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def decodable(text: str) -> Column:
+    """Null as empty text, and U+FFFD for bytes that are no UTF-8, which Spark lets pass but Python cannot read."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def unpack_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of all lists, and bounds such that list i is `elements[bounds[i]:bounds[i + 1]]`."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -109,7 +109,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
     eligible = captures.where(F.length("payload") >= min_revisit_bytes)
-    groups = eligible.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("last"), F.count("*").alias("pages"))
+    last = F.max(F.struct("page_id", "url")).alias("last")
+    groups = eligible.groupBy("content").agg(last, F.count("*").alias("pages"))
     originals = groups.where(F.col("pages") > 1).select(
         "content", F.col("last.page_id").alias("original_id"), F.col("last.url").alias("original_url")
     )
@@ -163,7 +164,7 @@ def _record(
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if page_id is None or original_id in (None, page_id):
         return format_record(fields, http + payload)
     revisit = {

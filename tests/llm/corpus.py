@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Made up to be awkward: no text, only white space, odd white space, astral characters, one endless word.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "a", "x y z\x1c\x85w", "İß 😀😀 \x00 é", "z" * 20_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "a", "x\xa0y\u2028z\x1c\x85w", "İß 😀😀 \x00 é", "z" * 20_000]
 
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING = """id record size copies bucket node root listed owner dropped text_hash batch source_key planned_size blocks

@@ -38,7 +38,7 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(piece, tokens):
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, library):
     chance = random.Random(1)
-    alphabet = [*"ab 1'\n\t.é世😀\x1c\x85  ᠎²", "'ll", "  ", "<|endoftext|>"]
+    alphabet = [*"ab 1'\n\t.é世😀\x1c\x85\xa0\u2003\u180e²", "'ll", "  ", "<|endoftext|>"]
     noise = ["".join(chance.choices(alphabet, k=60)) for _ in range(100)]
     texts = [*corpus.ODD_TEXTS, *noise, noise[0], corpus.prose(1, 100_000), " ".join(map(chr, range(0x800)))]
     encoded = bpe.encode(corpus.with_clashes(corpus.documents(spark, texts)), vocabulary)
@@ -54,6 +54,11 @@ def test_a_full_memory_of_pieces_changes_no_ids(spark, vocabulary, library, monk
     assert bpe.encode(corpus.documents(spark, [text]), vocabulary).first().token_ids == library.encode_ordinary(text)
 
 
+def test_bytes_that_are_no_utf8_become_replacement_characters(spark):
+    docs = spark.sql("SELECT CAST(X'61FF' AS STRING) AS text")
+    assert bytes(bpe.encode(docs, bpe.Vocabulary(BYTES)).first().token_ids).decode() == "a\ufffd"
+
+
 def test_null_lists_decode_to_nothing_and_unknown_ids_to_null(spark):
     rows = corpus.frame(spark, [([104, 105],), (None,), ([],), ([104, 999],), ([None],), ([0xC3],)], "ids array<int>")
     decoded = bpe.decode(rows, bpe.Vocabulary(BYTES), "ids", output="ids")

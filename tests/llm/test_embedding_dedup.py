@@ -44,7 +44,8 @@ def test_links_and_components_are_those_of_comparing_every_pair(spark):
     for _ in range(8):
         chain.append(at_cosine(chain[-1], 0.96, chance))
     near_misses = at_cosine(loners[2:12], 0.9499, chance), at_cosine(loners[12:22], 0.9501, chance)
-    vectors = chance.permutation(np.vstack([loners, crowd, crowd[:5], crowd[:2], loners[30:33] * 7, *chain, *near_misses]))
+    copies = crowd[:5], crowd[:2], loners[30:33] * 7
+    vectors = chance.permutation(np.vstack([loners, crowd, *copies, *chain, *near_misses]))
     linked = unit_length(vectors) @ unit_length(vectors).T >= 0.95
     lowest = corpus.lowest_of_components(range(len(vectors)), lambda a, b: linked[a, b])
     found = embedding_components(corpus.frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS), tile_vectors=32)
@@ -56,7 +57,8 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     alike = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (20, None), (21, [3e300, 4e300]), (22, [3e-300, 4e-300])]
     rows = [*enumerate(unusable), *alike, (None, [3.0, 4.0]), (23, [3.0, 4.0, 0.0]), (24, [-3.0, -4.0]), (25, [2.0])]
     expected = [(n, 0, n) for n in (*range(12), 23, 24, 25)] + [(n, 2, 20) for n in (20, 21, 22)]
-    assert outcomes(embedding_components(corpus.with_clashes(corpus.frame(spark, rows, EMBEDDINGS)))) == sorted(expected)
+    found = embedding_components(corpus.with_clashes(corpus.frame(spark, rows, EMBEDDINGS)))
+    assert outcomes(found) == sorted(expected)
 
 
 def test_no_rows_give_no_rows(spark):

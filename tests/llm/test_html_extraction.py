@@ -9,8 +9,10 @@ from crankline.llm.html_blocks import split_blocks
 from tests.llm import corpus
 
 MENU = '<ul><li><a href="/a">First</a><li><a href="/b">Second link</a></ul>'
+SCRAPS = [" ", *"< </ > <! <![ <!-- --> & &# ; p a x script ' = <p> </p> <nav> </nav>".split()]
 # Made-up ways to wrap an article, and made-up furniture to put around it.
 WRAPPERS = ["<article>{}</article>", "<main>{}</main>", '<div class="post-body">{}</div>', "<main><article>{}</main>"]
+WRAPPERS += ['<form><div class="has-sidebar"><article class="comments-open">{}</article></div></form>']
 FURNITURE = [
     "",
     MENU,
@@ -46,6 +48,7 @@ def texts(spark, tree, pages):
         ("<title>t</title><style>p{}</style><!-- <p>c --><script>'</p>'</script>x", ["x"]),
         ('<div hidden>a</div><p style="display: none">b</p><svg/><p>1 < 2</p></i>', ["1 < 2"]),
         ("<table><tr><td>a<td>b</table>c<![odd]>", ["a", "b", "c"]),
+        pytest.param(f"&#{'0' * 5_000}65; &#{'9' * 5_000};", ["A \ufffd"], id="endless references"),
         ('<p>cut off <a href="/x', ["cut off"]),
     ],
 )
@@ -59,7 +62,7 @@ def test_link_density_is_the_share_of_characters_in_links():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< </ > <! <![ <!-- --> & &# ; p a x script ' = <p> </p> <nav> </nav>".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in split_blocks("".join(parts)))
 
@@ -77,7 +80,8 @@ def test_unseen_layouts_give_their_article_and_nothing_else(spark, tree):
 
 def test_a_page_without_telling_markup_is_judged_by_words_and_links(spark, tree):
     body = [" ".join(corpus.prose(seed, 50).split()) for seed in range(2)]
-    assert texts(spark, tree, [f"{MENU}<div>{body[0]}</div><div>{body[1]}</div><div>See also</div>{MENU}"]) == [" ".join(body)]
+    page = f"{MENU}<div>{body[0]}</div><div>{body[1]}</div><div>See also</div>{MENU}"
+    assert texts(spark, tree, [page]) == [" ".join(body)]
 
 
 def test_empty_deep_and_long_pages_are_read_whole(spark, tree):

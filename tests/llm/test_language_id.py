@@ -50,6 +50,14 @@ def test_profiles_and_predictions_are_those_of_counting_by_hand(spark):
     corpus.assert_clashes_survive(rows)
 
 
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_a_long_text_is_counted_in_steps_without_a_seam(monkeypatch, step):
+    text = corpus.prose(1, 30)
+    at_once = [part.tolist() for part in language_id.gram_counts(text)]
+    monkeypatch.setattr(language_id, "_CHARACTERS_PER_STEP", step)
+    assert [part.tolist() for part in language_id.gram_counts(text)] == at_once
+
+
 def test_held_out_texts_are_told_apart_by_their_whole_length(spark):
     learned = language_id.learn_profiles(corpus.documents(spark, *zip(*samples(range(10), 200))))
     late_german = corpus.prose(1, 5_000, *LANGUAGES["en"]) + " " + corpus.prose(1, 100_000, *LANGUAGES["de"])

@@ -39,11 +39,12 @@ def documents(spark, rows):
 
 def test_the_result_is_that_of_counting_by_hand(spark):
     chance = random.Random(1)
-    lines = [NOTICE, f"\t{NOTICE.upper()} \r", f" {NOTICE}", "É" * 40, "é" * 40, "éA" * 20, "éa" * 20, "😀" * 39, ""]
-    lines += [f"{NOTICE} {n}" for n in range(60)]
+    lines = [NOTICE, f"\t{NOTICE.upper()} \r", f"\xa0{NOTICE}", "É" * 40, "é" * 40, "éA" * 20, "éa" * 20]
+    lines += ["😀" * 39, ""] + [f"{NOTICE} {n}" for n in range(60)]
     rows = [(n - 20, "\n".join(chance.choices(lines, [4] * 9 + [1] * 60, k=chance.randrange(12)))) for n in range(80)]
     rows += [*enumerate(corpus.ODD_TEXTS, 100), (None, NOTICE), (None, f"own\n{NOTICE}"), (3, f"other\n{NOTICE}")]
-    rows += [(200, "x" * 50)] * 5 + [(199, "x" * 50), (-99, f"{NOTICE}\nshort\n" * 30_000), (999, f"{NOTICE}\n{NOTICE}")]
+    rows += [(200, "x" * 50)] * 5 + [(199, "x" * 50)]
+    rows += [(-99, f"{NOTICE}\nshort\n" * 30_000), (999, f"{NOTICE}\n{NOTICE}")]
     result = line_dedup.dedup_lines(corpus.with_clashes(documents(spark, rows)), batches=5)
     collected = result.collect()
     assert outcomes(collected) == deduplicated_by_hand(rows)

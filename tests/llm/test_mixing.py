@@ -52,9 +52,10 @@ def test_a_budget_of_trillions_is_met_exactly_and_evenly():
 
 def test_sources_meet_their_reshared_targets_and_reruns_agree(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_SHARD_BITS", 2)
-    chance, shares = random.Random(1), {"B": 1, "a": 40, "z": 9, "é": 12, "￿": 2, "😀": 15, None: 20}
+    chance, shares = random.Random(1), {"B": 1, "a": 40, "z": 9, "é": 12, "\uffff": 2, "😀": 15, None: 20}
     sources = chance.choices(list(shares), shares.values(), k=3_000)
-    sizes = corpus.frame(spark, [(n, s, chance.choice([0, 7, 7, chance.randrange(900)])) for n, s in enumerate(sources)], SIZES)
+    lengths = [chance.choice([0, 7, 7, chance.randrange(900)]) for _ in sources]
+    sizes = corpus.frame(spark, list(zip(range(3_000), sources, lengths)), SIZES)
     rows, totals, taken, copies = allotted(sizes), Counter(), Counter(), defaultdict(set)
     for row in rows:
         totals[row.source] += row.size
@@ -62,7 +63,8 @@ def test_sources_meet_their_reshared_targets_and_reruns_agree(spark, monkeypatch
         copies[row.source] |= {row.copies} if row.size else set()
     targets = targets_by_resharing(totals)
     assert len(rows) == 3_000 and all(row.taken == row.copies * row.size <= 2 * row.size for row in rows)
-    assert all((row.source_size, row.target) == (totals[row.source], pytest.approx(targets[row.source])) for row in rows)
+    assert {(row.source, row.source_size) for row in rows} == set(totals.items())
+    assert {row.source: row.target for row in rows} == pytest.approx(targets)
     assert all(abs(taken[source] - targets[source]) <= 0.5 for source in shares)
     assert all(max(own) - min(own) <= 1 for own in copies.values())
     assert allotted(sizes.repartition(5)) == rows != allotted(sizes, Budget(1.5, 2, seed=1))

@@ -46,7 +46,8 @@ def test_the_signature_of_a_union_is_the_earlier_of_its_parts():
 
 def test_classes_are_those_of_comparing_every_pair(spark):
     chance, passage, long_text = random.Random(1), corpus.prose(0, 120), corpus.prose(1, 30_000)
-    texts = [*corpus.ODD_TEXTS, "A", "a b", "go " * 100, "go " * 110, "go " * 300, long_text, edited(long_text, 9, chance)]
+    texts = [*corpus.ODD_TEXTS, "A", "a b", "go " * 100, "go " * 110, "go " * 300]
+    texts += [long_text, edited(long_text, 9, chance)]
     texts += [edited(corpus.prose(seed, 150), chance.randrange(5), chance) for seed in (2, 3) for _ in range(30)]
     texts += [f"{passage} {corpus.prose(seed, 25)}" for seed in range(10, 30)]
     for _ in range(8):

@@ -27,7 +27,7 @@ def counted_by_hand(text):
 
 
 def test_measures_are_those_of_counting_by_hand(spark):
-    chance, parts = random.Random(1), ["a ", "b ", "The ", "a\n", " \n", "a\r\n", "#|", "😀", "\x0b", " "]
+    chance, parts = random.Random(1), ["a ", "b ", "The ", "a\n", " \n", "a\r\n", "#|", "😀", "\x0b", "\xa0"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
     texts += [*corpus.ODD_TEXTS, "a a a", "a a a a", corpus.prose(1, 100_000), "again\n" * 100_000]
     rows = corpus.documents(spark, texts).select(quality_rules.measures("text", only=list(counted_by_hand(""))))

@@ -65,7 +65,8 @@ def test_a_record_can_be_read_from_its_offset_with_the_leading_dictionary(spark,
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(stored[8 : 8 + size]))
     record = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj().decompress(stored[offset:])
     assert magic == 0x184D2A5D and zstandard.get_frame_parameters(stored[offset:]).dict_id == dictionary.dict_id() != 0
-    assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and record.endswith(f"{page(77)[2]}\r\n\r\n".encode())
+    assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert record.endswith(f"{page(77)[2]}\r\n\r\n".encode())
     assert archives.first().file_bytes == len(stored) < 0.6 * 400 * len(zstandard.compress(record))
 
     for damaged in (stored[:-3], stored[: offset + 30] + b"broken" + stored[offset + 36 :]):
