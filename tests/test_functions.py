@@ -37,6 +37,7 @@ def test_only_one_whole_json_object_is_an_envelope(spark):
         b'{"log": "a"} more': malformed,
         b'{"log": "a"},{"log": "b"}': malformed,
         b'{"log": "a"}]': malformed,
+        b'{"log":"a"},{"_seal":25}]': malformed,
         b'{"log": "a",}': malformed,
         b"{'log': 'a'}": malformed,
         b'{"log": "a", "v": NaN}': malformed,

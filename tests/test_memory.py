@@ -46,7 +46,8 @@ def test_the_point_that_a_batch_goes_back_to_sums_up_all_before_it(border):
 def test_a_long_history_leaves_few_points_and_a_late_line_goes_back_little():
     bike, kinds = Bike(), ["S", "", "E"] * 5_000
     for ride in range(5_000):
-        report = bike.take(marks_of(kinds, range(3 * ride, 3 * ride + 3)), 3 * ride, 3 * ride + 2, 2 * ride, Border.RIDE)
+        offsets = range(3 * ride, 3 * ride + 3)
+        report = bike.take(marks_of(kinds, offsets), offsets[0], offsets[-1], 2 * ride, Border.RIDE)
     assert len(bike.points) <= 26 and len(bike.marks) == 2 and report["points"][-1]["batch"] == 2 * 4_999
     assert bike.take([], 3 * 4_900 + 1, 3 * 4_900 + 1, 10_000, Border.RIDE)["points"][0]["offset"] >= 3 * 4_800
 

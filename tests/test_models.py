@@ -1,6 +1,6 @@
 """Models and estimates against brute force with numpy, and on held-out data."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from crankline.functions import clock
 from crankline.models import habits, heart, phases
 from crankline.plans.workouts import PULSE_QUANTILES
 from crankline.queries import health, learning, sql, usage
-from crankline.sources.datasets import RIDES
+from crankline.sources.datasets import RIDERS, RIDES
 from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
@@ -61,8 +61,13 @@ def test_calibration_equals_the_direct_ridge_solution(spark, data_root):
     np.testing.assert_allclose(result.power_factor, np.exp(effects[: bikes.shape[1]]), rtol=1e-8)
 
 
-def test_learned_limits_cover_nine_in_ten_peaks_and_beat_one_limit_for_all(spark, data):
-    limits = learning.learn_heart_rate_limits(spark, data).toPandas()
+@pytest.mark.parametrize("spikes", [(), (65_535, 2**31 - 1)])
+def test_learned_limits_cover_nine_in_ten_peaks_and_beat_one_limit_for_all(spark, data, spikes):
+    riders = RIDERS.read_in(spark, data)
+    user_id = riders.where("age BETWEEN 20 AND 30 AND weight_kg BETWEEN 50 AND 90").first().user_id
+    wild = [fleet.ride(-peak, user_id, datetime(2023, 12, 1), max_heart_rate_bpm=peak) for peak in spikes]
+    rides = RIDES.read_in(spark, data).union(fleet.frame(spark, wild, schemas.RIDES))
+    limits = heart.learned_limits(rides, riders, datetime(2024, 1, 17)).toPandas()
     examples = table(data, sql.fact("heart_rate_examples")).merge(limits, how="left", validate="many_to_one")
     training, held_out = examples[examples.trains], examples[~examples.trains]
 
@@ -187,6 +192,16 @@ def test_phases_of_an_interval_workout(spark, tiny_blocks):
     ]
 
 
+def test_phases_without_power_follow_cadence_and_resistance_or_else_the_pulse(spark):
+    by_drive, by_pulse = [], []
+    for resistance, rpm, hrt in [(20, 60, 90), (50, 90, 160), (21, 60, 95), (52, 90, 165)]:
+        by_drive += [fleet.ride_line(0, 1, resistance), fleet.telemetry(0, 99, rpm, power="")]
+        by_pulse += [fleet.ride_line(0, 1, resistance), fleet.telemetry(0, hrt, rpm="", power="")]
+    staged = fleet.frame(spark, fleet.staged_of(by_drive) + fleet.staged_of(by_pulse, ride_id=2), schemas.STAGED_LOGS)
+    labels = [row.phase for row in sorted(phases.workout_phases(staged).collect())]
+    assert labels == ["warm_up", "work", "recovery", "work"] * 2
+
+
 def test_phases_cover_every_reading_once(spark, data_root):
     data = f"{data_root}/sf0.01"
     result = learning.workout_phases(spark, data).toPandas().sort_values(["ride_id", "phase_no"])

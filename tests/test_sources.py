@@ -98,8 +98,9 @@ def test_readers_keep_the_old_table_until_its_copy_is_whole(spark, database):
     rides = fleet.frame(spark, [fleet.ride(n**3, 1) for n in range(400)], schemas.RIDES)
     for rows in (rides.limit(1), rides):
         transfer.copy_to_database(rows, RIDES, database, "swapped")
+    unstorable = rides.withColumn("total_power_kilojoules", F.lit(math.nan))
     with pytest.raises(Py4JJavaError):
-        transfer.copy_to_database(rides.withColumn("total_power_kilojoules", F.lit(math.nan)), RIDES, database, "swapped")
+        transfer.copy_to_database(unstorable, RIDES, database, "swapped")
     shares = [row["count"] for row in database.read("swapped", RIDES).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 400 and max(shares) <= 60
 
@@ -139,7 +140,8 @@ def test_a_foreign_session_gets_the_tuning_that_its_owner_left_open(spark, data_
         foreign.conf.unset(key)
     foreign.conf.set("spark.sql.adaptive.enabled", "false")
     RIDES.read_in(foreign, f"{data_root}/sf0.001")
-    assert {key: foreign.conf.get(key) for key in session.TUNING} == session.TUNING | {"spark.sql.adaptive.enabled": "false"}
+    in_force = {key: foreign.conf.get(key) for key in session.TUNING}
+    assert in_force == session.TUNING | {"spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
