@@ -137,11 +137,18 @@ def backfill(spark: SparkSession, messages: str, output: str) -> None:
 
 @_command
 def catch_up(
-    spark: SparkSession, messages: str, staged: str, rides: str, riders: str, ride_ids: str, output: str, as_of: datetime
+    spark: SparkSession,
+    messages: str,
+    staged: str,
+    rides: str,
+    riders: str,
+    ride_ids: str,
+    output: str,
+    as_of: datetime,
 ) -> None:
     """Load the messages of an outage, then write the daily report."""
     ride_table, rider_table = RIDES.table(spark, rides), RIDERS.table(spark, riders)
-    ids = RideIds(spark, ride_ids, feed=qualified(spark, messages), taken=[STAGED_LOGS.table(spark, staged), ride_table])
+    ids = RideIds(spark, ride_ids, qualified(spark, messages), taken=[STAGED_LOGS.table(spark, staged), ride_table])
     reporting.catch_up(MESSAGES.read(spark, messages), ride_table, rider_table, ids, as_of, output)
 
 
@@ -207,8 +214,8 @@ def erase_riders(
 @_command
 def hand_off_alerts(spark: SparkSession, outbox: str, output: str) -> None:
     """Append the alerts that the mail sender has not had yet to its table."""
-    alerts_so_far = open_table(spark, outbox)
-    print(f"Handed on {handoff.take_new_alerts(alerts_so_far, handoff.sent_table(alerts_so_far, output)).count()} alerts.")
+    raised = open_table(spark, outbox)
+    print(f"Handed on {handoff.take_new_alerts(raised, handoff.sent_table(raised, output)).count()} alerts.")
 
 
 @_command

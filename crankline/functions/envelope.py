@@ -39,6 +39,6 @@ def open_envelope(payload: Column) -> Column:
 
 def with_line(payload: Column, line: Column) -> Column:
     """A payload that holds a line, with `line` in its place. Its other keys stay, unless Spark cannot read them."""
-    members = F.from_json(payload.cast("string"), "map<string, variant>")
-    replaced = F.transform_values(members, lambda key, value: F.when(key == "log", line.cast("variant")).otherwise(value))
+    members, new_line = F.from_json(payload.cast("string"), "map<string, variant>"), line.cast("variant")
+    replaced = F.transform_values(members, lambda key, value: F.when(key == "log", new_line).otherwise(value))
     return F.coalesce(F.to_json(replaced), F.to_json(F.struct(line.alias("log")))).cast("binary")

@@ -59,7 +59,8 @@ def export_rides(rides: DataFrame, path: str) -> None:
     `<path>.superseded` for a retention policy to expire.
     """
     spark, path, run = rides.sparkSession, path.rstrip("/"), uuid.uuid4().hex
-    if any(not entry.rpartition("/")[2].startswith(("ride_date=", "_")) for entry in files.matching(spark, f"{path}/*")):
+    names = [entry.rpartition("/")[2] for entry in files.matching(spark, f"{path}/*")]
+    if not all(name == "_SUCCESS" or name.startswith("ride_date=") for name in names):
         raise FileExistsError(f"{path} holds other things than an export.")
     dated = rides.select(*schemas.RIDES.names, F.col("start_time").cast("date").alias("ride_date"))
     writer = dated.hint("rebalance", "ride_date").write.options(**schemas.JSON_OPTIONS)

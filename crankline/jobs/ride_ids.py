@@ -73,5 +73,5 @@ class RideIds:
     def _last_block(self, stored: DataFrame) -> int:
         """The last block in use, which others may have moved since this feed's last lease."""
         blocks = [table.read().select(floor_div(F.col("ride_id"), IDS_PER_BLOCK)) for table in self._taken]
-        (last,) = reduce(DataFrame.union, blocks, stored.select("block")).agg(F.greatest(F.max("block"), F.lit(0))).first()
-        return last
+        in_use = reduce(DataFrame.union, blocks, stored.select("block"))
+        return in_use.agg(F.greatest(F.max("block"), F.lit(0))).first()[0]

@@ -33,7 +33,9 @@ def _linear_form(model, features: Sequence[Column]) -> Column:
     return sum(terms, F.lit(float(model.intercept)))
 
 
-def quantile_regression(rows: DataFrame, features: Sequence[Column], target: Column, weight: Column, share: float) -> Column:
+def quantile_regression(
+    rows: DataFrame, features: Sequence[Column], target: Column, weight: Column, share: float
+) -> Column:
     """The linear prediction that `share` of the whole-numbered `target` lie below; null without rows to learn from.
 
     It descends the quantile loss from the best constant. An example pulls with the same force however far

@@ -50,8 +50,8 @@ def throttle(rows: DataFrame, sequence: Sequence, time: str, gap: int) -> DataFr
             return kept.combine_chunks().to_batches()
 
         for batch in filter(len, batches):
-            chosen = []
-            for position, (at, count, *key) in enumerate(zip(*batch.select(["_at", "_rows", *keys]).to_pydict().values())):
+            chosen, columns = [], batch.select(["_at", "_rows", *keys]).to_pydict().values()
+            for position, (at, count, *key) in enumerate(zip(*columns)):
                 if key == current and at < free_at:
                     after[-1] += count
                 else:

@@ -22,7 +22,8 @@ SUMMARY_SENTENCE = "Summary: %d rides completed by %d riders today"
 def recent(rides: DataFrame, as_of: datetime, hours: int) -> DataFrame:
     """Rides that were read with their `DAY` are taken from the last few days' folders only."""
     since = clock.instant(as_of - timedelta(hours=hours))
-    return with_day(rides, "start_time").where((F.col("start_time") > since) & (F.col(DAY) >= clock.day_of(since))).drop(DAY)
+    last_days = with_day(rides, "start_time").where(F.col(DAY) >= clock.day_of(since)).drop(DAY)
+    return last_days.where(F.col("start_time") > since)
 
 
 def _entry(section: str, label: Column | str, *details: Column) -> Column:

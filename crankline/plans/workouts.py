@@ -154,9 +154,9 @@ def best_power_efforts(staged: DataFrame) -> DataFrame:
         later_phases = bucket.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
         return own + F.zeroifnull(F.sum(F.when(is_carried, F.col(column))).over(later_phases))
 
-    efforts = placed.withColumn("effort", in_window("units") / in_window("readings"))
+    efforts = placed.withColumn("effort", in_window("units") / in_window("readings") / energy.UNITS_PER_WATT)
     whole = efforts.where(~is_carried & (at - F.col("first_at") >= width))
-    return whole.groupBy("ride_id", "window_secs").agg((F.max("effort") / energy.UNITS_PER_WATT).alias("best_mean_power"))
+    return whole.groupBy("ride_id", "window_secs").agg(F.max("effort").alias("best_mean_power"))
 
 
 def sensor_dropouts(staged: DataFrame) -> DataFrame:

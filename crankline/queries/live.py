@@ -71,7 +71,8 @@ def stream_alert_handoff(spark: SparkSession, data_dir: str, cuts: Sequence[date
     The messages reach the alert stream as the broker received them, so some come behind later ones.
     """
     folder, outbox = scratch_folder(spark, "handoff"), new_table(spark, alerts.OUTBOX)
-    feed, sent = Feed(spark, Folder(f"{folder}/arrivals"), f"{folder}/state"), handoff.sent_table(outbox, f"{folder}/sent")
+    feed = Feed(spark, Folder(f"{folder}/arrivals"), f"{folder}/state")
+    sent = handoff.sent_table(outbox, f"{folder}/sent")
     due_in = sum(((F.col("received_at") >= clock.instant(cut)).cast("int") for cut in cuts), F.lit(1))
     for round_no in range(1, len(cuts) + 2):
         MESSAGES.read_in(spark, data_dir).where(due_in == round_no).write.mode("append").parquet(feed.source.path)

@@ -55,10 +55,10 @@ class Database:
 
     def swap_in(self, side_table: str, table: str) -> None:
         """Put `side_table` in the place of `table` in one transaction, so that readers see either whole."""
-        self.spark.read.jdbc(self.url, side_table, properties=self._options()).limit(0).write.jdbc(
-            self.url, table, "ignore", self._options()
-        )
-        rename = f"RENAME TABLE {side_table}" if self.url.startswith("jdbc:derby") else f"ALTER TABLE {side_table} RENAME"
+        # Not every database knows DROP TABLE IF EXISTS, so a missing table is first created empty.
+        no_rows = self.spark.read.jdbc(self.url, side_table, properties=self._options()).limit(0)
+        no_rows.write.jdbc(self.url, table, "ignore", self._options())
+        rename = f"RENAME TABLE {side_table}" if ":derby:" in self.url else f"ALTER TABLE {side_table} RENAME"
         self._run(f"DROP TABLE {table}", f"{rename} TO {table.rpartition('.')[2]}")
 
     def read(self, table: str, dataset: Dataset) -> DataFrame:
@@ -78,8 +78,9 @@ class Database:
         ((low, high, total),) = ask(f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS total FROM {table}")
         if not total:
             return []
-        stretches = f"SELECT {key}, {key} / {(high - low) // _KEY_STRETCHES + 1} AS stretch FROM {table}"
-        counts = f"SELECT MIN({key}) AS low, COUNT(*) AS total FROM ({stretches}) s WHERE {key} IS NOT NULL GROUP BY stretch"
+        width = (high - low) // _KEY_STRETCHES + 1
+        stretches = f"SELECT {key}, {key} / {width} AS stretch FROM {table} WHERE {key} IS NOT NULL"
+        counts = f"SELECT MIN({key}) AS low, COUNT(*) AS total FROM ({stretches}) placed GROUP BY stretch"
         cuts, before = {}, 0
         for first_key, count in sorted(ask(counts)):
             cuts.setdefault(before * self.connections // total, first_key)

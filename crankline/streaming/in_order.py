@@ -136,7 +136,9 @@ def _due_bikes(told: DataFrame, waits_for_end: bool, batch_number: int) -> DataF
     )
 
 
-def _step(archived: DataFrame, bikes: DataFrame, count: int, any_revised: bool, schema: StructType, batch: Batch) -> Step:
+def _step(
+    archived: DataFrame, bikes: DataFrame, count: int, any_revised: bool, schema: StructType, batch: Batch
+) -> Step:
     bounds = bikes.select("bike_id", "offset", "is_revised")
     bounds = F.broadcast(bounds) if count <= MAX_BROADCAST_ROWS else bounds
     wanted = archived.join(bounds, "bike_id").where(F.col("msg_offset") > F.col("offset"))

@@ -40,7 +40,8 @@ def totals_once(rows: DataFrame, group: str, summed: Sequence[str], greatest: Se
             np.fmax.at(totals[:, width:], places, values[:, width:])
         state.update((seen, groups.tobytes(), totals.tobytes()))
         changed = np.isin(groups, np.concatenate(touched))
-        yield pd.DataFrame({"bike_id": key[0], "part": key[1], group: groups[changed], **dict(zip(names, totals[changed].T))})
+        columns = dict(zip(names, totals[changed].T))
+        yield pd.DataFrame({"bike_id": key[0], "part": key[1], group: groups[changed], **columns})
 
     part = F.shiftright("msg_offset", part_bits).alias("part")
     narrow = rows.select("bike_id", part, "msg_offset", group, *[F.col(name).cast("double") for name in names])
