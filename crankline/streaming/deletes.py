@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crankline import schemas
-from crankline.operators.joins import having_key_in
+from crankline.operators.joins import broadcast_if_few, in_range_of
 from crankline.plans import lookups
 from crankline.schemas import BIGINT, TIME
 from crankline.session import materialize
@@ -30,8 +30,10 @@ def apply_deletes(feed: Feed, rides: Table, record: Table) -> StreamingQuery:
         requested = materialize(changed)
         if requested.isEmpty():
             return
-        present = having_key_in(rides.read(), requested, "ride_id").select("ride_id", F.lit(1).alias("rows_removed"))
-        earlier = having_key_in(record.read(), requested, "ride_id").select(*present.columns)
+        # The range lets the scans skip files, and the few ids meet the stored rows without a shuffle of those.
+        nearby, ids = in_range_of(requested, "ride_id"), broadcast_if_few(requested.select("ride_id"))
+        present = rides.read(nearby).join(ids, "ride_id", "left_semi").select("ride_id", F.lit(1).alias("rows_removed"))
+        earlier = record.read(nearby).join(ids, "ride_id", "left_semi").select(*present.columns)
         removed = present.unionByName(earlier).groupBy("ride_id").agg(F.sum("rows_removed").alias("rows_removed"))
         # The record goes first: once the rows are gone they can no longer be counted.
         record.upsert(requested.join(removed, "ride_id", "left").fillna({"rows_removed": 0}), batch)
