@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before kept. Its result is written as Parquet under the shared
 checkpoint folder and read back, so a lost executor never repeats an earlier stage. All stages but the last
-return the columns that they were given, and no rows give no rows.
+return the columns that they were given, extra ones of any name included. Texts are read whole, no rows give
+no rows, and nulls, ties and repeated rows fare as the stage's operator says.
 """
 
 from pyspark.sql import DataFrame, SparkSession

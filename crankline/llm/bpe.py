@@ -50,8 +50,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the ids of each whole text as `output`, replacing a column of that name.
 
-    There are no special tokens. Null and empty texts give no ids. Every row stays, repeated or not, and
-    other columns pass through unread.
+    There are no special tokens, and no text is too long. Null and empty texts give no ids. Every row stays,
+    repeated or not, an empty table stays empty, and other columns pass through unread.
     """
     ranks, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
@@ -69,7 +69,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     """Add the bytes that each list of ids stands for as `output`, replacing a column of that name.
 
     They are bytes because a slice of ids may end inside a character. A null or empty list gives no bytes.
-    A list with a null or unknown id gives null.
+    A list with a null or unknown id gives null. Rows and other columns stay as they are.
     """
     ranks = rows.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 

@@ -38,7 +38,8 @@ def embedding_components(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths never link. Rows that share an id count once, with the same one of their
-    usable vectors in every run. Rows with a null id are left out, and other columns are not read.
+    usable vectors in every run. Rows with a null id are left out, an empty table gives no rows, and other
+    columns are not read, whatever their names.
     """
     vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col(vector).alias("vector")).dropna(subset="id")
     vectors = vectors.withColumn("digest", _digest_if_usable(F.col("vector")))

@@ -88,7 +88,8 @@ def extract(pages: DataFrame, tree: Split | bool, html: str = "html") -> DataFra
     """Add the `main_blocks` of each whole page in page order, and as `text` those blocks joined by a space.
 
     Null html, empty html and a page without main text give no blocks and empty text. Broken markup is read
-    as far as it goes. Every row stays, and columns named like the new ones are replaced.
+    as far as it goes, at any length and depth. Every row stays, repeated or not, an empty table stays
+    empty, and columns named like the new ones are replaced.
     """
     blocks = columns.unused_name(pages, "blocks")
     main = F.filter(_described(F.col(blocks)), lambda block: _is_main(tree, block))["text"]

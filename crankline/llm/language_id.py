@@ -55,7 +55,7 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
 
     Only the text is read, and all of it. Null text, text without a letter, and any text when nothing was
     learned give `UNDETERMINED` and 0. Of languages at the same distance the first by name wins. Every row
-    stays, and columns named like the new ones are replaced.
+    stays, repeated or not, an empty table stays empty, and columns named like the new ones are replaced.
     """
     learned, length = profiles.grams, profiles.length
 

@@ -35,9 +35,9 @@ def dedup_lines(
     not change the result. A corpus that keeps growing holds on to its index instead: add the `hashed_lines`
     of each delivery, then call `drop_common_lines`.
 
-    Every row stays. Null or empty text is one empty line and comes back as it was. Rows that share an id
-    count as one document; rows with a null id lose common lines but make none common. Columns named like
-    the new ones are replaced, and others pass through unread.
+    Every row stays, and an empty table stays empty. Null or empty text is one empty line and comes back as
+    it was; a long one is read whole. Rows that share an id count as one document, and rows with a null id
+    lose common lines but make none common. Columns named like the counts are replaced; others pass unread.
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "lines")

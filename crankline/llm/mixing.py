@@ -52,7 +52,8 @@ def allot(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
 
     Null is a source like any other. Null and empty texts have size 0 and are not taken. Each row counts as
     a document, but rows that agree in id, source and size draw alike and are taken together, which can
-    overshoot a target. The result depends on the rows and the seed alone.
+    overshoot a target. No document is cut, so one that is longer than what remains is taken only if that
+    comes closer. An empty table gives no rows. The result depends on the rows and the seed alone.
     """
     sources = _targets(sizes, weights, budget)
     allotted = _with_copies(sizes, "size", "copies", _plan(sizes, sources, budget), budget.seed)
@@ -62,7 +63,10 @@ def allot(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
 
 
 def mix(docs: DataFrame, sizes: DataFrame, weights: DataFrame, budget: Budget, text: str = "text") -> DataFrame:
-    """Each row of `docs` as often as `allot` says, with the columns that it came with. `sizes` is their `measure`."""
+    """Each row of `docs` as often as `allot` says. `sizes` is their `measure`.
+
+    Rows keep the columns that they came with, whatever their names.
+    """
     plan = _plan(sizes, _targets(sizes, weights, budget), budget)
     size, copies, copy = (columns.unused_name(docs, name) for name in ("size", "copies", "copy"))
     allotted = _with_copies(columns.with_once(docs, size, _size(text)), size, copies, plan, budget.seed)

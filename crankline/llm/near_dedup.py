@@ -48,9 +48,9 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     """One row per `doc_id`: its `class_id`, the lowest id of its class; `kept` for that one; and its `row_count`.
 
     Words are runs of anything but ASCII white space, in any letter case. A text shorter than a shingle
-    matches only its own words, and null, empty and blank texts are copies of one another. Rows that share
-    an id are one document, linked through any of their texts. Rows with a null id are left out, and other
-    columns are not read.
+    matches only its own words, a long one is compared whole, and null, empty and blank texts are copies of
+    one another. Rows that share an id are one document, linked through any of their texts. Rows with a null
+    id are left out, an empty table gives no rows, and other columns are not read, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), decodable(text).alias("text")).dropna(subset="id")
     sketches = spool(_sketched(texts, settings))

@@ -97,7 +97,7 @@ def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5, text: st
     """Add `quality_score`, from 0 to 1 over the whole text, and `kept` where it reaches `threshold`.
 
     Null, empty and blank texts score 0, and a model without a scorer gives all others 0.5. Every row
-    stays, equal texts score alike, and columns named like the new ones are replaced.
+    stays, equal texts score alike, an empty table stays empty, and columns named like the new ones are replaced.
     """
     vector, chances = columns.unused_name(docs, "vector"), columns.unused_name(docs, "chances")
     # MLlib checks and selects columns by name, so the caller's columns travel under neutral ones.

@@ -105,8 +105,8 @@ def judge(
     """Add the `measures` that the rules use, the names of the `broken_rules`, and `kept` where there are none.
 
     Columns of those names are replaced; others pass through unread. Each row is judged by itself, so
-    repeated rows agree. Null text counts as empty, a ratio over 0 breaks no rule, and neither does a
-    value that equals its threshold.
+    repeated rows agree and an empty table stays empty. Null text counts as empty, and a long one is measured
+    whole. A ratio whose divisor is 0 breaks no rule, and neither does a value that equals its threshold.
     """
     used = _measures_used(rules)
 

@@ -68,8 +68,9 @@ def write_archives(
 
     Of pages with the same payload of `min_revisit_bytes` or more, the largest id is the response and the
     others revisit it. `captured_at` is in UTC. Null html is an empty payload and a null url is `NO_URL`;
-    spaces, controls and non-ASCII in a url are percent-encoded. Repeated rows each get their record, a
-    row with a null id is always a response, and no rows give no archive. Other columns are not read.
+    spaces, controls and non-ASCII in a url are percent-encoded. No payload is cut. Repeated rows each get
+    their record, a row with a null id is always a response, and no rows give no archive. Other columns
+    are not read, whatever their names.
 
     An archive appears under its name only when it is whole, and a retried task writes the same names.
     """
