@@ -6,12 +6,14 @@ return the columns that they were given, extra ones of any name included. Texts
 no rows, and nulls, ties and repeated rows fare as the stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankline.llm import bpe, line_dedup, mixing, near_dedup, quality_rules, queries
 from crankline.llm.columns import or_empty, unused_name
-from crankline.session import spool, with_defaults
+from crankline.session import build_session, spool, with_defaults
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
