@@ -37,6 +37,11 @@ def open_envelope(payload: Column) -> Column:
     )
 
 
+def may_hold(payload: Column, *texts: str) -> Column:
+    """False only if the payload's line contains none of `texts`, which must need no escapes. Nothing is parsed."""
+    return F.greatest(*[payload.cast("string").contains(text) for text in (*texts, "\\u")])
+
+
 def with_line(payload: Column, line: Column) -> Column:
     """A payload that holds a line, with `line` in its place. Its other keys stay, unless Spark cannot read them."""
     members, new_line = F.from_json(payload.cast("string"), "map<string, variant>"), line.cast("variant")

@@ -58,11 +58,14 @@ RIDE_SUMMARIES = Dataset(
 def raise_alerts(feed: Feed, outbox: Table, as_of: date | None = None) -> StreamingQuery:
     """Append an alert to an `OUTBOX` for every abnormal reading. A late sign-in corrects the alerts after it."""
 
+    def parse(messages: DataFrame) -> DataFrame:
+        return alerts.pulse_lines(messages, *alerts.CONTACT_FIELDS)
+
     def handle(step: Step) -> None:
         step.map(lambda lines: alerts.addressed_alerts(lines, as_of)).publish(outbox)
 
     outbox.create()
-    return on_each_line(feed, alerts.pulse_lines(feed.rows(), *alerts.CONTACT_FIELDS), Border.SIGN_IN, handle)
+    return on_each_line(feed, parse, Border.SIGN_IN, handle)
 
 
 def raise_throttled_alerts(
@@ -81,18 +84,19 @@ def raise_throttled_alerts(
         cooldowns.replace(last.select("alert.*").unionByName(stored.join(past, "bike_id", "left_anti")), step.batch)
 
     outbox.create()
-    return on_each_line(feed, alerts.pulse_lines(feed.rows()), Border.SIGN_IN, handle)
+    return on_each_line(feed, alerts.pulse_lines, Border.SIGN_IN, handle)
 
 
 def summarize_rides(feed: Feed, summaries: Table, as_of: date | None = None) -> StreamingQuery:
     """Keep `RIDE_SUMMARIES`: one row of alert counts per finished ride, written when the ride ends."""
 
+    def parse(messages: DataFrame) -> DataFrame:
+        fields = *staging.marks(), line.heart_rate(), alerts.sign_in()
+        return parsing.message_lines(messages).select("bike_id", "msg_offset", *fields)
+
     def plan(lines: DataFrame) -> DataFrame:
         verdicts = alerts.judged(lines, as_of).select("bike_id", "msg_offset", "starts", "is_end", "direction")
         return alerts.ride_summaries(staging.finished(verdicts))
 
     summaries.create()
-    marked = parsing.message_lines(feed.rows()).select(
-        "bike_id", "msg_offset", *staging.marks(), line.heart_rate(), alerts.sign_in()
-    )
-    return on_each_ride(feed, marked, lambda step: step.map(plan).publish(summaries))
+    return on_each_ride(feed, parse, lambda step: step.map(plan).publish(summaries))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crankline import schemas
+from crankline.functions import envelope, line
 from crankline.operators.joins import MAX_BROADCAST_ROWS, lacking_key_in
 from crankline.session import concurrently, materialize
 from crankline.sources.table import Table
@@ -22,6 +23,8 @@ from crankline.sources.versions import Batch
 from crankline.streaming.memory import Border, remember
 from crankline.streaming.runner import BatchHandler, Feed, drain
 
+Plan = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -31,7 +34,7 @@ class Step:
     after: DataFrame
     batch: Batch
 
-    def map(self, plan: Callable[[DataFrame], DataFrame]) -> "Step":
+    def map(self, plan: Plan) -> "Step":
         if self.before is None:
             return Step(None, plan(self.after), self.batch)
         sides = concurrently(self.after.sparkSession, lambda: plan(self.before), lambda: plan(self.after))
@@ -56,31 +59,33 @@ class Step:
 StepHandler = Callable[[Step], None]
 
 
-def on_each_line(feed: Feed, lines: DataFrame, border: Border, handle: StepHandler) -> StreamingQuery:
-    """Call `handle` with every batch's distinct new `lines`, and with a revised bike's lines since a `border`.
+def on_each_line(feed: Feed, parse: Plan, border: Border, handle: StepHandler) -> StreamingQuery:
+    """Call `handle` with every batch's distinct new lines, and with a revised bike's lines since a `border`.
 
-    One more row per bike `is_past`: it has the `starts` and the `sign_in` of all earlier lines, if `lines`
-    have those columns, and says whether the bike `continues` from its last batch.
+    `parse` makes the lines from messages. One more row per bike `is_past`: it has the `starts` and the `sign_in`
+    of all earlier lines, if lines have those columns, and says whether the bike `continues` from its last batch.
     """
-    return _start(feed, lines, border, handle, waits_for_end=False)
+    return _start(feed, parse, border, handle, waits_for_end=False)
 
 
 def on_each_ride(
-    feed: Feed, lines: DataFrame, handle: StepHandler, on_arrival: BatchHandler | None = None
+    feed: Feed, parse: Plan, handle: StepHandler, on_arrival: BatchHandler | None = None
 ) -> StreamingQuery:
     """Like `on_each_line`, but a ride's lines come all at once when it ends. `on_arrival` sees each batch as it is."""
-    return _start(feed, lines, Border.RIDE, handle, waits_for_end=True, on_arrival=on_arrival)
+    return _start(feed, parse, Border.RIDE, handle, waits_for_end=True, on_arrival=on_arrival)
 
 
 def _start(
     feed: Feed,
-    lines: DataFrame,
+    parse: Plan,
     border: Border,
     handle: StepHandler,
     waits_for_end: bool,
     on_arrival: BatchHandler | None = None,
 ) -> StreamingQuery:
-    told = remember(feed.rows(), _marks(lines), border)
+    messages = feed.rows()
+    maybe_marks = messages.where(envelope.may_hold(F.col("payload"), line.START_MARK, line.END_MARK, line.SIGN_IN_MARK))
+    lines, told = parse(messages), remember(messages, _marks(parse(maybe_marks)), border)
     told = told.select("bike_id", F.array_min("fresh").alias("first_new"), "report")
     both = lines.unionByName(told, allowMissingColumns=True)
     columns = {column.name: column.dataType for column in both.schema.toNullable()}

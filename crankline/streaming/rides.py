@@ -83,8 +83,7 @@ def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, ride
 
     staged.create()
     notices.create()
-    messages = parsing.opened(feed.rows()).select("*", *staging.marks())
-    return on_each_ride(feed, messages, stage, set_aside)
+    return on_each_ride(feed, lambda messages: parsing.opened(messages).select("*", *staging.marks()), stage, set_aside)
 
 
 def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> StreamingQuery:
@@ -111,7 +110,7 @@ def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> Streami
         riders.upsert(rider_plans.as_rider_rows(changed, as_of), step.batch)
 
     riders.create()
-    return on_each_ride(feed, lines, handle)
+    return on_each_ride(feed, rider_plans.record_lines, handle)
 
 
 def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
@@ -120,6 +119,9 @@ def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
     The figures add up, so a ride's row stands in for its earlier lines, which are not read again.
     """
 
+    def parse(messages: DataFrame) -> DataFrame:
+        return parsing.message_lines(messages).select("bike_id", "msg_offset", *staging.open_ride_fields())
+
     def refresh(step: Step) -> None:
         past = step.after.where("is_past").select("bike_id", "msg_offset", "starts", "continues")
 
@@ -132,5 +134,4 @@ def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
         view.rewrite(with_batch, step.batch)
 
     view.create()
-    lines = parsing.message_lines(feed.rows()).select("bike_id", "msg_offset", *staging.open_ride_fields())
-    return on_each_line(feed, lines, Border.RIDE, refresh)
+    return on_each_line(feed, parse, Border.RIDE, refresh)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +30,10 @@ class Feed:
     source: Source
     state_dir: str
     interval: str | None = None
-    _streams: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rows(self, dataset: Dataset = MESSAGES) -> DataFrame:
-        """The source's rows. They are one stream however often they are asked for, so branches see the same batches."""
-        if dataset.name not in self._streams:
-            self._streams[dataset.name] = self.source.stream(with_defaults(self.spark), dataset)
-        return self._streams[dataset.name]
+        """A new stream of the source's rows. Branches that must see the same batches have to share one."""
+        return self.source.stream(with_defaults(self.spark), dataset)
 
     def start(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call `handle` for every batch of `rows`. After a stop, the last batch may come again."""

@@ -126,5 +126,6 @@ def track_sessions(feed: Feed, view: Table) -> StreamingQuery:
         view.change(remove=reachable, add=fleet.sessions(spells.unionByName(reachable)), batch=batch)
 
     view.create()
-    messages = parsing.opened(feed.rows()).select("bike_id", "msg_offset", "received_at", line.is_start())
-    return feed.start(messages.unionByName(remember(feed.rows()).drop("report"), allowMissingColumns=True), merge)
+    messages = feed.rows()
+    heard = parsing.opened(messages).select("bike_id", "msg_offset", "received_at", line.is_start())
+    return feed.start(heard.unionByName(remember(messages).drop("report"), allowMissingColumns=True), merge)

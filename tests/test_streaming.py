@@ -229,12 +229,22 @@ def test_a_late_second_end_extends_a_ride_although_the_next_has_started(spark, t
     assert_same_rows(summaries.read().select("ride_no", "line_count"), [(1, 2)])
 
 
+def test_a_marker_counts_even_if_the_payload_spells_it_with_escapes(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    summaries = trial.table(alerts.RIDE_SUMMARIES)
+    trial.deliver([*fleet.messages_of([START]), (1, 1, MORNING, rb'{"log": "beginning\u0020of main"}')])
+    alerts.summarize_rides(trial.feed, summaries).awaitTermination()
+    assert summaries.read().count() == 1
+
+
 def test_an_alert_is_written_during_the_ride_and_not_again_for_a_redelivery(spark, tmp_path, stops):
     trial = Trial(spark, tmp_path, stops)
     outbox, messages = trial.table(alerts.OUTBOX), fleet.messages_of(fleet.whole_ride(7, hrt=30))
     for rows in (messages[:3], messages[3:], messages):
         trial.deliver(rows)
-    alerts.raise_alerts(trial.feed, outbox).awaitTermination()
+    query = alerts.raise_alerts(trial.feed, outbox)
+    query.awaitTermination()
+    assert len(query.lastProgress.sources) == 1, "lines, offsets and sign-ins must be cut into the same batches"
     written = [row for folder in outbox.folders() for row in spark.read.parquet(folder).collect()]
     assert [(row.user_id, row.heart_rate, row.upper_limit) for row in written] == [(7, 30, None)]
 
