@@ -1,7 +1,9 @@
 """Streams give the batch answer however their input is cut up, and when they are stopped halfway."""
 
+import json
 import os
 import random
+import uuid
 from datetime import timedelta
 
 import pytest
@@ -299,22 +301,25 @@ def test_the_dashboard_follows_a_rides_table_through_merges_and_deletes(spark, t
     assert view.written_since(view.version()).select("window_start").distinct().count() <= 12
 
 
-def cost(spark, action):
-    """The Spark jobs that an action runs, and the rows that they read from files."""
-
-    def so_far():
-        context = spark.sparkContext._jsc.sc()
+def cost(trial, job):
+    """The Spark jobs that it takes `job` to catch up, and the rows that they read from files, by an event log."""
+    jvm, context, name = trial.spark._jvm, trial.spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    folder = jvm.java.net.URI(trial.folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), folder, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job(trial).awaitTermination()
         context.listenerBus().waitUntilEmpty()
-        return context.dagScheduler().nextJobId(), context.dagScheduler().nextStageId()
-
-    def rows_read(stage):
-        store = spark.sparkContext._jsc.sc().statusStore()
-        return store.lastStageAttempt(stage).inputRecords()
-
-    jobs, stages = so_far()
-    action()
-    jobs_after, stages_after = so_far()
-    return jobs_after - jobs, sum(map(rows_read, range(stages, stages_after)))
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = [json.loads(event) for event in (trial.folder / name).read_bytes().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if event.get("Task Metrics")]
+    jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    return jobs, sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
 def loading_job(trial):
@@ -336,8 +341,8 @@ def test_a_batch_in_order_costs_little_after_a_long_history_and_a_long_ride(spar
     trial.deliver(messages[:-5])
     job(trial).awaitTermination()
     trial.deliver([messages[0], *messages[-5:]])
-    jobs, rows = cost(spark, lambda: job(trial).awaitTermination())
-    assert jobs <= 20 and rows <= 100
+    jobs, rows = cost(trial, job)
+    assert 0 < jobs <= 20 and 0 < rows <= 100
 
 
 def test_an_ending_ride_and_a_late_line_read_back_only_as_far_as_they_reach(spark, tmp_path, stops):
@@ -348,7 +353,7 @@ def test_an_ending_ride_and_a_late_line_read_back_only_as_far_as_they_reach(spar
     loading_job(trial).awaitTermination()
     for rows, loaded in ((messages[-2:], 401), ([late], 402)):
         trial.deliver(rows)
-        assert cost(spark, lambda: loading_job(trial).awaitTermination())[1] <= 300
+        assert cost(trial, loading_job)[1] <= 300
         assert trial.table(RIDES).read().count() == loaded
 
 
