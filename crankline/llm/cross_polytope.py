@@ -40,7 +40,8 @@ class CrossPolytope:
             for signs in flips:
                 turned = hadamard(turned * signs[:, None])
             corners, trailing = _closest_corners(np.ascontiguousarray(turned.T), self.probes)
-            keys = scramble(keys[:, :, None] + corners[:, None]).reshape(count, -1)
+            # Corners become the last digits of the key. A table's keys then begin alike, and compress well.
+            keys = (keys[:, :, None] * np.uint64(2 * len(padded)) + corners[:, None]).reshape(count, -1)
             costs = (costs[:, :, None] + trailing[:, None] ** 2).reshape(count, -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             keys, costs = np.take_along_axis(keys, cheapest, 1), np.take_along_axis(costs, cheapest, 1)

@@ -1,22 +1,27 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and their exact cosine decides.
 
-Equal vectors are compared once and counted as often as they occur. The vectors that live in a bucket meet
-all that probe it, in tiles of bounded size. A pair counts only where it meets first, so tiles report link
-counts and a few spanning links, and no pair is ever listed.
+1. Equal vectors are hashed once and counted as often as they occur.
+2. Vectors that share a bucket gather around the lowest id that they meet. Most of them prove to be a clique,
+   whose links follow from its size, so a large group of near copies takes linear time.
+3. Where a bucket holds several cliques, the members outside its largest one are compared with all others, in
+   tiles of bounded size. A pair counts only where it meets first, so tiles report link counts and a few
+   spanning links, and no pair is ever listed.
 """
 
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crankline.llm.cliques import find_cliques
 from crankline.llm.cross_polytope import CrossPolytope, unit_length
 from crankline.llm.links import class_roots
 from crankline.llm.tasks import in_small_batches, pack_lists, unpack_lists
-from crankline.llm.tiles import compare_in_tiles, rows_and_columns, spanning_links
-from crankline.operators.joins import join_lookup
+from crankline.llm.tiles import compare_in_tiles, in_mixed_buckets, rows_and_columns, spanning_links
+from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.session import spool
 
 # So many components at a time stay in the processor's cache while they are rotated.
@@ -32,9 +37,9 @@ def embedding_components(
 ) -> DataFrame:
     """One row per `vec_id` with `n_links`, `component_id` and `kept`.
 
-    Vectors are linked if they meet in a bucket and their cosine, in double precision, reaches `threshold`.
-    `n_links` counts the other vectors linked directly. `component_id` is the lowest id that links lead to,
-    the vector's own included, and that vector is `kept`.
+    Vectors are linked if their cosine, in double precision, reaches `threshold` and they meet in a bucket or a
+    clique. `n_links` counts the other vectors linked directly. `component_id` is the lowest id that links lead
+    to, the vector's own included, and that vector is `kept`.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths never link. Rows that share an id count once, with the same one of their
@@ -44,26 +49,50 @@ def embedding_components(
     vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col(vector).alias("vector")).dropna(subset="id")
     vectors = vectors.withColumn("digest", _digest_if_usable(F.col("vector")))
     grouped = spool(_with_originals(vectors))
-    originals = vectors.join(grouped.where(F.col("id") == F.col("original")), ["id", "digest"])
-    originals = in_small_batches(originals).select("id", "copies", "vector").dropDuplicates(["id"])
-    hashed = spool(originals.withColumn("buckets", _buckets(F.col("vector"), hashing)))
+    originals = grouped.where((F.col("id") == F.col("original")) & F.col("digest").isNotNull()).select("id", "copies")
+    originals = vectors.groupBy("id").agg(F.min_by("vector", "digest").alias("vector")).join(originals, "id")
+    hashed = spool(in_small_batches(originals).withColumn("buckets", _buckets(F.col("vector"), hashing)))
 
-    members = hashed.select("id", F.posexplode("buckets").alias("probe", "bucket"))
-    members = members.withColumns({"leads": F.col("probe") % hashing.probes == 0, "load": F.lit(1)})
-    compare = partial(_count_links, threshold, hashing)
-    found = spool(compare_in_tiles(members, hashed, tile_vectors, compare, "original", "reaches", "links"))
-    links = found.groupBy("original").agg(F.sum("links").alias("links"))
-    roots = class_roots(found, "original", "reaches").withColumnRenamed("node", "original")
-
-    component = F.coalesce("root", "original")
-    return join_lookup(grouped, links.join(roots, "original", "left"), "original", "left").select(
+    linked = _linked(hashed, threshold, hashing, tile_vectors).withColumnRenamed("id", "original")
+    component = F.coalesce("component_id", "original")
+    return join_lookup(grouped, linked, "original", "left").select(
         F.col("id").alias("vec_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("n_links", F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
         (F.col("id") == component).alias("kept"),
     )
 
 
+def _linked(hashed: DataFrame, threshold: float, hashing: CrossPolytope, tile_vectors: int) -> DataFrame:
+    """`id`, `n_links` and `component_id` of the vectors that share a bucket. No other vector is moved."""
+    members = spool(_in_shared_buckets(hashed, hashing))
+    anchors = spool(members.groupBy("id").agg(F.min("leader").alias("anchor")))
+    candidates = spool(hashed.join(broadcast_if_few(anchors), "id"))
+    cliques = spool(find_cliques(candidates, threshold))
+
+    classes = cliques.select("id", "class_id")
+    mixed = spool(in_mixed_buckets(members.join(classes, "id").withColumn("load", F.lit(1))))
+    contents, compare = candidates.drop("anchor").join(classes, "id"), partial(_count_links, threshold, hashing)
+    found = spool(compare_in_tiles(mixed, contents, tile_vectors, compare, "id", "reaches", "links"))
+
+    counted = cliques.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    roots = class_roots(found, "id", "reaches").withColumnRenamed("node", "class_id")
+    return join_lookup(counted, roots, "class_id", "left").select(
+        "id",
+        (F.col("class_size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("root", "class_id").alias("component_id"),
+    )
+
+
+def _in_shared_buckets(hashed: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """`bucket`, `id` and as `leader` the lowest id that lives there, for every bucket where vectors meet."""
+    members = hashed.select("id", F.posexplode("buckets").alias("probe", "bucket"))
+    resident = F.when(F.col("probe") % hashing.probes == 0, F.col("id"))
+    buckets = members.groupBy("bucket").agg(F.min(resident).alias("leader"), F.count("*").alias("crowd"))
+    shared = spool(buckets.where((F.col("crowd") > 1) & F.col("leader").isNotNull()).drop("crowd"))
+    return members.drop("probe").join(broadcast_if_few(shared), "bucket")
+
+
 def _digest_if_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.size(vector), vector).alias("low"))
@@ -94,39 +123,40 @@ def _buckets(vector: Column, hashing: CrossPolytope) -> Column:
 
 
 def _count_links(threshold: float, hashing: CrossPolytope, tile: pa.Table) -> np.ndarray:
-    """Rows of an id, an id that it is connected to, and a number of links to add to the first."""
+    """Rows of an id, an id that it is connected to, and a number of links beyond its clique to add to the first."""
     rows, columns = rows_and_columns(tile)
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    ids, classes, copies, leads = (tile[name].to_numpy() for name in ("id", "class_id", "copies", "leads"))
     directions = unit_length(_matrix(tile, "vector"))
-    linked = (directions[rows] @ directions[columns].T >= threshold) & (ids[rows, None] != ids[columns])
+    linked = (directions[rows] @ directions[columns].T >= threshold) & (classes[rows, None] != classes[columns])
+    # Two leading members face each other twice in a bucket, each of them once as the row.
+    linked &= ~leads[columns] | (ids[rows, None] < ids[columns])
     if not linked.any():
         return np.empty((0, 3), np.int64)
 
     keys = _matrix(tile, "buckets").reshape(len(ids), hashing.tables, hashing.probes)
-    table = int((keys[rows[0], :, 0] == tile["bucket"][0].as_py()).argmax())
     row, column = np.nonzero(linked)
-    linked[row, column] = _meet_first(keys, ids, rows[row], columns[column], table)
+    pairs = np.stack([rows[row], columns[column]])
+    lower, higher = np.where(ids[pairs[0]] < ids[pairs[1]], pairs, pairs[::-1])
+    linked[row, column] = _meet_first_in(tile["bucket"][0].as_py(), keys, lower, higher)
 
     links = np.zeros(len(ids), np.int64)
     links[rows] += linked @ copies[columns]
     links[columns] += copies[rows] @ linked
-    spanning = np.pad(spanning_links(ids, rows, columns, linked), [(0, 0), (0, 1)])
+    spanning = np.pad(spanning_links(classes, rows, columns, linked), [(0, 0), (0, 1)])
     return np.concatenate([np.column_stack([ids, ids, links])[links > 0], spanning])
 
 
-def _meet_first(keys: np.ndarray, ids: np.ndarray, hosts: np.ndarray, guests: np.ndarray, table: int) -> np.ndarray:
-    """Whether each guest meets its host in no earlier table. If both visit each other, the lower id hosts."""
-
-    def visits(guest: np.ndarray, host: np.ndarray, where: int) -> np.ndarray:
-        return (keys[guest, where] == keys[host, where, :1]).any(axis=1)
-
-    pairs = np.flatnonzero((ids[hosts] < ids[guests]) | ~visits(hosts, guests, table))
-    for earlier in range(table):
-        host, guest = hosts[pairs], guests[pairs]
-        pairs = pairs[~(visits(guest, host, earlier) | visits(host, guest, earlier))]
-    first = np.zeros(len(hosts), bool)
-    first[pairs] = True
-    return first
+def _meet_first_in(bucket: int, keys: np.ndarray, lower: np.ndarray, higher: np.ndarray) -> np.ndarray:
+    """Whether `bucket` is the first in which one of a pair visits the other: by table, then at the lower id's."""
+    is_first, unmet = np.zeros(len(lower), bool), np.arange(len(lower))
+    for table, (hosts, guests) in product(range(keys.shape[1]), [(lower, higher), (higher, lower)]):
+        if not len(unmet):
+            break
+        homes = keys[hosts[unmet], table, 0]
+        visits = (keys[guests[unmet], table] == homes[:, None]).any(axis=1)
+        is_first[unmet[visits]] = homes[visits] == bucket
+        unmet = unmet[~visits]
+    return is_first
 
 
 def _matrix(tile: pa.Table, name: str) -> np.ndarray:

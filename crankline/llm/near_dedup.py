@@ -25,7 +25,7 @@ from crankline.llm.columns import unused_name
 from crankline.llm.darts import band_keys, numbered, shingles, signature
 from crankline.llm.links import class_roots
 from crankline.llm.tasks import decodable, in_small_batches, pack_lists
-from crankline.llm.tiles import compare_in_tiles, rows_and_columns, spanning_links
+from crankline.llm.tiles import compare_in_tiles, in_mixed_buckets, rows_and_columns, spanning_links
 from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.session import spool
 
@@ -63,7 +63,7 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     first_roots = class_roots(_links_between_copies(sketches).union(star_links), "one", "other")
 
     followers = _classified(members.where(F.col("id") != F.col("leader")), first_roots)
-    late_links = _verified_links(spool(_in_mixed_buckets(followers)), _classified(candidates, first_roots), settings)
+    late_links = _verified_links(spool(in_mixed_buckets(followers)), _classified(candidates, first_roots), settings)
     final_roots = class_roots(late_links, "one", "other")
 
     classes = _classified(sketches.groupBy("id").agg(F.count("*").alias("row_count")), first_roots, final_roots)
@@ -112,16 +112,6 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     return join_lookup(members, buckets.where(F.col("crowd") > 1).drop("crowd"), "bucket")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes. Those outside the largest class lead."""
-    classes = members.groupBy("bucket", "class_id").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes")
-    )
-    mixed = join_lookup(members, buckets.where(F.col("classes") > 1), "bucket")
-    return mixed.select("bucket", "id", "load", (F.col("class_id") != F.col("largest")).alias("leads"))
-
-
 def _classified(rows: DataFrame, *rounds_of_roots: DataFrame) -> DataFrame:
     """Add `class_id` by following each `id` through one table of roots after another."""
     rows = rows.withColumn("node", F.col("id"))

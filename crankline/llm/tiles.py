@@ -25,8 +25,8 @@ def compare_in_tiles(
     """All that `compare` reports, as long columns named `reported`.
 
     `members` has `bucket`, `id`, `leads` and `load`, and `contents` has `id` and what is compared. `compare`
-    gets a tile as a table of `bucket`, `is_row`, `is_column` and the contents. The rows of a tile, and its
-    columns, have a load of about `capacity` at most. Buckets without a pair never fetch their contents.
+    gets a tile as a table of `bucket`, `leads`, `is_row`, `is_column` and the contents. The rows of a tile, and
+    its columns, have a load of about `capacity` at most. Buckets without a pair never fetch their contents.
     """
     grids = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(F.col("leads"), F.col("load"))) / capacity).alias("row_blocks"),
@@ -35,7 +35,7 @@ def compare_in_tiles(
     )
     grids = grids.where((F.col("crowd") > 1) & (F.col("row_blocks") > 0))
     placed = join_lookup(members.select("bucket", "id", "leads"), grids, "bucket").join(contents, "id")
-    dealt = placed.select("bucket", F.inline(_places()), *contents.columns)
+    dealt = placed.select("bucket", "leads", F.inline(_places()), *contents.columns)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, count = [], 0
@@ -52,6 +52,16 @@ def compare_in_tiles(
     return gathered.mapInArrow(report, ", ".join(f"{name} long" for name in reported))
 
 
+def in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several values of `class_id`. Those outside the largest class lead."""
+    classes = members.groupBy("bucket", "class_id").count()
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes")
+    )
+    mixed = join_lookup(members, buckets.where(F.col("classes") > 1), "bucket")
+    return mixed.select("bucket", "id", "load", (F.col("class_id") != F.col("largest")).alias("leads"))
+
+
 def rows_and_columns(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The positions in `tile` of its rows and of its columns. A member may be both."""
     return np.flatnonzero(tile["is_row"].to_numpy()), np.flatnonzero(tile["is_column"].to_numpy())

@@ -1,7 +1,10 @@
 import numpy as np
 
+from crankline.llm import embedding_dedup
+from crankline.llm.cliques import find_cliques
 from crankline.llm.cross_polytope import CrossPolytope, hadamard, unit_length
 from crankline.llm.embedding_dedup import embedding_components
+from crankline.llm.tiles import compare_in_tiles
 from tests.llm import corpus
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -52,6 +55,34 @@ def test_links_and_components_are_those_of_comparing_every_pair(spark):
     assert outcomes(found) == [(n, linked[n].sum() - 1, lowest[n]) for n in range(len(vectors))]
 
 
+def test_a_large_tight_group_is_compared_only_with_the_vectors_around_it(spark, monkeypatch):
+    chance, leading = np.random.default_rng(3), set()
+
+    def watched(members, *others):
+        leading.update(row.id for row in members.where("leads").collect())
+        return compare_in_tiles(members, *others)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", watched)
+    centres = np.repeat(chance.normal(size=(1, 64)), 2_000, axis=0)
+    vectors = np.vstack([at_cosine(centres, 0.995, chance), at_cosine(centres[:5], 0.956, chance)])
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert ((links[2_000:] > 0) & (links[2_000:] < 2_000)).all()
+    found = embedding_components(corpus.frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS))
+    assert outcomes(found) == [(n, count, 0) for n, count in enumerate(links)]
+    assert len(leading) < 20
+
+
+def test_a_clique_holds_no_pair_below_the_threshold(spark):
+    def turned(cosine, scale=1.0):
+        return [scale * cosine, scale * (1 - cosine**2) ** 0.5]
+
+    linked = [(2, 1, 0, turned(1, 1e300)), (1, 3, 0, turned(0.950001, 1e-300))]
+    apart = [(3, 1, 3, turned(1)), (4, 2, 3, turned(0.949999)), (5, 1, 5, turned(1)), (6, 1, 5, turned(-1))]
+    vectors = corpus.frame(spark, linked + apart, "id long, copies long, anchor long, vector array<double>")
+    expected = [(1, 1, 4), (2, 1, 4), (3, 3, 1), (4, 4, 2), (5, 5, 1), (6, 6, 1)]
+    assert sorted(find_cliques(vectors, 0.95).collect()) == expected
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]] * 2
     alike = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (20, None), (21, [3e300, 4e300]), (22, [3e-300, 4e-300])]
