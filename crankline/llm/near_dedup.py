@@ -7,9 +7,11 @@ it occurs, reaches the threshold. A class is all that links connect.
 2. Each member of a band's bucket is compared with the bucket's lowest id. That takes linear time and
    gathers most of a large group of near copies into one class.
 3. Where a bucket still holds several classes, the members outside its largest one are compared with all
-   others, in tiles. So the classes are those that comparing all pairs of every bucket would give.
+   others, in tiles. A common passage can crowd a bucket with texts that are not copies, so such a bucket
+   first sheds, in linear time, those that provably resemble no other class.
 
-Only texts that share a bucket are read a second time.
+The classes are those that comparing all pairs of every bucket would give. Only texts that share a bucket
+are read a second time.
 """
 
 from dataclasses import dataclass
@@ -63,8 +65,9 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     first_roots = class_roots(_links_between_copies(sketches).union(star_links), "one", "other")
 
     followers = _classified(members.where(F.col("id") != F.col("leader")), first_roots)
-    late_links = _verified_links(spool(in_mixed_buckets(followers)), _classified(candidates, first_roots), settings)
-    final_roots = class_roots(late_links, "one", "other")
+    classified = _classified(candidates, first_roots)
+    undecided = _without_loners(spool(in_mixed_buckets(followers)), classified, settings)
+    final_roots = class_roots(_verified_links(undecided, classified, settings), "one", "other")
 
     classes = _classified(sketches.groupBy("id").agg(F.count("*").alias("row_count")), first_roots, final_roots)
     kept = F.col("id") == F.col("class_id")
@@ -112,6 +115,32 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     return join_lookup(members, buckets.where(F.col("crowd") > 1).drop("crowd"), "bucket")
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Thin out the buckets whose leading members overflow a tile. All others take linear time as they are."""
+    leading = members.where("leads").groupBy("bucket").agg(F.sum("load").alias("load"))
+    crowded = broadcast_if_few(spool(leading.where(F.col("load") > settings.tile_shingles).select("bucket")))
+    crowds = members.join(crowded, "bucket", "left_semi")
+    in_crowds = texts.join(broadcast_if_few(spool(crowds.select("id").distinct())), "id", "left_semi")
+    thinned = crowds.join(_sharing_enough(in_crowds, settings), "id", "left_semi")
+    return spool(members.join(crowded, "bucket", "left_anti").unionByName(thinned))
+
+
+def _sharing_enough(texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The ids that may resemble another class: no similarity exceeds the share of shingles that others have too."""
+
+    @F.arrow_udf("array<long>")
+    def occurrences(batch: pa.Array) -> pa.Array:
+        found = [numbered(shingles(text, settings.shingle_words)).view(np.int64) for text in batch.to_pylist()]
+        return pack_lists(found, np.int64)
+
+    shingled = in_small_batches(texts).select("id", "class_id", occurrences("text").alias("shingles"))
+    shingled = spool(shingled.withColumn("size", F.size("shingles")))
+    each = shingled.select("id", "class_id", "size", F.explode("shingles").alias("shingle"))
+    spread = each.groupBy("shingle").agg((F.min("class_id") != F.max("class_id")).alias("is_shared"))
+    shared = each.join(broadcast_if_few(spool(spread.where("is_shared").select("shingle"))), "shingle", "left_semi")
+    return shared.groupBy("id", "size").count().where(F.col("count") / F.col("size") >= settings.threshold).select("id")
+
+
 def _classified(rows: DataFrame, *rounds_of_roots: DataFrame) -> DataFrame:
     """Add `class_id` by following each `id` through one table of roots after another."""
     rows = rows.withColumn("node", F.col("id"))

@@ -6,6 +6,7 @@ import pytest
 
 from crankline.llm import darts, near_dedup
 from crankline.llm.near_dedup import MinHash
+from crankline.llm.tiles import compare_in_tiles
 from tests.llm import corpus
 
 
@@ -71,6 +72,24 @@ def test_a_crowded_bucket_with_an_unlike_leader_loses_no_link(spark):
     assert classes(near_dedup.duplicate_classes(corpus.documents(spark, texts), one_band_in_small_tiles)) == expected
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+
+    def watched(members, *others):
+        compared.append({row.id for row in members.collect()})
+        return compare_in_tiles(members, *others)
+
+    monkeypatch.setattr(near_dedup, "compare_in_tiles", watched)
+    passage = " ".join(f"common{n}" for n in range(84))
+    # The passage alone has 80 shingles, which is exactly 0.8 of the text with 20 words of its own.
+    own_words = [40] * 100 + [0, 20]
+    texts = [passage + "".join(f" own{doc}.{n}" for n in range(count)) for doc, count in enumerate(own_words)]
+    crowding = MinHash(bands=4, band_width=1, tile_shingles=3_000)
+    found = classes(near_dedup.duplicate_classes(corpus.documents(spark, texts), crowding))
+    assert found == {n: n for n in range(101)} | {101: 100}
+    assert len(compared[0]) > 90 and compared[1] == {100, 101}
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     def run(letter, shingles):
         return " ".join(f"{letter}{n}" for n in range(shingles + 4))
