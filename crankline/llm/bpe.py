@@ -6,6 +6,7 @@ bytes costs n log n however long it is. Both directions are maps over the rows;
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,19 @@ from crankline.llm.tasks import decodable, in_small_batches, pack_lists, unpack_
 # The split that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or numbers after Unicode 16. `regex` may know them, but tiktoken does not.
+_AFTER_UNICODE_16 = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _AFTER_UNICODE_16.split())
+# One wide range comes first, because it rules out most characters in a single test.
+_NEWER_CHARACTER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # A task remembers the ids of this many short pieces, which takes some 80 MB.
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_LENGTH = 32
@@ -57,9 +71,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, ids_of = regex.compile(pattern).findall, _PieceIds(ranks.value).__getitem__
+        splitter, ids_of = regex.compile(pattern), _PieceIds(ranks.value).__getitem__
         for texts in batches:
-            packed = [bytearray().join(map(ids_of, pieces(whole))) for whole in texts.to_pylist()]
+            packed = [bytearray().join(map(ids_of, split_pieces(whole, splitter))) for whole in texts.to_pylist()]
             yield pack_lists([np.frombuffer(ids, np.int32) for ids in packed], np.int32)
 
     return in_small_batches(docs).withColumn(output, token_ids(decodable(text)))
@@ -84,6 +98,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", outp
     return in_small_batches(rows).withColumn(output, decoded(ids))
 
 
+def split_pieces(text: str, splitter: "regex.Pattern") -> list[str]:
+    """The matches of `splitter`, to which characters newer than Unicode 16 are unassigned, as they are to tiktoken."""
+    if text.isascii() or not _NEWER_CHARACTER.search(text):
+        return splitter.findall(text)
+    masked = _NEWER_CHARACTER.sub(_NEVER_ASSIGNED, text)
+    return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one piece.
 

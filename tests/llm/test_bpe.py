@@ -1,6 +1,7 @@
 import random
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,7 +39,7 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(piece, tokens):
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, library):
     chance = random.Random(1)
-    alphabet = [*"ab 1'\n\t.é世😀\x1c\x85\xa0\u2003\u180e²", "'ll", "  ", "<|endoftext|>"]
+    alphabet = [*"ab 1'\n\t.é世😀\x1c\x85\xa0\u2003\u180e²\u088f\U000323b0", "'ll", "  ", "<|endoftext|>"]
     noise = ["".join(chance.choices(alphabet, k=60)) for _ in range(100)]
     texts = [*corpus.ODD_TEXTS, *noise, noise[0], corpus.prose(1, 100_000), " ".join(map(chr, range(0x800)))]
     encoded = bpe.encode(corpus.with_clashes(corpus.documents(spark, texts)), vocabulary)
@@ -48,6 +49,17 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, lib
     corpus.assert_clashes_survive(rows)
 
 
+@pytest.mark.parametrize("lead", "a1!")
+def test_every_character_is_split_off_where_tiktoken_does_it(lead):
+    # In this vocabulary the lead merges with any byte after it, and so shows whether its piece goes on.
+    ranks = BYTES | {lead.encode() + byte: 256 + rank for byte, rank in BYTES.items()}
+    probe = tiktoken.Encoding("probe", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    splitter, everything = regex.compile(bpe.SPLIT_PATTERN), "".join(map(chr, range(0x110000)))
+    texts = [lead + character for character in regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", everything)]
+    unsplit = {text for text in texts if len(bpe.split_pieces(text, splitter)) == 1}
+    assert not unsplit ^ {text for text in texts if probe.encode_ordinary(text)[0] > 255}
+
+
 def test_a_full_memory_of_pieces_changes_no_ids(spark, vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 3)
     text = corpus.prose(2, 300)
