@@ -39,9 +39,17 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def weights_in_turn(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """`source` and `weight`: the pattern, over and over, along the sources by code point with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(pattern)
-    return sizes.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in pattern])[turn])
+    """`source` and `weight`: the pattern, over and over, along the sources by code point with null last.
+
+    Sources may be as many as web sites, so each task numbers its own range of them and only the ranges' counts meet.
+    """
+    in_order = sizes.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    placed = spool(in_order.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    parts = placed.groupBy("part").agg(F.count("*").alias("count"), F.min("place").alias("first"))
+    shift = F.sum("count").over(Window.orderBy("part")) - F.col("count") - F.col("first")
+    turn = (F.col("place") + F.col("shift")) % len(pattern)
+    weight = F.lit([float(weight) for weight in pattern])[turn]
+    return placed.join(parts.select("part", shift.alias("shift")), "part").select("source", weight.alias("weight"))
 
 
 def allot(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import cycle, product
 
 import numpy as np
 import pytest
@@ -70,6 +70,14 @@ def test_sources_meet_their_reshared_targets_and_reruns_agree(spark, monkeypatch
     assert allotted(sizes.repartition(5)) == rows != allotted(sizes, Budget(1.5, 2, seed=1))
 
 
+def test_weights_keep_their_turn_across_the_tasks_that_number_the_sources(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [*sorted(f"site {number}" for number in range(1_000)), None]
+    sizes = corpus.frame(spark, [(0, name, 1) for name in names[::-1] * 2], SIZES)
+    weights = mixing.weights_in_turn(sizes, (3, 1, 2)).collect()
+    assert len(weights) == len(names) and dict(weights) == dict(zip(names, cycle((3, 1, 2))))
+
+
 def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     texts = ["a b", "c d", "e f", "g h", "w " * 50_000, "x y z", "x y z", "no id", None, " "]
     sources = ["half"] * 4 + ["unlisted", None, None, None, None, "blank"]
