@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and their exact cosine decides.
 
-1. Equal vectors are hashed once and counted as often as they occur.
+1. Vectors are hashed where they are read, and only their keys are written down. Equal vectors are represented
+   by one of them. Only vectors that share a bucket are read a second time.
 2. Vectors that share a bucket gather around the lowest id that they meet. Most of them prove to be a clique,
    whose links follow from its size, so a large group of near copies takes linear time.
 3. Where a bucket holds several cliques, the members outside its largest one are compared with all others, in
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from crankline.llm.cliques import find_cliques
 from crankline.llm.cross_polytope import CrossPolytope, unit_length
 from crankline.llm.links import class_roots
-from crankline.llm.tasks import in_small_batches, pack_lists, unpack_lists
+from crankline.llm.tasks import in_small_batches, unpack_lists
 from crankline.llm.tiles import compare_in_tiles, in_mixed_buckets, rows_and_columns, spanning_links
+from crankline.operators.barrier import computed_once
 from crankline.operators.joins import broadcast_if_few, join_lookup
 from crankline.session import spool
 
@@ -48,12 +50,13 @@ def embedding_components(
     """
     vectors = rows.select(F.col("vec_id").cast("long").alias("id"), F.col(vector).alias("vector")).dropna(subset="id")
     vectors = vectors.withColumn("digest", _digest_if_usable(F.col("vector")))
-    grouped = spool(_with_originals(vectors))
-    originals = grouped.where((F.col("id") == F.col("original")) & F.col("digest").isNotNull()).select("id", "copies")
-    originals = vectors.groupBy("id").agg(F.min_by("vector", "digest").alias("vector")).join(originals, "id")
-    hashed = spool(in_small_batches(originals).withColumn("buckets", _buckets(F.col("vector"), hashing)))
+    buckets = _buckets(F.when(F.col("digest").isNotNull(), F.col("vector")), hashing)
+    sketches = spool(computed_once(in_small_batches(vectors), "id", "vector").select("id", "digest", buckets))
+    grouped = spool(_with_originals(sketches))
+    members = spool(_in_shared_buckets(_of_originals(sketches, grouped), hashing))
+    candidates = spool(_candidates(members, vectors, sketches, grouped))
 
-    linked = _linked(hashed, threshold, hashing, tile_vectors).withColumnRenamed("id", "original")
+    linked = _linked(members, candidates, threshold, hashing, tile_vectors).withColumnRenamed("id", "original")
     component = F.coalesce("component_id", "original")
     return join_lookup(grouped, linked, "original", "left").select(
         F.col("id").alias("vec_id"),
@@ -63,11 +66,31 @@ def embedding_components(
     )
 
 
-def _linked(hashed: DataFrame, threshold: float, hashing: CrossPolytope, tile_vectors: int) -> DataFrame:
-    """`id`, `n_links` and `component_id` of the vectors that share a bucket. No other vector is moved."""
-    members = spool(_in_shared_buckets(hashed, hashing))
+def _of_originals(sketches: DataFrame, grouped: DataFrame) -> DataFrame:
+    """`id` and `buckets`, once for each original. Only the rows of a repeated id are regrouped."""
+    is_original = (F.col("id") == F.col("original")).alias("is_original")
+    listed = spool(grouped.where(~is_original | (F.col("row_count") > 1)).select("id", is_original))
+    single = sketches.join(broadcast_if_few(listed.select("id")), "id", "left_anti").select("id", "buckets")
+    return single.union(spool(_chosen(sketches, "buckets", broadcast_if_few(listed.where("is_original")))))
+
+
+def _candidates(members: DataFrame, vectors: DataFrame, sketches: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Each member's `vector`, `buckets` and `copies`, and as its `anchor` the lowest leader that it meets."""
     anchors = spool(members.groupBy("id").agg(F.min("leader").alias("anchor")))
-    candidates = spool(hashed.join(broadcast_if_few(anchors), "id"))
+    ids = broadcast_if_few(anchors.select("id"))
+    contents = _chosen(vectors, "vector", ids).join(_chosen(sketches, "buckets", ids), "id")
+    return contents.join(anchors.join(grouped.select("id", "copies"), "id"), "id")
+
+
+def _chosen(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """For each of `ids`, the `column` of its usable row with the lowest digest."""
+    return rows.join(ids, "id", "left_semi").groupBy("id").agg(F.min_by(column, "digest").alias(column))
+
+
+def _linked(
+    members: DataFrame, candidates: DataFrame, threshold: float, hashing: CrossPolytope, tile_vectors: int
+) -> DataFrame:
+    """`id`, `n_links` and `component_id` of the vectors that share a bucket."""
     cliques = spool(find_cliques(candidates, threshold))
 
     classes = cliques.select("id", "class_id")
@@ -99,27 +122,30 @@ def _digest_if_usable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), digest)
 
 
-def _with_originals(vectors: DataFrame) -> DataFrame:
-    """Each `id` with its `digest`, the lowest id with that vector as its `original`, and their number of `copies`."""
-    ids = vectors.groupBy("id").agg(F.min("digest").alias("digest"))
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Each `id` with its `row_count`, the lowest id with its vector as its `original`, and their number of `copies`."""
+    ids = sketches.groupBy("id").agg(F.min("digest").alias("digest"), F.count("*").alias("row_count"))
     groups = ids.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    joined = join_lookup(ids, groups.where(F.col("copies") > 1), "digest", "left")
+    joined = join_lookup(ids, groups.where(F.col("copies") > 1), "digest", "left").drop("digest")
     return joined.withColumns({"original": F.coalesce("original", "id"), "copies": F.coalesce("copies", F.lit(1))})
 
 
 def _buckets(vector: Column, hashing: CrossPolytope) -> Column:
+    """The keys of all tables and probes. A null vector has none."""
+    width = hashing.tables * hashing.probes
+
     @F.arrow_udf("array<long>")
     def buckets(batch: pa.Array) -> pa.Array:
         components, bounds = unpack_lists(batch)
         components, lengths = components.to_numpy(), np.diff(bounds)
-        keys = np.empty((len(batch), hashing.tables * hashing.probes), np.int64)
-        for length in np.unique(lengths).tolist():
+        keys = np.empty((len(batch), width), np.int64)
+        for length in np.unique(lengths[lengths > 0]).tolist():
             alike, step = np.flatnonzero(lengths == length), 1 + _COMPONENTS_PER_STEP // length
             for some in np.split(alike, range(step, len(alike), step)):
                 keys[some] = hashing.buckets(components[bounds[some, None] + np.arange(length)]).reshape(len(some), -1)
-        return pack_lists(list(keys), np.int64)
+        return pa.ListArray.from_arrays(np.cumsum([0, *(lengths > 0)]) * width, keys[lengths > 0].ravel())
 
-    return buckets(vector)
+    return buckets(vector).alias("buckets")
 
 
 def _count_links(threshold: float, hashing: CrossPolytope, tile: pa.Table) -> np.ndarray:
