@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crankline.llm import columns
 from crankline.llm.knapsack import fit_budget
+from crankline.operators import ordered
 from crankline.operators.joins import broadcast_if_few
 from crankline.session import spool
 
@@ -59,12 +60,12 @@ def allot(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
     share the budget by weight, and what a source cannot supply is shared again among the others.
 
     Null is a source like any other. Null and empty texts have size 0 and are not taken. Each row counts as
-    a document, but rows that agree in id, source and size draw alike and are taken together, which can
-    overshoot a target. No document is cut, so one that is longer than what remains is taken only if that
+    a document, also where its id is null or repeated, and of rows that draw alike only as many are taken as
+    the target needs. No document is cut, so one that is longer than what remains is taken only if that
     comes closer. An empty table gives no rows. The result depends on the rows and the seed alone.
     """
     sources = _targets(sizes, weights, budget)
-    allotted = _with_copies(sizes, "size", "copies", _plan(sizes, sources, budget), budget.seed)
+    allotted = _with_copies(sizes, "size", "copies", _plan(sizes, sources, budget), budget.seed, "doc_id")
     joined = allotted.withColumn("source_key", _source_key()).join(sources, "source_key")
     taken = F.col("copies") * F.col("size")
     return joined.select("doc_id", "source", "size", "source_size", "target", "copies", taken.alias("taken"))
@@ -77,7 +78,7 @@ def mix(docs: DataFrame, sizes: DataFrame, weights: DataFrame, budget: Budget, t
     """
     plan = _plan(sizes, _targets(sizes, weights, budget), budget)
     size, copies, copy = (columns.unused_name(docs, name) for name in ("size", "copies", "copy"))
-    allotted = _with_copies(columns.with_once(docs, size, _size(text)), size, copies, plan, budget.seed)
+    allotted = _with_copies(columns.with_once(docs, size, _size(text)), size, copies, plan, budget.seed, text)
     return allotted.select("*", F.explode(F.array_repeat(F.lit(0), F.col(copies))).alias(copy)).drop(size, copies, copy)
 
 
@@ -111,12 +112,15 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _plan(sizes: DataFrame, sources: DataFrame, budget: Budget) -> DataFrame:
-    """By source and size: the whole `passes`, and the `cutoff` up to which a draw is taken once more."""
+    """By source and size: the whole `passes`, and the `cutoff` up to which a draw is taken once more.
+
+    If more rows draw the cutoff than the quota can hold, it has `room` for so many of them. Else that is null.
+    """
     drawn = sizes.where(F.col("size") > 0).select(
         _source_key().alias("source_key"), "size", _draw(budget.seed).alias("draw")
     )
     quotas = spool(_quotas(drawn.groupBy(*_PLAN_KEY).count().join(sources, "source_key"), budget.seed))
-    return spool(quotas.join(_cutoffs(drawn, quotas), _PLAN_KEY, "left").select(*_PLAN_KEY, "passes", "cutoff"))
+    return spool(quotas.join(_cutoffs(drawn, quotas), _PLAN_KEY, "left").drop("quota"))
 
 
 def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
@@ -133,20 +137,39 @@ def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
 
 
 def _cutoffs(drawn: DataFrame, quotas: DataFrame) -> DataFrame:
-    """The draw at which each quota is full. Counts find the shard that holds it, and only that shard is ranked."""
+    """The draw at which each quota is full. Counts find the shard that holds it, and only its draws are ranked."""
+
+    def where_full(counts: DataFrame, order: str) -> DataFrame:
+        before = F.sum("count").over(Window.partitionBy(*_PLAN_KEY).orderBy(order)) - F.col("count")
+        return counts.withColumn("quota", F.col("quota") - before).where(F.col("quota").between(1, F.col("count")))
+
     drawn, shard_key = drawn.withColumn("shard", F.shiftright("draw", 64 - _SHARD_BITS)), [*_PLAN_KEY, "shard"]
     shards = drawn.groupBy(*shard_key).count().join(quotas.where(F.col("quota") > 0), _PLAN_KEY)
-    before = F.sum("count").over(Window.partitionBy(*_PLAN_KEY).orderBy("shard")) - F.col("count")
-    last = shards.withColumn("quota", F.col("quota") - before).where(F.col("quota").between(1, F.col("count")))
-    rank = F.row_number().over(Window.partitionBy(*shard_key).orderBy("draw"))
-    ranked = drawn.join(last, shard_key).withColumn("rank", rank)
-    return ranked.where(F.col("rank") == F.col("quota")).select(*_PLAN_KEY, F.col("draw").alias("cutoff"))
+    draws = drawn.groupBy(*shard_key, "draw").count().join(where_full(shards, "shard").drop("count"), shard_key)
+    room = F.when(F.col("quota") < F.col("count"), F.col("quota"))
+    return where_full(draws, "draw").select(*_PLAN_KEY, F.col("draw").alias("cutoff"), room.alias("room"))
 
 
-def _with_copies(rows: DataFrame, size: str, copies: str, plan: DataFrame, seed: int) -> DataFrame:
+def _with_copies(rows: DataFrame, size: str, copies: str, plan: DataFrame, seed: int, tie_breaker: str) -> DataFrame:
     names = [columns.unused_name(rows, f"planned_{name}") for name in plan.columns]
-    source_key, planned_size, passes, cutoff = map(F.col, names)
+    source_key, planned_size, passes, cutoff, room = map(F.col, names)
     applies = (_source_key() == source_key) & (F.col(size) == planned_size)
     count = F.when(_draw(seed) <= cutoff, passes + 1).otherwise(F.coalesce(passes, F.lit(0)))
-    joined = rows.join(broadcast_if_few(plan.toDF(*names)), applies, "left")
-    return joined.withColumn(copies, count.cast("int")).drop(*names)
+    counted = rows.join(broadcast_if_few(plan.toDF(*names)), applies, "left").withColumn(copies, count.cast("int"))
+    if plan.dropna(subset="room").isEmpty():
+        return counted.drop(*names)
+
+    is_tied, place = room.isNotNull() & (_draw(seed) == cutoff), columns.unused_name(rows, "place")
+    tied = spool(counted.where(is_tied).withColumn(place, F.monotonically_increasing_id()))
+    queue = tied.select(source_key, planned_size, F.xxhash64(tie_breaker), place, room)
+    surplus = columns.unused_name(rows, "surplus")
+    settled = tied.join(_beyond_room(queue.toDF(*_PLAN_KEY, "lot", "place", "room")).toDF(place, surplus), place)
+    settled = settled.withColumn(copies, F.col(copies) - F.col(surplus).cast("int")).drop(place, surplus)
+    return counted.where(~is_tied).union(settled).drop(*names)
+
+
+def _beyond_room(queue: DataFrame) -> DataFrame:
+    """Each `place`, and whether the `room` is used up before its turn by `lot`. Queues are counted in parts."""
+    blocks = F.struct("lot", ordered.number_block("place")), F.shiftright("lot", 64 - _SHARD_BITS)
+    in_turn = ordered.Sequence(tuple(_PLAN_KEY), ("lot", "place"), blocks)
+    return ordered.scan(queue, in_turn, turn=ordered.Sum(F.lit(1))).select("place", F.col("turn") > F.col("room"))

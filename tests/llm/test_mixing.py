@@ -89,6 +89,26 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     corpus.assert_clashes_survive(rows)
 
 
+def test_a_much_repeated_row_is_taken_only_as_often_as_the_target_needs(spark, tiny_blocks):
+    rows = allotted(corpus.frame(spark, [(7, "web", 10)] * 300, SIZES))
+    assert Counter(row.copies for row in rows) == {1: 150, 2: 150}
+
+
+def test_rows_without_ids_meet_the_target_in_whatever_order_they_come(spark):
+    texts = [f"text {number}" for number in range(40)]
+    weights = corpus.frame(spark, [("web", 1)], "source string, weight int")
+
+    def mixed(in_order):
+        docs = corpus.with_clashes(corpus.documents(spark, in_order, ids=[None] * 40))
+        rows = mixing.mix(docs, mixing.measure(docs), weights, Budget(share=0.25)).collect()
+        corpus.assert_clashes_survive(rows)
+        assert list(rows[0].asDict()) == docs.columns
+        return sorted(row.text for row in rows)
+
+    taken = mixed(texts)
+    assert len(set(taken)) == len(taken) == 10 and mixed(texts[::-1]) == taken
+
+
 def test_a_budget_beyond_the_supply_takes_all_that_is_allowed(spark):
     rows = allotted(corpus.frame(spark, [(1, "a", 5), (2, "b", 9)], SIZES), Budget(share=7, max_repeats=3))
     assert [(row.target, row.copies) for row in rows] == [(15, 3), (27, 3)]
