@@ -57,7 +57,8 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), decodable(text).alias("text")).dropna(subset="id")
     sketches = spool(_sketched(texts, settings))
     members = spool(_in_shared_buckets(sketches))
-    candidates = spool(texts.join(broadcast_if_few(spool(members.select("id").distinct())), "id", "left_semi"))
+    row_counts = sketches.groupBy("id").agg(F.count("*").alias("row_count"))
+    candidates = _distinct_texts(texts, spool(row_counts.join(members.select("id").distinct(), "id", "left_semi")))
 
     stars = spool(members.select(F.col("leader").alias("bucket"), "id", "load").distinct())
     stars = stars.withColumn("leads", F.col("id") == F.col("bucket"))
@@ -69,7 +70,7 @@ def duplicate_classes(docs: DataFrame, settings: MinHash = MinHash(), text: str
     undecided = _without_loners(spool(in_mixed_buckets(followers)), classified, settings)
     final_roots = class_roots(_verified_links(undecided, classified, settings), "one", "other")
 
-    classes = _classified(sketches.groupBy("id").agg(F.count("*").alias("row_count")), first_roots, final_roots)
+    classes = _classified(row_counts, first_roots, final_roots)
     kept = F.col("id") == F.col("class_id")
     return classes.select(F.col("id").alias("doc_id"), "class_id", kept.alias("kept"), "row_count")
 
@@ -101,6 +102,12 @@ def _sketched(texts: DataFrame, settings: MinHash) -> DataFrame:
     return in_small_batches(texts).select("id", sketch("text").alias("sketch")).select("id", "sketch.*")
 
 
+def _distinct_texts(texts: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """The texts of the counted ids. A repeated row would fill a tile, so repeats collapse; no other row is moved."""
+    wanted, is_repeated = spool(texts.join(broadcast_if_few(row_counts), "id")), F.col("row_count") > 1
+    return wanted.where(~is_repeated).union(spool(wanted.where(is_repeated).distinct())).drop("row_count")
+
+
 def _links_between_copies(sketches: DataFrame) -> DataFrame:
     groups = sketches.groupBy("digest").agg(F.min("id").alias("other"), F.max("id").alias("last"))
     copies = join_lookup(sketches, groups.where(F.col("other") != F.col("last")), "digest")

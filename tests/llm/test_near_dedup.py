@@ -103,3 +103,17 @@ def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_dedup.drop_near_duplicates(corpus.documents(spark, [])).collect() == []
+
+
+def test_a_much_repeated_row_is_compared_once(spark, monkeypatch):
+    compared = []
+
+    def watched(members, texts, *others):
+        compared.append(texts.count())
+        return compare_in_tiles(members, texts, *others)
+
+    monkeypatch.setattr(near_dedup, "compare_in_tiles", watched)
+    text = corpus.prose(1, 200)
+    docs = corpus.documents(spark, [text] * 500 + [f"{text} again"], ids=[1] * 500 + [2])
+    assert sorted(near_dedup.duplicate_classes(docs).collect()) == [(1, 1, True, 500), (2, 1, False, 1)]
+    assert max(compared) == 2
