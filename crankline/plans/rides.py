@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crankline import schemas
 from crankline.functions import clock, energy, line, rider
 from crankline.operators import ordered
+from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
 from crankline.operators.ordered import Fold, Max, Min, Span, Sum, by_offset, scan
 from crankline.plans import parsing, staging
@@ -99,7 +100,7 @@ def _from_fields(fields: DataFrame) -> DataFrame:
 def finished_parts(messages: DataFrame, **kept_apart: Column) -> DataFrame:
     """The finished rides in raw messages, reduced to a few rows each that keep the given sparse fields."""
     fields = [rider.user_id(), *_readings(), *[field.alias(name) for name, field in kept_apart.items()]]
-    lines = parsing.message_fields(parsing.message_lines(messages), *staging.marks(), *fields)
+    lines = computed_once(parsing.message_lines(messages).select("bike_id", "msg_offset", *staging.marks(), *fields))
     parts = staging.numbered(staging.condensed(lines, ["user_id", *kept_apart], *_summed()))
     return materialize(parts.where(~F.col("is_end")))
 

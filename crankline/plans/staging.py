@@ -32,11 +32,17 @@ def condensed(lines: DataFrame, kept_apart: list[str], *totals: Column) -> DataF
 
     All lines of a stretch share their fate, so these rows can stand in for them below. Finding the
     stretches takes one sort and nothing from other blocks, since a stretch may just as well be split.
+
+    Repeated lines count once. A block's lines travel as a set, which the block's width bounds, so repeats
+    collapse before the only shuffle.
     """
+    fields = F.struct(*lines.drop("bike_id").columns)
     in_block = Span.SO_FAR.window(Sequence(("bike_id", "block"), ("msg_offset",)))
     last_marker = F.max(F.when(is_marker(), F.col("msg_offset"))).over(in_block)
     return (
-        lines.withColumn("block", number_block("msg_offset"))
+        lines.groupBy("bike_id", number_block("msg_offset").alias("block"))
+        .agg(F.collect_set(fields).alias("lines"))
+        .select("bike_id", "block", F.inline("lines"))
         .withColumn("stretch", last_marker)
         .groupBy("bike_id", "block", "stretch", "is_end", *kept_apart)
         .agg(F.min("msg_offset").alias("msg_offset"), F.sum("starts").alias("starts"), *totals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crankline.operators import ordered
 from crankline.operators.joins import join_lookup
+from crankline.plans import staging
 from crankline.queries.catalog import QUERIES
 
 # Queries that put lines or rides in order, and read their one table once although their plans branch.
@@ -53,6 +54,21 @@ def test_the_time_filter_and_the_columns_reach_the_scan(spark, data_root, settin
     assert "ReadSchema: struct<user_id:bigint>" in plan and "total_duration" not in plan
 
 
+def test_lines_are_condensed_in_one_shuffle_and_repeats_from_any_task_count_once(spark, tiny_blocks):
+    offset = F.col("id") % 10
+    lines = spark.range(0, 120, numPartitions=4).select(
+        F.shiftright("id", 10).alias("bike_id"),
+        offset.alias("msg_offset"),
+        (offset == 1).cast("long").alias("starts"),
+        (offset == 9).alias("is_end"),
+        F.when(offset == 2, F.struct(F.lit("a rider").alias("name"))).alias("record"),
+    )
+    stretches = staging.condensed(lines, ["record"], F.count("*").alias("line_count"))
+    assert executed_plan(stretches).count("Exchange") == 1
+    counts = {row.msg_offset: row.line_count for row in stretches.collect()}
+    assert counts == {0: 1, 1: 2, 2: 1, 4: 4, 8: 1, 9: 1}
+
+
 def test_a_hot_key_is_scanned_by_all_tasks(spark, settings, monkeypatch):
     monkeypatch.setattr(ordered, "BLOCK_BITS", 8)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
