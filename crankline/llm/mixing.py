@@ -3,7 +3,7 @@
 A source is repeated whole as often as fits into its target. What remains is a subset-sum problem over
 the source's counts of documents by length, which a bounded knapsack solves. Of each length, the documents
 with the lowest seeded draws are taken. The plan has one row per source and length, and applying it needs
-only a document's own source, length and draw.
+only a document's own source, length and draw. Rows are counted off only where equal draws straddle a quota.
 """
 
 import math
