@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from crankline import schemas
 from crankline.functions import envelope, line
+from crankline.operators.barrier import computed_once
 from crankline.operators.joins import MAX_BROADCAST_ROWS, lacking_key_in
 from crankline.session import concurrently, materialize
 from crankline.sources.table import Table
@@ -115,8 +116,9 @@ def _marks(lines: DataFrame) -> DataFrame:
     lacking = {"starts": F.lit(0), "is_end": F.lit(False)} if "starts" not in lines.columns else {}
     sign_in = F.to_json("sign_in", schemas.JSON_OPTIONS) if "sign_in" in lines.columns else F.lit(None).cast("string")
     described = lines.withColumns(lacking | {"sign_in": sign_in})
+    fields = described.select("bike_id", "msg_offset", "starts", "is_end", "sign_in")
     is_mark = (F.col("starts") > 0) | F.col("is_end") | F.col("sign_in").isNotNull()
-    return described.where(is_mark).select("bike_id", "msg_offset", "starts", "is_end", "sign_in")
+    return computed_once(fields, "bike_id", "msg_offset").where(is_mark)
 
 
 def _due_bikes(told: DataFrame, waits_for_end: bool, batch_number: int) -> DataFrame:

@@ -1,14 +1,18 @@
 """What streams remember about each bike, in Spark's own keyed state.
 
 Which offsets have been seen is a bitmap per bike and block of offsets, so a busy bike is spread over many
-tasks. A bike's own key gets only its markers and sign-ins, and keeps a few points from which its lines can
+tasks. A bike's own entry gets only its markers and sign-ins, and keeps a few points from which its lines can
 be taken up again. No line is ever held in state.
+
+Handing a state key to Python costs far more than updating an entry, so entries share keys, called shelves.
 """
 
 import json
 import sys
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 import numpy as np
@@ -23,6 +27,11 @@ from crankline.operators import ordered
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Entries are hashed to this many shelves for every 2**ERA_BITS consecutive blocks, so a shelf does not keep
+# growing with its bikes' history. Both numbers are part of the stored state's layout.
+SHELVES, ERA_BITS = 1_024, 5
+
+_SHELF = "bike_ids array<bigint>, blocks array<bigint>, entries array<binary>"
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 _POINT = "struct<offset bigint, sealed_at bigint, starts bigint, sign_in string, batch bigint>"
 _REPORT = f"high bigint, starts bigint, sign_in string, has_end boolean, extends_ride boolean, points array<{_POINT}>"
@@ -84,6 +93,10 @@ class Bike:
         high, points, marks = json.loads(stored)
         return cls(high, [Point(*point) for point in points], [Mark(*mark) for mark in marks])
 
+    def stored(self) -> str:
+        points, marks = ([list(vars(item).values()) for item in items] for items in (self.points, self.marks))
+        return json.dumps([self.high, points, marks])
+
     def take(self, new_marks: list[Mark], lowest: int, highest: int, batch: int, border: Border) -> dict:
         """Learn of a batch's offsets and first-delivered marks. Returns what its lines need to know of earlier ones."""
         self.points = self.points or [Point(_BEFORE_ALL, _BEFORE_ALL, batch)]
@@ -184,22 +197,34 @@ def remember(messages: DataFrame, marks: DataFrame | None = None, border: Border
                 whole = {"bike_id": spans["bike_id"], "block": pa.repeat(_BEFORE_ALL, len(spans)), "offsets": ends}
                 yield from pa.table(whole).to_batches()
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (stored,), offsets, new_marks = state.getOption or (b"",), [], []
+    def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Only the entries that the batch touches are unpacked."""
+        bike_ids, blocks, entries = state.getOption or ([], [], [])
+        shelf = dict(zip(zip(bike_ids, blocks), entries))
+        arrived, new_marks, told = defaultdict(list), defaultdict(list), []
         for chunk in chunks:
-            offsets += [np.asarray(some) for some in chunk["offsets"].tolist() if some is not None]
-            new_marks += [Mark(**json.loads(mark)) for mark in chunk["mark"].tolist() if mark is not None]
-        offsets, fresh, report = np.concatenate(offsets), None, None
-        if key[1] == _BEFORE_ALL:
-            bike = Bike.restore(stored) if stored else Bike()
-            batch = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
-            report = json.dumps(bike.take(new_marks, int(offsets.min()), int(offsets.max()), batch, border))
-            stored = json.dumps(astuple(bike)).encode()
-        else:
-            positions, stored = unseen(stored, offsets, block_bits)
-            fresh = offsets[positions].tolist()
-        state.update((stored,))
-        yield pd.DataFrame({"bike_id": [key[0]], "fresh": [fresh], "report": [report]})
+            columns = (chunk[name].tolist() for name in ("bike_id", "block", "offsets", "mark"))
+            for bike_id, block, offsets, mark in zip(*columns):
+                if offsets is None:
+                    new_marks[bike_id].append(Mark(**json.loads(mark)))
+                else:
+                    arrived[bike_id, block].append(offsets)
+        for (bike_id, block), pieces in arrived.items():
+            stored = zlib.decompress(shelf[bike_id, block]) if (bike_id, block) in shelf else b""
+            offsets, fresh, report = np.concatenate(pieces), None, None
+            if block == _BEFORE_ALL:
+                bike = Bike.restore(stored) if stored else Bike()
+                batch = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+                lowest, highest = int(offsets.min()), int(offsets.max())
+                report = json.dumps(bike.take(new_marks[bike_id], lowest, highest, batch, border))
+                stored = bike.stored().encode()
+            else:
+                positions, stored = unseen(stored, offsets, block_bits)
+                fresh = offsets[positions].tolist()
+            shelf[bike_id, block] = zlib.compress(stored, zlib.Z_BEST_SPEED)
+            told.append((bike_id, fresh, report))
+        state.update((*map(list, zip(*shelf)), list(shelf.values())))
+        yield pd.DataFrame(told, columns=["bike_id", "fresh", "report"])
 
     located = messages.select("bike_id", ordered.number_block("msg_offset").alias("block"), "msg_offset")
     news = located.mapInArrow(pack, "bike_id bigint, block bigint, offsets array<bigint>")
@@ -210,7 +235,10 @@ def remember(messages: DataFrame, marks: DataFrame | None = None, border: Border
             "bike_id", F.lit(_BEFORE_ALL).alias("block"), F.to_json(mark, {"ignoreNullFields": "false"}).alias("mark")
         )
         news = news.unionByName(once, allowMissingColumns=True)
-    told = news.groupBy("bike_id", "block").applyInPandasWithState(
-        update, "bike_id bigint, fresh array<bigint>, report string", "stored binary", "append", "NoTimeout"
+    place = {"shelf": F.pmod(F.hash("bike_id", "block"), F.lit(SHELVES)), "era": F.shiftright("block", ERA_BITS)}
+    # A row without a bike or an offset has no entry, and pandas would turn the ids beside a null into floats.
+    shelves = news.dropna(subset=["bike_id", "block"]).withColumns(place).groupBy(*place)
+    told = shelves.applyInPandasWithState(
+        update, "bike_id bigint, fresh array<bigint>, report string", _SHELF, "append", "NoTimeout"
     )
     return told.withColumn("report", F.from_json("report", _REPORT))

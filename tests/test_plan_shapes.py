@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crankline import schemas
+from crankline.functions import line
 from crankline.operators import ordered
 from crankline.operators.joins import join_lookup
-from crankline.plans import staging
+from crankline.plans import alerts, staging
 from crankline.queries.catalog import QUERIES
+from tests import fleet
 
 # Queries that put lines or rides in order, and read their one table once although their plans branch.
 ORDERED = [
@@ -69,6 +72,18 @@ def test_lines_are_condensed_in_one_shuffle_and_repeats_from_any_task_count_once
     assert counts == {0: 1, 1: 2, 2: 1, 4: 4, 8: 1, 9: 1}
 
 
+def test_a_long_ride_is_tallied_into_a_few_rows_in_one_shuffle(spark):
+    sign_in = fleet.sign_in(user_id=7, date_of_birth=fleet.millis(1984, 1, 1))
+    readings = [fleet.telemetry(0, hrt=pulse) for pulse in (*range(40, 181), 39, 181, 181)]
+    texts = [fleet.START, fleet.telemetry(0, hrt=90), sign_in, *readings, fleet.END]
+    logs = fleet.frame(spark, fleet.staged_of(texts), schemas.STAGED_LOGS)
+    lines = logs.select("bike_id", "msg_offset", *staging.marks(), line.heart_rate(), alerts.sign_in())
+    tallies = alerts.tallied(lines, fleet.NOW)
+    assert executed_plan(tallies).count("Exchange") == 1
+    rows = {row.msg_offset: (row.heart_rate, row.line_count) for row in tallies.collect()}
+    assert rows == {0: (None, 1), 1: (90, 1), 2: (None, 1), 3: (None, 141), 144: (39, 1), 145: (181, 2), 147: (None, 1)}
+
+
 def test_a_hot_key_is_scanned_by_all_tasks(spark, settings, monkeypatch):
     monkeypatch.setattr(ordered, "BLOCK_BITS", 8)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -15,7 +15,7 @@ from crankline.plans import fleet as fleet_plans
 from crankline.queries import sql
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.streams import Folder
-from crankline.streaming import alerts, deletes, rides, views
+from crankline.streaming import alerts, deletes, memory, rides, views
 from crankline.streaming.runner import Feed
 from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
@@ -209,6 +209,27 @@ def test_disorder_repeats_and_a_stop_change_nothing(
     side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, many_bikes)))
 
 
+@pytest.mark.parametrize("scenario", [ride_summaries, every_alert, sessions])
+def test_crowded_shelves_and_rides_across_blocks_change_nothing(
+    spark, tmp_path, stops, monkeypatch, tiny_blocks, side_by_side, many_bikes, scenario
+):
+    monkeypatch.setattr(memory, "SHELVES", 2)
+    side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, many_bikes)))
+
+
+def test_a_large_fleet_needs_fewer_state_keys_than_it_has_bikes(spark, tmp_path, stops):
+    trial, bike_ids = Trial(spark, tmp_path, stops), [2**60 + 1_024 * n + 1 for n in range(3_000)]
+    summaries = trial.table(alerts.RIDE_SUMMARIES)
+    messages = [fleet.messages_of([*fleet.whole_ride(7, hrt=30), END], bike_id) for bike_id in [None, *bike_ids]]
+    for part in (slice(3), slice(2, None)):
+        trial.deliver([message for own in messages for message in own[part]])
+        query = alerts.summarize_rides(trial.feed, summaries)
+        query.awaitTermination()
+    assert_same_rows(summaries.read(), [(bike_id, 1, 4, 1, 0, 3) for bike_id in bike_ids])
+    (keys,) = [state.numRowsTotal for state in query.lastProgress.stateOperators if "Pandas" in state.operatorName]
+    assert keys < len(bike_ids)
+
+
 def test_a_ride_is_stored_when_it_ends_and_replaced_when_a_second_end_extends_it(spark, tmp_path, stops):
     trial = Trial(spark, tmp_path, stops)
     staged, notices, loaded = map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES))
