@@ -65,7 +65,7 @@ def raise_alerts(feed: Feed, outbox: Table, as_of: date | None = None) -> Stream
         step.map(lambda lines: alerts.addressed_alerts(lines, as_of)).publish(outbox)
 
     outbox.create()
-    return on_each_line(feed, parse, Border.SIGN_IN, handle)
+    return on_each_line(feed, parse, [alerts.sign_in(*alerts.CONTACT_FIELDS)], Border.SIGN_IN, handle)
 
 
 def raise_throttled_alerts(
@@ -84,7 +84,7 @@ def raise_throttled_alerts(
         cooldowns.replace(last.select("alert.*").unionByName(stored.join(past, "bike_id", "left_anti")), step.batch)
 
     outbox.create()
-    return on_each_line(feed, alerts.pulse_lines, Border.SIGN_IN, handle)
+    return on_each_line(feed, alerts.pulse_lines, [alerts.sign_in()], Border.SIGN_IN, handle)
 
 
 def summarize_rides(feed: Feed, summaries: Table, as_of: date | None = None) -> StreamingQuery:
@@ -100,4 +100,5 @@ def summarize_rides(feed: Feed, summaries: Table, as_of: date | None = None) ->
         return alerts.ride_summaries(staging.finished(verdicts))
 
     summaries.create()
-    return on_each_ride(feed, parse, lambda step: step.map(plan).publish(summaries))
+    marks = [*staging.marks(), alerts.sign_in()]
+    return on_each_ride(feed, parse, marks, lambda step: step.map(plan).publish(summaries))

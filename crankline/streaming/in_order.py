@@ -18,6 +18,7 @@ from crankline import schemas
 from crankline.functions import envelope, line
 from crankline.operators.barrier import computed_once
 from crankline.operators.joins import MAX_BROADCAST_ROWS, lacking_key_in
+from crankline.plans import parsing
 from crankline.session import concurrently, materialize
 from crankline.sources.table import Table
 from crankline.sources.versions import Batch
@@ -26,6 +27,9 @@ from crankline.streaming.runner import BatchHandler, Feed, drain
 
 Plan = Callable[[DataFrame], DataFrame]
 
+# The columns that make a line a mark, and the text without which none of them does.
+_MARK_TEXTS = {"starts": line.START_MARK, "is_end": line.END_MARK, "sign_in": line.SIGN_IN_MARK}
+
 
 @dataclass(frozen=True)
 class Step:
@@ -60,33 +64,35 @@ class Step:
 StepHandler = Callable[[Step], None]
 
 
-def on_each_line(feed: Feed, parse: Plan, border: Border, handle: StepHandler) -> StreamingQuery:
+def on_each_line(feed: Feed, parse: Plan, marks: list[Column], border: Border, handle: StepHandler) -> StreamingQuery:
     """Call `handle` with every batch's distinct new lines, and with a revised bike's lines since a `border`.
 
-    `parse` makes the lines from messages. One more row per bike `is_past`: it has the `starts` and the `sign_in`
+    `parse` makes the lines from messages, and `marks` are the expressions by which it gives them `starts` and
+    `is_end`, `sign_in`, or all three. One more row per bike `is_past`: it has the `starts` and the `sign_in`
     of all earlier lines, if lines have those columns, and says whether the bike `continues` from its last batch.
     """
-    return _start(feed, parse, border, handle, waits_for_end=False)
+    return _start(feed, parse, marks, border, handle, waits_for_end=False)
 
 
 def on_each_ride(
-    feed: Feed, parse: Plan, handle: StepHandler, on_arrival: BatchHandler | None = None
+    feed: Feed, parse: Plan, marks: list[Column], handle: StepHandler, on_arrival: BatchHandler | None = None
 ) -> StreamingQuery:
     """Like `on_each_line`, but a ride's lines come all at once when it ends. `on_arrival` sees each batch as it is."""
-    return _start(feed, parse, Border.RIDE, handle, waits_for_end=True, on_arrival=on_arrival)
+    return _start(feed, parse, marks, Border.RIDE, handle, waits_for_end=True, on_arrival=on_arrival)
 
 
 def _start(
     feed: Feed,
     parse: Plan,
+    marks: list[Column],
     border: Border,
     handle: StepHandler,
     waits_for_end: bool,
     on_arrival: BatchHandler | None = None,
 ) -> StreamingQuery:
     messages = feed.rows()
-    maybe_marks = messages.where(envelope.may_hold(F.col("payload"), line.START_MARK, line.END_MARK, line.SIGN_IN_MARK))
-    lines, told = parse(messages), remember(messages, _marks(parse(maybe_marks)), border)
+    lines = parse(messages)
+    told = remember(_marks(messages, marks, lines.columns), border)
     told = told.select("bike_id", F.array_min("fresh").alias("first_new"), "report")
     both = lines.unionByName(told, allowMissingColumns=True)
     columns = {column.name: column.dataType for column in both.schema.toNullable()}
@@ -112,13 +118,17 @@ def _start(
     return feed.start(both, on_batch)
 
 
-def _marks(lines: DataFrame) -> DataFrame:
-    lacking = {"starts": F.lit(0), "is_end": F.lit(False)} if "starts" not in lines.columns else {}
-    sign_in = F.to_json("sign_in", schemas.JSON_OPTIONS) if "sign_in" in lines.columns else F.lit(None).cast("string")
-    described = lines.withColumns(lacking | {"sign_in": sign_in})
-    fields = described.select("bike_id", "msg_offset", "starts", "is_end", "sign_in")
+def _marks(messages: DataFrame, marks: list[Column], columns: list[str]) -> DataFrame:
+    """Every message's offset, with its `mark` if it is one. Only payloads that may hold a mark are opened."""
+    payload, texts = F.col("payload"), [text for name, text in _MARK_TEXTS.items() if name in columns]
+    opened = parsing.opened(messages.withColumn("payload", F.when(envelope.may_hold(payload, *texts), payload)))
+    lacking = {"starts": F.lit(0), "is_end": F.lit(False)} if "starts" not in columns else {}
+    sign_in = F.to_json("sign_in", schemas.JSON_OPTIONS) if "sign_in" in columns else F.lit(None).cast("string")
+    fields = opened.select("bike_id", "msg_offset", *marks).withColumns(lacking | {"sign_in": sign_in})
     is_mark = (F.col("starts") > 0) | F.col("is_end") | F.col("sign_in").isNotNull()
-    return computed_once(fields, "bike_id", "msg_offset").where(is_mark)
+    described = F.struct(F.col("msg_offset").alias("offset"), "starts", "is_end", "sign_in")
+    mark = F.when(is_mark, F.to_json(described, schemas.JSON_OPTIONS)).alias("mark")
+    return computed_once(fields, "bike_id", "msg_offset").select("bike_id", "msg_offset", mark)
 
 
 def _due_bikes(told: DataFrame, waits_for_end: bool, batch_number: int) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from crankline.operators import ordered
+from crankline.operators.barrier import shuffled_once
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # growing with its bikes' history. Both numbers are part of the stored state's layout.
 SHELVES, ERA_BITS = 1_024, 5
 
+_NEWS = "bike_id bigint, block bigint, msg_offset bigint, offsets array<bigint>, mark string"
 _SHELF = "bike_ids array<bigint>, blocks array<bigint>, entries array<binary>"
 _BEFORE_ALL, _AFTER_ALL = -(2**63), 2**63 - 1
 _POINT = "struct<offset bigint, sealed_at bigint, starts bigint, sign_in string, batch bigint>"
@@ -98,7 +100,10 @@ class Bike:
         return json.dumps([self.high, points, marks])
 
     def take(self, new_marks: list[Mark], lowest: int, highest: int, batch: int, border: Border) -> dict:
-        """Learn of a batch's offsets and first-delivered marks. Returns what its lines need to know of earlier ones."""
+        """Learn of a batch's offsets and marks. Returns what its lines need to know of earlier ones.
+
+        A sign-in may be given again, but a start or end marker only once.
+        """
         self.points = self.points or [Point(_BEFORE_ALL, _BEFORE_ALL, batch)]
         was_high, so_far = _BEFORE_ALL if self.high is None else self.high, replace(self.points[-1])
         for mark in self.marks:
@@ -132,8 +137,8 @@ class Bike:
                     point.absorb(mark)
                 elif mark.is_end and mark.offset < point.sealed_at:
                     point.sealed_at = _AFTER_ALL
-        last = self.points[-1]
-        self.marks = sorted((m for m in (*self.marks, *new_marks) if m.offset > last.offset), key=lambda m: m.offset)
+        last, by_offset = self.points[-1], {mark.offset: mark for mark in (*new_marks, *self.marks)}
+        self.marks = [by_offset[offset] for offset in sorted(by_offset) if offset > last.offset]
         for earlier, mark in zip([last, *self.marks], self.marks):
             if mark.batch is None:
                 mark.batch = batch if mark.offset >= was_high else earlier.batch
@@ -170,11 +175,18 @@ def unseen(bitmap: bytes, offsets: np.ndarray, block_bits: int) -> tuple[np.ndar
     return positions, np.packbits(seen).tobytes().rstrip(b"\0")
 
 
-def remember(messages: DataFrame, marks: DataFrame | None = None, border: Border | None = None) -> DataFrame:
+def _with_marks_once(news: DataFrame) -> DataFrame:
+    """`news` without the marks that have come before. Both branches read one shuffle, and not the source."""
+    key = ["bike_id", "msg_offset"]
+    spread, is_mark = shuffled_once(news, [*map(F.col, key)], *key), F.col("mark").isNotNull()
+    return spread.where(~is_mark).union(spread.where(is_mark).dropDuplicates(key))
+
+
+def remember(messages: DataFrame, border: Border | None = None) -> DataFrame:
     """A stream that says what each batch of `messages` has brought.
 
-    Rows with `fresh` list the offsets of a `bike_id` that no earlier batch had. If `marks` are given, with
-    `starts`, `is_end` and `sign_in` as text, each bike of the batch also has a row with its `report`:
+    Rows with `fresh` list the offsets of a `bike_id` that no earlier batch had. With a `border`, markers and
+    sign-ins must have their `Mark` as JSON in `mark`, and each bike of the batch also has a row with its `report`:
 
     high          its highest offset before this batch
     starts        its number of start markers before this batch
@@ -186,16 +198,21 @@ def remember(messages: DataFrame, marks: DataFrame | None = None, border: Border
     block_bits = ordered.BLOCK_BITS
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per block, and one with the two outermost offsets per bike, so that copies never reach the shuffle."""
+        """A row per block, per mark and with each bike's two outermost offsets, so copies never reach the shuffle."""
         for batch in batches:
             table = pa.table(batch)
-            blocks = table.group_by(["bike_id", "block"], use_threads=False).aggregate([("msg_offset", "distinct")])
-            yield from blocks.rename_columns({"msg_offset_distinct": "offsets"}).to_batches()
+            by_block = table.group_by(["bike_id", "block"], use_threads=False)
+            blocks = by_block.aggregate([("msg_offset", "min"), ("msg_offset", "distinct")])
+            blocks = blocks.rename_columns({"msg_offset_min": "msg_offset", "msg_offset_distinct": "offsets"})
+            packed = [blocks.append_column("mark", pa.nulls(len(blocks), pa.string()))]
             if border:
                 spans = table.group_by("bike_id", use_threads=False).aggregate([("msg_offset", "min_max")]).flatten()
                 ends = pa.array(np.column_stack(spans.columns[1:]).tolist(), pa.list_(pa.int64()))
-                whole = {"bike_id": spans["bike_id"], "block": pa.repeat(_BEFORE_ALL, len(spans)), "offsets": ends}
-                yield from pa.table(whole).to_batches()
+                whole = pa.table({"bike_id": spans["bike_id"], "msg_offset": spans.column(1), "offsets": ends})
+                marks = table.select(["bike_id", "msg_offset", "mark"]).drop_null()
+                marks = marks.group_by(marks.schema.names, use_threads=False).aggregate([])
+                packed += [rows.append_column("block", pa.repeat(_BEFORE_ALL, len(rows))) for rows in (whole, marks)]
+            yield from pa.concat_tables(packed, promote_options="permissive").to_batches()
 
     def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Only the entries that the batch touches are unpacked."""
@@ -226,15 +243,10 @@ def remember(messages: DataFrame, marks: DataFrame | None = None, border: Border
         state.update((*map(list, zip(*shelf)), list(shelf.values())))
         yield pd.DataFrame(told, columns=["bike_id", "fresh", "report"])
 
-    located = messages.select("bike_id", ordered.number_block("msg_offset").alias("block"), "msg_offset")
-    news = located.mapInArrow(pack, "bike_id bigint, block bigint, offsets array<bigint>")
-    news = news.withColumn("mark", F.lit(None).cast("string"))
-    if border:
-        mark = F.struct(F.col("msg_offset").alias("offset"), "starts", "is_end", "sign_in")
-        once = marks.dropDuplicates(["bike_id", "msg_offset"]).select(
-            "bike_id", F.lit(_BEFORE_ALL).alias("block"), F.to_json(mark, {"ignoreNullFields": "false"}).alias("mark")
-        )
-        news = news.unionByName(once, allowMissingColumns=True)
+    block = ordered.number_block("msg_offset").alias("block")
+    news = messages.select("bike_id", block, "msg_offset", *(["mark"] if border else [])).mapInArrow(pack, _NEWS)
+    # Starts are counted, so each must come once. A repeated sign-in changes nothing and needs no state store.
+    news = (_with_marks_once(news) if border is Border.RIDE else news).drop("msg_offset")
     place = {"shelf": F.pmod(F.hash("bike_id", "block"), F.lit(SHELVES)), "era": F.shiftright("block", ERA_BITS)}
     # A row without a bike or an offset has no entry, and pandas would turn the ids beside a null into floats.
     shelves = news.dropna(subset=["bike_id", "block"]).withColumns(place).groupBy(*place)

@@ -63,6 +63,9 @@ def load_rides(feed: Feed, staged: Table, notices: Table, rides: Table, ids: Rid
 
 
 def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, rides: Table | None) -> StreamingQuery:
+    def parse(messages: DataFrame) -> DataFrame:
+        return parsing.opened(messages).select("*", *staging.marks())
+
     def cut(rows: DataFrame) -> DataFrame:
         lines = rows.select("bike_id", "msg_offset", "received_at", "starts", "is_end", "log")
         return materialize(staging.numbered(lines).dropna(subset="log"))
@@ -83,7 +86,7 @@ def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, ride
 
     staged.create()
     notices.create()
-    return on_each_ride(feed, lambda messages: parsing.opened(messages).select("*", *staging.marks()), stage, set_aside)
+    return on_each_ride(feed, parse, staging.marks(), stage, set_aside)
 
 
 def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> StreamingQuery:
@@ -110,7 +113,7 @@ def load_riders(feed: Feed, riders: Table, as_of: date | None = None) -> Streami
         riders.upsert(rider_plans.as_rider_rows(changed, as_of), step.batch)
 
     riders.create()
-    return on_each_ride(feed, rider_plans.record_lines, handle)
+    return on_each_ride(feed, rider_plans.record_lines, staging.marks(), handle)
 
 
 def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
@@ -134,4 +137,4 @@ def track_open_rides(feed: Feed, view: Table) -> StreamingQuery:
         view.rewrite(with_batch, step.batch)
 
     view.create()
-    return on_each_line(feed, parse, Border.RIDE, refresh)
+    return on_each_line(feed, parse, staging.marks(), Border.RIDE, refresh)

@@ -43,6 +43,18 @@ def test_the_point_that_a_batch_goes_back_to_sums_up_all_before_it(border):
                 assert (kinds[point["offset"]][0], next_marker) == ("E", "S")
 
 
+def test_a_sign_in_that_comes_again_changes_nothing():
+    for seed in range(400):
+        chance = random.Random(seed)
+        kinds, once, again, seen = chance.choices(["", "R"], k=60), Bike(), Bike(), set()
+        for batch in range(12):
+            offsets = chance.choices(range(5 * batch + 5), k=3) + chance.choices(range(5 * batch, 5 * batch + 5), k=4)
+            span = min(offsets), max(offsets), batch, Border.SIGN_IN
+            assert again.take(marks_of(kinds, offsets), *span) == once.take(marks_of(kinds, {*offsets} - seen), *span)
+            assert again == once
+            seen.update(offsets)
+
+
 def test_a_long_history_leaves_few_points_and_a_late_line_goes_back_little():
     bike, kinds = Bike(), ["S", "", "E"] * 5_000
     for ride in range(5_000):

@@ -355,6 +355,30 @@ def cooldown_job(trial):
     return alerts.raise_throttled_alerts(trial.feed, trial.table(alerts.THROTTLED_OUTBOX))
 
 
+def alert_job(trial):
+    return alerts.raise_alerts(trial.feed, trial.table(alerts.OUTBOX))
+
+
+@pytest.mark.parametrize(("job", "state_stores"), [(alert_job, 1), (open_rides_job, 2)])
+def test_offsets_and_marks_come_from_one_pass_over_the_source(spark, tmp_path, stops, job, state_stores):
+    trial, messages = Trial(spark, tmp_path, stops), fleet.messages_of(fleet.whole_ride(7, hrt=30))
+    trial.deliver(messages)
+    query = job(trial)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 2 * len(messages)
+    assert len(query.lastProgress.stateOperators) == state_stores
+
+
+def test_repeated_sign_ins_and_messages_without_a_bike_or_a_line_readdress_no_alert(spark, tmp_path, stops):
+    trial = Trial(spark, tmp_path, stops)
+    messages = fleet.messages_of([*fleet.whole_ride(7, hrt=30), *fleet.whole_ride(8, hrt=31), fleet.telemetry(9, 32)])
+    no_line = [(1, 20 + n, MORNING, payload) for n, payload in enumerate(fleet.BAD_PAYLOADS)]
+    trial.deliver(messages[:-1] * 2 + fleet.messages_of(fleet.whole_ride(9, hrt=33), None))
+    trial.deliver([messages[5], messages[1], messages[-1], *no_line, (1, None, MORNING, None)])
+    alert_job(trial).awaitTermination()
+    assert_same_rows(trial.table(alerts.OUTBOX).read().select("user_id", "heart_rate"), [(7, 30), (8, 31), (8, 32)])
+
+
 @pytest.mark.parametrize("job", [loading_job, open_rides_job, cooldown_job])
 def test_a_batch_in_order_costs_little_after_a_long_history_and_a_long_ride(spark, tmp_path, stops, job):
     trial, readings = Trial(spark, tmp_path, stops), [fleet.telemetry(n, hrt=30) for n in range(2_000)]
