Let the bike minutes of many bikes share a state key

Symptom: stream_bike_minutes spent 1,814 of its 2,328 CPU seconds a GB in Python.
Evidence: On 2.5 million messages the stateful stage took 119 task seconds, only 7 of them in the JVM. Every bike and block of offsets was a state key, and each key costs a round trip through pandas.
Fix: Blocks share state keys, as in the other streams. Only a block's seen offsets and latest minute stay in state, so a batch does not rewrite past minutes; a late line adds a part that bike_minutes sums up. Replay an existing stream into a new state folder and table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 707 s, shuffle 0.43 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6106 -> 1948 s, shuffle 2.57 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.24 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 1541 -> 649 s, shuffle 0.43 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -1,5 +1,10 @@
-"""Sums over a stream of messages that count each message once, however late its copies come."""
+"""Sums over a stream of messages that count each message once, however late its copies come.
 
+The state has an entry per bike and block of offsets: which of them have been seen, and the totals that its latest
+message went to. Entries share state keys, like those of `memory`, since each key costs a call to Python.
+"""
+
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -10,46 +15,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from crankline import schemas
+from crankline.streaming import memory
 from crankline.streaming.memory import unseen
 
-# A part spans 2**PART_BITS offsets of one bike. Its state is a bit for each, and one row of totals per group.
-PART_BITS = 10
+# A block spans 2**BLOCK_BITS offsets of one bike. Whole rows are shuffled by it, so it is narrower than in `memory`.
+BLOCK_BITS = 10
+
+_PART = "struct<part bigint, group bigint, totals array<double>>"
+_SHELF = f"entries array<struct<bike_id bigint, block bigint, seen binary, latest {_PART}>>"
 
 
 def totals_once(rows: DataFrame, group: str, summed: Sequence[str], greatest: Sequence[str]) -> DataFrame:
     """An update stream of totals by `bike_id`, `part` and the whole number `group`.
 
+    A part is named by the first offset that it counted. A late message may begin a further part of its group, so
+    the totals of past groups need not stay in state; readers add the parts up.
+
     Values are taken as doubles and nulls are ignored, so a sum of none is 0 and the greatest of none is null.
     """
-    names, width, part_bits = [*summed, *greatest], len(summed), PART_BITS
+    names, width, block_bits = [*summed, *greatest], len(summed), BLOCK_BITS
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
+    def parts_of(messages: list[np.ndarray], latest: tuple | None) -> list[tuple]:
+        """The parts that new offsets, groups and values add to. `latest` counts as one more message before them."""
+        if latest:
+            messages = [np.concatenate([[so_far], new]) for so_far, new in zip(latest, messages)]
+        offsets, groups, values = messages
+        groups, firsts, places = np.unique(groups, return_index=True, return_inverse=True)
+        totals = np.hstack([np.zeros((len(groups), width)), np.full((len(groups), len(greatest)), np.nan)])
+        np.add.at(totals[:, :width], places, np.where(np.isnan(values), 0, values)[:, :width])
+        np.fmax.at(totals[:, width:], places, values[:, width:])
+        parts = list(zip(offsets[firsts].tolist(), groups.tolist(), totals.tolist()))
+        return [parts[place] for place in set(places[bool(latest) :].tolist())]
+
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen, groups, totals = state.getOption or (b"", b"", b"")
-        groups, totals, touched = np.frombuffer(groups, np.int64), np.frombuffer(totals).reshape(-1, len(names)), []
+        (entries,), changed = state.getOption or ([],), {}
+        shelf = {(bike_id, block): (seen, latest) for bike_id, block, seen, latest in entries}
         for chunk in chunks:
-            fresh, seen = unseen(seen, chunk["msg_offset"].to_numpy(), part_bits)
-            touched.append(chunk[group].to_numpy()[fresh])
-            values = np.concatenate([totals, chunk[names].to_numpy(float)[fresh]])
-            groups, places = np.unique(np.concatenate([groups, touched[-1]]), return_inverse=True)
-            totals = np.hstack([np.zeros((len(groups), width)), np.full((len(groups), len(greatest)), np.nan)])
-            np.add.at(totals[:, :width], places, np.where(np.isnan(values), 0, values)[:, :width])
-            np.fmax.at(totals[:, width:], places, values[:, width:])
-        state.update((seen, groups.tobytes(), totals.tobytes()))
-        changed = np.isin(groups, np.concatenate(touched))
-        columns = dict(zip(names, totals[changed].T))
-        yield pd.DataFrame({"bike_id": key[0], "part": key[1], group: groups[changed], **columns})
-
-    part = F.shiftright("msg_offset", part_bits).alias("part")
-    narrow = rows.select("bike_id", part, "msg_offset", group, *[F.col(name).cast("double") for name in names])
+            offsets, groups, values = (chunk[name].to_numpy() for name in ("msg_offset", group, names))
+            for entry, places in chunk.groupby(["bike_id", offsets >> block_bits]).indices.items():
+                bike_id, block = map(int, entry)
+                seen, latest = shelf.get((bike_id, block), (b"", None))
+                fresh, seen = unseen(seen and zlib.decompress(seen), offsets[places], block_bits)
+                if len(fresh):
+                    parts = parts_of([column[places[fresh]] for column in (offsets, groups, values)], latest)
+                    shelf[bike_id, block] = zlib.compress(seen, zlib.Z_BEST_SPEED), max(parts)
+                    changed |= {(bike_id, part): (bike_id, part, number, *totals) for part, number, totals in parts}
+        state.update(([(*entry, *stored) for entry, stored in shelf.items()],))
+        told = pd.DataFrame(changed.values(), columns=["bike_id", "part", group, *names])
+        yield told.assign(has_bike=pd.notna(key[0]))
+
+    block = F.shiftright("msg_offset", block_bits)
+    era, within = F.shiftright(block, memory.ERA_BITS), F.pmod(F.hash("bike_id", block), F.lit(memory.SHELVES))
+    # Rows without a bike have the null shelf to themselves, since pandas would turn the ids beside a null into floats.
+    shelf = F.when(F.col("bike_id").isNotNull(), era * memory.SHELVES + within)
+    narrow = rows.select("bike_id", "msg_offset", group, *[F.col(name).cast("double") for name in names])
     output = dict.fromkeys(("bike_id", "part", group), schemas.BIGINT) | dict.fromkeys(names, schemas.DOUBLE)
+    schema = schemas.record(**output, has_bike=schemas.BOOLEAN)
     return (
         narrow.mapInArrow(without_copies, narrow.schema)
-        .groupBy("bike_id", "part")
-        .applyInPandasWithState(
-            update, schemas.record(**output), "seen binary, groups binary, totals binary", "update", "NoTimeout"
-        )
+        .withColumns({"shelf": shelf, "bike_id": F.zeroifnull("bike_id")})
+        .groupBy("shelf")
+        .applyInPandasWithState(update, schema, _SHELF, "update", "NoTimeout")
+        .withColumn("bike_id", F.when(F.col("has_bike"), F.col("bike_id")))
+        .drop("has_bike")
     )

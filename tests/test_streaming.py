@@ -15,7 +15,7 @@ from crankline.plans import fleet as fleet_plans
 from crankline.queries import sql
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.streams import Folder
-from crankline.streaming import alerts, deletes, memory, rides, views
+from crankline.streaming import alerts, deletes, memory, rides, totals, views
 from crankline.streaming.runner import Feed
 from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
@@ -209,11 +209,12 @@ def test_disorder_repeats_and_a_stop_change_nothing(
     side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, many_bikes)))
 
 
-@pytest.mark.parametrize("scenario", [ride_summaries, every_alert, sessions])
+@pytest.mark.parametrize("scenario", [ride_summaries, every_alert, sessions, bike_minutes])
 def test_crowded_shelves_and_rides_across_blocks_change_nothing(
     spark, tmp_path, stops, monkeypatch, tiny_blocks, side_by_side, many_bikes, scenario
 ):
     monkeypatch.setattr(memory, "SHELVES", 2)
+    monkeypatch.setattr(totals, "BLOCK_BITS", 2)
     side_by_side(lambda scenario: scenario(Trial(spark, tmp_path / scenario.__name__, stops, many_bikes)))
 
 
@@ -230,6 +231,22 @@ def test_a_large_fleet_needs_fewer_state_keys_than_it_has_bikes(spark, tmp_path,
     assert keys < len(bike_ids)
 
 
+def test_minute_totals_share_state_keys_and_count_late_repeated_and_odd_lines_once(spark, tmp_path, stops, monkeypatch):
+    monkeypatch.setattr(memory, "SHELVES", 4)
+    trial, bike_ids = Trial(spark, tmp_path, stops), [None, 0, *[2**60 + n for n in range(30)]]
+    view = trial.table(views.MINUTE_TOTALS)
+    # The line without values is made up for the test.
+    lines = [fleet.telemetry(*values) for values in ((0, 90), (1, 0), (2, 110), (60, "", "", ""), (61, 0, 50))]
+    trial.deliver(fleet.messages_of(lines, None))
+    for offsets in ((0, 1, 1, 3), (3, 4), (0, 2)):
+        trial.deliver([fleet.messages_of(lines, bike_id)[offset] for bike_id in bike_ids for offset in offsets])
+    query = views.track_bike_minutes(trial.feed, view)
+    query.awaitTermination()
+    minutes = [(MORNING, 3, 1, 100.0, 110, 60.0, 100.0), (MORNING.replace(minute=1), 2, 1, None, None, 50.0, 100.0)]
+    assert_same_rows(fleet_plans.bike_minutes(view.read()), [(bike, *row) for bike in bike_ids for row in minutes])
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 5
+
+
 def test_a_ride_is_stored_when_it_ends_and_replaced_when_a_second_end_extends_it(spark, tmp_path, stops):
     trial = Trial(spark, tmp_path, stops)
     staged, notices, loaded = map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES))
