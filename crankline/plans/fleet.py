Open only possible telemetry for the bike minutes

Symptom: stream_bike_minutes decoded every payload and then kept fewer than half of the lines.
Evidence: Its reading stage took 21 JVM CPU seconds to turn 2,521,477 messages into 1,181,496 readings, and parsed every sign-in as JSON on the way.
Fix: Payloads that cannot hold a telemetry line are filtered out before their envelope is opened. Those with Unicode escapes are still opened.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 707 s, shuffle 0.43 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6106 -> 1948 s, shuffle 2.57 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.24 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 168 -> 235 MB; with hot keys, at 1 GB of input CPU 1541 -> 649 s, shuffle 0.43 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.55 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crankline.functions import clock, energy, line, rider
+from crankline.functions import clock, energy, envelope, line, rider
 from crankline.operators.barrier import computed_once
 from crankline.operators.joins import join_lookup
 from crankline.plans import parsing
@@ -94,7 +94,8 @@ def peak_concurrency(rides: DataFrame) -> DataFrame:
 
 def minute_readings(messages: DataFrame) -> DataFrame:
     """What each telemetry message adds to the totals of its `minute`, by the bike's clock. Works on streams too."""
-    telemetry = parsing.message_lines(messages).where(line.is_telemetry())
+    maybe_telemetry = messages.where(envelope.may_hold(F.col("payload"), line.TELEMETRY_MARK))
+    telemetry = parsing.message_lines(maybe_telemetry).where(line.is_telemetry())
     minute = clock.floor_div(clock.to_micros(line.line_time()), clock.MINUTE).alias("minute")
     readings = computed_once(telemetry.select("bike_id", "msg_offset", minute, line.hrt(), line.rpm(), line.power()))
     return (

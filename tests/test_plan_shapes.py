@@ -10,6 +10,7 @@ from crankline.functions import line
 from crankline.operators import ordered
 from crankline.operators.joins import join_lookup
 from crankline.plans import alerts, staging
+from crankline.plans.fleet import minute_readings
 from crankline.queries.catalog import QUERIES
 from tests import fleet
 
@@ -57,6 +58,17 @@ def test_the_time_filter_and_the_columns_reach_the_scan(spark, data_root, settin
     assert "ReadSchema: struct<user_id:bigint>" in plan and "total_duration" not in plan
 
 
+def test_only_payloads_that_may_be_telemetry_are_opened_for_the_minutes(spark, tmp_path):
+    # The payload that spells its kind with an escape is made up for the test.
+    escaped = fleet.envelope(fleet.telemetry(3)).replace(b"Telemetry", rb"\u0054elemetry")
+    payloads = [*map(fleet.envelope, fleet.whole_ride(7)), escaped, *fleet.BAD_PAYLOADS]
+    messages = [(1, offset, fleet.MORNING, payload) for offset, payload in enumerate(payloads)]
+    fleet.write(tmp_path / "messages.parquet", messages, schemas.MESSAGES)
+    readings = minute_readings(spark.read.parquet(str(tmp_path)))
+    assert re.search(r"Filter .*Contains\(cast\(payload#\d+ as string\), \[INFO\]: Telemetry", executed_plan(readings))
+    assert sorted(row.msg_offset for row in readings.collect()) == [3, 4]
+
+
 def test_lines_are_condensed_in_one_shuffle_and_repeats_from_any_task_count_once(spark, tiny_blocks):
     offset = F.col("id") % 10
     lines = spark.range(0, 120, numPartitions=4).select(
