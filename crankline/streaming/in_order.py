@@ -51,14 +51,16 @@ class Step:
             table.change(add=self.after, batch=self.batch)
             return
         whole_row = F.struct(*table.schema.names).alias("row")
-        rows = self.map(lambda side: materialize(side.select(whole_row, *table.key)))
-        outdated = rows.before.join(rows.after, "row", "left_anti")
+        before = self.before.select(whole_row, F.lit(True).alias("held"))
+        after = self.after.select(whole_row, F.lit(True).alias("holds"))
+        rows = materialize(before.join(after, "row", "full")).select("*", *[f"row.{name}" for name in table.key])
+        outdated = rows.where(F.col("holds").isNull())
         if outdated.isEmpty():
-            outdated, standing = None, rows.before
+            outdated, fresh = None, rows.where(F.col("held").isNull())
         else:
-            standing = lacking_key_in(rows.before, outdated, *table.key)
-        fresh = rows.after.join(standing, "row", "left_anti").select("row.*")
-        table.change(remove=outdated, add=fresh, batch=self.batch)
+            standing = lacking_key_in(rows.where("held"), outdated, *table.key)
+            fresh = rows.where("holds").join(standing, "row", "left_anti")
+        table.change(remove=outdated, add=fresh.select("row.*"), batch=self.batch)
 
 
 StepHandler = Callable[[Step], None]

@@ -15,7 +15,10 @@ from crankline.plans import fleet as fleet_plans
 from crankline.queries import sql
 from crankline.sources.datasets import API_REQUESTS, MESSAGES, RIDERS, RIDES, STAGED_LOGS
 from crankline.sources.streams import Folder
+from crankline.sources.table import Table
+from crankline.sources.versions import Batch
 from crankline.streaming import alerts, deletes, memory, rides, totals, views
+from crankline.streaming.in_order import Step
 from crankline.streaming.runner import Feed
 from tests import fleet
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
@@ -339,8 +342,8 @@ def test_the_dashboard_follows_a_rides_table_through_merges_and_deletes(spark, t
     assert view.written_since(view.version()).select("window_start").distinct().count() <= 12
 
 
-def cost(trial, job):
-    """The Spark jobs that it takes `job` to catch up, and the rows that they read from files, by an event log."""
+def logged(trial, action):
+    """The number of Spark jobs that `action` takes, and the metrics of their tasks, by an event log."""
     jvm, context, name = trial.spark._jvm, trial.spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     folder = jvm.java.net.URI(trial.folder.as_uri())
@@ -349,17 +352,37 @@ def cost(trial, job):
     context.listenerBus().waitUntilEmpty()
     context.addSparkListener(log)
     try:
-        job(trial).awaitTermination()
+        action()
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(log)
         log.stop()
     events = [json.loads(event) for event in (trial.folder / name).read_bytes().splitlines()]
     tasks = [event["Task Metrics"] for event in events if event.get("Task Metrics")]
-    jobs = sum(event["Event"] == "SparkListenerJobStart" for event in events)
+    return sum(event["Event"] == "SparkListenerJobStart" for event in events), tasks
+
+
+def cost(trial, job):
+    """The Spark jobs that it takes `job` to catch up, and the rows that they read from files."""
+    jobs, tasks = logged(trial, lambda: job(trial).awaitTermination())
     return jobs, sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
 
+def test_a_revision_shuffles_each_row_once_and_writes_only_what_changed(spark, tmp_path, stops, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = Table(spark, str(tmp_path / "rows"), schemas.record(id=schemas.BIGINT, text=schemas.STRING), ("id",))
+    stored, added = [(1, "kept"), (1, "wrong"), (2, None), (None, None)], [(3, "twice")] * 2
+    corrected = [(1, "kept"), (1, "right"), *stored[2:], *added]
+    first, second, third = (fleet.frame(spark, rows, table.schema) for rows in (stored, stored + added, corrected))
+    table.append(first)
+    _, tasks = logged(Trial(spark, tmp_path, stops), lambda: Step(first, second, Batch("job", 1)).publish(table))
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled <= len(stored) + len(stored + added)
+    Step(second, third, Batch("job", 2)).publish(table)
+    assert_same_rows(table.read(), corrected)
+    assert_same_rows(table.written_since(table.version()), corrected[:2])
+
+
 def loading_job(trial):
     return rides.load_rides(trial.feed, *map(trial.table, (STAGED_LOGS, rides.NOTICES, RIDES)), trial.ids())
 
