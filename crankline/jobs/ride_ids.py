@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crankline import schemas
 from crankline.functions.clock import floor_div
+from crankline.operators.joins import in_range_of
 from crankline.sources.table import Table
 
 IDS_PER_BLOCK = 1_024
@@ -61,9 +62,14 @@ class RideIds:
         return by_lease.join(self._own(), ["bike_id", "lease_no"]).select(*rows.columns, ride_id)
 
     def identify(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose `ride_id` belongs to this feed, and give them `bike_id` and `ride_no`."""
-        ride_id = F.col("ride_id")
-        leased = rows.drop("bike_id").withColumn("block", floor_div(ride_id, IDS_PER_BLOCK)).join(self._own(), "block")
+        """Keep the rows whose `ride_id` belongs to this feed, and give them `bike_id` and `ride_no`.
+
+        Files whose ids all lie outside the range of the feed's leases are skipped.
+        """
+        ride_id, own, first_id = F.col("ride_id"), self._own(), F.col("block") * IDS_PER_BLOCK
+        edges = own.select(F.explode(F.array(first_id, first_id + (IDS_PER_BLOCK - 1))).alias("ride_id"))
+        nearby = rows.where(in_range_of(edges, "ride_id"))
+        leased = nearby.drop("bike_id").withColumn("block", floor_div(ride_id, IDS_PER_BLOCK)).join(own, "block")
         ride_no = F.col("lease_no") * IDS_PER_BLOCK + ride_id % IDS_PER_BLOCK
         return leased.withColumn("ride_no", ride_no).drop("block", "lease_no")
 

@@ -72,10 +72,12 @@ def _start_staging(feed: Feed, staged: Table, notices: Table, ids: RideIds, ride
 
     def stage(step: Step) -> None:
         finished = step.map(cut)
-        ids.reserve(finished.after)
+        closed = finished.map(lambda rows: materialize(staging.notices(rows)))
+        # Every finished ride has a notice, so ids are reserved without another pass over the lines' text.
+        ids.reserve(closed.after)
         lines = finished.map(lambda rows: ids.assign(rows.where(~F.col("is_end"))))
         lines.publish(staged)
-        announce = [lambda: finished.map(staging.notices).map(ids.assign).publish(notices)]
+        announce = [lambda: closed.map(ids.assign).publish(notices)]
         load = [lambda: lines.map(ride_plans.from_distinct_lines).publish(rides)] if rides else []
         concurrently(feed.spark, *announce, *load)
 

@@ -442,6 +442,25 @@ def test_an_ending_ride_and_a_late_line_read_back_only_as_far_as_they_reach(spar
         assert trial.table(RIDES).read().count() == loaded
 
 
+def test_staging_reserves_ids_by_ride_and_finds_its_lines_without_reading_older_ones(spark, tmp_path, stops):
+    data = fleet.write_datasets(tmp_path / "data", staged_logs=[*fleet.staged_of([START] * 2_000), (None, 1, 0, None)])
+    trial, reserved = Trial(spark, tmp_path, stops, data), []
+    staged, notices, ids = trial.table(STAGED_LOGS), trial.table(rides.NOTICES), trial.ids()
+
+    def reserve(rows, as_usual=ids.reserve):
+        reserved.append(rows.count())
+        as_usual(rows)
+
+    ids.reserve = reserve
+    lines = [END, START, "", END, END, START, fleet.ride_line(0), END, START]
+    trial.deliver([*fleet.messages_of(lines) * 2, *fleet.messages_of(lines, None), (1, 9, MORNING, None)])
+    rides.stage_logs(trial.feed, staged, notices, ids).awaitTermination()
+    assert reserved == [3]
+    wanted = [(1, offset, ride_no, lines[offset]) for offset, ride_no in ((1, 1), (2, 1), (5, 2), (6, 2))]
+    _, tasks = logged(trial, lambda: assert_same_rows(ids.identify(staged.read()).select(*LINE_COLUMNS), wanted))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) <= 10
+
+
 def test_an_old_message_rewrites_only_its_own_bikes_sessions(spark, tmp_path, stops):
     trial = Trial(spark, tmp_path, stops)
     view = trial.table(views.SESSIONS)
